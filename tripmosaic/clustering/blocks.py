@@ -7,6 +7,8 @@ model-sized vector comes back. The size of a cluster has no influence on any tas
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -16,8 +18,7 @@ from pyspark.sql import DataFrame
 
 from tripmosaic.columns import FEATURES, require_columns
 from tripmosaic.errors import InputError
-from tripmosaic.operators.reshape import top_per_group
-from tripmosaic.operators.sampling import SEED, draw, draw_limit
+from tripmosaic.operators.sampling import SEED, draw
 
 # Blocks of this many points keep their distances to ten centres inside a processor's cache.
 BLOCK_POINTS = 5_000
@@ -26,11 +27,25 @@ BLOCK_POINTS = 5_000
 FAN_IN = 64
 
 
+@dataclass(frozen=True, eq=False)
+class Sample:
+    """A block of drawn points, and the chance that each of them had."""
+
+    points: np.ndarray
+    chances: np.ndarray
+
+
+def in_blocks(points: np.ndarray) -> list[np.ndarray]:
+    """A matrix with one column per point, cut into contiguous blocks."""
+    parts = np.array_split(points, math.ceil(points.shape[1] / BLOCK_POINTS), axis=1)
+    return [np.ascontiguousarray(part) for part in parts]
+
+
 class PointBlocks:
-    """The ``features`` of a table as cached blocks with one row per feature and one column per trip.
+    """The ``features`` of a table as blocks with one row per feature and one column per trip.
 
-    Use it in a ``with`` block, which frees the cache at the end. The cache keeps its lineage, so the
-    blocks of a lost executor are rebuilt from the table.
+    Inside a ``with`` block they are cached. The cache keeps its lineage, so the blocks of a lost
+    executor are rebuilt from the table. Random draws follow from ``seed`` and the unique ``trip_key``.
     """
 
     def __init__(self, points: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED):
@@ -38,93 +53,89 @@ class PointBlocks:
         self.spark = points.sparkSession
         self.features = tuple(features)
         self.seed = seed
-        self._table = points
         axes = (f"double({name}) AS {name}" for name in features)
-        numbers = points.selectExpr(*axes, f"{draw(seed)} AS draw")
-        self._blocks = numbers.mapInArrow(_pack, "points binary, draws binary")
+        self._rows = points.selectExpr(*axes, f"{draw(seed)} AS draw")
+        self._blocks = self._rows.mapInArrow(_pack, "points binary, draws binary")
 
     def __enter__(self) -> Self:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._partitions = self._blocks.rdd.getNumPartitions()
-            self._measure()
-        except BaseException:
-            self._blocks.unpersist()
-            raise
         return self
 
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
-    def _measure(self) -> None:
-        """Set ``count`` and ``variance``, the mean of the features' population variances."""
-        powers = self.total(
-            lambda points: [(points**power).sum(axis=1) for power in range(3)],
-            [(len(self.features),)] * 3,
-        )
-        if not np.isfinite(powers).all():
-            raise InputError("Clustering needs features without missing or infinite values")
-        self.count = int(powers[0][0])
-        _, means, mean_squares = np.array(powers) / max(self.count, 1)
-        self.variance = float(np.maximum(mean_squares - means**2, 0).mean())
+    @property
+    def count(self) -> int:
+        return int(self._power_sums[0, 0])
+
+    @property
+    def variance(self) -> float:
+        """The mean of the features' population variances."""
+        _, means, mean_squares = self._power_sums / max(self.count, 1)
+        return float(np.maximum(mean_squares - means**2, 0).mean())
+
+    @cached_property
+    def _power_sums(self) -> np.ndarray:
+        shapes = [(len(self.features),)] * 3
+        return np.array(self.total(lambda block: [(block**p).sum(axis=1) for p in range(3)], shapes))
+
+    @cached_property
+    def _tasks(self) -> int:
+        return self._blocks.select("points").rdd.getNumPartitions()
 
     def total(
         self, statistics: Callable[[np.ndarray], Sequence[np.ndarray]], shapes: Sequence[tuple]
     ) -> list[np.ndarray]:
         """Sum arrays of the given ``shapes``, computed by ``statistics`` per block, in one pass."""
+        if not shapes:
+            return []
         sizes = [math.prod(shape) for shape in shapes]
         dimensions, length = len(self.features), sum(sizes)
 
         def of_block(numbers: np.ndarray) -> np.ndarray:
-            parts = statistics(numbers.reshape(dimensions, -1))
-            return np.concatenate([np.ravel(part) for part in parts])
+            return np.concatenate([np.ravel(part) for part in statistics(numbers.reshape(dimensions, -1))])
 
-        if not shapes:
-            return []
-        partials = _sum_per_task(self._blocks.select("points"), length, of_block)
-        tasks = self._partitions
+        partials, tasks = _sum_per_task(self._blocks.select("points"), length, of_block), self._tasks
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             partials = _sum_per_task(partials.repartition(tasks), length, np.asarray)
         flat = sum((np.frombuffer(row.total) for row in partials.collect()), np.zeros(length))
+        if not np.isfinite(flat).all():
+            raise InputError("Clustering needs features without missing or infinite values")
         parts = np.split(flat, np.cumsum(sizes)[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
     def sample(self, size: int) -> np.ndarray:
-        """A repeatable random sample of at most ``size`` points, as one block."""
-        return self.stratified_sample(lambda points: True, [self.count], size)[0]
+        """A repeatable, uniform sample of about ``size`` points, or all if there are no more."""
+        chance = size / max(self.count, 1)
+        return self.samples(lambda block: np.full((1, block.shape[1]), chance), 1)[0].points
 
-    def first_distinct(self, size: int) -> np.ndarray:
-        """The ``size`` lowest distinct points, as one block."""
-        lowest = self._table.select(*self.features).distinct().orderBy(*self.features).take(size)
-        return np.array(lowest, dtype=float).T
+    def samples(self, chances: Callable[[np.ndarray], np.ndarray], number: int) -> list[Sample]:
+        """Draw ``number`` repeatable samples in one pass.
 
-    def stratified_sample(
-        self, strata: Callable[[np.ndarray], np.ndarray], counts: Sequence[int], size: int
-    ) -> list[np.ndarray]:
-        """A block of at most ``size`` random points from each stratum.
-
-        ``strata`` tells, with one row per stratum, which points of a block belong to it; ``counts``
-        are the strata's sizes, from which each task knows how few of its points can matter.
+        ``chances`` gives, with one row per sample, each point's probability of being drawn. Over all
+        points they must add up to a fixed size, since the samples are brought together in memory.
         """
         dimensions = len(self.features)
-        limits = np.array([[draw_limit(size, count)] for count in counts])
-        names = ["stratum", "draw", *(f"x{axis}" for axis in range(dimensions))]
+        names = ["sample_no", "draw", "chance", *(f"x{axis}" for axis in range(dimensions))]
 
-        def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for numbers, draws in zip(_unpack(batch[0]), _unpack(batch[1]), strict=True):
-                    lucky = draws < limits.max()
-                    points, draws = numbers.reshape(dimensions, -1)[:, lucky], draws[lucky]
-                    stratum, chosen = np.nonzero(strata(points) & (draws < limits))
-                    yield pa.record_batch([stratum, draws[chosen], *points[:, chosen]], names)
-
-        schema = "stratum bigint, " + ", ".join(f"{name} double" for name in names[1:])
-        listed = self._blocks.mapInArrow(shortlist, schema)
-        drawn = top_per_group(listed, ["stratum"], "draw", size).toArrow().sort_by("draw")
-        stratum, _, *axes = (drawn[name].to_numpy() for name in names)
+                    block = numbers.reshape(dimensions, -1)
+                    odds = np.minimum(chances(block), 1)
+                    row, column = np.nonzero(draws < odds)
+                    yield pa.record_batch([row, draws[column], odds[row, column], *block[:, column]], names)
+
+        schema = "sample_no bigint, " + ", ".join(f"{name} double" for name in names[1:])
+        drawn = self._blocks.mapInArrow(pick, schema).toArrow().sort_by("draw")
+        sample_no, _, chance, *axes = (drawn[name].to_numpy() for name in names)
         points = np.array(axes)
-        return [points[:, stratum == number] for number in range(len(counts))]
+        return [Sample(points[:, sample_no == no], chance[sample_no == no]) for no in range(number)]
+
+    def first_distinct(self, size: int) -> np.ndarray:
+        """The ``size`` lowest distinct points, as one block."""
+        return np.array(self._rows.drop("draw").distinct().orderBy(*self.features).take(size)).T
 
     def try_on_sample(
         self, sample: np.ndarray, trial: Callable[[np.ndarray, int], np.ndarray], trials: int
@@ -137,18 +148,17 @@ class PointBlocks:
                 results = [np.ravel(trial(shared.value, number)) for number in batch[0].to_pylist()]
                 yield pa.record_batch({"id": batch[0], "result": results})
 
-        tasks = min(trials, self.spark.sparkContext.defaultParallelism)
+        numbers = self.spark.range(0, trials, 1, min(trials, self.spark.sparkContext.defaultParallelism))
         try:
-            results = self.spark.range(0, trials, 1, tasks).mapInArrow(run, "id long, result array<double>")
-            return [np.array(row.result) for row in sorted(results.collect())]
+            results = numbers.mapInArrow(run, "id bigint, result array<double>").collect()
         finally:
             shared.destroy()
+        return [np.array(row.result) for row in sorted(results)]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        numbers = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        blocks = np.array_split(numbers, math.ceil(len(batch) / BLOCK_POINTS), axis=1)
+        blocks = in_blocks(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
         yield pa.record_batch(
             {
                 "points": [block[:-1].tobytes() for block in blocks],

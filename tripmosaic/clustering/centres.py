@@ -7,10 +7,11 @@ from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmosaic.columns import FEATURES, ddl, require_columns
 from tripmosaic.errors import InvalidModelError
-from tripmosaic.functions.expressions import double
+from tripmosaic.functions.expressions import double, rows_of
 from tripmosaic.sources.small import small_rows, small_table
 
 # The number of segments in use.
@@ -73,12 +74,14 @@ class Centres:
             " + ".join(f"pow({axis} - {double(at)}, 2)" for axis, at in zip(axes, centre, strict=True))
             for centre in self.coordinates
         )
+        # Coming out of a generator, the two columns stop later filters, which the optimiser would
+        # otherwise push down with the whole distance formula copied into them many times over.
+        nearest = {
+            "cluster": "int(array_position(_distances, array_min(_distances))) - 1",
+            "squared_distance": "array_min(_distances)",
+        }
         return (
             points.selectExpr("*", *(f"double({formula}) AS {axis}" for axis, formula in axes.items()))
             .selectExpr("*", f"array({', '.join(distances)}) AS _distances")
-            .selectExpr(
-                *points.columns,
-                "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
-                "array_min(_distances) AS squared_distance",
-            )
+            .select(*points.columns, F.expr(rows_of([nearest])))
         )

@@ -14,31 +14,34 @@ from tripmosaic.clustering.kmeans import measure
 from tripmosaic.clustering.selection import INERTIA_DROP, peak_marks
 from tripmosaic.clustering.silhouette import squared_silhouettes
 from tripmosaic.columns import FEATURES, LOGGED_MEASURES
-from tripmosaic.functions.expressions import percent, rows_of
-from tripmosaic.functions.naming import UNCLASSIFIED, segment_label
+from tripmosaic.functions.expressions import exprs, percent, rows_of
+from tripmosaic.functions.naming import LABEL_METRICS, UNCLASSIFIED, segment_label
+from tripmosaic.operators.distributions import QUARTILES, Distribution
+from tripmosaic.operators.quantiles import quantile_table
 from tripmosaic.operators.scaling import Scaler
-from tripmosaic.operators.segments import cluster_means, with_size_balance
+from tripmosaic.operators.segments import with_size_balance
 from tripmosaic.sources.small import small_table
 
-# The inverse of the quartile sketches' rank error.
-SKETCH_ACCURACY = 2_000
-
 
 class ModelComparison:
-    """``trips`` has the unscaled features; ``models``, by k, live in the space of ``scaler``."""
+    """``trips`` has the unscaled features; ``models``, by k, live in the space of ``scaler``.
+
+    Trips that share their cluster under every model form a cell. There are a few hundred cells, so
+    the reports aggregate by cell first and only then repeat the rows for each model.
+    """
 
     def __init__(self, trips: DataFrame, scaler: Scaler, models: Mapping[int, Centres]):
         self.trips = trips
         self.scaler = scaler
         self.centres = {k: model.coordinates for k, model in models.items()}
+        self._cell = [f"k{k}" for k in models]
 
     def elbow(self) -> DataFrame:
         """Inertia per k with the centres held still, and how many centres attract a trip."""
-        with PointBlocks(self.scaler.transform(self.trips)) as points:
-            measured = measure(points, self.centres.values())
+        points = PointBlocks(self.scaler.transform(self.trips))
         rows = [
-            (k, points.count, np.count_nonzero(clusters.sizes), clusters.inertias.sum())
-            for k, clusters in zip(self.centres, measured, strict=True)
+            (k, clusters.sizes.sum(), np.count_nonzero(clusters.sizes), clusters.inertias.sum())
+            for k, clusters in zip(self.centres, measure(points, self.centres.values()), strict=True)
         ]
         schema = "k int, trips bigint, used_clusters int, inertia double"
         return small_table(points.spark, rows, schema).selectExpr("*", INERTIA_DROP)
@@ -53,46 +56,41 @@ class ModelComparison:
 
     def sizes(self) -> DataFrame:
         """Size and share of each non-empty cluster, and each model's balance."""
-        sizes = self._per_model().groupBy("k", "cluster").agg(F.expr("count(*) AS trips"))
+        cells = self._with_clusters().groupBy(*self._cell).agg(F.expr("count(*) AS trips"))
+        sizes = self._per_model(cells).groupBy("k", "cluster").agg(F.expr("sum(trips) AS trips"))
         share = f"{percent('trips', 'sum(trips) OVER (PARTITION BY k)')} AS share_pct"
         return with_size_balance(sizes.selectExpr("*", share), per="k")
 
     def labels(self) -> DataFrame:
         """Each cluster's name, and whether it is a real name that no sibling shares."""
+        sums = (f"sum({metric}) AS {metric}" for metric in LABEL_METRICS)
+        cells = self._with_clusters().groupBy(*self._cell).agg(*exprs("count(*) AS trips", *sums))
+        means = (f"sum({metric}) / sum(trips) AS {metric}_mean" for metric in LABEL_METRICS)
         namesakes = "count(*) OVER (PARTITION BY k, segment_label)"
         return (
-            cluster_means(self._per_model(), by=["k", "cluster"])
-            .selectExpr(
-                "k",
-                "cluster",
-                "trip_miles_mean",
-                "base_passenger_fare_mean",
-                "is_airport_trip_mean",
-                "is_congestion_zone_mean",
-                f"{segment_label()} AS segment_label",
-            )
+            self._per_model(cells)
+            .groupBy("k", "cluster")
+            .agg(*exprs(*means))
+            .selectExpr("*", f"{segment_label()} AS segment_label")
             .selectExpr("*", f"segment_label != '{UNCLASSIFIED}' AND {namesakes} = 1 AS is_distinct")
         )
 
-    def approximate_quartiles(self) -> DataFrame:
-        """Quartiles of miles, fare and duration in every cluster, from mergeable sketches."""
-        sketches = (
-            f"struct('{name}' AS measure, count(*) AS n,"
-            f" percentile_approx({name}, array(0.25D, 0.5D, 0.75D), {SKETCH_ACCURACY}) AS q)"
-            for name in LOGGED_MEASURES
-        )
-        return (
-            self._per_model()
-            .groupBy("k", "cluster")
-            .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
-            .selectExpr("k", "cluster", "inline(sketches)")
-            .selectExpr("k", "cluster", "measure", "n", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
-        )
+    def quartiles(self) -> DataFrame:
+        """Quartiles of miles, fare and duration in every cluster of every model.
+
+        A trip's values are counted once for its cell rather than sketched once per model. That is
+        cheaper than ``percentile_approx`` here, and leaves no rank error.
+        """
+        keys = ("k", "cluster", "measure")
+        by_cell = Distribution.of(self._with_clusters(), LOGGED_MEASURES, by=self._cell)
+        counts = self._per_model(by_cell.counts).select(*keys, "value", "trips")
+        quartiles = quantile_table(counts, keys, QUARTILES, weight="trips")
+        return counts.groupBy(*keys).agg(F.expr("sum(trips) AS n")).join(quartiles, list(keys))
 
     def flows(self) -> DataFrame:
         """How the trips of each cluster spread over the clusters of the next larger model."""
         steps = rows_of(
-            {"k": str(k), "from_cluster": f"clusters.k{k}", "to_cluster": f"clusters.k{k + 1}"}
+            {"k": str(k), "from_cluster": f"k{k}", "to_cluster": f"k{k + 1}"}
             for k in self.centres
             if k + 1 in self.centres
         )
@@ -100,23 +98,24 @@ class ModelComparison:
         rank = "row_number() OVER (PARTITION BY k, to_cluster ORDER BY trips DESC, from_cluster)"
         return (
             self._with_clusters()
-            .selectExpr(steps)
-            .groupBy("k", "from_cluster", "to_cluster")
+            .groupBy(*self._cell)
             .agg(F.expr("count(*) AS trips"))
+            .selectExpr(steps, "trips")
+            .groupBy("k", "from_cluster", "to_cluster")
+            .agg(F.expr("sum(trips) AS trips"))
             .selectExpr("*", f"{share} AS share_pct", f"{rank} = 1 AS is_main_source")
         )
 
-    def _per_model(self) -> DataFrame:
-        """Each trip once per model, with ``k`` and its ``cluster`` there."""
-        rows = rows_of({"k": str(k), "cluster": f"clusters.k{k}"} for k in self.centres)
-        return self._with_clusters().selectExpr("*", rows)
+    def _per_model(self, cells: DataFrame) -> DataFrame:
+        """Each row once per model, with ``k`` and its ``cluster`` there."""
+        return cells.selectExpr("*", rows_of({"k": str(k), "cluster": f"k{k}"} for k in self.centres))
 
     def _with_clusters(self) -> DataFrame:
-        """Add the struct ``clusters`` with a trip's cluster under each model.
+        """The trips with their cluster under each model, in the columns ``k2``, ``k3`` and so on.
 
         Dozens of centres are too many for generated code; a matrix product per batch is faster.
         """
-        models = {f"k{k}": centres for k, centres in self.centres.items()}
+        models = dict(zip(self._cell, self.centres.values(), strict=True))
 
         @F.arrow_udf(", ".join(f"{name} int" for name in models))
         def nearest(*axes: pa.Array) -> pa.Array:
@@ -126,4 +125,4 @@ class ModelComparison:
 
         formulas = self.scaler.formulas()
         axes = (F.expr(formulas.get(name, name)) for name in FEATURES)
-        return self.trips.withColumn("clusters", nearest(*axes))
+        return self.trips.withColumn("clusters", nearest(*axes)).select("*", "clusters.*")

@@ -1,35 +1,37 @@
 """Connected components by repeated contraction (Boegeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmosaic.operators.joins import broadcast_if_small
 from tripmosaic.sources.scratch import materialise
+from tripmosaic.sources.small import small_rows, small_table
+
+# A contracted graph with no more edges than this is not worth further Spark jobs.
+MAX_LEFTOVER_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: int, max_leftover: int = MAX_LEFTOVER_EDGES) -> DataFrame:
     """A ``component`` id for every ``node`` of a graph given as (source, target) in both directions.
 
     Each step merges every node into the neighbour, or itself, with the lowest hash, which shrinks
     the graph by a constant factor whatever its diameter. The steps are stored, so plans stay short
     and a lost executor repeats only part of one. A node with no neighbour needs an edge to itself.
+    ``nodes`` is an upper bound on the number of nodes.
     """
     merges = []
-    for step in count():
+    while not merges or edges.count() > max_leftover:
         choices = edges.selectExpr("source AS node", "explode(array(source, target)) AS choice")
-        winner = F.expr(f"min_by(choice, xxhash64({step}, choice)) AS component")
+        winner = F.expr(f"min_by(choice, xxhash64({len(merges)}, choice)) AS component")
         merges.append(materialise(choices.groupBy("node").agg(winner)))
-        edges = materialise(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
+        edges = materialise(_contract(edges, broadcast_if_small(merges[-1], nodes)))
 
     # Ids are those of graph nodes and never leave their component, so a node that dropped out of
     # later steps keeps the id it had. Going backwards joins the smallest tables first.
-    resolved = merges.pop()
+    resolved = _merge_leftovers(edges)
     for merge in reversed(merges):
         later = resolved.selectExpr("node AS component", "component AS final")
-        resolved = merge.join(later, "component", "left").selectExpr(
+        resolved = merge.join(broadcast_if_small(later, nodes), "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return resolved
@@ -41,3 +43,17 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         renamed = edges.join(merge.withColumnRenamed("node", end), end)
         edges = renamed.drop(end).withColumnRenamed("component", end)
     return edges.where("source != target").distinct()
+
+
+def _merge_leftovers(edges: DataFrame) -> DataFrame:
+    parents = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for source, target in small_rows(edges.where("source < target"), "A contracted graph"):
+        parents[root(source)] = root(target)
+    rows = [(node, root(node)) for node in parents]
+    return small_table(edges.sparkSession, rows, "node bigint, component bigint")

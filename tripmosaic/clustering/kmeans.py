@@ -7,12 +7,13 @@ start alone. It is kept low by settling each start on a bounded sample first (Br
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
-from tripmosaic.clustering.blocks import PointBlocks
+from tripmosaic.clustering.blocks import PointBlocks, in_blocks
 from tripmosaic.clustering.geometry import (
     ClusterSums,
     cluster_sums,
@@ -29,10 +30,11 @@ MAX_ITERATIONS = 300
 # A fit has converged when its squared centre moves sum to at most this share of the mean variance.
 TOLERANCE = 1e-4
 
-# Starts are settled on a sixteenth of the points, within these bounds.
-SEEDING_SHARE = 1 / 16
+# Starts are settled on this share of the points, within these bounds, and to a tighter tolerance.
+SEEDING_SHARE = 1 / 64
 MIN_SEEDING_POINTS = 30_000
 MAX_SEEDING_POINTS = 300_000
+SEEDING_TOLERANCE = TOLERANCE / 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,30 +61,9 @@ def measure(points: PointBlocks, models: Sequence[np.ndarray]) -> list[ClusterSu
     return [ClusterSums(centres, sums) for centres, sums in zip(models, totals, strict=True)]
 
 
-def converge(
-    points: PointBlocks,
-    starts: Sequence[np.ndarray],
-    spare_points: np.ndarray | None = None,
-    max_iterations: int = MAX_ITERATIONS,
-) -> list[Fit]:
-    """Lloyd's algorithm from each of the given centres. Cluster numbers keep their meaning.
-
-    A centre without points stays where it is, or moves to one of the ``spare_points`` if given.
-    """
-    centres = list(starts)
-    iterations = [0] * len(centres)
-    moving = list(range(len(centres)))
-    while moving:
-        measured = dict(zip(moving, measure(points, [centres[i] for i in moving]), strict=True))
-        moving = []
-        for start, clusters in measured.items():
-            centres[start] = _next_centres(clusters, spare_points)
-            iterations[start] += 1
-            shift = ((centres[start] - clusters.centres) ** 2).sum()
-            if shift > TOLERANCE * points.variance and iterations[start] < max_iterations:
-                moving.append(start)
-    final = zip(measure(points, centres), iterations, strict=True)
-    return [Fit(clusters.centres, clusters.sums, made) for clusters, made in final]
+def refine(points: PointBlocks, centres: np.ndarray) -> Fit:
+    """Plain Lloyd iterations from the given centres, so that cluster numbers keep their meaning."""
+    return _converge(points, [_Descent(centres)])[0]
 
 
 def fit_kmeans(
@@ -106,9 +87,9 @@ def fit_kmeans(
         return settled_start(block, k, np.random.default_rng([seed, k, start]))
 
     settled = points.try_on_sample(sample, settle, len(trials))
-    starts = [flat.reshape(-1, len(points.features)) for flat in settled]
+    descents = [_FreeDescent(flat.reshape(-1, len(points.features)), sample) for flat in settled]
     fits = {}
-    for (_, k), fit in zip(trials, converge(points, starts, spare_points=sample), strict=True):
+    for (_, k), fit in zip(trials, _converge(points, descents), strict=True):
         fits.setdefault(k, []).append(fit)
     return fits
 
@@ -132,14 +113,14 @@ def seeding_sample(points: PointBlocks, wanted: int, required: int) -> tuple[np.
 
 def settled_start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Random centres, converged on the sample and numbered from the shortest trips upwards."""
-    centres = _spread_out_centres(sample, k, random)
-    tolerance = TOLERANCE * sample.var(axis=1).mean() / 10
-    for _ in range(MAX_ITERATIONS):
-        before = ClusterSums(centres, *cluster_sums(sample, [centres]))
-        centres = _next_centres(before, sample)
-        if ((centres - before.centres) ** 2).sum() <= tolerance:
-            break
-    return centres[np.lexsort(centres.T[::-1])]
+    blocks = in_blocks(sample)
+
+    def measure_sample(models: list[np.ndarray]) -> list[ClusterSums]:
+        return [ClusterSums(m, sum(cluster_sums(block, [m])[0] for block in blocks)) for m in models]
+
+    descent = _FreeDescent(_spread_out_centres(np.hstack(blocks), k, random), sample)
+    _descend([descent], measure_sample, SEEDING_TOLERANCE * sample.var(axis=1).mean())
+    return descent.centres[np.lexsort(descent.centres.round(9).T[::-1])]
 
 
 def agreement(points: PointBlocks, fits: Sequence[Fit], other: Fit) -> list[float]:
@@ -175,10 +156,67 @@ def _spread_out_centres(sample: np.ndarray, k: int, random: np.random.Generator)
     return sample.T[chosen]
 
 
-def _next_centres(clusters: ClusterSums, spare_points: np.ndarray | None) -> np.ndarray:
-    centres = clusters.means
-    if spare_points is not None:
-        for empty in np.flatnonzero(clusters.sizes == 0):
-            worst_served = squared_distances(spare_points, centres).min(axis=0).argmax()
-            centres[empty] = spare_points[:, worst_served]
-    return centres
+class _Descent:
+    """One run of Lloyd's algorithm. A centre without points stays where it is."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = self.next_to_measure = centres
+        self.iterations = 0
+
+    def advance(self, measured: ClusterSums) -> float:
+        """Move the centres to their clusters' means; return the sum of the squared moves."""
+        self.iterations += 1
+        self.centres = self.next_to_measure = self._means(measured)
+        return ((self.centres - measured.centres) ** 2).sum()
+
+    def _means(self, measured: ClusterSums) -> np.ndarray:
+        return measured.means
+
+
+class _FreeDescent(_Descent):
+    """A run of which only the end matters, so that it may take shortcuts.
+
+    An empty cluster restarts at the worst-served of the ``spare_points``. While the inertia falls,
+    each iteration looks ahead along the last move (Nesterov's momentum), which halves the passes.
+    """
+
+    def __init__(self, centres: np.ndarray, spare_points: np.ndarray):
+        super().__init__(centres)
+        self.spare_points = spare_points
+        self.inertia, self.streak = math.inf, -1
+
+    def advance(self, measured: ClusterSums) -> float:
+        before, inertia = self.centres, measured.inertias.sum()
+        shift = super().advance(measured)
+        self.streak = self.streak + 1 if inertia < self.inertia and measured.sizes.all() else 0
+        self.inertia = inertia
+        self.next_to_measure = self.centres + self.streak / (self.streak + 3) * (self.centres - before)
+        return shift
+
+    def _means(self, measured: ClusterSums) -> np.ndarray:
+        means = measured.means
+        for empty in np.flatnonzero(measured.sizes == 0):
+            worst_served = squared_distances(self.spare_points, means).min(axis=0).argmax()
+            means[empty] = self.spare_points[:, worst_served]
+        return means
+
+
+def _descend(
+    descents: Sequence[_Descent],
+    measure_all: Callable[[list[np.ndarray]], list[ClusterSums]],
+    tolerance: float,
+) -> None:
+    """Advance all descents together; each drops out of the passes when it has converged."""
+    while descents:
+        measured = measure_all([descent.next_to_measure for descent in descents])
+        descents = [
+            descent
+            for descent, clusters in zip(descents, measured, strict=True)
+            if descent.advance(clusters) > tolerance and descent.iterations < MAX_ITERATIONS
+        ]
+
+
+def _converge(points: PointBlocks, descents: Sequence[_Descent]) -> list[Fit]:
+    _descend(descents, partial(measure, points), TOLERANCE * points.variance)
+    final = measure(points, [descent.centres for descent in descents])
+    return [Fit(c.centres, c.sums, descent.iterations) for c, descent in zip(final, descents, strict=True)]

@@ -6,7 +6,13 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from tripmosaic.clustering.centres import SEGMENTS, Centres
-from tripmosaic.columns import CLEANING_NEEDS, FEATURES_NEED, PROFILE_METRICS, require_columns
+from tripmosaic.columns import (
+    CLEANING_NEEDS,
+    FEATURE_SOURCES,
+    FEATURES_NEED,
+    PROFILE_METRICS,
+    require_columns,
+)
 from tripmosaic.errors import InvalidModelError
 from tripmosaic.operators import cleaning
 from tripmosaic.operators.features import with_features, with_original_units
@@ -43,7 +49,7 @@ class SegmentModel:
     def score_delivery(self, raw: DataFrame) -> DataFrame:
         """Validate, deduplicate and label a delivery of raw records."""
         require_columns(raw, (*CLEANING_NEEDS, *FEATURES_NEED), "Scoring")
-        return self.score(cleaning.strict_survivors(raw)).select(
+        return self.score(cleaning.strict_survivors(raw, ("trip_key", *FEATURE_SOURCES))).select(
             "trip_key", "pickup_datetime", "cluster", "squared_distance", "was_capped"
         )
 

@@ -1,4 +1,4 @@
-"""Evidence for choosing a model: the number of clusters, the random start, the feature set."""
+"""Evidence for choosing a model: the number of clusters, the start, the sample, the features."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -14,9 +14,12 @@ from tripmosaic.clustering.kmeans import (
     agreement,
     best_of,
     fit_kmeans,
+    measure,
 )
 from tripmosaic.clustering.silhouette import Silhouette, euclidean_silhouettes
+from tripmosaic.functions.expressions import double, percent
 from tripmosaic.operators.reshape import union_all
+from tripmosaic.operators.sampling import exact_sample
 from tripmosaic.parallel import run_together
 from tripmosaic.sources.small import small_table
 
@@ -67,6 +70,26 @@ def restarts(points: PointBlocks, k: int = SEGMENTS, starts: int = FINAL_STARTS)
     return small_table(points.spark, rows, schema)
 
 
+def compare_sample_sizes(scaled: DataFrame, sizes: Sequence[int], k: int = SEGMENTS) -> DataFrame:
+    """What fitting on a sample costs: each sample's model against the fit on all trips, over all trips."""
+    with PointBlocks(scaled) as points:
+        rows = points.count
+        smaller = sorted({size for size in sizes if size < rows})
+
+        def fit_on(size: int) -> Fit:
+            if size == rows:
+                return best_of(fit_kmeans(points, {k: FINAL_STARTS})[k])
+            with PointBlocks(exact_sample(scaled, size, rows=rows).repartition("trip_key")) as sample:
+                return best_of(fit_kmeans(sample, {k: FINAL_STARTS})[k])
+
+        fits = run_together(points.spark, *(partial(fit_on, size) for size in [*smaller, rows]))
+        inertias = [clusters.inertias.sum() for clusters in measure(points, [fit.centres for fit in fits])]
+        outcomes = zip([*smaller, rows], inertias, agreement(points, fits, fits[-1]), strict=True)
+    table = small_table(points.spark, outcomes, "fitted_on bigint, inertia double, agreement double")
+    excess = percent(f"inertia - {double(inertias[-1])}", double(inertias[-1]))
+    return table.selectExpr("fitted_on", "inertia", f"{excess} AS excess_inertia_pct", "agreement")
+
+
 def compare_feature_sets(
     scaled: DataFrame, feature_sets: Mapping[str, Sequence[str]], ks: Sequence[int]
 ) -> DataFrame:

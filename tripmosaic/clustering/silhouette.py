@@ -3,8 +3,8 @@
 A silhouette compares a point's mean distance to its own cluster with that to the nearest other.
 The mean *squared* distance to a cluster follows exactly from the cluster's mean and variance. The
 mean *Euclidean* distance is the root of that, times a factor just under 1 that depends on the
-cluster's shape; only this factor is estimated, from a fixed number of the cluster's points. It is
-exact for clusters no larger than that number, and no pairs of trips are ever formed or shuffled.
+cluster's shape. Only this factor is estimated, from a fixed number of the cluster's points, its
+anchors; a small cluster is all anchors, and exact. No pairs of trips are ever emitted or shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tripmosaic.clustering.blocks import PointBlocks
+from tripmosaic.clustering.blocks import PointBlocks, Sample
 from tripmosaic.clustering.geometry import ClusterSums, membership, squared_distances
 
-# With this many anchors per cluster, a mean silhouette errs by about 0.001.
-ANCHORS = 384
+# A model's anchors are shared out by cluster size, with a floor for each cluster. With these
+# numbers the mean silhouette errs by about 0.001 overall and 0.003 per cluster.
+ANCHORS_PER_MODEL = 2_000
+MIN_ANCHORS = 200
 
-# Distances to the anchors are taken for this many points at a time, to stay in the cache.
-STRIP_POINTS = 256
+# Distances to the anchors are taken in strips of this many, which stay in the processor's cache.
+STRIP_DISTANCES = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,23 +37,28 @@ def squared_silhouettes(points: PointBlocks, models: Sequence[ClusterSums]) -> l
     return _mean_scores(points, models, [None] * len(models))
 
 
-def euclidean_silhouettes(
-    points: PointBlocks, models: Sequence[ClusterSums], anchors: int = ANCHORS
-) -> list[Silhouette]:
+def euclidean_silhouettes(points: PointBlocks, models: Sequence[ClusterSums]) -> list[Silhouette]:
     """The silhouette under Euclidean distance: one pass to draw anchors and one to score."""
-    centres = [model.centres for model in models]
     samples = iter(
-        points.stratified_sample(
-            lambda block: np.vstack([membership(block, model) for model in centres]),
-            [size for model in models for size in model.sizes],
-            anchors,
+        points.samples(
+            lambda block: np.vstack([_anchor_chances(block, model) for model in models]),
+            sum(len(model.centres) for model in models),
         )
     )
-    return _mean_scores(points, models, [[next(samples) for _ in model] for model in centres])
+    return _mean_scores(points, models, [[next(samples) for _ in model.centres] for model in models])
+
+
+def _anchor_chances(block: np.ndarray, model: ClusterSums) -> np.ndarray:
+    """Half uniform, half by squared distance, so that rare outliers are seen (Bachem et al., 2018)."""
+    sizes, variances = model.sizes[:, None], model.variances[:, None]
+    wanted = np.maximum(MIN_ANCHORS, ANCHORS_PER_MODEL * sizes / sizes.sum())
+    remoteness = squared_distances(block, model.means) / np.maximum(variances, 1e-12)
+    chances = wanted / np.maximum(sizes, 1) * (1 + remoteness) / 2
+    return membership(block, model.centres) * np.where(sizes <= wanted, 1, chances)
 
 
 def _mean_scores(
-    points: PointBlocks, models: Sequence[ClusterSums], anchors: Sequence[list[np.ndarray] | None]
+    points: PointBlocks, models: Sequence[ClusterSums], anchors: Sequence[list[Sample] | None]
 ) -> list[Silhouette]:
     scored = list(zip(models, anchors, strict=True))
     totals = points.total(
@@ -63,42 +70,50 @@ def _mean_scores(
         defined = np.count_nonzero(model.sizes) > 1
         sized = zip(sums.tolist(), model.sizes.tolist(), strict=True)
         by_cluster = [total / size if defined and size else None for total, size in sized]
-        results.append(Silhouette(float(sums.sum() / points.count) if defined else None, by_cluster))
+        results.append(Silhouette(float(sums.sum() / model.sizes.sum()) if defined else None, by_cluster))
     return results
 
 
-def _score_sums(block: np.ndarray, model: ClusterSums, anchors: list[np.ndarray] | None) -> np.ndarray:
+def _score_sums(block: np.ndarray, model: ClusterSums, anchors: list[Sample] | None) -> np.ndarray:
     """The block's silhouettes, summed by cluster."""
     sizes = model.sizes
     if np.count_nonzero(sizes) < 2:
         return np.zeros(len(sizes))
-    distances = squared_distances(block, model.means) + model.variances[:, None]
+    own = membership(block, model.centres)
+    no_rival = own | (sizes == 0)[:, None]
+    to_means = squared_distances(block, model.means)
+    distances = to_means + model.variances[:, None]
     if anchors is not None:
+        # A mean distance lies between the distance to the mean and the root mean square distance.
+        # That rules most clusters out as the nearest rival before any anchor is looked at.
+        in_question = own | ~no_rival & (to_means <= np.where(no_rival, np.inf, distances).min(axis=0))
         distances = np.sqrt(distances)
         for cluster in np.flatnonzero(sizes):
-            distances[cluster] *= _mean_over_root_mean_square(block, anchors[cluster])
+            near = in_question[cluster]
+            distances[cluster, near] *= _mean_over_root_mean_square(block[:, near], anchors[cluster])
 
-    own = membership(block, model.centres)
     own_size = sizes @ own
     within = (distances * own).sum(axis=0) * own_size / np.maximum(own_size - 1, 1)
-    between = np.where(own | (sizes == 0)[:, None], np.inf, distances).min(axis=0)
+    between = np.where(no_rival, np.inf, distances).min(axis=0)
     larger = np.maximum(within, between)
     counts = (own_size > 1) & (larger > 0)
     return own @ np.divide(between - within, larger, out=np.zeros_like(larger), where=counts)
 
 
-def _mean_over_root_mean_square(block: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+def _mean_over_root_mean_square(block: np.ndarray, anchors: Sample) -> np.ndarray:
     """Per point, its mean distance to the anchors over its root mean square distance to them."""
-    middle = anchors.mean(axis=1, keepdims=True)
-    block, anchors = block - middle, anchors - middle
-    block_norms, anchor_norms = (block**2).sum(axis=0), (anchors**2).sum(axis=0)
+    weights = 1 / anchors.chances
+    weights /= weights.sum()
+    middle = (anchors.points @ weights)[:, None]
+    here, there = block - middle, anchors.points - middle
+    here_norms, there_norms = (here**2).sum(axis=0), (there**2).sum(axis=0)
     # Padded like this, one single-precision product gives |x|^2 - 2 x.a + |a|^2.
-    left = np.column_stack([block.T, block_norms, np.ones_like(block_norms)]).astype(np.float32)
-    right = np.vstack([-2 * anchors, np.ones_like(anchor_norms), anchor_norms]).astype(np.float32)
-    weights = np.full(len(anchor_norms), 1 / len(anchor_norms), np.float32)
-    means = np.empty(len(left))
-    for start in range(0, len(left), STRIP_POINTS):
-        strip = left[start : start + STRIP_POINTS] @ right
-        means[start : start + STRIP_POINTS] = np.sqrt(np.abs(strip, out=strip), out=strip) @ weights
-    root_mean_squares = np.sqrt(block_norms + anchor_norms.mean())
+    left = np.column_stack([here.T, here_norms, np.ones_like(here_norms)]).astype(np.float32)
+    right = np.vstack([-2 * there, np.ones_like(there_norms), there_norms]).astype(np.float32)
+    means, rows = np.empty(len(left)), max(STRIP_DISTANCES // len(weights), 1)
+    for start in range(0, len(left), rows):
+        strip = left[start : start + rows] @ right
+        np.sqrt(np.abs(strip, out=strip), out=strip)
+        means[start : start + rows] = strip @ weights.astype(np.float32)
+    root_mean_squares = np.sqrt(here_norms + there_norms @ weights)
     return np.divide(means, root_mean_squares, out=np.ones_like(means), where=root_mean_squares > 0)

@@ -100,6 +100,10 @@ EXTRA_FEATURES = (
 CANDIDATE_FEATURES = (*FEATURES, *EXTRA_FEATURES)
 CANDIDATE_FLAGS = tuple(name for name in CANDIDATE_FEATURES if name.startswith(("is_", "has_")))
 
+# The cleaned columns that the seven features, and the other candidates, are made from.
+FEATURE_SOURCES = ("pickup_datetime", *LOGGED_MEASURES, "airport_fee", "congestion_surcharge", "tips")
+EXTRA_SOURCES = ("tolls", "hvfhs_license_num", "shared_match_flag", "wav_match_flag")
+
 # The seven features in original units, as segment profiles show them.
 PROFILE_METRICS = (*LOGGED_MEASURES, *FLAG_FEATURES, "hour_of_day")
 

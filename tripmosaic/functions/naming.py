@@ -6,6 +6,9 @@ from tripmosaic.functions.expressions import first_match
 
 UNCLASSIFIED = "Unclassified"
 
+# The metrics whose means the rules look at.
+LABEL_METRICS = ("trip_miles", "base_passenger_fare", "is_airport_trip", "is_congestion_zone")
+
 # Segment names and their thresholds, most distinctive first: the first that applies wins.
 LABEL_RULES = {
     "Airport Fee Trips (Long-Haul)": "is_airport_trip_mean > 0.3",

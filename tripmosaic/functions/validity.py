@@ -30,8 +30,9 @@ LENIENT_RULES = {
 
 
 def passes(column: str) -> str:
-    """A column's strict test. The bare comparison lets Parquet skip row groups."""
-    return f"({column} {STRICT_TESTS[column]} AND NOT isnan({column}))"
+    """A column's strict test. The bare comparison lets Parquet skip row groups; a duration is never NaN."""
+    in_range = f"{column} {STRICT_TESTS[column]}"
+    return f"({in_range})" if column == "trip_duration_min" else f"({in_range} AND NOT isnan({column}))"
 
 
 def fails(column: str) -> str:

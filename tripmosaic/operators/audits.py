@@ -1,6 +1,6 @@
 """Accounts of what cleaning removes and changes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from tripmosaic.functions.validity import (
     LENIENT_RULES,
 )
 from tripmosaic.operators import cleaning
-from tripmosaic.operators.distributions import DESCRIBED, Distribution
+from tripmosaic.operators.distributions import DESCRIBED, EDGE_SLACK, Distribution, trips_where
 from tripmosaic.operators.joins import look_up
+from tripmosaic.operators.quantiles import quantile_table
 from tripmosaic.operators.records import nan_as_null
 from tripmosaic.operators.reshape import with_row_for_each
 from tripmosaic.sources.scratch import materialise
@@ -31,6 +32,9 @@ from tripmosaic.sources.scratch import materialise
 # The measures whose histograms are drawn after cleaning.
 CHARTED_MEASURES = (*CAPPED_MEASURES, *MOSTLY_ZERO_MEASURES, "congestion_surcharge", "airport_fee")
 
+# The usual fence for far outliers lies this many interquartile ranges above the third quartile.
+FAR_FENCE_IQRS = 3
+
 # Quantiles to estimate, in thousandths, and the inverse of the sketch's rank error.
 ESTIMATED_PER_MILLE = (250, 500, 750, 990, 995)
 SKETCH_ACCURACY = 10_000
@@ -43,9 +47,8 @@ def rule_audit(raw: DataFrame) -> DataFrame:
     """
     records = nan_as_null(cleaning.testable(raw))
     incomplete = " OR ".join(f"{name} IS NULL" for name in present(records, TRIP_COLUMNS))
-    groups = (
-        records.groupBy(F.expr(f"{BROKEN_RULE_NO} AS broken"), *DUPLICATE_KEY)
-        .agg(*exprs("count(*) AS records", f"min_by({incomplete}, trip_key) AS incomplete"))
+    groups = records.groupBy(F.expr(f"{BROKEN_RULE_NO} AS broken"), *DUPLICATE_KEY).agg(
+        *exprs("count(*) AS records", f"min_by({incomplete}, trip_key) AS incomplete")
     )
     charges = {
         **{name: f"IF(broken = {no}, records, 0)" for no, name in enumerate(LENIENT_RULES, 1)},
@@ -161,7 +164,8 @@ def quality_by_operator_month(raw: DataFrame) -> DataFrame:
         "on_scene_datetime IS NULL AS lacks_on_scene",
         "originating_base_num IS NULL AS lacks_base",
     )
-    kept = cleaning.strict_survivors(raw).selectExpr(*group, "true AS is_kept")
+    survivors = cleaning.strict_survivors(raw, ("hvfhs_license_num", "pickup_datetime"))
+    kept = survivors.selectExpr(*group, "true AS is_kept")
     return (
         delivered.unionByName(kept, allowMissingColumns=True)
         .groupBy("hvfhs_license_num", "pickup_month")
@@ -190,6 +194,34 @@ def cap_audit(survivors: DataFrame, caps: cleaning.Caps) -> DataFrame:
     return _aggregate_rows(survivors, per_measure).selectExpr("*", share)
 
 
+def compare_cap_methods(survivors: DataFrame) -> DataFrame:
+    """What the percentile cap and a far quartile fence would each do to every skewed measure.
+
+    It shows why the fence is not used: on a mostly zero column it lies at zero and erases everything.
+    """
+    values = Distribution.of(survivors, present(survivors, (*CAPPED_MEASURES, *MOSTLY_ZERO_MEASURES)))
+    levels = {"q1": 0.25, "q3": 0.75, "top": cleaning.CAP_QUANTILE}
+    methods = rows_of(
+        [
+            {"method": "'percentile'", "cap": "top"},
+            {"method": "'quartile_fence'", "cap": f"q3 + {FAR_FENCE_IQRS} * (q3 - q1)"},
+        ]
+    )
+    capped, cut_off = trips_where(f"value > cap + {EDGE_SLACK}"), "sum(trips * greatest(value - cap, 0D))"
+    return (
+        values.beside(quantile_table(values.counts, values.keys, levels, weight="trips"))
+        .selectExpr("*", methods)
+        .groupBy("measure", "method", "cap")
+        .agg(
+            *exprs(
+                f"{capped} AS capped_rows",
+                f"{percent(capped, 'sum(trips)')} AS capped_pct",
+                f"{percent(cut_off, 'sum(trips * value)')} AS amount_lost_pct",
+            )
+        )
+    )
+
+
 def approximate_caps(
     survivors: DataFrame, per_mille: Sequence[int] = ESTIMATED_PER_MILLE
 ) -> DataFrame:
@@ -253,6 +285,6 @@ class CleanedProfile:
         return charted.join(F.broadcast(medians), "measure")
 
 
-def _aggregate_rows(frame: DataFrame, structs) -> DataFrame:
+def _aggregate_rows(frame: DataFrame, structs: Iterable[str]) -> DataFrame:
     """One row for each struct of aggregates, all computed in the same pass."""
     return frame.selectExpr(f"array({', '.join(structs)}) AS rows").selectExpr("inline(rows)")

@@ -13,7 +13,7 @@ from tripmosaic.columns import (
     present,
     require_columns,
 )
-from tripmosaic.functions.expressions import double, exprs
+from tripmosaic.functions.expressions import double
 from tripmosaic.functions.validity import IS_PLAUSIBLE, IS_VALID
 from tripmosaic.operators.quantiles import exact_quantiles
 from tripmosaic.operators.records import nan_as_null, with_duration
@@ -41,31 +41,27 @@ def plausible_records(raw: DataFrame) -> DataFrame:
     return nan_as_null(testable(raw).where(IS_PLAUSIBLE))
 
 
-def without_unused(records: DataFrame) -> DataFrame:
-    """Only the columns of a cleaned table, in its order; absent ones are tolerated."""
-    return records.select(*present(records, CLEANED_COLUMNS))
+def first_record_per_trip(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``columns`` of the record with the lowest ``trip_key`` per duplicate key, nulls being equal.
 
-
-def first_record_per_trip(records: DataFrame) -> DataFrame:
-    """The record with the lowest ``trip_key`` for each duplicate key, nulls being equal.
-
-    This is an aggregation rather than a ranking window: each task reduces its copies of a trip to
-    one before the shuffle, however often the trip was sent.
+    By default these are a cleaned table's, so the unused ones go; absent ones are tolerated. As an
+    aggregation, this reduces each task's copies of a trip to one before the shuffle, however often
+    the trip was sent.
     """
-    others = [name for name in records.columns if name not in ("trip_key", *DUPLICATE_KEY)]
-    firsts = (f"min_by({name}, trip_key) AS {name}" for name in others)
-    trips = records.groupBy(*DUPLICATE_KEY).agg(*exprs("min(trip_key) AS trip_key", *firsts))
-    return trips.select(records.columns)
+    columns = columns or present(records, CLEANED_COLUMNS)
+    carried = dict.fromkeys(name for name in ("trip_key", *columns) if name not in DUPLICATE_KEY)
+    first = F.expr(f"min_by(struct({', '.join(carried)}), trip_key) AS record")
+    return records.groupBy(*DUPLICATE_KEY).agg(first).select(*DUPLICATE_KEY, "record.*").selectExpr(*columns)
 
 
-def strict_survivors(raw: DataFrame) -> DataFrame:
-    """One valid record per trip, not yet capped. Columns that are not selected later cost nothing."""
-    return first_record_per_trip(valid_records(raw))
+def strict_survivors(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One valid record per trip, not yet capped."""
+    return first_record_per_trip(valid_records(raw), columns)
 
 
-def lenient_survivors(raw: DataFrame) -> DataFrame:
+def lenient_survivors(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One plausible record per trip, not yet capped and possibly incomplete."""
-    return first_record_per_trip(plausible_records(raw))
+    return first_record_per_trip(plausible_records(raw), columns)
 
 
 def fit_caps(survivors: DataFrame, quantile: float = CAP_QUANTILE) -> Caps:
@@ -91,18 +87,21 @@ def apply_caps(trips: DataFrame, caps: Caps) -> DataFrame:
     )
 
 
-def clean_strict(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Valid, deduplicated trips under their own caps.
+def clean_strict(
+    raw: DataFrame, columns: Sequence[str] | None = None, keep_uncapped: bool = False
+) -> DataFrame:
+    """Valid, deduplicated trips under their own caps; on request with ``uncapped_<measure>`` too.
 
-    The survivors are stored once, narrowed to ``columns`` (names or SQL expressions), so finding the caps and using the result
-    do not repeat the deduplication.
+    The survivors are stored once, narrowed to ``columns``, so that finding the caps and using the
+    result do not repeat the deduplication.
     """
-    survivors = strict_survivors(raw)
-    stored = materialise(survivors.selectExpr(*columns) if columns else without_unused(survivors))
-    return apply_caps(stored, fit_caps(stored))
+    survivors = materialise(strict_survivors(raw, columns))
+    caps = fit_caps(survivors)
+    originals = [f"{measure} AS uncapped_{measure}" for measure in caps if keep_uncapped]
+    return apply_caps(survivors.selectExpr("*", *originals), caps)
 
 
 def clean_lenient(raw: DataFrame) -> DataFrame:
     """Plausible, deduplicated trips under their own caps; incomplete rows are dropped last."""
-    stored = materialise(without_unused(lenient_survivors(raw)))
+    stored = materialise(lenient_survivors(raw))
     return apply_caps(stored, fit_caps(stored)).dropna()

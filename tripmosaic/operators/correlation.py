@@ -1,57 +1,105 @@
-"""Covariances and Pearson correlations between columns, in one pass."""
+"""Covariances and Pearson correlations between columns, in one pass.
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+A task reduces its rows to one set of moments per pair of columns with four matrix products, which is
+an order of magnitude cheaper than a hundred separate aggregates. Spark then pools the tasks' moments.
+"""
 
+from collections.abc import Iterator, Sequence
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmosaic.functions.expressions import exprs
-from tripmosaic.functions.moments import is_constant
 from tripmosaic.sources.small import small_table
 
 # Two measures whose absolute correlation exceeds this say the same thing.
 HIGH_CORRELATION = 0.8
 
+_MOMENTS = (
+    "i bigint, j bigint, n bigint, products double,"
+    " mean_x double, squares_x double, low_x double, high_x double,"
+    " mean_y double, squares_y double, low_y double, high_y double"
+)
+
 
 def column_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: a, b, a_is_earlier, n, mean_a, covariance and r.
 
-    A pair uses the ``n`` rows in which neither column is null. ``covariance`` is that of the
+    A pair uses the ``n`` rows in which neither column is null or NaN. ``covariance`` is that of the
     population; ``r`` is null where either column is constant on those rows.
     """
-    positions = range(len(columns))
-    pairs = list(combinations_with_replacement(positions, 2))
-    pair_list = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in pairs)
-    row = ", ".join(f"double({column})" for column in columns)
-    moments = (
-        frame.selectExpr(f"array({row}) AS row")
-        .selectExpr("row", f"inline(array({pair_list}))")
-        .selectExpr("i", "j", "row[i] AS x", "row[j] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
+    numbers = frame.selectExpr(*(f"double({column}) AS {column}" for column in columns))
+    pair = "OVER (PARTITION BY i, j)"
+    offsets = (f"mean_{v} - sum(n * mean_{v}) {pair} / sum(n) {pair} AS off_{v}" for v in "xy")
+    pooled = (
+        numbers.mapInArrow(_task_moments, _MOMENTS)
+        .selectExpr("*", *offsets)
         .groupBy("i", "j")
         .agg(
             *exprs(
-                "count(*) AS n",
-                "avg(x) AS mean_x",
-                "avg(y) AS mean_y",
-                f"{is_constant('x')} OR {is_constant('y')} AS has_constant",
-                "covar_pop(x, y) AS covariance",
-                "sqrt(var_pop(x) * var_pop(y)) AS deviations",
+                "sum(n) AS n",
+                "sum(n * mean_x) / sum(n) AS mean_x",
+                "sum(n * mean_y) / sum(n) AS mean_y",
+                "min(low_x) = max(high_x) OR min(low_y) = max(high_y) AS has_constant",
+                "sum(products + n * off_x * off_y) AS products",
+                "sum(squares_x + n * off_x * off_x) AS squares_x",
+                "sum(squares_y + n * off_y * off_y) AS squares_y",
             )
         )
     )
+    ordered = product(enumerate(columns), repeat=2)
     spine = small_table(
         frame.sparkSession,
-        [(min(a, b), max(a, b), columns[a], columns[b], a < b) for a, b in product(positions, repeat=2)],
-        "i int, j int, a string, b string, a_is_earlier boolean",
+        [(min(i, j), max(i, j), a, b, i < j) for (i, a), (j, b) in ordered],
+        "i bigint, j bigint, a string, b string, a_is_earlier boolean",
     )
-    r = "CASE WHEN NOT has_constant THEN greatest(-1D, least(1D, covariance / deviations)) END"
-    return spine.join(moments, ["i", "j"], "left").selectExpr(
+    r = "try_divide(products, sqrt(squares_x * squares_y))"
+    return spine.join(pooled, ["i", "j"], "left").selectExpr(
         "a",
         "b",
         "a_is_earlier",
         "coalesce(n, 0) AS n",
         "IF(a_is_earlier, mean_x, mean_y) AS mean_a",
-        "IF(has_constant, 0D, covariance) AS covariance",
-        f"{r} AS r",
+        "IF(has_constant, 0D, products / n) AS covariance",
+        f"IF(has_constant, NULL, {r} / greatest(abs({r}), 1D)) AS r",
+    )
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Central moments of a task's rows. Cell [i, j] of a matrix is about column i where j is present."""
+    totals, pivot, low, high = 0, None, np.inf, -np.inf
+    for batch in filter(len, batches):
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        present = ~np.isnan(values)
+        if pivot is None:
+            # Sums are taken about a typical value, so that a large offset costs no precision.
+            pivot = np.nansum(values, axis=1) / np.maximum(present.sum(axis=1), 1)
+        ones, shifted = present.astype(float), np.where(present, values - pivot[:, None], 0)
+        totals += np.array([ones @ ones.T, shifted @ ones.T, shifted**2 @ ones.T, shifted @ shifted.T])
+        low = np.fmin(low, _extremes(np.fmin, values, present))
+        high = np.fmax(high, _extremes(np.fmax, values, present))
+    if pivot is None:
+        return
+
+    counts, sums, squares, products = totals
+    i, j = np.nonzero(np.triu(counts))
+    n = counts[i, j]
+    moments = {"i": i, "j": j, "n": n.astype(np.int64)}
+    moments["products"] = np.where(i == j, squares[i, j], products[i, j]) - sums[i, j] * sums[j, i] / n
+    for side, cell in (("x", (i, j)), ("y", (j, i))):
+        moments[f"mean_{side}"] = pivot[cell[0]] + sums[cell] / n
+        moments[f"squares_{side}"] = squares[cell] - sums[cell] ** 2 / n
+        moments[f"low_{side}"], moments[f"high_{side}"] = low[cell], high[cell]
+    yield pa.record_batch(moments)
+
+
+def _extremes(extreme: np.ufunc, values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    overall = extreme.reduce(values, axis=1)
+    return np.column_stack(
+        [
+            overall if rows.all() else extreme.reduce(values, axis=1, where=rows, initial=np.nan)
+            for rows in present
+        ]
     )

@@ -13,14 +13,13 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmosaic.columns import ddl
 from tripmosaic.functions.expressions import exprs, percent, rows_of
-from tripmosaic.operators.quantiles import exact_quantiles
+from tripmosaic.operators.quantiles import quantile_table
 from tripmosaic.operators.reshape import stack
 from tripmosaic.sources.scratch import materialise
-from tripmosaic.sources.small import small_table
 
-LANDMARKS = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+LANDMARKS = {**QUARTILES, "p99": 0.99}
 DESCRIBED = ("n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
 FENCE_IQRS = 1.5
 HISTOGRAM_BINS = 60
@@ -54,17 +53,10 @@ class Distribution:
         counts = values.groupBy(*by, name, "value").agg(F.expr("count(*) AS trips"))
         return cls(materialise(counts), (*by, name))
 
-    def quantiles(self, **probabilities: float) -> DataFrame:
-        """One row per group with an exact quantile in each of the named columns."""
-        found = exact_quantiles(self.counts, self.keys, list(probabilities.values()), "trips")
-        types = dict(self.counts.select(*self.keys).dtypes) | dict.fromkeys(probabilities, "double")
-        rows = [(*group, *values) for group, values in found.items()]
-        return small_table(self.counts.sparkSession, rows, ddl(types))
-
     @cached_property
     def landmarks(self) -> DataFrame:
         """The quartiles and the 99th percentile of each group."""
-        return self.quantiles(**LANDMARKS)
+        return quantile_table(self.counts, self.keys, LANDMARKS, weight="trips")
 
     def beside(self, per_group: DataFrame) -> DataFrame:
         """The counts, each with the columns of its group's row."""

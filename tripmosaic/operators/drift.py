@@ -6,66 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmosaic.columns import FEATURES
-from tripmosaic.functions.expressions import double, exprs
-from tripmosaic.functions.moments import is_constant
-from tripmosaic.operators.reshape import stack, with_row_for_each
+from tripmosaic.functions.expressions import exprs
+from tripmosaic.operators.reshape import stack, union_all, with_row_for_each
+from tripmosaic.sources.scratch import materialise
 
 
 def feature_drift(base: DataFrame, new: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: both means, their distance in base deviations, and the exact KS distance.
 
-    The features must have no nulls.
+    The Kolmogorov-Smirnov distance is the extreme of a running sum over the sorted values. The
+    distinct values are cut into ranges of similar size, each range reports its own total and
+    extremes, and only those few rows are chained together, so no task sees a whole feature.
     """
-    base_n, new_n = base.count(), new.count()
-    sides = [
+    values = union_all(
         stack(side, features, "feature").selectExpr("*", f"{is_new} AS is_new")
         for side, is_new in ((base, False), (new, True))
-    ]
-    values = sides[0].unionByName(sides[1])
-    old = "IF(is_new, NULL, value)"
-    moments = values.groupBy("feature").agg(
-        *exprs(
-            f"avg({old}) AS base_mean",
-            "avg(IF(is_new, value, NULL)) AS new_mean",
-            f"IF({is_constant(old)}, NULL, stddev_pop({old})) AS base_std",
-        )
     )
-    report = moments.join(_widest_gaps(values, base_n, new_n), "feature")
-    return with_row_for_each(report, "feature", features, zero=()).selectExpr(
-        "feature",
-        f"{base_n}L AS base_n",
-        f"{new_n}L AS new_n",
-        "base_mean",
-        "new_mean",
-        "(new_mean - base_mean) / base_std AS shift_in_std",
-        "max_gap",
+    counts = materialise(
+        values.where("value IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(*exprs("count_if(NOT is_new) AS in_base", "count_if(is_new) AS in_new"))
     )
-
-
-def _widest_gaps(values: DataFrame, base_n: int, new_n: int) -> DataFrame:
-    """The greatest distance between the two sides' cumulative shares.
-
-    That is the extreme of a running sum over the sorted values. The distinct values are cut into
-    ranges of similar size, each range reports its own total and extremes, and only those few rows
-    are chained together, so no task sees a whole feature.
-    """
-    step = (
-        f"try_divide(count_if(is_new), {double(new_n)})"
-        f" - try_divide(count_if(NOT is_new), {double(base_n)})"
+    per_feature = counts.groupBy("feature").agg(
+        *exprs(
+            "sum(in_base) AS base_n",
+            "sum(in_new) AS new_n",
+            "try_divide(sum(in_base * value), sum(in_base)) AS base_mean",
+            "try_divide(sum(in_new * value), sum(in_new)) AS new_mean",
+            "count_if(in_base > 0) > 1 AS base_varies",
+        )
     )
-    climb = "sum(step) OVER (PARTITION BY feature, range_no ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    step = "try_divide(in_new, new_n) - try_divide(in_base, base_n)"
+    within_range = "OVER (PARTITION BY feature, range_no ORDER BY value ROWS UNBOUNDED PRECEDING)"
     ranges = (
-        values.groupBy("feature", "value")
-        .agg(F.expr(f"{step} AS step"))
-        .repartitionByRange("feature", "value")
+        counts.repartitionByRange("feature", "value")
         .selectExpr("*", "spark_partition_id() AS range_no")
-        .selectExpr("*", f"{climb} AS climb")
-        .groupBy("feature", "range_no")
-        .agg(*exprs("sum(step) AS total", "min(climb) AS lowest", "max(climb) AS highest"))
+        .join(F.broadcast(per_feature), "feature")
+        .selectExpr("*", f"{step} AS step", f"sum({step}) {within_range} AS climb")
+        .groupBy(*per_feature.columns, "range_no")
+        .agg(
+            *exprs(
+                "sum(step) AS total",
+                "min(climb) AS lowest",
+                "max(climb) AS highest",
+                "sum(in_base * pow(value - base_mean, 2)) AS squares",
+            )
+        )
     )
-    start = "sum(total) OVER (PARTITION BY feature ORDER BY range_no) - total"
-    return (
-        ranges.selectExpr("*", f"{start} AS start")
-        .groupBy("feature")
-        .agg(F.expr("round(max(greatest(abs(start + lowest), abs(start + highest))), 12) AS max_gap"))
+    report = (
+        ranges.selectExpr("*", "sum(total) OVER (PARTITION BY feature ORDER BY range_no) - total AS start")
+        .groupBy(*per_feature.columns)
+        .agg(
+            *exprs(
+                "IF(base_varies, (new_mean - base_mean) / sqrt(sum(squares) / base_n), NULL) AS shift_in_std",
+                "round(max(greatest(abs(start + lowest), abs(start + highest))), 12) AS max_gap",
+            )
+        )
     )
+    return with_row_for_each(report.drop("base_varies"), "feature", features, zero=("base_n", "new_n"))

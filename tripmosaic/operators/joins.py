@@ -10,6 +10,18 @@ MAX_BROADCAST_ROWS = 1_000_000
 SALTS_PER_PARTITION = 4
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_small(table: DataFrame, table_rows: int) -> DataFrame:
+    """Mark the smaller side of a join for broadcast, or else for a shuffle join.
+
+    The choice is not left to the optimiser, which takes an exploded table for as small as its source.
+    """
+    return F.broadcast(table) if table_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has one row per key and at most ``table_rows`` rows.
 
@@ -19,7 +31,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows:
     keys = list(keys)
     if table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, "left")
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     salted = rows.selectExpr("*", f"pmod(xxhash64(*), {salts}) AS _salt")
     spread = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(spread, [*keys, "_salt"], "left").drop("_salt")

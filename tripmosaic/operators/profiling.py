@@ -13,12 +13,16 @@ from tripmosaic.functions.clock import PICKUP_MONTH
 from tripmosaic.functions.expressions import exprs, percent, rows_of
 from tripmosaic.functions.moments import HIGH_SKEW, sample_kurtosis, sample_skewness, skew_severity
 from tripmosaic.operators.correlation import HIGH_CORRELATION, column_pairs
-from tripmosaic.operators.distributions import Distribution
+from tripmosaic.operators.distributions import Distribution, trips_where
 from tripmosaic.operators.records import nan_as_null, normalise
 from tripmosaic.operators.reshape import stack, top_per_group, union_all, with_row_for_each
 from tripmosaic.sources.small import small_table
 
 TOP_VALUES = 10
+TOP_FARES = 3
+
+# A reported time agrees with the timestamps if it is within this many seconds of them.
+TIME_SLACK_SECONDS = 60
 
 # A sketch of 2^14 registers errs by 0.8%, so 5% is six standard errors away.
 SKETCH_BITS = 14
@@ -47,49 +51,34 @@ class MeasureProfile:
         return self.distribution.up_to_p99().histogram()
 
 
-def value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column of any type and distinct value, as text: its rows and its lowest ``trip_key``.
+def column_overview(raw: DataFrame) -> DataFrame:
+    """Type, missing values, exact distinct values and the earliest example of each column.
 
-    Values stay in a slot of their own type until they are grouped, so nothing is formatted per row.
+    Columns of one type share a scan, so values are compared as they are, never as text.
     """
-    types = dict(raw.select(*columns).dtypes)
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(sorted(set(types.values())))}
-    cells = ", ".join(
-        f"'{column}', "
-        + ", ".join(column if kind == types[column] else f"CAST(NULL AS {kind})" for kind in slots)
-        for column in columns
-    )
-    names = ", ".join(slots.values())
-    as_text = ", ".join(f"string({slot})" for slot in slots.values())
-    return (
-        nan_as_null(raw)
-        .selectExpr("trip_key", f"stack({len(columns)}, {cells}) AS (column_name, {names})")
-        .groupBy("column_name", *slots.values())
-        .agg(*exprs("count(*) AS trips", "min(trip_key) AS first_key"))
-        .selectExpr("column_name", f"coalesce({as_text}) AS value", "trips", "first_key")
-    )
-
-
-def column_overview(raw: DataFrame) -> DataFrame:
-    """Type, missing values, exact distinct values and the earliest example of each column."""
-    columns = present(raw, RECORD_COLUMNS)
-    missing = "sum(IF(value IS NULL, trips, 0))"
-    key_if_filled = "IF(value IS NULL, NULL, first_key)"
-    overview = (
-        value_counts(raw, columns)
-        .groupBy("column_name")
-        .agg(
-            *exprs(
-                f"{missing} AS missing",
-                f"{percent(missing, 'sum(trips)')} AS missing_pct",
-                "count(value) AS distinct_values",
-                f"min({key_if_filled}) AS sample_trip_key",
-                f"min_by(value, {key_if_filled}) AS sample_value",
+    types = dict(raw.select(*present(raw, RECORD_COLUMNS)).dtypes)
+    missing, key_if_filled = trips_where("value IS NULL"), "IF(value IS NULL, NULL, first_key)"
+
+    def overview_of(kind: str) -> DataFrame:
+        return (
+            nan_as_null(raw)
+            .unpivot("trip_key", [name for name in types if types[name] == kind], "column_name", "value")
+            .groupBy("column_name", "value")
+            .agg(*exprs("count(*) AS trips", "min(trip_key) AS first_key"))
+            .groupBy("column_name")
+            .agg(
+                *exprs(
+                    f"{missing} AS missing",
+                    f"{percent(missing, 'sum(trips)')} AS missing_pct",
+                    "count(value) AS distinct_values",
+                    f"min({key_if_filled}) AS sample_trip_key",
+                    f"string(min_by(value, {key_if_filled})) AS sample_value",
+                )
             )
         )
-    )
-    types = raw.select(*columns).dtypes
-    spine = small_table(raw.sparkSession, types, "column_name string, data_type string")
+
+    overview = union_all(map(overview_of, sorted(set(types.values()))))
+    spine = small_table(raw.sparkSession, types.items(), "column_name string, data_type string")
     defaults = {"missing": 0, "distinct_values": 0, "sample_value": "ALL NULL"}
     return spine.join(overview, "column_name", "left").fillna(defaults)
 
@@ -100,14 +89,16 @@ def approximate_overview(raw: DataFrame) -> DataFrame:
     Each task ships one fixed-size sketch per month and column; 'all' is their union.
     """
     columns = present(raw, RECORD_COLUMNS)
+    hashes = (f"nvl2({column}, xxhash64({column}), NULL) AS {column}" for column in columns)
     sketches = (
         f"struct('{column}' AS column_name, count(*) - count({column}) AS missing,"
-        f" hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS}) AS sketch)"
+        f" hll_sketch_agg({column}, {SKETCH_BITS}) AS sketch)"
         for column in columns
     )
     months = (
         nan_as_null(raw)
-        .groupBy(F.expr(f"{PICKUP_MONTH} AS pickup_month"))
+        .selectExpr(f"{PICKUP_MONTH} AS pickup_month", *hashes)
+        .groupBy("pickup_month")
         .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
     )
     month = "format_string('%04d-%02d', year(pickup_month), month(pickup_month))"
@@ -169,6 +160,62 @@ def top_categories(raw: DataFrame, places: int = TOP_VALUES) -> DataFrame:
     return ranked.select("column_name", "rank_no", "value", "trips")
 
 
+def dominant_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How little each column says: its share of gaps, and the share of its commonest value."""
+    columns = present(raw, columns)
+    return (
+        raw.selectExpr(*(f"string({name}) AS {name}" for name in columns))
+        .unpivot([], columns, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.expr("count(*) AS trips"))
+        .groupBy("column_name")
+        .agg(
+            *exprs(
+                f"{percent(trips_where('value IS NULL'), 'sum(trips)')} AS missing_pct",
+                "count(value) AS distinct_values",
+                "min_by(value, nvl2(value, struct(-trips, value), NULL)) AS top_value",
+                f"{percent('max(nvl2(value, trips, NULL))', 'sum(trips)')} AS top_value_pct",
+            )
+        )
+    )
+
+
+def commonest_fares(trips: DataFrame, places: int = TOP_FARES) -> DataFrame:
+    """Each operator's most frequent fares. One far ahead of the next is a minimum fare."""
+    operator = "hvfhs_license_num"
+    fares = trips.groupBy(operator, "base_passenger_fare").agg(F.expr("count(*) AS trips"))
+    totals = fares.groupBy(F.expr(f"{operator} AS licence")).agg(F.expr("sum(trips) AS total"))
+    return (
+        top_per_group(fares, [operator], "trips DESC, base_passenger_fare", places)
+        .join(totals, F.expr(f"{operator} <=> licence"))
+        .selectExpr(operator, "rank_no", "base_passenger_fare", "trips", "100D * trips / total AS share_pct")
+    )
+
+
+def reported_time_check(raw: DataFrame) -> DataFrame:
+    """Per operator, how often the reported ``trip_time`` agrees with the two timestamps.
+
+    A gap of one hour points to a clock change, which the wall-clock duration cannot see.
+    """
+    gap = "abs(round(trip_duration_min * 60, 6) - trip_time)"
+    agrees, an_hour = f"gap <= {TIME_SLACK_SECONDS}", f"abs(gap - 3600) <= {TIME_SLACK_SECONDS}"
+    return (
+        normalise(raw)
+        .selectExpr("hvfhs_license_num", f"{gap} AS gap")
+        .groupBy("hvfhs_license_num")
+        .agg(
+            *exprs(
+                "count(*) AS records",
+                "count(gap) AS comparable",
+                f"count_if({agrees}) AS agreeing",
+                f"count_if({an_hour}) AS off_by_an_hour",
+                f"{percent(f'count_if({agrees})', 'count(gap)')} AS agreeing_pct",
+                "max(gap) AS widest_gap_seconds",
+            )
+        )
+    )
+
+
 def quick_report(raw: DataFrame) -> DataFrame:
     """Null rates, skewness and highly correlated pairs of the measures, as one long table."""
     sections = rows_of(

@@ -7,7 +7,7 @@ The first buckets are finer than a cent, a yard or a second, so recorded amounts
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmosaic.columns import ddl
 from tripmosaic.functions.expressions import double, exprs, first_match
-from tripmosaic.sources.small import small_rows, small_table
+from tripmosaic.sources.small import small_table
 
 # Buckets per unit of log(1 + |value|), and parts per later split. Magnitudes beyond the widest
 # share one bucket, which bounds a group at 3.7 million buckets whatever its values.
@@ -64,6 +64,16 @@ def exact_quantiles(
     }
 
 
+def quantile_table(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], weight: str = "1L"
+) -> DataFrame:
+    """``exact_quantiles`` as a table: one row per group and one named column per probability."""
+    found = exact_quantiles(values, keys, list(probabilities.values()), weight)
+    types = dict(values.select(*keys).dtypes) | dict.fromkeys(probabilities, "double")
+    rows = [(*group, *quantiles) for group, quantiles in found.items()]
+    return small_table(values.sparkSession, rows, ddl(types))
+
+
 def _ranks_around(position: float) -> tuple[int, int]:
     return math.floor(position), math.ceil(position)
 
@@ -93,14 +103,14 @@ def _span_of(bucket: Row, offset: int = 0) -> _Span:
 def _first_spans(
     values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> tuple[dict[tuple, _Span], dict[tuple, int]]:
-    """The bucket of every wanted (group, rank), and the size of every group."""
+    """The bucket of every wanted (group, rank), at most two per quantile, and each group's size."""
     magnitude = f"log1p(least(abs(value), {double(WIDEST_MAGNITUDE)}))"
     buckets = _ranked_buckets(values, keys, f"floor(signum(value) * {magnitude} * {RESOLUTION})")
     positions = (f"{double(probability)} * (total - 1)" for probability in probabilities)
     wanted = " OR ".join(f"({at} > first_rank - 1 AND {at} < last_rank + 1)" for at in positions)
 
     spans, totals = {}, {}
-    for bucket in small_rows(buckets.where(wanted), "A table of quantiles"):
+    for bucket in buckets.where(wanted).collect():
         group, span = tuple(bucket[key] for key in keys), _span_of(bucket)
         totals[group] = bucket.total
         for probability in probabilities:

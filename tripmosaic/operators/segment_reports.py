@@ -7,13 +7,14 @@ reduced inside the tasks. Joins and windows then see only the aggregated rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmosaic.columns import LOGGED_MEASURES
+from tripmosaic.columns import CANDIDATE_FLAGS, EXTRA_FEATURES, LOGGED_MEASURES
 from tripmosaic.functions.clock import PICKUP_MONTH
 from tripmosaic.functions.encoding import ENCODINGS
 from tripmosaic.functions.expressions import exprs, percent, rows_of
 from tripmosaic.functions.naming import segment_label
 from tripmosaic.operators.distributions import trips_where
-from tripmosaic.operators.reshape import top_per_group
+from tripmosaic.operators.features import with_features
+from tripmosaic.operators.reshape import top_per_group, union_all
 from tripmosaic.operators.segments import cluster_means
 
 PLACES = 10
@@ -85,6 +86,57 @@ def mix_by_month(labelled: DataFrame, k: int) -> DataFrame:
     )
 
 
+def mix_shift(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Each segment's share and fit among new trips, against the history, under the same model.
+
+    A ``distance_ratio`` well above 1 says that the centre no longer fits the segment's trips.
+    """
+    both = union_all(
+        side.selectExpr("cluster", "squared_distance", f"{is_new} AS is_new")
+        for side, is_new in ((history, False), (delivery, True))
+    )
+    clusters = both.groupBy("cluster").agg(
+        *exprs(
+            "count_if(NOT is_new) AS base_trips",
+            "count_if(is_new) AS new_trips",
+            "avg(squared_distance) FILTER (WHERE NOT is_new) AS base_distance",
+            "avg(squared_distance) FILTER (WHERE is_new) AS new_distance",
+        )
+    )
+    base_share, new_share = (percent(n, f"sum({n}) OVER ()") for n in ("base_trips", "new_trips"))
+    return clusters.selectExpr(
+        "cluster",
+        "base_trips",
+        "new_trips",
+        f"{base_share} AS base_share_pct",
+        f"{new_share} AS new_share_pct",
+        f"{new_share} - {base_share} AS share_change",
+        "try_divide(new_distance, base_distance) AS distance_ratio",
+    )
+
+
+def dropped_flag_shares(labelled: DataFrame) -> DataFrame:
+    """How the flags that were left out of the clustering spread over the segments.
+
+    A ``lift`` near 1 everywhere confirms that a flag does not tell the segments apart.
+    """
+    flags = [name for name in CANDIDATE_FLAGS if name in EXTRA_FEATURES]
+    counts = (
+        with_features(labelled, flags)
+        .groupBy("cluster")
+        .agg(*exprs("count(*) AS trips", *(f"sum({flag}) AS {flag}" for flag in flags)))
+    )
+    overall = "sum(flagged) OVER (PARTITION BY flag) / sum(trips) OVER (PARTITION BY flag)"
+    return counts.unpivot(["cluster", "trips"], flags, "flag", "flagged").selectExpr(
+        "cluster",
+        "flag",
+        "trips",
+        "flagged",
+        f"{percent('flagged', 'trips')} AS share_pct",
+        f"try_divide(flagged / trips, {overall}) AS lift",
+    )
+
+
 def geography_check(labelled: DataFrame, zones: DataFrame) -> DataFrame:
     """How well each segment's airport and congestion flags agree with the zones its trips touch."""
     routes = labelled.groupBy("cluster", "pulocationid", "dolocationid", *FLAG_AREAS).agg(
@@ -139,7 +191,20 @@ def top_routes(labelled: DataFrame, zones: DataFrame, places: int = PLACES) -> D
 
 
 def typical_and_odd_trips(labelled: DataFrame, places: int = PLACES) -> DataFrame:
-    """The trips nearest to and farthest from each centre, with their uncapped measures."""
+    """The trips nearest to and farthest from each centre, with their uncapped measures.
+
+    Trips are dealt into as many lanes as there are places. No trip that is worse than every lane's
+    best can be placed, so only a few dozen per cluster, and their ties, need sorting.
+    """
+    lanes = labelled.groupBy("cluster", F.expr(f"pmod(xxhash64(trip_key), {places})")).agg(
+        *exprs("min(squared_distance) AS nearest", "max(squared_distance) AS farthest")
+    )
+    per_cluster = lanes.groupBy("cluster").agg(
+        *exprs("count(*) AS lanes", "max(nearest) AS near", "min(farthest) AS far")
+    )
+    contenders = labelled.join(F.broadcast(per_cluster), "cluster").where(
+        f"lanes < {places} OR squared_distance <= near OR squared_distance >= far"
+    )
     kinds = rows_of(
         [
             {"kind": "'typical'", "sort_key": "squared_distance"},
@@ -147,7 +212,7 @@ def typical_and_odd_trips(labelled: DataFrame, places: int = PLACES) -> DataFram
         ]
     )
     ranked = top_per_group(
-        labelled.selectExpr("*", kinds), ["cluster", "kind"], "sort_key, trip_key", places
+        contenders.selectExpr("*", kinds), ["cluster", "kind"], "sort_key, trip_key", places
     )
     measures = (f"uncapped_{measure} AS {measure}" for measure in LOGGED_MEASURES)
     return ranked.selectExpr("cluster", "kind", "rank_no", "trip_key", "squared_distance", *measures)

@@ -31,7 +31,7 @@ class MergeReport:
 
 
 class TripStore:
-    """Valid, distinct and uncapped trips, each with the name of the delivery that brought it.
+    """Valid, distinct and uncapped trips, keyed by their delivery's name and their ``trip_key`` in it.
 
     A merge appends only the new trips and never rewrites stored ones. Values are kept uncapped
     because the caps move with every delivery, and the duplicate key must not.
@@ -51,7 +51,7 @@ class TripStore:
         if entries:
             known = narrowed_to(self.ledger.read(), cleaning.valid_records(raw), DUPLICATE_KEY, valid)
             new = new.join(known, list(DUPLICATE_KEY), "left_anti")
-        inserted = self.ledger.add(max(entries, default=-1) + 1, new.to(self.ledger.schema)).count()
+        inserted = self.ledger.add(max(entries, default=-1) + 1, new).count()
 
         report = MergeReport(source, inserted, valid - inserted, records - valid)
         log.info("%s", report)
@@ -60,8 +60,11 @@ class TripStore:
         return report
 
     def refresh_cleaned(self) -> DataFrame:
-        """Take the caps anew over the whole store and replace ``cleaned`` and ``caps``."""
+        """Take the caps anew over the whole store and replace ``store_cleaned`` and ``store_caps``."""
         trips = self.ledger.read()
         caps = cleaning.fit_caps(trips)
-        tables = {"cleaned": cleaning.apply_caps(trips, caps), "caps": caps_table(self.workspace, caps)}
-        return self.workspace.write_all(tables)["cleaned"]
+        tables = {
+            "store_cleaned": cleaning.apply_caps(trips, caps),
+            "store_caps": caps_table(self.workspace, caps),
+        }
+        return self.workspace.write_all(tables)["store_cleaned"]

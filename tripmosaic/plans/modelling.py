@@ -66,7 +66,7 @@ def store_sweep(workspace: Workspace, sweep: DataFrame) -> DataFrame:
 def refine(workspace: Workspace, scaled: DataFrame, saved: Centres) -> DataFrame:
     """Retrain a model from its own centres and store the outcome as ``refined_centres``."""
     with PointBlocks(scaled) as points:
-        (fit,) = kmeans.converge(points, [saved.coordinates])
+        fit = kmeans.refine(points, saved.coordinates)
     workspace.write("refined_centres", Centres(fit.centres).to_table(workspace.spark))
     clusters = zip(fit.centres.tolist(), fit.sizes, fit.inertias, strict=True)
     return small_table(

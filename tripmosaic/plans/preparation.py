@@ -7,14 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tripmosaic.columns import (
-    CANDIDATE_FEATURES,
-    FEATURES,
-    FEATURES_NEED,
-    LOGGED_MEASURES,
-    MOSTLY_ZERO_MEASURES,
-    require_columns,
-)
+from tripmosaic.columns import CANDIDATE_FEATURES, EXTRA_SOURCES, FEATURE_SOURCES, FEATURES, require_columns
 from tripmosaic.operators import audits, cleaning, features, scaling
 from tripmosaic.operators.sampling import SEED, exact_sample
 from tripmosaic.sources.raw import read_raw
@@ -26,14 +19,6 @@ log = logging.getLogger(__name__)
 
 MODELLING_SAMPLE = 300_000
 
-ENCODING_NEEDS = (
-    "trip_key",
-    "pickup_datetime",
-    *LOGGED_MEASURES,
-    *MOSTLY_ZERO_MEASURES,
-    *FEATURES_NEED,
-)
-
 
 def caps_table(workspace: Workspace, caps: cleaning.Caps) -> DataFrame:
     return small_table(workspace.spark, caps.items(), "measure string, cap double")
@@ -42,7 +27,7 @@ def caps_table(workspace: Workspace, caps: cleaning.Caps) -> DataFrame:
 def clean_strictly(workspace: Workspace, raw_path: str) -> DataFrame:
     """Store the valid, deduplicated and capped trips as ``cleaned``, and their ``caps``."""
     raw = read_raw(workspace.spark, raw_path)
-    with temporary_copy(cleaning.without_unused(cleaning.strict_survivors(raw))) as survivors:
+    with temporary_copy(cleaning.strict_survivors(raw)) as survivors:
         caps = cleaning.fit_caps(survivors)
         cleaned = cleaning.apply_caps(survivors, caps)
         return workspace.write_all({"cleaned": cleaned, "caps": caps_table(workspace, caps)})["cleaned"]
@@ -51,7 +36,7 @@ def clean_strictly(workspace: Workspace, raw_path: str) -> DataFrame:
 def clean_leniently(workspace: Workspace, raw_path: str) -> DataFrame:
     """Store ``cleaned`` under the lenient policy, with its caps and an audit of every change."""
     raw = read_raw(workspace.spark, raw_path)
-    with temporary_copy(cleaning.without_unused(cleaning.lenient_survivors(raw))) as survivors:
+    with temporary_copy(cleaning.lenient_survivors(raw)) as survivors:
         caps = cleaning.fit_caps(survivors)
         cleaned = workspace.write_all(
             {
@@ -73,7 +58,7 @@ def clean_leniently(workspace: Workspace, raw_path: str) -> DataFrame:
 def build_features(workspace: Workspace, reports: bool = False) -> DataFrame:
     """Store the seven ``features``; on request also the skew and statistics of all candidates."""
     cleaned = workspace.read("cleaned", needed_by="Feature encoding")
-    require_columns(cleaned, ENCODING_NEEDS, "Feature encoding")
+    require_columns(cleaned, ("trip_key", *FEATURE_SOURCES, *EXTRA_SOURCES), "Feature encoding")
     tables = {"features": features.encode(cleaned)}
     if reports:
         tables["log_skew"] = features.skew_before_and_after_log(cleaned)

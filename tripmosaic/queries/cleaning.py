@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmosaic.columns import CAPPED_MEASURES
-from tripmosaic.operators import audits, cleaning
+from tripmosaic.columns import CAPPED_MEASURES, MOSTLY_ZERO_MEASURES
+from tripmosaic.operators import audits, cleaning, profiling
 from tripmosaic.operators.reshape import union_all
 from tripmosaic.parallel import run_together
 from tripmosaic.plans import preparation
@@ -57,24 +57,38 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 99.5th-percentile caps and the rows they change, under both cleaning policies."""
     raw = Dataset(spark, data_dir).raw()
-    policies = {"strict": cleaning.strict_survivors(raw), "lenient": cleaning.lenient_survivors(raw)}
+    policies = {"strict": cleaning.strict_survivors, "lenient": cleaning.lenient_survivors}
 
     def audit(policy: str) -> DataFrame:
-        survivors = materialise(policies[policy].select(*CAPPED_MEASURES))
+        survivors = materialise(policies[policy](raw, CAPPED_MEASURES))
         report = audits.cap_audit(survivors, cleaning.fit_caps(survivors))
         return report.selectExpr(f"'{policy}' AS policy", "*")
 
     return union_all(run_together(spark, *(partial(audit, policy) for policy in policies)))
 
 
+def cap_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and amounts that a percentile cap and a quartile fence would each cut off."""
+    raw = Dataset(spark, data_dir).raw()
+    return audits.compare_cap_methods(cleaning.strict_survivors(raw, CAPPED_MEASURES + MOSTLY_ZERO_MEASURES))
+
+
+def minimum_fare_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's three most frequent fares among valid trips, which reveal its minimum fare."""
+    columns = ("hvfhs_license_num", "base_passenger_fare")
+    return profiling.commonest_fares(cleaning.strict_survivors(Dataset(spark, data_dir).raw(), columns))
+
+
 def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and caps, in a single pass that stores nothing."""
-    return audits.approximate_caps(cleaning.strict_survivors(Dataset(spark, data_dir).raw()))
+    survivors = cleaning.strict_survivors(Dataset(spark, data_dir).raw(), CAPPED_MEASURES)
+    return audits.approximate_caps(survivors)
 
 
 def nonzero_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence that tips and tolls, though mostly zero, keep their values through cleaning."""
-    return audits.nonzero_audit(cleaning.lenient_survivors(Dataset(spark, data_dir).raw()))
+    survivors = cleaning.lenient_survivors(Dataset(spark, data_dir).raw(), MOSTLY_ZERO_MEASURES)
+    return audits.nonzero_audit(survivors)
 
 
 def remaining_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

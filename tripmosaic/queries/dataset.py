@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmosaic.clustering.centres import Centres
 from tripmosaic.clustering.comparison import ModelComparison
 from tripmosaic.clustering.model import SegmentModel
-from tripmosaic.columns import CANDIDATE_FEATURES, LOGGED_MEASURES
+from tripmosaic.columns import CANDIDATE_FEATURES, EXTRA_SOURCES, FEATURE_SOURCES
 from tripmosaic.operators import cleaning, features
 from tripmosaic.operators.scaling import Scaler
 from tripmosaic.parallel import run_together
@@ -15,17 +15,6 @@ from tripmosaic.plans.segmentation import Segmentation
 from tripmosaic.sources.raw import read_parquet, read_raw
 from tripmosaic.sources.workspace import Workspace
 
-# What the seven features, and the other eight candidates, are made from.
-FEATURE_SOURCES = (
-    "trip_key",
-    "pickup_datetime",
-    *LOGGED_MEASURES,
-    "airport_fee",
-    "congestion_surcharge",
-    "tips",
-)
-EXTRA_SOURCES = ("tolls", "hvfhs_license_num", "shared_match_flag", "wav_match_flag")
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -53,7 +42,8 @@ class Dataset:
 
     def cleaned(self, *also: str, table: str = "trips") -> DataFrame:
         """Strictly cleaned trips with only the features' sources and the columns in ``also``."""
-        return cleaning.clean_strict(self.raw(table), [*FEATURE_SOURCES, *also])
+        columns = ("trip_key", *FEATURE_SOURCES, *also)
+        return cleaning.clean_strict(self.raw(table), columns, keep_uncapped=True)
 
     def features(self, table: str = "trips") -> DataFrame:
         return features.encode(self.cleaned(table=table))
@@ -90,8 +80,3 @@ class Dataset:
             lambda: Centres.all_from_table(self.table("saved_centres")),
         )
         return ModelComparison(features.with_features(cleaned), scaler, models)
-
-
-def uncapped(*measures: str) -> list[str]:
-    """Columns for ``also`` that carry measures past the caps, as ``uncapped_<measure>``."""
-    return [f"{measure} AS uncapped_{measure}" for measure in measures]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmosaic.columns import UNUSED_COLUMNS
 from tripmosaic.operators import checks, demand, profiling
 from tripmosaic.operators.reshape import union_all
 from tripmosaic.plans import exploration
@@ -77,6 +78,16 @@ def categorical_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.top_categories(Dataset(spark, data_dir).raw())
 
 
+def unused_column_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the nine columns that cleaning drops are still as empty or constant as assumed."""
+    return profiling.dominant_values(Dataset(spark, data_dir).raw(), UNUSED_COLUMNS)
+
+
+def reported_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each operator's ``trip_time`` merely repeats the timestamps, and can be left out."""
+    return profiling.reported_time_check(Dataset(spark, data_dir).raw())
+
+
 def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per hour of day, with the five busiest hours ranked."""
     return demand.by_hour(Dataset(spark, data_dir).raw())

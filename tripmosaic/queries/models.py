@@ -11,6 +11,7 @@ from tripmosaic.operators.correlation import column_pairs
 from tripmosaic.operators.features import with_features
 from tripmosaic.operators.scaling import SCALER_KINDS, Scaler
 from tripmosaic.plans import modelling
+from tripmosaic.plans.preparation import MODELLING_SAMPLE
 from tripmosaic.queries.dataset import Dataset
 from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
@@ -28,6 +29,12 @@ def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
         return selection.restarts(points)
 
 
+def sample_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the modelling sample, or a tenth or hundredth of it, finds the segments of all trips."""
+    sizes = [MODELLING_SAMPLE // part for part in (100, 10, 1)]
+    return selection.compare_sample_sizes(Dataset(spark, data_dir).scaled(), sizes)
+
+
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separation with the final seven features against that with all fifteen candidates."""
     candidates = Dataset(spark, data_dir).candidates()
@@ -101,8 +108,8 @@ def cluster_flows_between_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cluster_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of miles, fare and duration in the clusters of all saved models."""
-    return Dataset(spark, data_dir).saved_models().approximate_quartiles()
+    """Quartiles of miles, fare and duration in the clusters of all saved models, in one scan."""
+    return Dataset(spark, data_dir).saved_models().quartiles()
 
 
 def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:

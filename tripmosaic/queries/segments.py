@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmosaic.clustering.centres import SEGMENTS
-from tripmosaic.columns import FEATURES, LOGGED_MEASURES, PROFILE_METRICS
+from tripmosaic.columns import EXTRA_SOURCES, FEATURES, LOGGED_MEASURES, PROFILE_METRICS
 from tripmosaic.operators import segment_reports, segments
 from tripmosaic.operators.features import with_original_units
 from tripmosaic.plans import modelling, scoring
-from tripmosaic.queries.dataset import Dataset, uncapped
+from tripmosaic.queries.dataset import Dataset
 from tripmosaic.sources.workspace import Workspace
 
 ROUTE = ("pulocationid", "dolocationid")
@@ -67,8 +67,7 @@ def centres_original_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's share of trips against its share of fares, tips and pay."""
-    amounts = uncapped("base_passenger_fare", "driver_pay")
-    return segment_reports.revenue(Dataset(spark, data_dir).labelled(*amounts))
+    return segment_reports.revenue(Dataset(spark, data_dir).labelled("driver_pay"))
 
 
 def segment_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,18 @@ def segment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.mix_by_month(Dataset(spark, data_dir).labelled(), SEGMENTS)
 
 
+def segment_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's trips fall into the segments as the history's do, and fit them as well."""
+    data = Dataset(spark, data_dir)
+    score = data.saved_model().score_delivery
+    return segment_reports.mix_shift(score(data.raw("trips")), score(data.raw("trip_feed")))
+
+
+def segment_dropped_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tolls, operator, sharing, wheelchair use and peak times by segment: flags the model never saw."""
+    return segment_reports.dropped_flag_shares(Dataset(spark, data_dir).labelled(*EXTRA_SOURCES))
+
+
 def segment_geography_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's fee-based flags, verified against the zones that its trips touch."""
     data = Dataset(spark, data_dir)
@@ -95,5 +106,4 @@ def segment_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typical_and_odd_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most typical and the ten worst-fitting trips of each segment."""
-    labelled = Dataset(spark, data_dir).labelled(*uncapped(*LOGGED_MEASURES))
-    return segment_reports.typical_and_odd_trips(labelled)
+    return segment_reports.typical_and_odd_trips(Dataset(spark, data_dir).labelled())

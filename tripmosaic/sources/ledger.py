@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tripmosaic.columns import present
 from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
 
@@ -25,9 +26,13 @@ class Ledger:
         return list(self.workspace.finished_writes(self.table))
 
     def add(self, number: int, rows: DataFrame) -> DataFrame:
-        """Write entry ``number`` unless it is there already, and return it as stored."""
+        """Write entry ``number`` unless it is there already, and return it as stored.
+
+        Columns of the ledger that ``rows`` lacks are null.
+        """
         if number not in self.numbers():
-            writer = rows.select(self.schema.names).write.partitionBy(*self.partition_by)
+            given = present(rows, self.schema.names)
+            writer = rows.select(given).write.partitionBy(*self.partition_by)
             self.workspace.save(self.table, writer.format("parquet"), number)
         return self._read([number])
 

@@ -53,8 +53,15 @@ class Feed:
         output_mode: str = "append",
     ) -> None:
         """Hand each micro-batch of ``stream`` to ``handle``, resuming from ``checkpoint``."""
+
+        def handle_cached(batch: DataFrame, number: int) -> None:
+            try:
+                handle(batch.persist(), number)
+            finally:
+                batch.unpersist()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached).trigger(**trigger)
         query = writer.option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()

@@ -2,56 +2,60 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmosaic.clustering.model import SegmentModel
-from tripmosaic.columns import CLEANED_COLUMNS, DUPLICATE_KEY
+from tripmosaic.columns import CLEANED_COLUMNS, CLEANED_TYPES, DUPLICATE_KEY, FEED_TYPES, ddl
 from tripmosaic.functions.clock import PICKUP_MONTH, RECEIVED_MONTH
 from tripmosaic.operators import audits, cleaning
 from tripmosaic.parallel import run_together
 from tripmosaic.sources.workspace import Workspace
 from tripmosaic.streaming.feed import Feed, MonthlyLedger
 
+ACCEPTED_TYPES = {**CLEANED_TYPES, "replaces": "bigint", "month": "date"}
+QUARANTINE_TYPES = {**FEED_TYPES, "failed_column": "string", "failed_value": "double", "month": "date"}
+
 
 def clean_feed(workspace: Workspace, feed: Feed) -> DataFrame:
-    """Keep the ``accepted`` trips and a ``quarantine`` of invalid records; return the accepted.
+    """Keep the ``accepted`` trips and a ``feed_quarantine`` of invalid records; return the accepted.
 
     The lowest ``trip_key`` of a trip wins even if it arrives later. It is then appended with the key
     that it ``replaces``, so stored files are never rewritten; reading hides the replaced row.
     """
-    key = list(DUPLICATE_KEY)
-
-    def valid(records: DataFrame) -> DataFrame:
-        return cleaning.valid_records(records).selectExpr(*CLEANED_COLUMNS, f"{PICKUP_MONTH} AS month")
-
-    def invalid(records: DataFrame) -> DataFrame:
-        failed = audits.with_failed_test(records).where("failed_column IS NOT NULL")
-        return failed.selectExpr("*", f"{RECEIVED_MONTH} AS month")
-
-    stream = feed.records(workspace)
-    accepted = MonthlyLedger(workspace, "accepted", valid(stream).schema.add("replaces", "long"))
-    quarantine = MonthlyLedger(workspace, "feed_quarantine", invalid(stream).schema)
+    accepted, quarantine, key = _accepted(workspace), _quarantine(workspace), list(DUPLICATE_KEY)
 
-    def accept(records: DataFrame, number: int) -> None:
-        winners = cleaning.first_record_per_trip(records)
+    def accept(batch: DataFrame, number: int) -> None:
+        valid = cleaning.valid_records(batch).selectExpr(*CLEANED_COLUMNS, f"{PICKUP_MONTH} AS month")
+        winners = cleaning.first_record_per_trip(valid, valid.columns)
         if number > 0:
-            holders = accepted.earlier(records, number, key).groupBy(key)
+            holders = accepted.earlier(valid, number, key).groupBy(key)
             winners = winners.join(holders.agg(F.expr("min(trip_key) AS replaces")), key, "left")
             winners = winners.where("replaces IS NULL OR trip_key < replaces")
-        accepted.add(number, winners.to(accepted.schema))
+        accepted.add(number, winners)
+
+    def reject(batch: DataFrame, number: int) -> None:
+        invalid = audits.with_failed_test(batch).where("failed_column IS NOT NULL")
+        quarantine.add_unseen(number, invalid.selectExpr("*", f"{RECEIVED_MONTH} AS month"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        run_together(
-            workspace.spark,
-            lambda: accept(valid(batch), number),
-            lambda: quarantine.add_unseen(number, invalid(batch)),
-        )
-
-    feed.process(stream, handle, workspace.path("checkpoints/clean"))
-    trips = accepted.read()
+        run_together(workspace.spark, lambda: accept(batch, number), lambda: reject(batch, number))
+
+    feed.process(feed.records(workspace), handle, workspace.path("checkpoints/clean"))
+    return accepted_trips(workspace)
+
+
+def accepted_trips(workspace: Workspace) -> DataFrame:
+    """The trips accepted so far. It is safe to read them while the stream runs."""
+    trips = _accepted(workspace).read()
     replaced = trips.where("replaces IS NOT NULL").selectExpr("replaces AS trip_key")
     return trips.join(replaced, "trip_key", "left_anti").select(*CLEANED_COLUMNS)
 
 
+def quarantined(workspace: Workspace) -> DataFrame:
+    """The invalid records so far, each once, with the first test that it failed."""
+    return _quarantine(workspace).read().drop("month")
+
+
 def score_feed(workspace: Workspace, feed: Feed, model: SegmentModel) -> DataFrame:
     """Append a label for each valid record to ``feed_labels``, once per ``trip_key``; return all."""
     scored = model.score(cleaning.valid_records(feed.records(workspace))).selectExpr(
@@ -64,3 +68,11 @@ def score_feed(workspace: Workspace, feed: Feed, model: SegmentModel) -> DataFra
         workspace.path("checkpoints/score"),
     )
     return labels.read().drop("month")
+
+
+def _accepted(workspace: Workspace) -> MonthlyLedger:
+    return MonthlyLedger(workspace, "accepted", StructType.fromDDL(ddl(ACCEPTED_TYPES)))
+
+
+def _quarantine(workspace: Workspace) -> MonthlyLedger:
+    return MonthlyLedger(workspace, "feed_quarantine", StructType.fromDDL(ddl(QUARANTINE_TYPES)))
