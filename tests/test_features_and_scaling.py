@@ -4,6 +4,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, sql_matrix
 from tests.samples import SAVED_SCALER, random_trips, raw_frame, trip
@@ -11,7 +12,7 @@ from tripmosaic.columns import CANDIDATE_FEATURES, CANDIDATE_FLAGS, FEATURES, dd
 from tripmosaic.errors import InvalidModelError, TooFewRowsError
 from tripmosaic.operators import cleaning, features
 from tripmosaic.operators.records import with_duration
-from tripmosaic.operators.sampling import exact_sample
+from tripmosaic.operators.sampling import SEED, exact_sample, ticket
 from tripmosaic.operators.scaling import SCALER_TYPES, Scaler, refuse_gaps
 from tripmosaic.queries import features_sql
 from tripmosaic.queries.features import sample_exact, scale_modelling_sample
@@ -117,6 +118,13 @@ def test_a_sample_depends_on_keys_and_seed_alone(spark):
     assert len(set(exact_sample(rows, 500, seed=7).collect()) & drawn) < 60
 
 
+@pytest.mark.parametrize("size", [0, 1, 4_999])
+def test_a_sample_is_the_lowest_tickets(spark, size):
+    rows = spark.range(-2_500, 2_500).toDF("trip_key")
+    lowest = rows.orderBy(F.expr(ticket(SEED))).take(size)
+    assert sorted(exact_sample(rows, size).collect()) == sorted(lowest)
+
+
 def test_a_short_table_is_returned_whole_or_refused(spark):
     rows = spark.range(10).toDF("trip_key")
     assert exact_sample(rows, 11).count() == exact_sample(rows, 10, fail_if_short=True).count() == 10

@@ -1,6 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql, sql_matrix
@@ -9,6 +12,7 @@ from tripmosaic.clustering import blocks, kmeans, seasonal, selection
 from tripmosaic.clustering.blocks import PointBlocks
 from tripmosaic.clustering.centres import Centres
 from tripmosaic.clustering.geometry import membership
+from tripmosaic.clustering.silhouette import squared_silhouettes
 from tripmosaic.columns import FEATURES
 from tripmosaic.errors import InputError, InvalidModelError, TooFewRowsError
 from tripmosaic.queries import features_sql, models
@@ -46,6 +50,15 @@ def test_starts_settled_on_a_sample_converge_on_all_points(spark, monkeypatch):
     assert fit.inertia <= 1.02 * brute_force.best_inertia(points, 5, starts=10)
 
 
+def test_fit_and_squared_silhouette_agree_with_mllib(spark):
+    frame = points_frame(spark, blobs(1_500))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(frame)
+    fit = best_fit(frame, k=4)
+    assert fit.inertia <= 1.001 * KMeans(k=4, seed=1).fit(vectors).summary.trainingCost
+    theirs = ClusteringEvaluator(predictionCol="cluster").evaluate(Centres(fit.centres).assign(vectors))
+    assert squared_silhouettes(PointBlocks(frame), [fit])[0].overall == pytest.approx(theirs)
+
+
 def test_the_fit_is_the_same_under_any_partitioning_and_merge_tree(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MIN_SEEDING_POINTS", 500)
     frame = points_frame(spark, blobs(2_000))

@@ -13,11 +13,12 @@ from tripmosaic.plans.merging import MergeReport, TripStore
 from tripmosaic.queries import cleaning, cleaning_sql, exploration
 from tripmosaic.sources import scratch, small
 from tripmosaic.sources.raw import read_raw
+from tripmosaic.sources.workspace import MARKER
 
 
 def unfinish(workspace, table: str) -> None:
     """Make a table's last write look as if it had been stopped just before its end."""
-    Path(workspace.location(table).removeprefix("file:"), "_SUCCESS").unlink()
+    Path(workspace.location(table).removeprefix("file:"), MARKER).unlink()
 
 
 def test_files_without_keys_are_numbered_in_file_order_and_matched_in_any_case(spark, tmp_path):
@@ -55,6 +56,14 @@ def test_a_write_replaces_the_table_only_once_it_is_complete(spark, workspace):
     assert sorted(workspace.read("table").collect()) == [(1,), (2,)]
 
 
+def test_tables_that_belong_together_are_replaced_together(spark, workspace):
+    workspace.write_all({"scaled": spark.range(1), "scaler": spark.range(1)})
+    failing = spark.range(9).where("assert_true(id < 8) IS NULL")
+    with pytest.raises(PySparkException):
+        workspace.write_all({"scaled": failing, "scaler": spark.range(2)})
+    assert workspace.read("scaled").count() == workspace.read("scaler").count() == 1
+
+
 def test_scratch_tables_go_to_the_configured_folder_and_touch_nothing_else(spark, tmp_path):
     bystander = tmp_path / "bystander"
     bystander.mkdir()

@@ -58,9 +58,10 @@ class Centres:
         return models[k]
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per centre: k, cluster_no and a column per feature, in feature order."""
+        """One row per centre: k, cluster_no, a column per feature, and the feature order."""
         types = {"k": "int", "cluster_no": "int", **dict.fromkeys(self.features, "double")}
-        rows = [(self.k, number, *centre) for number, centre in enumerate(self.coordinates.tolist())]
+        types["feature_order"] = "array<string>"
+        rows = [(self.k, no, *centre, self.features) for no, centre in enumerate(self.coordinates.tolist())]
         return small_table(spark, rows, ddl(types))
 
     def assign(self, points: DataFrame, formulas: Mapping[str, str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmosaic.columns import CATEGORICAL_COLUMNS, RAW_MEASURES, RECORD_COLUMNS, present
+from tripmosaic.errors import MissingColumnsError
 from tripmosaic.functions.clock import PICKUP_MONTH
 from tripmosaic.functions.expressions import exprs, percent, rows_of
 from tripmosaic.functions.moments import HIGH_SKEW, sample_kurtosis, sample_skewness, skew_severity
@@ -28,12 +29,19 @@ TIME_SLACK_SECONDS = 60
 SKETCH_BITS = 14
 
 
+def measures_in(records: DataFrame) -> list[str]:
+    """The raw measures that a table has. Without any, it is not a table of trips."""
+    if measures := present(records, RAW_MEASURES):
+        return measures
+    raise MissingColumnsError(list(RAW_MEASURES), "Exploration")
+
+
 class MeasureProfile:
     """Summary, box plots and histograms of the raw measures, sharing one scan of the records."""
 
     def __init__(self, raw: DataFrame):
         records = normalise(raw)
-        self.measures = present(records, RAW_MEASURES)
+        self.measures = measures_in(records)
         self.distribution = Distribution.of(records, self.measures)
 
     def summary(self) -> DataFrame:
@@ -119,7 +127,7 @@ def approximate_overview(raw: DataFrame) -> DataFrame:
 def measure_shapes(raw: DataFrame) -> DataFrame:
     """Per measure: values, share missing, bias-corrected skewness and kurtosis, and a verdict."""
     records = normalise(raw)
-    measures = present(records, RAW_MEASURES)
+    measures = measures_in(records)
     shapes = (
         stack(records, measures)
         .groupBy("measure")
@@ -139,7 +147,7 @@ def measure_shapes(raw: DataFrame) -> DataFrame:
 def correlation_matrix(raw: DataFrame) -> DataFrame:
     """Pearson's r for every ordered pair of measures; ``is_high`` marks each redundant pair once."""
     records = normalise(raw)
-    return column_pairs(records, present(records, RAW_MEASURES)).selectExpr(
+    return column_pairs(records, measures_in(records)).selectExpr(
         "a AS measure_a",
         "b AS measure_b",
         "n",

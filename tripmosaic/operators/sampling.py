@@ -4,33 +4,31 @@ import math
 
 from pyspark.sql import DataFrame
 
-from tripmosaic.errors import TooFewRowsError
+from tripmosaic.errors import InputError, TooFewRowsError
+from tripmosaic.functions.expressions import double
 
 SEED = 42
 
 
-def draw(seed: int) -> str:
-    """A number from 0 to 1 that is uniform over trips and fixed for one trip and seed."""
-    return f"shiftrightunsigned(xxhash64({int(seed)}L, trip_key), 11) / {2**53}D"
-
+def ticket(seed: int) -> str:
+    """A random 64-bit number per trip. The hash permutes 64-bit keys, so no two trips share one."""
+    return f"xxhash64({int(seed)}L, trip_key)"
 
-def draw_limit(size: int, rows: int) -> float:
-    """The draw under which a little more than ``size`` of ``rows`` rows fall.
 
-    The margin is over ten standard deviations: by Chernoff's bound, the chance that fewer than
-    ``size`` rows fall under it is below 1e-21.
-    """
-    return (size + 10 * math.sqrt(size) + 100) / max(rows, 1)
+def draw(seed: int) -> str:
+    """The ticket as a number from 0 up to, but not including, 1."""
+    return f"(shiftright({ticket(seed)}, 11) / {2**53}D + 0.5D)"
 
 
 def exact_sample(
     frame: DataFrame, size: int, seed: int = SEED, fail_if_short: bool = False, rows: int | None = None
 ) -> DataFrame:
-    """The ``size`` rows with the lowest draws, or all rows if there are no more.
+    """The ``size`` rows with the lowest tickets, or all rows if there are no more.
 
-    The same keys and seed give the same sample under any order or partitioning. Only rows under
-    ``draw_limit`` are ranked, so the work after the scan depends on ``size`` alone. ``rows`` spares
-    a count where the table's size is known.
+    The same keys and seed give the same sample under any order or partitioning. Nothing is sorted
+    or shuffled: the last winning ticket is known to lie in a narrow band, so one pass over the keys
+    counts the tickets below the band and lists the few inside it (Meng, 2013). The sample is then a
+    filter. ``rows`` spares a count where the table's size is known.
     """
     if size < 0:
         raise ValueError(f"A sample cannot have {size} rows")
@@ -39,6 +37,16 @@ def exact_sample(
         raise TooFewRowsError(f"A sample of {size:,} rows was asked for, but there are {rows:,}")
     if rows <= size:
         return frame
-    drawn = frame.selectExpr("*", f"{draw(seed)} AS _draw")
-    shortlist = drawn.where(f"_draw < {draw_limit(size, rows)!r}D")
-    return shortlist.orderBy("_draw", "trip_key").limit(size).drop("_draw")
+    if size == 0:
+        return frame.limit(0)
+
+    # Over ten standard deviations: by Chernoff's bound the band misses with a chance under 1e-21.
+    margin = 10 * math.sqrt(size) + 100
+    low, high = double((size - margin) / rows), double((size + margin) / rows)
+    certain, band = frame.selectExpr(
+        f"count_if({draw(seed)} < {low})",
+        f"collect_list(IF({draw(seed)} BETWEEN {low} AND {high}, {ticket(seed)}, NULL))",
+    ).first()
+    if not certain < size <= certain + len(band):
+        raise InputError("An exact sample needs a trip_key that is unique")
+    return frame.where(f"{ticket(seed)} <= {sorted(band)[size - certain - 1]}L")

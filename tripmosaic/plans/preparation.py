@@ -69,9 +69,10 @@ def build_features(workspace: Workspace, reports: bool = False) -> DataFrame:
 def scale_features(
     workspace: Workspace, sample_size: int | None = None, seed: int = SEED, reports: bool = False
 ) -> DataFrame:
-    """Store ``scaled``, its ``scaler`` and their verification, for all trips or for a sample.
+    """Store ``scaled`` and its ``scaler``, for all trips or a sample; on request also their check.
 
-    The scaler carries the cleaning step's caps, so that it alone can prepare new trips.
+    The scaler carries the cleaning step's caps, so that it alone can prepare new trips. The step
+    fails rather than store a missing feature.
     """
     encoded = workspace.read("features", needed_by="Scaling")
     require_columns(encoded, ("trip_key", *FEATURES), "Scaling")
@@ -87,10 +88,7 @@ def scale_features(
     if workspace.has("caps"):
         scaler = scaler.with_caps(dict(small_rows(workspace.read("caps"), "A table of caps")))
     scaled = scaler.transform(encoded)
-    tables = {
-        "scaled": scaling.refuse_gaps(scaled),
-        "scaler": scaler.to_table(workspace.spark),
-    }
+    tables = {"scaled": scaling.refuse_gaps(scaled), "scaler": scaler.to_table(workspace.spark)}
     if reports:
         tables["scaling_check"] = scaling.verify(scaled, scaler)
         tables["feature_distributions"] = scaling.feature_distributions(encoded, scaler)

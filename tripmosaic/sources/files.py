@@ -1,4 +1,4 @@
-"""Look-ups on whatever file system Spark itself reads: local, HDFS or an object store."""
+"""Listing and marking on whatever file system Spark itself reads: local, HDFS or an object store."""
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +13,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path or glob pattern, sorted."""
     file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)

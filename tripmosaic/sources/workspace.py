@@ -1,9 +1,9 @@
 """The folder in which a job keeps its stage tables, fitted parameters and reports.
 
-Every write goes to a new numbered folder, ``<workspace>/<table>/write=000003-1a2b3c4d``, and counts
-only once Spark has put its ``_SUCCESS`` marker there. A job that is stopped therefore leaves the
-previous table readable, and what it had half written is never taken as input. Nothing is deleted:
-expiring superseded folders is left to the storage's own retention rules.
+Every write goes to a new numbered folder, ``<workspace>/<table>/write=000003-1a2b3c4d``, and replaces
+the earlier table only when it is published there with a marker file. A job that is stopped therefore
+leaves the previous table readable, and what it had half written is never taken as input. Nothing is
+deleted: expiring superseded folders is left to the storage's own retention rules.
 """
 
 import uuid
@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tripmosaic.errors import MissingInputError
 from tripmosaic.parallel import run_together
-from tripmosaic.sources.files import matching
+from tripmosaic.sources.files import matching, touch
 from tripmosaic.sources.scratch import new_scratch_folder
 
+MARKER = "_PUBLISHED"
+
 
 class Workspace:
-    """Named tables under one root. Without a root they last as long as the Spark application."""
+    """Named tables under one root, for one writer at a time and any number of readers.
+
+    Without a root, the tables last as long as the Spark application.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -30,8 +35,8 @@ class Workspace:
 
     def finished_writes(self, table: str) -> dict[int, str]:
         """The folders of a table's complete writes by number, in ascending order."""
-        markers = matching(self.spark, f"{self.path(table)}/write=*/_SUCCESS")
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        markers = matching(self.spark, f"{self.path(table)}/write=*/{MARKER}")
+        folders = (marker.removesuffix(f"/{MARKER}") for marker in markers)
         numbered = {int(folder.rpartition("=")[2].partition("-")[0]): folder for folder in folders}
         return dict(sorted(numbered.items()))
 
@@ -51,13 +56,19 @@ class Workspace:
 
     def write(self, table: str, frame: DataFrame, number: int | None = None) -> DataFrame:
         """Replace a table with ``frame``, as Parquet, and return it as stored."""
-        folder = self.save(table, frame.write.format("parquet"), number)
-        return self.spark.read.schema(frame.schema).parquet(folder)
+        return self._as_stored(frame, self.save(table, frame.write.format("parquet"), number))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables side by side."""
-        writes = (partial(self.write, table, frame) for table, frame in tables.items())
-        return dict(zip(tables, run_together(self.spark, *writes), strict=True))
+        """Replace tables that belong together; they are written side by side.
+
+        None is published unless all were written, and the first is published last: where a step's
+        main table is there, so are its parameters and reports.
+        """
+        writes = (partial(self._draft, name, frame.write.format("parquet")) for name, frame in tables.items())
+        folders = dict(zip(tables, run_together(self.spark, *writes), strict=True))
+        for folder in reversed(folders.values()):
+            touch(self.spark, f"{folder}/{MARKER}")
+        return {name: self._as_stored(frame, folders[name]) for name, frame in tables.items()}
 
     def write_csv(self, table: str, report: DataFrame, order_by: str) -> None:
         """Replace a small report with one ordered CSV file that has a header."""
@@ -65,9 +76,17 @@ class Workspace:
         self.save(table, single_file.write.format("csv").option("header", True))
 
     def save(self, table: str, writer: DataFrameWriter, number: int | None = None) -> str:
-        """Run a write into a new folder, by default with the next number, and return the folder."""
+        """Run and publish a write, by default under the next number, and return its folder."""
+        folder = self._draft(table, writer, number)
+        touch(self.spark, f"{folder}/{MARKER}")
+        return folder
+
+    def _draft(self, table: str, writer: DataFrameWriter, number: int | None = None) -> str:
         if number is None:
             number = max(self.finished_writes(table), default=-1) + 1
         folder = f"{self.path(table)}/write={number:06d}-{uuid.uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        writer.save(folder)
         return folder
+
+    def _as_stored(self, frame: DataFrame, folder: str) -> DataFrame:
+        return self.spark.read.schema(frame.schema).parquet(folder)
