@@ -9,7 +9,7 @@ from tripmosaic.columns import CLEANED_COLUMNS
 from tripmosaic.errors import MissingColumnsError
 from tripmosaic.operators import audits, cleaning
 from tripmosaic.queries import cleaning_sql
-from tripmosaic.queries.cleaning import rejected_trips
+from tripmosaic.queries.cleaning import clean_lenient, rejected_trips
 
 FAULTS = [
     {"base_passenger_fare": -50.0},
@@ -87,5 +87,18 @@ def test_quarantine_keeps_all_raw_columns(spark):
     assert (rejected.reason, rejected.failed_column, rejected.failed_value) == ("missing", "tips", None)
 
 
+def test_the_lenient_job_stores_its_audits(spark, awkward_dir, workspace):
+    clean_lenient(spark, awkward_dir, workspace.root)
+    reports = {
+        "rule_audit": cleaning_sql.CLEANING_RULE_AUDIT,
+        "cap_audit": f"SELECT * EXCLUDE (policy) FROM ({cleaning_sql.CAP_AUDIT}) WHERE policy = 'lenient'",
+        "nonzero_audit": cleaning_sql.NONZERO_AUDIT,
+        "remaining_nulls": cleaning_sql.REMAINING_NULLS,
+        "cleaned_statistics": cleaning_sql.DESCRIBE_CLEANED,
+    }
+    for table, sql in reports.items():
+        assert_matches_sql(workspace.read(table), awkward_dir, sql)
+
+
 def test_the_salted_join_finds_the_same_rejects(spark, awkward_dir, no_broadcasts):
     assert_matches_sql(rejected_trips(spark, awkward_dir), awkward_dir, cleaning_sql.REJECTED_TRIPS)

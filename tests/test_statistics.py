@@ -9,7 +9,7 @@ from tripmosaic.functions.moments import sample_kurtosis, sample_skewness
 from tripmosaic.operators.correlation import column_pairs
 from tripmosaic.operators.distributions import Distribution
 from tripmosaic.operators.drift import feature_drift
-from tripmosaic.operators.quantiles import exact_quantiles
+from tripmosaic.operators.quantiles import group_quantiles
 
 PROBABILITIES = [0, 0.25, 0.5, 0.75, 0.99, 0.995, 1]
 
@@ -32,14 +32,26 @@ def test_quantiles_are_exact_whatever_the_values(spark):
     }
     names = [name for name, values in groups.items() for _ in values]
     values = table(spark, name=names, value=np.concatenate(list(groups.values())))
-    found = exact_quantiles(values, ["name"], PROBABILITIES)
+    found = group_quantiles(values, ["name"], PROBABILITIES)
     for name, group in groups.items():
-        np.testing.assert_array_max_ulp(np.array(found[name,]), np.quantile(group, PROBABILITIES), 16)
+        expected = np.quantile(group, PROBABILITIES)
+        np.testing.assert_array_max_ulp(np.array(found[name,].values), expected, 16)
 
 
 def test_quantiles_follow_weights_and_ignore_nulls(spark):
     values = table(spark, name=list("aaab"), value=[1.0, 9.0, None, None], n=[3 * 10**12, 10**12, 5, 5])
-    assert exact_quantiles(values, ["name"], [0.5, 0.75, 0.8], "n") == {("a",): [1.0, 3.0, 9.0]}
+    found = group_quantiles(values, ["name"], [0.5, 0.75, 0.8], "n")
+    assert found == {("a",): (4 * 10**12, [1.0, 3.0, 9.0])}
+
+
+@pytest.mark.parametrize("width", [1e-9, 1e-2])
+def test_estimated_quantiles_keep_their_rank_error_on_crowded_values(spark, width):
+    crowded = np.sort(5 + np.random.default_rng(4).uniform(0, width, 20_000))
+    values = table(spark, name=["a"] * len(crowded), value=crowded)
+    _, estimates = group_quantiles(values, ["name"], PROBABILITIES, rank_error=0.002)["a",]
+    assert estimates == sorted(estimates)
+    ranks = np.searchsorted(crowded, estimates)
+    np.testing.assert_allclose(ranks, np.multiply(PROBABILITIES, 19_999), atol=0.002 * 20_000 + 1)
 
 
 def test_histogram_edges_and_constants(spark):

@@ -128,7 +128,7 @@ class PointBlocks:
                     yield pa.record_batch([row, draws[column], odds[row, column], *block[:, column]], names)
 
         schema = "sample_no bigint, " + ", ".join(f"{name} double" for name in names[1:])
-        drawn = self._blocks.mapInArrow(pick, schema).toArrow().sort_by("draw")
+        drawn = self._blocks.mapInArrow(pick, schema).repartition(1).toArrow().sort_by("draw")
         sample_no, _, chance, *axes = (drawn[name].to_numpy() for name in names)
         points = np.array(axes)
         return [Sample(points[:, sample_no == no], chance[sample_no == no]) for no in range(number)]

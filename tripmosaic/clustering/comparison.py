@@ -22,6 +22,9 @@ from tripmosaic.operators.scaling import Scaler
 from tripmosaic.operators.segments import with_size_balance
 from tripmosaic.sources.small import small_table
 
+# The share of a cluster's trips by which the rank of a quartile may be off.
+RANK_ERROR = 0.0005
+
 
 class ModelComparison:
     """``trips`` has the unscaled features; ``models``, by k, live in the space of ``scaler``.
@@ -76,16 +79,11 @@ class ModelComparison:
         )
 
     def quartiles(self) -> DataFrame:
-        """Quartiles of miles, fare and duration in every cluster of every model.
-
-        A trip's values are counted once for its cell rather than sketched once per model. That is
-        cheaper than ``percentile_approx`` here, and leaves no rank error.
-        """
+        """Quartiles of miles, fare and duration in every cluster, within a small rank error."""
         keys = ("k", "cluster", "measure")
         by_cell = Distribution.of(self._with_clusters(), LOGGED_MEASURES, by=self._cell)
-        counts = self._per_model(by_cell.counts).select(*keys, "value", "trips")
-        quartiles = quantile_table(counts, keys, QUARTILES, weight="trips")
-        return counts.groupBy(*keys).agg(F.expr("sum(trips) AS n")).join(quartiles, list(keys))
+        quartiles = quantile_table(self._per_model(by_cell.counts), keys, QUARTILES, "trips", RANK_ERROR)
+        return quartiles.withColumnRenamed("total", "n")
 
     def flows(self) -> DataFrame:
         """How the trips of each cluster spread over the clusters of the next larger model."""

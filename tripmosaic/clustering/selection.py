@@ -19,7 +19,7 @@ from tripmosaic.clustering.kmeans import (
 from tripmosaic.clustering.silhouette import Silhouette, euclidean_silhouettes
 from tripmosaic.functions.expressions import double, percent
 from tripmosaic.operators.reshape import union_all
-from tripmosaic.operators.sampling import exact_sample
+from tripmosaic.operators.sampling import stored_sample
 from tripmosaic.parallel import run_together
 from tripmosaic.sources.small import small_table
 
@@ -79,7 +79,7 @@ def compare_sample_sizes(scaled: DataFrame, sizes: Sequence[int], k: int = SEGME
         def fit_on(size: int) -> Fit:
             if size == rows:
                 return best_of(fit_kmeans(points, {k: FINAL_STARTS})[k])
-            with PointBlocks(exact_sample(scaled, size, rows=rows).repartition("trip_key")) as sample:
+            with PointBlocks(stored_sample(scaled, size, rows)) as sample:
                 return best_of(fit_kmeans(sample, {k: FINAL_STARTS})[k])
 
         fits = run_together(points.spark, *(partial(fit_on, size) for size in [*smaller, rows]))

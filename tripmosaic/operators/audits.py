@@ -24,10 +24,11 @@ from tripmosaic.functions.validity import (
 from tripmosaic.operators import cleaning
 from tripmosaic.operators.distributions import DESCRIBED, EDGE_SLACK, Distribution, trips_where
 from tripmosaic.operators.joins import look_up
-from tripmosaic.operators.quantiles import quantile_table
+from tripmosaic.operators.quantiles import group_quantiles, quantile_table
 from tripmosaic.operators.records import nan_as_null
-from tripmosaic.operators.reshape import with_row_for_each
+from tripmosaic.operators.reshape import stack, with_row_for_each
 from tripmosaic.sources.scratch import materialise
+from tripmosaic.sources.small import small_table
 
 # The measures whose histograms are drawn after cleaning.
 CHARTED_MEASURES = (*CAPPED_MEASURES, *MOSTLY_ZERO_MEASURES, "congestion_surcharge", "airport_fee")
@@ -35,25 +36,31 @@ CHARTED_MEASURES = (*CAPPED_MEASURES, *MOSTLY_ZERO_MEASURES, "congestion_surchar
 # The usual fence for far outliers lies this many interquartile ranges above the third quartile.
 FAR_FENCE_IQRS = 3
 
-# Quantiles to estimate, in thousandths, and the inverse of the sketch's rank error.
+# Quantiles to estimate, in thousandths, and the share of the rows by which their rank may be off.
 ESTIMATED_PER_MILLE = (250, 500, 750, 990, 995)
-SKETCH_ACCURACY = 10_000
+RANK_ERROR = 0.0004
 
 
-def rule_audit(raw: DataFrame) -> DataFrame:
+def rule_audit(raw: DataFrame, survivors: DataFrame | None = None) -> DataFrame:
     """Rows removed by each rule of lenient cleaning; a row is charged to the first it breaks.
 
-    One scan and one narrow shuffle serve all nine rules.
+    One scan and one narrow shuffle serve all nine rules. Where the lenient ``survivors`` are stored
+    already, passing them spares the shuffle.
     """
-    records = nan_as_null(cleaning.testable(raw))
+    records = nan_as_null(cleaning.testable(raw)).selectExpr("*", f"{BROKEN_RULE_NO} AS broken")
     incomplete = " OR ".join(f"{name} IS NULL" for name in present(records, TRIP_COLUMNS))
-    groups = records.groupBy(F.expr(f"{BROKEN_RULE_NO} AS broken"), *DUPLICATE_KEY).agg(
-        *exprs("count(*) AS records", f"min_by({incomplete}, trip_key) AS incomplete")
-    )
+    if survivors is None:
+        groups = records.groupBy("broken", *DUPLICATE_KEY).agg(
+            *exprs("count(*) AS records", "1 AS trips", f"min_by({incomplete}, trip_key) AS incomplete")
+        )
+    else:
+        kept = survivors.selectExpr("0 AS records", "1 AS trips", f"{incomplete} AS incomplete")
+        delivered = records.selectExpr("broken", "1 AS records", "0 AS trips")
+        groups = delivered.unionByName(kept, allowMissingColumns=True)
     charges = {
         **{name: f"IF(broken = {no}, records, 0)" for no, name in enumerate(LENIENT_RULES, 1)},
-        "duplicate": "IF(broken IS NULL, records - 1, 0)",
-        "remaining_null": "IF(broken IS NULL AND incomplete, 1, 0)",
+        "duplicate": "IF(broken IS NULL, records - trips, 0)",
+        "remaining_null": "IF(broken IS NULL AND incomplete, trips, 0)",
     }
     sums = (f"coalesce(sum({rows}), 0) AS {name}" for name, rows in charges.items())
     totals = groups.agg(*exprs("coalesce(sum(records), 0) AS total", *sums))
@@ -222,21 +229,17 @@ def compare_cap_methods(survivors: DataFrame) -> DataFrame:
     )
 
 
-def approximate_caps(
-    survivors: DataFrame, per_mille: Sequence[int] = ESTIMATED_PER_MILLE
-) -> DataFrame:
-    """Quartiles and cap candidates from mergeable sketches, in the pass that deduplicates."""
-    probabilities = ", ".join(double(level / 1000) for level in per_mille)
-    sketched = (
-        f"struct('{measure}' AS measure, count({measure}) AS n,"
-        f" percentile_approx({measure}, array({probabilities}), {SKETCH_ACCURACY}) AS estimates)"
-        for measure in CAPPED_MEASURES
-    )
-    levels = rows_of(
-        {"per_mille": str(level), "n": "n", "estimate": f"estimates[{position}]"}
-        for position, level in enumerate(per_mille)
-    )
-    return _aggregate_rows(survivors, sketched).selectExpr("measure", levels)
+def approximate_caps(survivors: DataFrame, per_mille: Sequence[int] = ESTIMATED_PER_MILLE) -> DataFrame:
+    """Quartiles and cap candidates within a small rank error, in the pass that deduplicates."""
+    probabilities = [level / 1000 for level in per_mille]
+    values = stack(survivors, CAPPED_MEASURES)
+    found = group_quantiles(values, ["measure"], probabilities, rank_error=RANK_ERROR)
+    rows = []
+    for measure in CAPPED_MEASURES:
+        n, estimates = found.get((measure,), (0, [None] * len(per_mille)))
+        rows += [(measure, level, n, estimate) for level, estimate in zip(per_mille, estimates, strict=True)]
+    schema = "measure string, per_mille int, n bigint, estimate double"
+    return small_table(survivors.sparkSession, rows, schema)
 
 
 def nonzero_audit(survivors: DataFrame) -> DataFrame:

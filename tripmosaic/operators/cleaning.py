@@ -15,7 +15,7 @@ from tripmosaic.columns import (
 )
 from tripmosaic.functions.expressions import double
 from tripmosaic.functions.validity import IS_PLAUSIBLE, IS_VALID
-from tripmosaic.operators.quantiles import exact_quantiles
+from tripmosaic.operators.quantiles import group_quantiles
 from tripmosaic.operators.records import nan_as_null, with_duration
 from tripmosaic.operators.reshape import stack
 from tripmosaic.sources.scratch import materialise
@@ -67,8 +67,8 @@ def lenient_survivors(raw: DataFrame, columns: Sequence[str] | None = None) -> D
 def fit_caps(survivors: DataFrame, quantile: float = CAP_QUANTILE) -> Caps:
     """The exact quantile of each capped measure that the table has; None without values."""
     measures = present(survivors, CAPPED_MEASURES)
-    found = exact_quantiles(stack(survivors, measures), ["measure"], [quantile])
-    return {measure: found.get((measure,), [None])[0] for measure in measures}
+    found = group_quantiles(stack(survivors, measures), ["measure"], [quantile])
+    return dict.fromkeys(measures) | {measure: cap for (measure,), (_, [cap]) in found.items()}
 
 
 def exceeds_cap(caps: Caps) -> str:

@@ -27,6 +27,7 @@ TIME_SLACK_SECONDS = 60
 
 # A sketch of 2^14 registers errs by 0.8%, so 5% is six standard errors away.
 SKETCH_BITS = 14
+SKETCH_LANES = 256
 
 
 def measures_in(records: DataFrame) -> list[str]:
@@ -94,7 +95,8 @@ def column_overview(raw: DataFrame) -> DataFrame:
 def approximate_overview(raw: DataFrame) -> DataFrame:
     """Exact missing and estimated distinct values of each column, per pickup month and overall.
 
-    Each task ships one fixed-size sketch per month and column; 'all' is their union.
+    Each task ships one fixed-size sketch per month and column. They are merged in lanes first, so
+    that no task receives a sketch from every other; 'all' is the union of the months.
     """
     columns = present(raw, RECORD_COLUMNS)
     hashes = (f"nvl2({column}, xxhash64({column}), NULL) AS {column}" for column in columns)
@@ -106,7 +108,8 @@ def approximate_overview(raw: DataFrame) -> DataFrame:
     months = (
         nan_as_null(raw)
         .selectExpr(f"{PICKUP_MONTH} AS pickup_month", *hashes)
-        .groupBy("pickup_month")
+        .withColumn("lane", F.expr(f"spark_partition_id() % {SKETCH_LANES}"))
+        .groupBy("pickup_month", "lane")
         .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
     )
     month = "format_string('%04d-%02d', year(pickup_month), month(pickup_month))"

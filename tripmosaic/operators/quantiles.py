@@ -1,14 +1,16 @@
 """Exact quantiles without sorting the values or gathering a group in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here values are
-only counted, in ordered buckets that also remember their extremes. Running totals show which bucket
-holds a wanted rank; if that bucket does not settle the value, it alone is split and counted again.
-The first buckets are finer than a cent, a yard or a second, so recorded amounts take one pass.
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory, and
+``percentile_approx`` sends a sketch from every task to one. Here values are only counted, in ordered
+buckets that also remember their extremes. Running totals show which bucket holds a wanted rank; if
+that bucket does not settle the value, it alone is split and counted again. The first buckets are
+finer than a cent, a thousandth of a mile or a second, so recorded amounts take one pass.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,6 +25,13 @@ RESOLUTION = 65_536
 WIDEST_MAGNITUDE = 1e12
 
 
+class Quantiles(NamedTuple):
+    """How many values a group has, and its quantiles in the order asked for."""
+
+    total: int
+    values: list[float]
+
+
 @dataclass(frozen=True)
 class _Span:
     """The values from ``low`` to ``high``, which hold the zero-based ranks ``first`` to ``last``."""
@@ -32,45 +41,56 @@ class _Span:
     first: int
     last: int
 
-    def value_at(self, rank: int) -> float | None:
-        """The value of a rank inside the span, if its extremes are enough to tell."""
-        if rank == self.first or self.low == self.high:
-            return self.low
-        return self.high if rank == self.last else None
-
-
-def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], weight: str = "1L"
-) -> dict[tuple, list[float]]:
+    def value_at(self, rank: int, slack: float) -> float | None:
+        """The value of a rank inside the span, give or take ``slack`` ranks, if its extremes tell."""
+        from_low, from_high = rank - self.first, self.last - rank
+        if self.low != self.high and min(from_low, from_high) > slack:
+            return None
+        return self.low if from_low <= from_high else self.high
+
+
+def group_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    probabilities: Sequence[float],
+    weight: str = "1L",
+    rank_error: float = 0,
+) -> dict[tuple, Quantiles]:
     """Per group, the quantiles of ``value``, linearly interpolated at zero-based rank q(n-1).
 
     Groups may be of any size but must be few, like measures and clusters. ``weight`` says how many
-    times a row counts. Nulls are ignored, and a group without values is left out.
+    times a row counts. Nulls are ignored, and a group without values is left out. A ``rank_error``
+    above 0, as a share of the group, spares the further passes that continuous values can need.
     """
     values = values.where("value IS NOT NULL").selectExpr(*keys, "value", f"{weight} AS weight")
     spans, totals = _first_spans(values, keys, probabilities)
-    while unsettled := {
-        (group, rank): span for (group, rank), span in spans.items() if span.value_at(rank) is None
-    }:
-        spans |= _narrower_spans(values, keys, unsettled)
+
+    def value_at(group: tuple, rank: int) -> float | None:
+        return spans[group, rank].value_at(rank, rank_error * totals[group])
 
     def interpolated(group: tuple, position: float) -> float:
-        below, above = (spans[group, rank].value_at(rank) for rank in _ranks_around(position))
+        below, above = (value_at(group, rank) for rank in _ranks_around(position))
         return below + (above - below) * (position % 1) if below != above else below
 
+    while unsettled := {wanted: span for wanted, span in spans.items() if value_at(*wanted) is None}:
+        spans |= _narrower_spans(values, keys, unsettled)
     return {
-        group: [interpolated(group, probability * (total - 1)) for probability in probabilities]
+        group: Quantiles(total, [interpolated(group, share * (total - 1)) for share in probabilities])
         for group, total in totals.items()
     }
 
 
 def quantile_table(
-    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], weight: str = "1L"
+    values: DataFrame,
+    keys: Sequence[str],
+    probabilities: Mapping[str, float],
+    weight: str = "1L",
+    rank_error: float = 0,
 ) -> DataFrame:
-    """``exact_quantiles`` as a table: one row per group and one named column per probability."""
-    found = exact_quantiles(values, keys, list(probabilities.values()), weight)
-    types = dict(values.select(*keys).dtypes) | dict.fromkeys(probabilities, "double")
-    rows = [(*group, *quantiles) for group, quantiles in found.items()]
+    """``group_quantiles`` as a table: the keys, ``total``, and a named column per probability."""
+    found = group_quantiles(values, keys, list(probabilities.values()), weight, rank_error)
+    types = {**dict(values.select(*keys).dtypes), "total": "bigint", **dict.fromkeys(probabilities, "double")}
+    rows = [(*group, total, *quantiles) for group, (total, quantiles) in found.items()]
     return small_table(values.sparkSession, rows, ddl(types))
 
 
@@ -80,19 +100,16 @@ def _ranks_around(position: float) -> tuple[int, int]:
 
 def _ranked_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Extremes and rank range of each bucket; ``bucket`` must never fall as the value rises."""
-    group = f"PARTITION BY {', '.join(keys)}"
-    through = f"sum(n) OVER ({group} ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
+    group = f"PARTITION BY {', '.join(keys)} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING"
     return (
         values.groupBy(*keys, F.expr(f"{bucket} AS bucket"))
         .agg(*exprs("sum(weight) AS n", "min(value) AS low", "max(value) AS high"))
         .selectExpr(
-            *keys,
-            "low",
-            "high",
-            f"{through} - n AS first_rank",
-            f"{through} - 1 AS last_rank",
-            f"sum(n) OVER ({group}) AS total",
+            "*",
+            f"sum(n) OVER ({group} AND CURRENT ROW) AS so_far",
+            f"sum(n) OVER ({group} AND UNBOUNDED FOLLOWING) AS total",
         )
+        .selectExpr(*keys, "low", "high", "so_far - n AS first_rank", "so_far - 1 AS last_rank", "total")
     )
 
 
@@ -131,8 +148,7 @@ def _narrower_spans(
             (*group, number, span.low, span.high, rank - span.first)
             for number, ((group, rank), span) in enumerate(unsettled.items())
         ],
-        ddl(dict(values.select(*keys).dtypes))
-        + ", search_no int, start double, stop double, wanted bigint",
+        f"{values.select(*keys).schema.toDDL()}, search_no int, start double, stop double, wanted bigint",
     )
     inside = values.join(F.broadcast(table), list(keys)).where("value BETWEEN start AND stop")
     part = first_match(
@@ -141,7 +157,4 @@ def _narrower_spans(
     )
     parts = _ranked_buckets(inside, ["search_no", "wanted"], part)
     found = parts.where("wanted BETWEEN first_rank AND last_rank").collect()
-    return {
-        searches[row.search_no]: _span_of(row, unsettled[searches[row.search_no]].first)
-        for row in found
-    }
+    return {searches[row.search_no]: _span_of(row, unsettled[searches[row.search_no]].first) for row in found}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tripmosaic.errors import InputError, TooFewRowsError
 from tripmosaic.functions.expressions import double
+from tripmosaic.sources.scratch import materialise
 
 SEED = 42
 
@@ -50,3 +51,10 @@ def exact_sample(
     if not certain < size <= certain + len(band):
         raise InputError("An exact sample needs a trip_key that is unique")
     return frame.where(f"{ticket(seed)} <= {sorted(band)[size - certain - 1]}L")
+
+
+def stored_sample(frame: DataFrame, size: int, rows: int, seed: int = SEED) -> DataFrame:
+    """``exact_sample`` gathered into a few files, so that reading it again spares the large table."""
+    if rows <= size:
+        return frame
+    return materialise(exact_sample(frame, size, seed, rows=rows).repartition("trip_key"))

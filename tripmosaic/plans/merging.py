@@ -51,7 +51,7 @@ class TripStore:
         if entries:
             known = narrowed_to(self.ledger.read(), cleaning.valid_records(raw), DUPLICATE_KEY, valid)
             new = new.join(known, list(DUPLICATE_KEY), "left_anti")
-        inserted = self.ledger.add(max(entries, default=-1) + 1, new).count()
+        inserted = self.ledger.add(new, max(entries, default=-1) + 1).count()
 
         report = MergeReport(source, inserted, valid - inserted, records - valid)
         log.info("%s", report)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from tripmosaic.columns import CANDIDATE_FEATURES, EXTRA_SOURCES, FEATURE_SOURCES, FEATURES, require_columns
 from tripmosaic.operators import audits, cleaning, features, scaling
-from tripmosaic.operators.sampling import SEED, exact_sample
+from tripmosaic.operators.sampling import SEED, stored_sample
 from tripmosaic.sources.raw import read_raw
-from tripmosaic.sources.scratch import materialise, temporary_copy
+from tripmosaic.sources.scratch import temporary_copy
 from tripmosaic.sources.small import small_rows, small_table
 from tripmosaic.sources.workspace import Workspace
 
@@ -42,7 +42,7 @@ def clean_leniently(workspace: Workspace, raw_path: str) -> DataFrame:
             {
                 "cleaned": cleaning.apply_caps(survivors, caps).dropna(),
                 "caps": caps_table(workspace, caps),
-                "rule_audit": audits.rule_audit(raw),
+                "rule_audit": audits.rule_audit(raw, survivors),
                 "cap_audit": audits.cap_audit(survivors, caps),
                 "nonzero_audit": audits.nonzero_audit(survivors),
                 "remaining_nulls": audits.remaining_nulls(survivors),
@@ -80,9 +80,7 @@ def scale_features(
         rows = encoded.count()
         if rows < sample_size:
             log.warning("Only %d rows for a sample of %d; all of them are used", rows, sample_size)
-        if rows > sample_size:
-            sample = exact_sample(encoded, sample_size, seed, rows=rows)
-            encoded = materialise(sample.repartition("trip_key"))
+        encoded = stored_sample(encoded, sample_size, rows, seed)
 
     scaler = scaling.Scaler.fit(encoded)
     if workspace.has("caps"):

@@ -25,7 +25,7 @@ class Ledger:
     def numbers(self) -> list[int]:
         return list(self.workspace.finished_writes(self.table))
 
-    def add(self, number: int, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame, number: int) -> DataFrame:
         """Write entry ``number`` unless it is there already, and return it as stored.
 
         Columns of the ledger that ``rows`` lacks are null.

@@ -8,7 +8,7 @@ never be expired. Batch n reads only what batches before n stored, so replaying
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,8 +33,8 @@ class Feed:
     files_per_batch: int | None = 1_000
     interval: str | None = None
 
-    def records(self, workspace: Workspace) -> DataFrame:
-        spark = workspace.spark
+    def records(self, spark: SparkSession) -> DataFrame:
+        """The raw records as a stream, read against the declared layout."""
         if not matching(spark, self.path):
             raise MissingInputError(self.path, "The stream")
         file_system, location = locate(spark, self.path)
@@ -45,13 +45,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(pattern)
 
-    def process(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        checkpoint: str,
-        output_mode: str = "append",
-    ) -> None:
+    def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> None:
         """Hand each micro-batch of ``stream`` to ``handle``, resuming from ``checkpoint``."""
 
         def handle_cached(batch: DataFrame, number: int) -> None:
@@ -61,7 +55,7 @@ class Feed:
                 batch.unpersist()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
         query = writer.option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
@@ -81,12 +75,12 @@ class MonthlyLedger(Ledger):
         stored = self.read(before=number).where(F.col("month").isin(list(months)))
         return narrowed_to(stored, batch, keys, sum(months.values()))
 
-    def add_unseen(self, number: int, batch: DataFrame) -> DataFrame:
+    def add_unseen(self, batch: DataFrame, number: int) -> DataFrame:
         """Append and return one copy of each record whose ``trip_key`` no earlier batch had."""
         unseen = batch.dropDuplicates(["trip_key"])
         if number > 0:
             unseen = unseen.join(self.earlier(batch, number, ["trip_key"]), "trip_key", "left_anti")
-        return self.add(number, unseen)
+        return self.add(unseen, number)
 
 
 @dataclass(frozen=True)
@@ -101,7 +95,8 @@ class RunningTotals:
     summarise: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
-    def update(self, number: int, records: DataFrame) -> DataFrame:
+    def update(self, records: DataFrame, number: int) -> DataFrame:
+        """Store and return the totals up to and including batch ``number``."""
         totals = self.summarise(records)
         versions = self.workspace.finished_writes(self.table)
         if earlier := [folder for version, folder in versions.items() if version < number]:
@@ -109,7 +104,8 @@ class RunningTotals:
             totals = self.combine(before.unionByName(totals))
         return self.workspace.write(self.table, totals, number)
 
-
-def latest(workspace: Workspace, table: str, schema: str) -> DataFrame:
-    """A stream's stored result; empty while nothing has arrived."""
-    return workspace.read(table) if workspace.has(table) else small_table(workspace.spark, [], schema)
+    def current(self, stream: DataFrame) -> DataFrame:
+        """The stored totals of a stream of records; empty while nothing has arrived."""
+        if self.workspace.has(self.table):
+            return self.workspace.read(self.table)
+        return self.summarise(small_table(self.workspace.spark, [], stream.schema.toDDL()))

@@ -10,12 +10,10 @@ from tripmosaic.operators.reshape import stack
 from tripmosaic.operators.scaling import SCALER_KINDS, Scaler
 from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
-from tripmosaic.streaming.feed import Feed, MonthlyLedger, RunningTotals, latest
+from tripmosaic.streaming.feed import Feed, MonthlyLedger, RunningTotals
 
 LATE_AFTER_HOURS = 24
 
-MOMENTS_SCHEMA = "feature string, n bigint, mean double, variance double, low double, high double"
-
 
 def track_hourly_demand(workspace: Workspace, feed: Feed) -> DataFrame:
     """Keep ``hourly_demand``: pickups per clock hour, and how many were reported over a day late.
@@ -23,7 +21,7 @@ def track_hourly_demand(workspace: Workspace, feed: Feed) -> DataFrame:
     A late record raises the count of the hour that it belongs to, however long ago that is.
     """
     pickups = (
-        feed.records(workspace)
+        feed.records(workspace.spark)
         .where("pickup_datetime IS NOT NULL")
         .selectExpr(
             "trip_key",
@@ -41,10 +39,10 @@ def track_hourly_demand(workspace: Workspace, feed: Feed) -> DataFrame:
     )
     feed.process(
         pickups,
-        lambda batch, number: demand.update(number, seen.add_unseen(number, batch)),
+        lambda batch, number: demand.update(seen.add_unseen(batch, number), number),
         workspace.path("checkpoints/hourly_demand"),
     )
-    return latest(workspace, demand.table, "hour_start timestamp_ntz, trips bigint, late_trips bigint")
+    return demand.current(pickups)
 
 
 def track_quality(workspace: Workspace, feed: Feed) -> DataFrame:
@@ -52,26 +50,19 @@ def track_quality(workspace: Workspace, feed: Feed) -> DataFrame:
 
     Copies count too, so nothing needs remembering per record: the state is seven counters a day.
     """
-    counts = (
-        audits.with_failed_test(feed.records(workspace))
-        .groupBy(
-            *exprs("date(received_at) AS received_date", "coalesce(failed_column, 'valid') AS outcome")
-        )
-        .agg(
-            *exprs(
-                "count(*) AS records",
-                "count_if(failed_column IS NOT NULL AND failed_value IS NULL) AS missing",
-            )
-        )
+    outcomes = audits.with_failed_test(feed.records(workspace.spark)).selectExpr(
+        "date(received_at) AS received_date",
+        "coalesce(failed_column, 'valid') AS outcome",
+        "failed_column IS NOT NULL AND failed_value IS NULL AS is_missing",
     )
-    share = f"{percent('records', 'sum(records) OVER (PARTITION BY received_date)')} AS day_pct"
-    feed.process(
-        counts,
-        lambda totals, number: workspace.write("feed_quality", totals.selectExpr("*", share), number),
-        workspace.path("checkpoints/quality"),
-        output_mode="complete",
+    quality = RunningTotals(
+        workspace,
+        "feed_quality",
+        summarise=lambda records: _per_outcome(records, "count(*)", "count_if(is_missing)"),
+        combine=lambda totals: _per_outcome(totals, "sum(records)", "sum(missing)"),
     )
-    return latest(workspace, "feed_quality", f"{counts.schema.toDDL()}, day_pct double")
+    feed.process(outcomes, quality.update, workspace.path("checkpoints/quality"))
+    return quality.current(outcomes)
 
 
 def track_scaler(workspace: Workspace, feed: Feed, saved: Scaler) -> DataFrame:
@@ -79,23 +70,32 @@ def track_scaler(workspace: Workspace, feed: Feed, saved: Scaler) -> DataFrame:
 
     ``drift`` is how far the shift has moved from the ``saved`` one, in units of the saved divisor.
     """
-    capped = cleaning.apply_caps(cleaning.valid_records(feed.records(workspace)), saved.caps)
+    capped = cleaning.apply_caps(cleaning.valid_records(feed.records(workspace.spark)), saved.caps)
     encoded = with_features(capped).selectExpr("trip_key", *SCALER_KINDS, f"{RECEIVED_MONTH} AS month")
     seen = MonthlyLedger(workspace, "measured_features", encoded.schema)
     moments = RunningTotals(workspace, "feature_moments", _moments, _pooled_moments)
 
     def handle(batch: DataFrame, number: int) -> None:
-        so_far = moments.update(number, seen.add_unseen(number, batch))
+        so_far = moments.update(seen.add_unseen(batch, number), number)
         workspace.write("running_scaler", _scaler_drift(so_far, saved), number)
 
     feed.process(encoded, handle, workspace.path("checkpoints/scaler"))
-    return _scaler_drift(latest(workspace, moments.table, MOMENTS_SCHEMA), saved)
+    return _scaler_drift(moments.current(encoded), saved)
 
 
 def _per_hour(rows: DataFrame, trips: str, late_trips: str) -> DataFrame:
     return rows.groupBy("hour_start").agg(*exprs(f"{trips} AS trips", f"{late_trips} AS late_trips"))
 
 
+def _per_outcome(rows: DataFrame, records: str, missing: str) -> DataFrame:
+    share = percent("records", "sum(records) OVER (PARTITION BY received_date)")
+    return (
+        rows.groupBy("received_date", "outcome")
+        .agg(*exprs(f"{records} AS records", f"{missing} AS missing"))
+        .selectExpr("*", f"{share} AS day_pct")
+    )
+
+
 def _moments(records: DataFrame) -> DataFrame:
     return (
         stack(records, list(SCALER_KINDS), "feature")

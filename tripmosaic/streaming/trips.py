@@ -31,16 +31,16 @@ def clean_feed(workspace: Workspace, feed: Feed) -> DataFrame:
             holders = accepted.earlier(valid, number, key).groupBy(key)
             winners = winners.join(holders.agg(F.expr("min(trip_key) AS replaces")), key, "left")
             winners = winners.where("replaces IS NULL OR trip_key < replaces")
-        accepted.add(number, winners)
+        accepted.add(winners, number)
 
     def reject(batch: DataFrame, number: int) -> None:
         invalid = audits.with_failed_test(batch).where("failed_column IS NOT NULL")
-        quarantine.add_unseen(number, invalid.selectExpr("*", f"{RECEIVED_MONTH} AS month"))
+        quarantine.add_unseen(invalid.selectExpr("*", f"{RECEIVED_MONTH} AS month"), number)
 
     def handle(batch: DataFrame, number: int) -> None:
         run_together(workspace.spark, lambda: accept(batch, number), lambda: reject(batch, number))
 
-    feed.process(feed.records(workspace), handle, workspace.path("checkpoints/clean"))
+    feed.process(feed.records(workspace.spark), handle, workspace.path("checkpoints/clean"))
     return accepted_trips(workspace)
 
 
@@ -58,15 +58,11 @@ def quarantined(workspace: Workspace) -> DataFrame:
 
 def score_feed(workspace: Workspace, feed: Feed, model: SegmentModel) -> DataFrame:
     """Append a label for each valid record to ``feed_labels``, once per ``trip_key``; return all."""
-    scored = model.score(cleaning.valid_records(feed.records(workspace))).selectExpr(
+    scored = model.score(cleaning.valid_records(feed.records(workspace.spark))).selectExpr(
         "trip_key", "received_at", "cluster", "squared_distance", f"{RECEIVED_MONTH} AS month"
     )
     labels = MonthlyLedger(workspace, "feed_labels", scored.schema)
-    feed.process(
-        scored,
-        lambda batch, number: labels.add_unseen(number, batch),
-        workspace.path("checkpoints/score"),
-    )
+    feed.process(scored, labels.add_unseen, workspace.path("checkpoints/score"))
     return labels.read().drop("month")
 
 
