@@ -45,6 +45,20 @@ def test_mixture_is_a_likelihood_optimum(spark, any_dir, scaled_points):
     assert likelihood(single) < likelihoods[0] and likelihood(next_step) < likelihoods[0] + 0.005
 
 
+def test_the_two_methods_are_crossed_trip_by_trip(spark, any_dir, scaled_points):
+    components = sorted(models.gaussian_mixture_segments(spark, any_dir).collect())
+    densities = brute_force.mixture_densities(scaled_points, *list(zip(*components, strict=True))[1:4])
+    certainty = densities.max(axis=1) / densities.sum(axis=1)
+    centres = models.kmeans_restarts(spark, any_dir).where("is_best").first().centres
+    labels, _ = brute_force.nearest(scaled_points, centres)
+    crossed = models.mixture_versus_kmeans(spark, any_dir).collect()
+    assert sum(row.trips for row in crossed) == len(scaled_points)
+    for row in crossed:
+        shared = (labels == row.cluster) & (densities.argmax(axis=1) == row.component)
+        assert (row.trips, row.mean_probability) == (shared.sum(), pytest.approx(certainty[shared].mean()))
+        assert row.share_pct == pytest.approx(100 * shared.sum() / (labels == row.cluster).sum())
+
+
 def test_density_segments_are_dbscan_of_the_snapped_trips(spark, any_dir, scaled_points):
     rows = models.density_segments(spark, any_dir).collect()
     assert_is_dbscan(rows, np.rint(scaled_points / 0.2) * 0.2, radius=0.4, min_points=8)

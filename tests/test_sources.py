@@ -73,6 +73,10 @@ def test_scratch_tables_go_to_the_configured_folder_and_touch_nothing_else(spark
     with scratch.temporary_copy(session.range(4)) as copy:
         assert copy.count() == 4 and all(str(tmp_path) in name for name in copy.inputFiles())
     assert list(tmp_path.iterdir()) == [bystander]
+    scratch.materialise(session.range(4))
+    assert len(list(tmp_path.iterdir())) == 2
+    scratch.release_scratch(session)
+    assert list(tmp_path.iterdir()) == [bystander]
 
 
 def test_an_oversized_table_is_refused_rather_than_cut_short(spark, monkeypatch):

@@ -46,9 +46,13 @@ def _run(options: argparse.Namespace) -> None:
         sample_size=options.sample_size,
         seed=options.seed,
     )
-    tables = job.run(options.steps, options.skip_exploration)
-    if tables:
-        _print(tables[max(tables)])
+    done = job.run(options.steps, options.skip_exploration)
+    if 1 in done and not job.thorough:
+        _print(done[1].orderBy("section", "measure"))
+    if 5 in done and job.sweep_ks:
+        _print(job.workspace.read("sweep").drop("centres").orderBy("k"))
+    if 6 in done:
+        _print(done[6].drop("centre").orderBy("cluster"))
 
 
 def _score(options: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ model-sized vector comes back. The size of a cluster has no influence on any tas
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from tripmosaic.columns import FEATURES, require_columns
 from tripmosaic.errors import InputError
 from tripmosaic.operators.sampling import SEED, draw
+from tripmosaic.sources.small import small_arrow_table
 
 # Blocks of this many points keep their distances to ten centres inside a processor's cache.
 BLOCK_POINTS = 5_000
@@ -35,6 +36,11 @@ class Sample:
     chances: np.ndarray
 
 
+def as_block(columns: Iterable[pa.Array]) -> np.ndarray:
+    """Arrow columns as the rows of a matrix, with NaN for null."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
+
+
 def in_blocks(points: np.ndarray) -> list[np.ndarray]:
     """A matrix with one column per point, cut into contiguous blocks."""
     parts = np.array_split(points, math.ceil(points.shape[1] / BLOCK_POINTS), axis=1)
@@ -114,7 +120,7 @@ class PointBlocks:
         """Draw ``number`` repeatable samples in one pass.
 
         ``chances`` gives, with one row per sample, each point's probability of being drawn. Over all
-        points they must add up to a fixed size, since the samples are brought together in memory.
+        points they must add up to a fixed size: samples are brought into memory under a size check.
         """
         dimensions = len(self.features)
         names = ["sample_no", "draw", "chance", *(f"x{axis}" for axis in range(dimensions))]
@@ -128,10 +134,10 @@ class PointBlocks:
                     yield pa.record_batch([row, draws[column], odds[row, column], *block[:, column]], names)
 
         schema = "sample_no bigint, " + ", ".join(f"{name} double" for name in names[1:])
-        drawn = self._blocks.mapInArrow(pick, schema).repartition(1).toArrow().sort_by("draw")
-        sample_no, _, chance, *axes = (drawn[name].to_numpy() for name in names)
-        points = np.array(axes)
-        return [Sample(points[:, sample_no == no], chance[sample_no == no]) for no in range(number)]
+        drawn = small_arrow_table(self._blocks.mapInArrow(pick, schema), "A sample").sort_by("draw")
+        numbers = as_block(drawn.columns)
+        parts = (np.ascontiguousarray(numbers[:, numbers[0] == no]) for no in range(number))
+        return [Sample(points=part[3:], chances=part[2]) for part in parts]
 
     def first_distinct(self, size: int) -> np.ndarray:
         """The ``size`` lowest distinct points, as one block."""
@@ -158,7 +164,7 @@ class PointBlocks:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        blocks = in_blocks(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+        blocks = in_blocks(as_block(batch.columns))
         yield pa.record_batch(
             {
                 "points": [block[:-1].tobytes() for block in blocks],

@@ -1,7 +1,7 @@
 """A fitted k-means model, its stored form, and labelling trips with it."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -64,25 +64,34 @@ class Centres:
         rows = [(self.k, no, *centre, self.features) for no, centre in enumerate(self.coordinates.tolist())]
         return small_table(spark, rows, ddl(types))
 
-    def assign(self, points: DataFrame, formulas: Mapping[str, str] | None = None) -> DataFrame:
+    def assign(
+        self, points: DataFrame, formulas: Mapping[str, str] | None = None, runner_up: bool = False
+    ) -> DataFrame:
         """Add the nearest ``cluster``, ties going to the lowest, and its ``squared_distance``.
 
-        ``formulas`` gives the scaled value of features that the table holds unscaled. The centres
-        are literals of one generated projection: no join, no shuffle, and it works on a stream.
+        ``formulas`` gives the scaled value of features that the table holds unscaled; ``runner_up``
+        also adds the second nearest. The centres are literals of one generated projection: no join,
+        no shuffle, and it works on a stream.
         """
         axes = {f"_scaled_{name}": (formulas or {}).get(name, name) for name in self.features}
         distances = (
             " + ".join(f"pow({axis} - {double(at)}, 2)" for axis, at in zip(axes, centre, strict=True))
             for centre in self.coordinates
         )
-        # Coming out of a generator, the two columns stop later filters, which the optimiser would
-        # otherwise push down with the whole distance formula copied into them many times over.
-        nearest = {
-            "cluster": "int(array_position(_distances, array_min(_distances))) - 1",
-            "squared_distance": "array_min(_distances)",
-        }
-        return (
-            points.selectExpr("*", *(f"double({formula}) AS {axis}" for axis, formula in axes.items()))
-            .selectExpr("*", f"array({', '.join(distances)}) AS _distances")
-            .select(*points.columns, F.expr(rows_of([nearest])))
-        )
+        placed = points.selectExpr("*", *(f"double({formula}) AS {axis}" for axis, formula in axes.items()))
+        labelled = _with_least(placed, distances, "cluster", "squared_distance")
+        if runner_up:
+            others = (f"IF(cluster = {no}, NULL, _candidates[{no}])" for no in range(self.k))
+            labelled = _with_least(labelled, others, "runner_up", "runner_up_squared_distance")
+        return labelled.drop("_candidates", *axes)
+
+
+def _with_least(frame: DataFrame, candidates: Iterable[str], position: str, value: str) -> DataFrame:
+    """Add the array ``_candidates``, and the position and value of its first least element.
+
+    Coming out of a generator, the two stop later filters, which the optimiser would otherwise push
+    down with the whole distance formula copied into them many times over.
+    """
+    least = "array_min(_candidates)"
+    found = rows_of([{position: f"int(array_position(_candidates, {least})) - 1", value: least}])
+    return frame.withColumn("_candidates", F.expr(f"array({', '.join(candidates)})")).selectExpr("*", found)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmosaic.clustering.blocks import PointBlocks
+from tripmosaic.clustering.blocks import PointBlocks, as_block
 from tripmosaic.clustering.centres import Centres
 from tripmosaic.clustering.geometry import membership
 from tripmosaic.clustering.kmeans import measure
@@ -117,9 +117,9 @@ class ModelComparison:
 
         @F.arrow_udf(", ".join(f"{name} int" for name in models))
         def nearest(*axes: pa.Array) -> pa.Array:
-            block = np.array([axis.to_numpy(zero_copy_only=False) for axis in axes], dtype=float)
+            block = as_block(axes)
             labels = (np.arange(len(model)) @ membership(block, model) for model in models.values())
-            return pa.StructArray.from_arrays([label.astype("i4") for label in labels], list(models))
+            return pa.StructArray.from_arrays([label.astype(np.int32) for label in labels], list(models))
 
         formulas = self.scaler.formulas()
         axes = (F.expr(formulas.get(name, name)) for name in FEATURES)

@@ -94,6 +94,11 @@ def fit_kmeans(
     return fits
 
 
+def final_fit(points: PointBlocks, k: int) -> Fit:
+    """The best of twenty starts."""
+    return best_of(fit_kmeans(points, {k: FINAL_STARTS})[k])
+
+
 def seeding_sample(points: PointBlocks, wanted: int, required: int) -> tuple[np.ndarray, int]:
     """A bounded sample to settle starts on, and its number of distinct points.
 
@@ -118,7 +123,7 @@ def settled_start(sample: np.ndarray, k: int, random: np.random.Generator) -> np
     def measure_sample(models: list[np.ndarray]) -> list[ClusterSums]:
         return [ClusterSums(m, sum(cluster_sums(block, [m])[0] for block in blocks)) for m in models]
 
-    descent = _FreeDescent(_spread_out_centres(np.hstack(blocks), k, random), sample)
+    descent = _FreeDescent(_spread_out_centres(sample, k, random), sample)
     _descend([descent], measure_sample, SEEDING_TOLERANCE * sample.var(axis=1).mean())
     return descent.centres[np.lexsort(descent.centres.round(9).T[::-1])]
 

@@ -5,16 +5,20 @@ that is constant within it. Each expectation-maximisation step here is one pass
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmosaic.clustering.blocks import PointBlocks
+from tripmosaic.clustering.blocks import PointBlocks, as_block
 from tripmosaic.clustering.centres import SEGMENTS
 from tripmosaic.clustering.geometry import membership
 from tripmosaic.clustering.kmeans import seeding_sample, settled_start
+from tripmosaic.columns import FEATURES
 from tripmosaic.sources.small import small_table
 
 RIDGE = 0.01
@@ -25,6 +29,18 @@ MAX_STEPS = 200
 TOLERANCE = 5e-4
 
 
+class Expectation(NamedTuple):
+    """What the expectation step finds. Every part adds up over blocks."""
+
+    moments: np.ndarray
+    points_won: np.ndarray
+    summed_log_density: float
+
+    @property
+    def log_likelihood(self) -> float:
+        return float(self.summed_log_density / self.points_won.sum())
+
+
 @dataclass(frozen=True, eq=False)
 class Mixture:
     weights: np.ndarray
@@ -32,16 +48,16 @@ class Mixture:
     covariances: np.ndarray
 
     @classmethod
-    def from_moments(cls, moments: np.ndarray, ridge: float) -> Self:
+    def from_moments(cls, moments: np.ndarray) -> Self:
         """The maximisation step, from ``weighted_moments`` summed over all points."""
         mass = np.maximum(moments[:, 0, 0], np.finfo(float).eps)
         means = moments[:, 0, 1:] / mass[:, None]
         scatter = moments[:, 1:, 1:] / mass[:, None, None] - means[:, :, None] * means[:, None, :]
         symmetric = (scatter + scatter.transpose(0, 2, 1)) / 2
-        return cls(mass / mass.sum(), means, symmetric + ridge * np.eye(means.shape[1]))
+        return cls(mass / mass.sum(), means, symmetric + RIDGE * np.eye(means.shape[1]))
 
-    def log_joint(self, block: np.ndarray) -> np.ndarray:
-        """log(weight * density) of each point (column) under each component (row)."""
+    def posterior(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each component (row) for each point (column), and the log densities."""
         roots = np.linalg.cholesky(self.covariances)
         log_volumes = np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1)
         constants = np.log(self.weights) - log_volumes - len(block) / 2 * math.log(math.tau)
@@ -49,16 +65,45 @@ class Mixture:
             inverse @ (block - mean[:, None])
             for inverse, mean in zip(np.linalg.inv(roots), self.means, strict=True)
         )
-        return constants[:, None] - np.array([(white**2).sum(axis=0) for white in whitened]) / 2
-
-    def expect(self, block: np.ndarray) -> list[np.ndarray]:
-        """The expectation step: moments, points won by each component, and summed log-likelihood."""
-        joint = self.log_joint(block)
+        joint = constants[:, None] - np.array([(white**2).sum(axis=0) for white in whitened]) / 2
         peak = joint.max(axis=0)
-        shares = np.exp(joint - peak)
-        density = shares.sum(axis=0)
-        won = np.bincount(joint.argmax(axis=0), minlength=len(joint))
-        return [weighted_moments(block, shares / density), won, (peak + np.log(density)).sum()]
+        odds = np.exp(joint - peak)
+        return odds / odds.sum(axis=0), peak + np.log(odds.sum(axis=0))
+
+    def expect(self, block: np.ndarray) -> Expectation:
+        shares, log_densities = self.posterior(block)
+        won = np.bincount(shares.argmax(axis=0), minlength=len(shares))
+        return Expectation(weighted_moments(block, shares), won, log_densities.sum())
+
+    def assign(self, points: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+        """Add each point's most probable ``component``, ties going to the lowest, and its ``probability``."""
+
+        @F.arrow_udf("component int, probability double")
+        def likeliest(*axes: pa.Array) -> pa.Array:
+            shares, _ = self.posterior(as_block(axes))
+            fields = [shares.argmax(axis=0).astype(np.int32), shares.max(axis=0)]
+            return pa.StructArray.from_arrays(fields, ["component", "probability"])
+
+        return points.withColumn("_likeliest", likeliest(*features)).select(*points.columns, "_likeliest.*")
+
+
+class MixtureFit(NamedTuple):
+    """A mixture and what it makes of the points that it was fitted to."""
+
+    mixture: Mixture
+    expectation: Expectation
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per component: its parameters, the trips it wins, and the mean log-likelihood."""
+        mixture, expectation = self
+        trips = expectation.points_won.astype(np.int64)
+        columns = (column.tolist() for column in (mixture.weights, mixture.means, mixture.covariances, trips))
+        return small_table(
+            spark,
+            [(no, *row, expectation.log_likelihood) for no, row in enumerate(zip(*columns, strict=True))],
+            "component int, weight double, mean array<double>, covariance array<array<double>>,"
+            " trips bigint, log_likelihood double",
+        )
 
 
 def weighted_moments(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -67,13 +112,8 @@ def weighted_moments(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.array([(padded * row) @ padded.T for row in weights])
 
 
-def fit_mixture(
-    points: PointBlocks, components: int = SEGMENTS, ridge: float = RIDGE, starts: int = MIXTURE_STARTS
-) -> DataFrame:
-    """One row per component: its parameters, the trips it wins, and the mean log-likelihood.
-
-    The start is the most likely of several that were tried on a bounded sample.
-    """
+def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = MIXTURE_STARTS) -> MixtureFit:
+    """Fit to all points, from the most likely of several starts that were tried on a bounded sample."""
     side = len(points.features) + 1
     shapes = [(components, side, side), (components,), ()]
     seed = points.seed
@@ -81,31 +121,22 @@ def fit_mixture(
     def try_start(sample: np.ndarray, number: int) -> np.ndarray:
         centres = settled_start(sample, components, np.random.default_rng([seed, number]))
         moments = weighted_moments(sample, membership(sample, centres))
-        _, moments, _, likelihood = _climb(lambda mix: mix.expect(sample), moments, ridge)
-        return np.append(moments, likelihood)
+        _, reached = _climb(moments, lambda mixture: mixture.expect(sample))
+        return np.append(reached.moments, reached.log_likelihood)
 
     sample, _ = seeding_sample(points, components, components)
     best = max(points.try_on_sample(sample, try_start, starts), key=lambda tried: round(tried[-1], 9))
-    mixture, _, won, likelihood = _climb(
-        lambda mix: points.total(mix.expect, shapes), best[:-1].reshape(shapes[0]), ridge
-    )
-    columns = (mixture.weights, mixture.means, mixture.covariances, won.astype(np.int64))
-    rows = zip(*(column.tolist() for column in columns), strict=True)
-    return small_table(
-        points.spark,
-        [(number, *row, likelihood) for number, row in enumerate(rows)],
-        "component int, weight double, mean array<double>, covariance array<array<double>>,"
-        " trips bigint, log_likelihood double",
-    )
-
-
-def _climb(expect, moments: np.ndarray, ridge: float) -> tuple[Mixture, np.ndarray, np.ndarray, float]:
-    """Alternate the two steps until the likelihood settles; the last mixture and its expectation."""
-    likelihood = -math.inf
+    moments = best[:-1].reshape(shapes[0])
+    return _climb(moments, lambda mixture: Expectation(*points.total(mixture.expect, shapes)))
+
+
+def _climb(moments: np.ndarray, expect: Callable[[Mixture], Expectation]) -> MixtureFit:
+    """Alternate the two steps until the likelihood settles."""
+    previous = -math.inf
     for _ in range(MAX_STEPS):
-        mixture = Mixture.from_moments(moments, ridge)
-        moments, won, total = expect(mixture)
-        previous, likelihood = likelihood, float(total / won.sum())
-        if abs(likelihood - previous) < TOLERANCE:
+        mixture = Mixture.from_moments(moments)
+        expectation = expect(mixture)
+        if abs(expectation.log_likelihood - previous) < TOLERANCE:
             break
-    return mixture, moments, won, likelihood
+        moments, previous = expectation.moments, expectation.log_likelihood
+    return MixtureFit(mixture, expectation)

@@ -33,9 +33,9 @@ class SegmentModel:
     def from_tables(cls, scaler: DataFrame, centres: DataFrame, k: int | None = SEGMENTS) -> Self:
         return cls(Scaler.from_table(scaler), Centres.from_table(centres, k))
 
-    def label(self, cleaned: DataFrame) -> DataFrame:
+    def label(self, cleaned: DataFrame, runner_up: bool = False) -> DataFrame:
         """Add the unscaled features, ``cluster`` and ``squared_distance`` to capped trips."""
-        return self.centres.assign(with_features(cleaned), self.scaler.formulas())
+        return self.centres.assign(with_features(cleaned), self.scaler.formulas(), runner_up)
 
     def score(self, uncapped: DataFrame) -> DataFrame:
         """Label valid trips under the training caps, noting in ``was_capped`` where those bite.

@@ -1,4 +1,4 @@
-"""Evidence for choosing a model: the number of clusters, the start, the sample, the features."""
+"""Evidence for choosing a model: its k, its start, its sample, its method and its features."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -6,18 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmosaic.clustering.blocks import PointBlocks
-from tripmosaic.clustering.centres import SEGMENTS
+from tripmosaic.clustering.centres import SEGMENTS, Centres
 from tripmosaic.clustering.kmeans import (
     FINAL_STARTS,
     SWEEP_STARTS,
     Fit,
     agreement,
     best_of,
+    final_fit,
     fit_kmeans,
     measure,
 )
+from tripmosaic.clustering.mixture import fit_mixture
 from tripmosaic.clustering.silhouette import Silhouette, euclidean_silhouettes
-from tripmosaic.functions.expressions import double, percent
+from tripmosaic.functions.expressions import double, exprs, percent
 from tripmosaic.operators.reshape import union_all
 from tripmosaic.operators.sampling import stored_sample
 from tripmosaic.parallel import run_together
@@ -78,9 +80,9 @@ def compare_sample_sizes(scaled: DataFrame, sizes: Sequence[int], k: int = SEGME
 
         def fit_on(size: int) -> Fit:
             if size == rows:
-                return best_of(fit_kmeans(points, {k: FINAL_STARTS})[k])
+                return final_fit(points, k)
             with PointBlocks(stored_sample(scaled, size, rows)) as sample:
-                return best_of(fit_kmeans(sample, {k: FINAL_STARTS})[k])
+                return final_fit(sample, k)
 
         fits = run_together(points.spark, *(partial(fit_on, size) for size in [*smaller, rows]))
         inertias = [clusters.inertias.sum() for clusters in measure(points, [fit.centres for fit in fits])]
@@ -90,6 +92,19 @@ def compare_sample_sizes(scaled: DataFrame, sizes: Sequence[int], k: int = SEGME
     return table.selectExpr("fitted_on", "inertia", f"{excess} AS excess_inertia_pct", "agreement")
 
 
+def compare_methods(scaled: DataFrame, k: int = SEGMENTS) -> DataFrame:
+    """How each k-means cluster's trips spread over the components of a mixture, and how surely."""
+    with PointBlocks(scaled) as points:
+        centres = Centres(final_fit(points, k).centres)
+        mixture, _ = fit_mixture(points, k)
+    return (
+        centres.assign(mixture.assign(scaled))
+        .groupBy("cluster", "component")
+        .agg(*exprs("count(*) AS trips", "avg(probability) AS mean_probability"))
+        .selectExpr("*", f"{percent('trips', 'sum(trips) OVER (PARTITION BY cluster)')} AS share_pct")
+    )
+
+
 def compare_feature_sets(
     scaled: DataFrame, feature_sets: Mapping[str, Sequence[str]], ks: Sequence[int]
 ) -> DataFrame:

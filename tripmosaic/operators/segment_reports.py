@@ -19,6 +19,9 @@ from tripmosaic.operators.segments import cluster_means
 
 PLACES = 10
 
+# A trip is borderline if its second nearest centre is at most this many times as far as its own.
+BORDERLINE_RATIO = 1.25
+
 # The service zone in which each fee-based flag is expected.
 FLAG_AREAS = {"is_airport_trip": "Airport", "is_congestion_zone": "Congestion"}
 
@@ -190,6 +193,43 @@ def top_routes(labelled: DataFrame, zones: DataFrame, places: int = PLACES) -> D
     )
 
 
+def leading_segment_by_zone(labelled: DataFrame, zones: DataFrame) -> DataFrame:
+    """The segment with the most pickups in each zone, its share there, and its lift over the city."""
+    counts = labelled.where("pulocationid IS NOT NULL").groupBy("pulocationid", "cluster").count()
+    per_cluster = counts.groupBy("cluster").agg(F.expr("sum(count) AS n"))
+    city = per_cluster.selectExpr("cluster", "n / sum(n) OVER () AS city_share")
+    leaders = counts.groupBy("pulocationid").agg(
+        *exprs("sum(count) AS trips", "min_by(cluster, (-count, cluster)) AS cluster", "max(count) AS lead")
+    )
+    return (
+        leaders.join(F.broadcast(city), "cluster")
+        .join(zones.withColumnRenamed("locationid", "pulocationid"), "pulocationid", "left")
+        .selectExpr(
+            "pulocationid",
+            "zone_name",
+            "borough",
+            "trips",
+            "cluster AS leading_cluster",
+            f"{percent('lead', 'trips')} AS share_pct",
+            "lead / trips / city_share AS lift",
+        )
+    )
+
+
+def overlaps(labelled: DataFrame) -> DataFrame:
+    """For each segment and runner-up: the trips, and those that are nearly as close to the runner-up.
+
+    Trips form a continuum, so this shows which borders are cuts through a crowd rather than gaps.
+    """
+    borderline = f"count_if(runner_up_squared_distance <= {BORDERLINE_RATIO**2!r}D * squared_distance)"
+    share = percent("borderline_trips", "sum(trips) OVER (PARTITION BY cluster)")
+    return (
+        labelled.groupBy("cluster", "runner_up")
+        .agg(*exprs("count(*) AS trips", f"{borderline} AS borderline_trips"))
+        .selectExpr("*", f"{share} AS borderline_pct")
+    )
+
+
 def typical_and_odd_trips(labelled: DataFrame, places: int = PLACES) -> DataFrame:
     """The trips nearest to and farthest from each centre, with their uncapped measures.
 

@@ -136,13 +136,18 @@ def fitted_scaler(table: str) -> str:
     FROM {long(table, SCALED, "feature")} GROUP BY feature"""
 
 
-def nearest(points: str) -> str:
-    """Each point's nearest centre under every saved model."""
+def distances(points: str) -> str:
+    """From each point to every saved centre."""
     return f"""
     SELECT trip_key, k, cluster_no AS cluster,
         {each(FEATURES, "(p.{c} - c.{c}) * (p.{c} - c.{c})", " + ")} AS squared_distance
-    FROM {points} p, saved_centres c
-    QUALIFY row_number() OVER (PARTITION BY trip_key, k ORDER BY squared_distance, cluster_no) = 1"""
+    FROM {points} p, saved_centres c"""
+
+
+def nearest(points: str) -> str:
+    """Each point's nearest centre under every saved model."""
+    return f"""{distances(points)}
+    QUALIFY row_number() OVER (PARTITION BY trip_key, k ORDER BY squared_distance, cluster) = 1"""
 
 
 def scored(table: str) -> str:

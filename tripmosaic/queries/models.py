@@ -46,7 +46,12 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def gaussian_mixture_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven Gaussian components, which can follow the stretched clusters that k-means cannot."""
     with PointBlocks(Dataset(spark, data_dir).scaled()) as points:
-        return mixture.fit_mixture(points)
+        return mixture.fit_mixture(points).to_table(spark)
+
+
+def mixture_versus_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each k-means cluster shares with each Gaussian component."""
+    return selection.compare_methods(Dataset(spark, data_dir).scaled())
 
 
 def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:

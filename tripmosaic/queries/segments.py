@@ -104,6 +104,18 @@ def segment_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.top_routes(data.labelled(*ROUTE), data.table("city_zones"))
 
 
+def zone_leading_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind a map of the segments: which one leads in each pickup zone, and by how much."""
+    data = Dataset(spark, data_dir)
+    return segment_reports.leading_segment_by_zone(data.labelled("pulocationid"), data.table("city_zones"))
+
+
+def segment_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments border each other, and how many trips could as well be in the neighbour."""
+    model, cleaned = Dataset(spark, data_dir).model_and_cleaned()
+    return segment_reports.overlaps(model.label(cleaned, runner_up=True))
+
+
 def typical_and_odd_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most typical and the ten worst-fitting trips of each segment."""
     return segment_reports.typical_and_odd_trips(Dataset(spark, data_dir).labelled())

@@ -8,6 +8,7 @@ from tripmosaic.queries.dataset_sql import (
     WITH_LABELLED,
     WITH_SCORED_FEED,
     boxes,
+    distances,
     each,
     firsts,
     long,
@@ -150,6 +151,25 @@ FROM (
 {_ZONES}
 QUALIFY rank_no <= 10"""
 
+ZONE_LEADING_SEGMENTS = f"""{WITH_LABELLED}
+SELECT pulocationid, zone_name, borough, (sum(n) OVER (PARTITION BY pulocationid))::BIGINT AS trips,
+    cluster AS leading_cluster, 100 * n / trips AS share_pct,
+    n / trips / (sum(n) OVER (PARTITION BY cluster) / sum(n) OVER ()) AS lift
+FROM (SELECT pulocationid, cluster, count(*) AS n FROM labelled WHERE pulocationid IS NOT NULL GROUP BY ALL)
+LEFT JOIN city_zones ON locationid = pulocationid
+QUALIFY row_number() OVER (PARTITION BY pulocationid ORDER BY n DESC, cluster) = 1"""
+
+SEGMENT_OVERLAPS = f"""{WITH_LABELLED},
+ranked AS (
+    SELECT list(cluster ORDER BY squared_distance, cluster) AS clusters,
+        list_sort(list(sqrt(squared_distance))) AS gaps
+    FROM ({distances("saved_scaled")}) WHERE k = 7 GROUP BY trip_key)
+SELECT *, 100 * borderline_trips / sum(trips) OVER (PARTITION BY cluster) AS borderline_pct
+FROM (
+    SELECT clusters[1] AS cluster, clusters[2] AS runner_up, count(*) AS trips,
+        count(*) FILTER (gaps[2] <= 1.25 * gaps[1]) AS borderline_trips
+    FROM ranked GROUP BY ALL)"""
+
 TYPICAL_AND_ODD_TRIPS = f"""{WITH_LABELLED}
 SELECT cluster, kind,
     row_number() OVER (

@@ -8,12 +8,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmosaic.errors import InputError
 from tripmosaic.sources.files import locate
 
+# The folders that each session has made here, which are the only ones ever removed.
+_own_folders: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -28,16 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """Make a fresh folder that lasts until the Spark application ends."""
+    """Make a fresh folder that lasts until the Spark application ends or ``release_scratch``."""
     folder = f"{shared_folder(spark)}/tripmosaic-{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _own_folders.setdefault(spark, set()).add(folder)
     return folder
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Give back the scratch space of a long-lived session. Results that still read it become invalid."""
+    for folder in list(_own_folders.get(spark, ())):
+        _remove_own(spark, folder)
+
+
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a table once and return the stored copy, valid until the application ends."""
+    """Compute a table once and return the stored copy."""
     return _copy_into(new_scratch_folder(frame.sparkSession), frame)
 
 
@@ -48,8 +59,13 @@ def temporary_copy(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _copy_into(folder, frame)
     finally:
-        file_system, location = locate(frame.sparkSession, folder)
-        file_system.delete(location, True)
+        _remove_own(frame.sparkSession, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    _own_folders[spark].remove(folder)
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def _copy_into(folder: str, frame: DataFrame) -> DataFrame:

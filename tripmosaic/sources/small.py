@@ -27,6 +27,13 @@ def small_rows(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def small_arrow_table(frame: DataFrame, what: str) -> pa.Table:
+    """Like ``small_rows``, for a few rows that are scattered over very many partitions."""
+    table = frame.repartition(1).limit(MAX_SMALL_ROWS + 1).toArrow()
+    _check_size(len(table), what)
+    return table
+
+
 def _check_size(rows: int, what: str) -> None:
     if rows > MAX_SMALL_ROWS:
         raise InputError(f"{what} must not have more than {MAX_SMALL_ROWS:,} rows")
