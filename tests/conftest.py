@@ -14,12 +14,17 @@ from tripmosaic.sources.workspace import Workspace
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with clock changes, so that any dependence on the zone shows."""
+    """A session in a zone with clock changes, so that any dependence on the zone shows.
+
+    The tests run thousands of tiny jobs, for which quick compilation matters more than quick code.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

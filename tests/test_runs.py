@@ -10,7 +10,13 @@ from tests.compare import assert_matches_sql, run_sql, sql_matrix
 from tests.samples import random_trips, trip, write_records
 from tripmosaic import cli
 from tripmosaic.columns import RAW_TYPES, RECORD_TYPES
-from tripmosaic.errors import InvalidModelError, MissingColumnsError, MissingInputError, TooFewRowsError
+from tripmosaic.errors import (
+    InputError,
+    InvalidModelError,
+    MissingColumnsError,
+    MissingInputError,
+    TooFewRowsError,
+)
 from tripmosaic.operators.segments import MEAN_COLUMNS
 from tripmosaic.plans import scoring
 from tripmosaic.plans.segmentation import Segmentation
@@ -18,7 +24,7 @@ from tripmosaic.queries import dataset_sql, features_sql, runs, segments_sql
 
 RUN_TABLES = {
     *("cleaned", "caps", "features", "scaled", "scaler", "sweep", "sweep_csv", "centres", "labels"),
-    *("fit_report", "components", "projection", "scatter_points"),
+    *("model_scaler", "fit_report", "components", "projection", "scatter_points"),
     *("profile", "segment_boxes", "segments", "radar", "sizes", "summary"),
 }
 THOROUGH_REPORTS = {
@@ -136,6 +142,15 @@ def test_seven_distinct_trips_are_enough_and_six_are_not(workspace, tmp_path):
         run(6)
 
 
+def test_preparing_other_trips_neither_changes_the_model_nor_passes_for_its_input(workspace, tmp_path):
+    first, second = (write_records(tmp_path / f"{n}.parquet", random_trips(60, n, seed=n)) for n in (1, 30))
+    Segmentation(workspace, first, k=2, sweep_ks=()).run([2, 3, 4, 5])
+    scaler = scoring.load_model(workspace).scaler
+    with pytest.raises(InputError, match="different trips"):
+        Segmentation(workspace, second).run([2, 3, 4, 6])
+    assert scoring.load_model(workspace).scaler == scaler
+
+
 def test_command_line_from_a_file_without_keys_to_scoring(spark, tmp_path, workspace, capsys):
     raw = write_records(tmp_path / "raw.parquet", random_trips(300), RECORD_TYPES)
     where = ["--output", workspace.root]

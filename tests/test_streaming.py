@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
 from tests.samples import NOON, awkward_feed, trip, write_records, write_tables
-from tripmosaic.columns import FEED_TYPES
+from tripmosaic.columns import FEED_TYPES, RECORD_TYPES
 from tripmosaic.errors import MissingInputError
 from tripmosaic.queries import streams_sql
 from tripmosaic.queries.dataset import Dataset
@@ -28,8 +28,8 @@ JOBS = [
 class FailingWorkspace(Workspace):
     """Stops the stream after the second batch has stored something, before the batch is committed."""
 
-    def save(self, table, writer, number=None):
-        folder = super().save(table, writer, number)
+    def save(self, table, writer, number=None, **naming):
+        folder = super().save(table, writer, number, **naming)
         if number == 1:
             raise OSError("made-up outage")
         return folder
@@ -66,6 +66,12 @@ def test_a_lower_key_takes_over_and_rejects_are_kept_once(workspace, tmp_path, n
     assert trips.quarantined(workspace).select("trip_key", "failed_column").collect() == [(1, "tips")]
 
 
+def test_records_without_a_key_stop_the_stream_rather_than_count_as_copies(workspace, tmp_path):
+    path = write_records(tmp_path / "keyless.parquet", [trip(1), trip(2)], RECORD_TYPES)
+    with pytest.raises(StreamingQueryException, match="no trip_key"):
+        monitors.track_hourly_demand(workspace, Feed(path))
+
+
 def test_an_absent_feed_is_a_clear_error(workspace, tmp_path):
     with pytest.raises(MissingInputError):
         trips.clean_feed(workspace, Feed(str(tmp_path / "absent")))

@@ -32,6 +32,11 @@ def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> st
     return f"CASE {branches} ELSE {otherwise} END"
 
 
+def insist(condition: str, message: str) -> str:
+    """A filter that keeps every row, but fails the job with ``message`` where ``condition`` is not true."""
+    return f"assert_true({condition}, {message}) IS NULL"
+
+
 def rows_of(rows: Iterable[dict[str, str]]) -> str:
     """A generator that turns each input row into the given rows of {column: expression}."""
     structs = (

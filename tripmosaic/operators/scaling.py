@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmosaic.columns import FEATURES, LOG_FEATURES, LOGGED_MEASURES, ddl, require_columns
 from tripmosaic.errors import InvalidModelError
-from tripmosaic.functions.expressions import double, exprs, first_match
+from tripmosaic.functions.expressions import double, exprs, first_match, insist
 from tripmosaic.functions.moments import is_constant, mean
 from tripmosaic.operators.cleaning import Caps
 from tripmosaic.operators.distributions import Distribution
@@ -123,8 +123,7 @@ class Scaler:
 def refuse_gaps(scaled: DataFrame) -> DataFrame:
     """The same rows, but a job over them fails at a missing feature, so none can be stored."""
     complete = " AND ".join(f"nanvl(double({name}), NULL) IS NOT NULL" for name in FEATURES)
-    message = "concat('Scaling left a missing feature in trip ', trip_key)"
-    return scaled.where(f"assert_true({complete}, {message}) IS NULL")
+    return scaled.where(insist(complete, "concat('Scaling left a missing feature in trip ', trip_key)"))
 
 
 def verify(scaled: DataFrame, scaler: Scaler) -> DataFrame:

@@ -10,6 +10,7 @@ from tripmosaic.clustering.blocks import PointBlocks
 from tripmosaic.clustering.centres import SEGMENTS, Centres
 from tripmosaic.clustering.silhouette import Silhouette, euclidean_silhouettes
 from tripmosaic.columns import FEATURES, require_columns
+from tripmosaic.errors import InputError
 from tripmosaic.functions.naming import LABEL_RULES
 from tripmosaic.operators import segments
 from tripmosaic.operators.features import with_original_units
@@ -28,7 +29,8 @@ def train(
     """Store the best of twenty fits as ``centres``, with its ``fit_report``; return its ``labels``.
 
     Given ``sweep_ks``, ten starts for each are fitted in the same passes and stored as ``sweep``.
-    The sweep is evidence only: it never changes ``k``.
+    The sweep is evidence only: it never changes ``k``. The centres get their own copy of the scaler,
+    ``model_scaler``, so that scoring stays right if the scaling step is run again.
     """
     spark = workspace.spark
     scaled = workspace.read("scaled", needed_by="Modelling")
@@ -48,13 +50,14 @@ def train(
     if swept:
         store_sweep(workspace, selection.elbow_table(spark, swept, swept_silhouettes))
     centres = Centres(final.centres)
-    return workspace.write_all(
-        {
-            "labels": centres.assign(scaled).select(*LABEL_COLUMNS),
-            "centres": centres.to_table(spark),
-            "fit_report": _fit_report(spark, final, silhouette),
-        }
-    )["labels"]
+    tables = {
+        "labels": centres.assign(scaled).select(*LABEL_COLUMNS),
+        "centres": centres.to_table(spark),
+        "fit_report": _fit_report(spark, final, silhouette),
+    }
+    if workspace.has("scaler"):
+        tables["model_scaler"] = workspace.read("scaler")
+    return workspace.write_all(tables)["labels"]
 
 
 def store_sweep(workspace: Workspace, sweep: DataFrame) -> DataFrame:
@@ -95,9 +98,9 @@ def evaluate(workspace: Workspace, rules: Mapping[str, str] = LABEL_RULES) -> Da
     require_columns(labels, ("trip_key", "cluster"), "Evaluation")
     require_columns(encoded, ("trip_key", *FEATURES), "Evaluation")
     profile = segments.SegmentProfile(with_original_units(encoded.join(labels, "trip_key")))
-    stored = workspace.write_all(
-        {"profile": profile.means_and_medians(), "segment_boxes": profile.boxes()}
-    )
+    if profile.trips() != labels.count():
+        raise InputError("The stored labels and features are of different trips; scale and model again")
+    stored = workspace.write_all({"profile": profile.means_and_medians(), "segment_boxes": profile.boxes()})
     summary = segments.summarise(stored["profile"], rules)
     stored = workspace.write_all(
         {

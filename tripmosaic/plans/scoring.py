@@ -10,7 +10,7 @@ from tripmosaic.sources.workspace import Workspace
 
 def load_model(trained: Workspace) -> SegmentModel:
     """The caps, scaler and centres that a segmentation run left in its workspace."""
-    scaler, centres = (trained.read(table, needed_by="Scoring") for table in ("scaler", "centres"))
+    scaler, centres = (trained.read(table, needed_by="Scoring") for table in ("model_scaler", "centres"))
     return SegmentModel.from_tables(scaler, centres, k=None)
 
 

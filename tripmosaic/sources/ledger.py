@@ -14,9 +14,7 @@ class Ledger:
     That makes adding a delivery or a micro-batch safe to repeat after a stop.
     """
 
-    def __init__(
-        self, workspace: Workspace, table: str, schema: StructType, partition_by: str | None = None
-    ):
+    def __init__(self, workspace: Workspace, table: str, schema: StructType, partition_by: str | None = None):
         self.workspace = workspace
         self.table = table
         self.schema = schema
@@ -33,7 +31,7 @@ class Ledger:
         if number not in self.numbers():
             given = present(rows, self.schema.names)
             writer = rows.select(given).write.partitionBy(*self.partition_by)
-            self.workspace.save(self.table, writer.format("parquet"), number)
+            self.workspace.save(self.table, writer.format("parquet"), number, prefix="entry=")
         return self._read([number])
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """The folder in which a job keeps its stage tables, fitted parameters and reports.
 
-Every write goes to a new numbered folder, ``<workspace>/<table>/write=000003-1a2b3c4d``, and replaces
+Every write goes to a new numbered folder, ``<workspace>/<table>/v000003-1a2b3c4d``, and replaces
 the earlier table only when it is published there with a marker file. A job that is stopped therefore
 leaves the previous table readable, and what it had half written is never taken as input. Nothing is
 deleted: expiring superseded folders is left to the storage's own retention rules.
 """
 
+import re
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -35,9 +36,9 @@ class Workspace:
 
     def finished_writes(self, table: str) -> dict[int, str]:
         """The folders of a table's complete writes by number, in ascending order."""
-        markers = matching(self.spark, f"{self.path(table)}/write=*/{MARKER}")
+        markers = matching(self.spark, f"{self.path(table)}/*/{MARKER}")
         folders = (marker.removesuffix(f"/{MARKER}") for marker in markers)
-        numbered = {int(folder.rpartition("=")[2].partition("-")[0]): folder for folder in folders}
+        numbered = {int(re.search(r"(\d+)-\w+$", folder)[1]): folder for folder in folders}
         return dict(sorted(numbered.items()))
 
     def has(self, table: str) -> bool:
@@ -75,16 +76,18 @@ class Workspace:
         single_file = report.repartition(1).sortWithinPartitions(order_by)
         self.save(table, single_file.write.format("csv").option("header", True))
 
-    def save(self, table: str, writer: DataFrameWriter, number: int | None = None) -> str:
+    def save(self, table: str, writer: DataFrameWriter, number: int | None = None, prefix: str = "v") -> str:
         """Run and publish a write, by default under the next number, and return its folder."""
-        folder = self._draft(table, writer, number)
+        folder = self._draft(table, writer, number, prefix)
         touch(self.spark, f"{folder}/{MARKER}")
         return folder
 
-    def _draft(self, table: str, writer: DataFrameWriter, number: int | None = None) -> str:
+    def _draft(
+        self, table: str, writer: DataFrameWriter, number: int | None = None, prefix: str = "v"
+    ) -> str:
         if number is None:
             number = max(self.finished_writes(table), default=-1) + 1
-        folder = f"{self.path(table)}/write={number:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path(table)}/{prefix}{number:06d}-{uuid.uuid4().hex[:8]}"
         writer.save(folder)
         return folder
 

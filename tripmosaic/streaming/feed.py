@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tripmosaic.columns import FEED_TYPES, ddl
 from tripmosaic.errors import MissingInputError
+from tripmosaic.functions.expressions import insist
 from tripmosaic.operators.joins import narrowed_to
 from tripmosaic.sources.files import locate, matching
 from tripmosaic.sources.ledger import Ledger
@@ -43,10 +44,15 @@ class Feed:
         reader = spark.readStream.schema(ddl(FEED_TYPES))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(pattern)
+        identified = "trip_key IS NOT NULL AND received_at IS NOT NULL"
+        problem = "'A record of the feed has no trip_key or no received_at'"
+        return reader.parquet(pattern).where(insist(identified, problem))
 
-    def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> None:
-        """Hand each micro-batch of ``stream`` to ``handle``, resuming from ``checkpoint``."""
+    def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], table_path: str) -> None:
+        """Hand each micro-batch of ``stream`` to ``handle``, resuming where the last run stopped.
+
+        Progress is kept inside the job's main table, so that neither can be moved without the other.
+        """
 
         def handle_cached(batch: DataFrame, number: int) -> None:
             try:
@@ -56,7 +62,7 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
-        query = writer.option("checkpointLocation", checkpoint).start()
+        query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
         try:
             query.awaitTermination()
         finally:

@@ -40,7 +40,7 @@ def track_hourly_demand(workspace: Workspace, feed: Feed) -> DataFrame:
     feed.process(
         pickups,
         lambda batch, number: demand.update(seen.add_unseen(batch, number), number),
-        workspace.path("checkpoints/hourly_demand"),
+        workspace.path(demand.table),
     )
     return demand.current(pickups)
 
@@ -61,7 +61,7 @@ def track_quality(workspace: Workspace, feed: Feed) -> DataFrame:
         summarise=lambda records: _per_outcome(records, "count(*)", "count_if(is_missing)"),
         combine=lambda totals: _per_outcome(totals, "sum(records)", "sum(missing)"),
     )
-    feed.process(outcomes, quality.update, workspace.path("checkpoints/quality"))
+    feed.process(outcomes, quality.update, workspace.path(quality.table))
     return quality.current(outcomes)
 
 
@@ -79,7 +79,7 @@ def track_scaler(workspace: Workspace, feed: Feed, saved: Scaler) -> DataFrame:
         so_far = moments.update(seen.add_unseen(batch, number), number)
         workspace.write("running_scaler", _scaler_drift(so_far, saved), number)
 
-    feed.process(encoded, handle, workspace.path("checkpoints/scaler"))
+    feed.process(encoded, handle, workspace.path(moments.table))
     return _scaler_drift(moments.current(encoded), saved)
 
 

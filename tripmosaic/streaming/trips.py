@@ -40,7 +40,7 @@ def clean_feed(workspace: Workspace, feed: Feed) -> DataFrame:
     def handle(batch: DataFrame, number: int) -> None:
         run_together(workspace.spark, lambda: accept(batch, number), lambda: reject(batch, number))
 
-    feed.process(feed.records(workspace.spark), handle, workspace.path("checkpoints/clean"))
+    feed.process(feed.records(workspace.spark), handle, workspace.path(accepted.table))
     return accepted_trips(workspace)
 
 
@@ -62,7 +62,7 @@ def score_feed(workspace: Workspace, feed: Feed, model: SegmentModel) -> DataFra
         "trip_key", "received_at", "cluster", "squared_distance", f"{RECEIVED_MONTH} AS month"
     )
     labels = MonthlyLedger(workspace, "feed_labels", scored.schema)
-    feed.process(scored, labels.add_unseen, workspace.path("checkpoints/score"))
+    feed.process(scored, labels.add_unseen, workspace.path(labels.table))
     return labels.read().drop("month")
 
 
