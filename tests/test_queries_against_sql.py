@@ -1,24 +1,34 @@
 """Every query whose result SQL can state is compared with that SQL, run by another engine."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from tripmosaic.queries.catalogue import all_queries
+from tripmosaic.sources.small import small_table
 
-QUERIES_WITH_SQL = [
-    pytest.param(query, sql, id=name)
+SQL = {
+    name: sql
     for name, query in all_queries().items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_sample_data(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir) -> dict[str, Future]:
+    """The results of the selected queries. One small query leaves most cores idle, so they run together."""
 
+    def compute(name: str):
+        result = all_queries()[name](spark, any_dir)
+        return small_table(spark, result.collect(), result.schema.toDDL())
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_awkward_rows(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+    names = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compute, name) for name in sorted(names)}
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(results, any_dir, name):
+    assert_matches_sql(results[name].result(), any_dir, SQL[name])
