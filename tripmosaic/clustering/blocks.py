@@ -6,7 +6,7 @@ model-sized vector comes back. The size of a cluster has no influence on any tas
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tripmosaic.columns import FEATURES, require_columns
 from tripmosaic.errors import InputError
+from tripmosaic.functions.vectors import as_block, vector
 from tripmosaic.operators.sampling import SEED, draw
 from tripmosaic.sources.small import small_arrow_table
 
@@ -36,11 +37,6 @@ class Sample:
     chances: np.ndarray
 
 
-def as_block(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Arrow columns as the rows of a matrix, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
-
-
 def in_blocks(points: np.ndarray) -> list[np.ndarray]:
     """A matrix with one column per point, cut into contiguous blocks."""
     parts = np.array_split(points, math.ceil(points.shape[1] / BLOCK_POINTS), axis=1)
@@ -59,9 +55,9 @@ class PointBlocks:
         self.spark = points.sparkSession
         self.features = tuple(features)
         self.seed = seed
-        axes = (f"double({name}) AS {name}" for name in features)
-        self._rows = points.selectExpr(*axes, f"{draw(seed)} AS draw")
-        self._blocks = self._rows.mapInArrow(_pack, "points binary, draws binary")
+        self._table = points
+        vectors = points.selectExpr(f"{vector([*features, draw(seed)])} AS vector")
+        self._blocks = vectors.mapInArrow(_pack, "points binary, draws binary")
 
     def __enter__(self) -> Self:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,13 +131,14 @@ class PointBlocks:
 
         schema = "sample_no bigint, " + ", ".join(f"{name} double" for name in names[1:])
         drawn = small_arrow_table(self._blocks.mapInArrow(pick, schema), "A sample").sort_by("draw")
-        numbers = as_block(drawn.columns)
+        numbers = np.array([column.to_numpy() for column in drawn.columns])
         parts = (np.ascontiguousarray(numbers[:, numbers[0] == no]) for no in range(number))
         return [Sample(points=part[3:], chances=part[2]) for part in parts]
 
     def first_distinct(self, size: int) -> np.ndarray:
         """The ``size`` lowest distinct points, as one block."""
-        return np.array(self._rows.drop("draw").distinct().orderBy(*self.features).take(size)).T
+        lowest = self._table.select(*self.features).distinct().orderBy(*self.features).take(size)
+        return np.array(lowest, dtype=float).T
 
     def try_on_sample(
         self, sample: np.ndarray, trial: Callable[[np.ndarray, int], np.ndarray], trials: int
@@ -164,7 +161,7 @@ class PointBlocks:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        blocks = in_blocks(as_block(batch.columns))
+        blocks = in_blocks(as_block(batch[0]))
         yield pa.record_batch(
             {
                 "points": [block[:-1].tobytes() for block in blocks],

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmosaic.clustering.blocks import PointBlocks, as_block
+from tripmosaic.clustering.blocks import PointBlocks
 from tripmosaic.clustering.centres import Centres
 from tripmosaic.clustering.geometry import membership
 from tripmosaic.clustering.kmeans import measure
@@ -16,6 +16,7 @@ from tripmosaic.clustering.silhouette import squared_silhouettes
 from tripmosaic.columns import FEATURES, LOGGED_MEASURES
 from tripmosaic.functions.expressions import exprs, percent, rows_of
 from tripmosaic.functions.naming import LABEL_METRICS, UNCLASSIFIED, segment_label
+from tripmosaic.functions.vectors import as_block, vector
 from tripmosaic.operators.distributions import QUARTILES, Distribution
 from tripmosaic.operators.quantiles import quantile_table
 from tripmosaic.operators.scaling import Scaler
@@ -116,11 +117,11 @@ class ModelComparison:
         models = dict(zip(self._cell, self.centres.values(), strict=True))
 
         @F.arrow_udf(", ".join(f"{name} int" for name in models))
-        def nearest(*axes: pa.Array) -> pa.Array:
-            block = as_block(axes)
+        def nearest(vectors: pa.Array) -> pa.Array:
+            block = as_block(vectors)
             labels = (np.arange(len(model)) @ membership(block, model) for model in models.values())
             return pa.StructArray.from_arrays([label.astype(np.int32) for label in labels], list(models))
 
         formulas = self.scaler.formulas()
-        axes = (F.expr(formulas.get(name, name)) for name in FEATURES)
-        return self.trips.withColumn("clusters", nearest(*axes)).select("*", "clusters.*")
+        scaled = F.expr(vector(formulas.get(name, name) for name in FEATURES))
+        return self.trips.withColumn("clusters", nearest(scaled)).select("*", "clusters.*")

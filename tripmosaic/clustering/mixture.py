@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmosaic.clustering.blocks import PointBlocks, as_block
+from tripmosaic.clustering.blocks import PointBlocks
 from tripmosaic.clustering.centres import SEGMENTS
 from tripmosaic.clustering.geometry import membership
 from tripmosaic.clustering.kmeans import seeding_sample, settled_start
 from tripmosaic.columns import FEATURES
+from tripmosaic.functions.vectors import as_block, vector
 from tripmosaic.sources.small import small_table
 
 RIDGE = 0.01
@@ -79,12 +80,13 @@ class Mixture:
         """Add each point's most probable ``component``, ties going to the lowest, and its ``probability``."""
 
         @F.arrow_udf("component int, probability double")
-        def likeliest(*axes: pa.Array) -> pa.Array:
-            shares, _ = self.posterior(as_block(axes))
+        def likeliest(vectors: pa.Array) -> pa.Array:
+            shares, _ = self.posterior(as_block(vectors))
             fields = [shares.argmax(axis=0).astype(np.int32), shares.max(axis=0)]
             return pa.StructArray.from_arrays(fields, ["component", "probability"])
 
-        return points.withColumn("_likeliest", likeliest(*features)).select(*points.columns, "_likeliest.*")
+        scored = points.withColumn("_likeliest", likeliest(F.expr(vector(features))))
+        return scored.select(*points.columns, "_likeliest.*")
 
 
 class MixtureFit(NamedTuple):

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmosaic.functions.expressions import exprs
+from tripmosaic.functions.vectors import as_block, vector
 from tripmosaic.sources.small import small_table
 
 # Two measures whose absolute correlation exceeds this say the same thing.
@@ -30,7 +31,7 @@ def column_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     A pair uses the ``n`` rows in which neither column is null or NaN. ``covariance`` is that of the
     population; ``r`` is null where either column is constant on those rows.
     """
-    numbers = frame.selectExpr(*(f"double({column}) AS {column}" for column in columns))
+    numbers = frame.selectExpr(f"{vector(columns)} AS vector")
     pair = "OVER (PARTITION BY i, j)"
     offsets = (f"mean_{v} - sum(n * mean_{v}) {pair} / sum(n) {pair} AS off_{v}" for v in "xy")
     pooled = (
@@ -71,7 +72,7 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Central moments of a task's rows. Cell [i, j] of a matrix is about column i where j is present."""
     totals, pivot, low, high = 0, None, np.inf, -np.inf
     for batch in filter(len, batches):
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        values = as_block(batch[0])
         present = ~np.isnan(values)
         if pivot is None:
             # Sums are taken about a typical value, so that a large offset costs no precision.
