@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, sql_matrix
 from tests.samples import SAVED_SCALER, random_trips, raw_frame, trip
 from tripmosaic.columns import CANDIDATE_FEATURES, CANDIDATE_FLAGS, FEATURES, ddl
-from tripmosaic.errors import InvalidModelError, TooFewRowsError
+from tripmosaic.errors import InputError, InvalidModelError, TooFewRowsError
 from tripmosaic.operators import cleaning, features
 from tripmosaic.operators.records import with_duration
 from tripmosaic.operators.sampling import SEED, exact_sample, ticket
@@ -125,6 +125,18 @@ def test_a_sample_is_the_lowest_tickets(spark, size):
     assert sorted(exact_sample(rows, size).collect()) == sorted(lowest)
 
 
+def test_a_sample_and_its_remainder_can_be_sampled_again_with_the_same_seed(spark):
+    rows = spark.range(50_000).toDF("trip_key")
+    sample = exact_sample(rows, 5_000)
+    assert exact_sample(sample, 1_000).count() == 1_000
+    assert exact_sample(rows.exceptAll(sample), 1_000).count() == 1_000
+
+
+def test_repeated_keys_are_refused_rather_than_giving_a_wrong_size(spark):
+    with pytest.raises(InputError, match="unique"):
+        exact_sample(spark.range(1_000).selectExpr("id DIV 2 AS trip_key"), 101)
+
+
 def test_a_short_table_is_returned_whole_or_refused(spark):
     rows = spark.range(10).toDF("trip_key")
     assert exact_sample(rows, 11).count() == exact_sample(rows, 10, fail_if_short=True).count() == 10

@@ -15,6 +15,7 @@ from tripmosaic.clustering.geometry import membership
 from tripmosaic.clustering.silhouette import squared_silhouettes
 from tripmosaic.columns import FEATURES
 from tripmosaic.errors import InputError, InvalidModelError, TooFewRowsError
+from tripmosaic.operators.sampling import exact_sample
 from tripmosaic.queries import features_sql, models
 from tripmosaic.queries.cleaning_sql import CLEAN_STRICT
 from tripmosaic.sources.small import small_table
@@ -67,6 +68,11 @@ def test_the_fit_is_the_same_under_any_partitioning_and_merge_tree(spark, monkey
     np.testing.assert_allclose(best_fit(frame.repartition(11), k=4).centres, whole.centres, atol=1e-12)
 
 
+def test_draws_from_a_modelling_sample_are_independent_of_how_it_was_drawn(spark):
+    sample = exact_sample(points_frame(spark, blobs(20_000)), 2_000)
+    assert PointBlocks(sample).sample(200).shape[1] == pytest.approx(200, abs=60)
+
+
 def test_rare_points_are_found_among_a_flood_of_copies(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MIN_SEEDING_POINTS", 50)
     points = np.vstack([np.zeros((5_000, 7)), np.eye(7)[:6]])
@@ -104,6 +110,8 @@ def test_stored_centres_come_back_unchanged_and_incomplete_ones_are_refused(spar
         Centres.from_table(stored.where("cluster_no != 3"))
     with pytest.raises(InvalidModelError, match="k = 5"):
         Centres.from_table(stored, k=5)
+    with pytest.raises(InvalidModelError, match="has_tolls"):
+        Centres.from_table(Centres(blobs(7, dimensions=8), (*FEATURES, "has_tolls")).to_table(spark))
 
 
 def test_peaks_of_a_silhouette_curve(spark):

@@ -28,6 +28,9 @@ BLOCK_POINTS = 5_000
 # The most partial sums that one task, or the application itself, merges.
 FAN_IN = 64
 
+# Draws here must not repeat those that may have chosen the table's rows under the same seed.
+OWN_LOTTERY = -1
+
 
 @dataclass(frozen=True, eq=False)
 class Sample:
@@ -56,7 +59,7 @@ class PointBlocks:
         self.features = tuple(features)
         self.seed = seed
         self._table = points
-        vectors = points.selectExpr(f"{vector([*features, draw(seed)])} AS vector")
+        vectors = points.selectExpr(f"{vector([*features, draw(seed, OWN_LOTTERY)])} AS vector")
         self._blocks = vectors.mapInArrow(_pack, "points binary, draws binary")
 
     def __enter__(self) -> Self:

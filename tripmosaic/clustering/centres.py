@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmosaic.columns import FEATURES, ddl, require_columns
+from tripmosaic.columns import EXTRA_FEATURES, FEATURES, ddl, present, require_columns
 from tripmosaic.errors import InvalidModelError
 from tripmosaic.functions.expressions import double, rows_of
 from tripmosaic.sources.small import small_rows, small_table
@@ -33,6 +33,8 @@ class Centres:
     def all_from_table(cls, table: DataFrame) -> dict[int, Self]:
         """Every model of a table of centres, by ascending k. Features are matched by name."""
         require_columns(table, ("k", "cluster_no", *FEATURES), "Loading a model")
+        if others := present(table, EXTRA_FEATURES):
+            raise InvalidModelError(f"The saved centres have further features: {others}")
         by_k = defaultdict(list)
         for row in small_rows(table.select("k", "cluster_no", *FEATURES), "A table of centres"):
             if None in row or not np.isfinite(row).all():

@@ -30,7 +30,7 @@ RANK_ERROR = 0.0005
 class ModelComparison:
     """``trips`` has the unscaled features; ``models``, by k, live in the space of ``scaler``.
 
-    Trips that share their cluster under every model form a cell. There are a few hundred cells, so
+    Trips that share their cluster under every model form a cell. Cells are few, so
     the reports aggregate by cell first and only then repeat the rows for each model.
     """
 

@@ -46,11 +46,13 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _merge_leftovers(edges: DataFrame) -> DataFrame:
+    """Union-find on the few edges that contraction has left."""
     parents = {}
 
     def root(node: int) -> int:
         while parents.setdefault(node, node) != node:
-            parents[node] = node = parents[parents[node]]
+            parents[node] = parents[parents[node]]
+            node = parents[node]
         return node
 
     for source, target in small_rows(edges.where("source < target"), "A contracted graph"):

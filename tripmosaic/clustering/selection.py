@@ -27,7 +27,7 @@ from tripmosaic.sources.small import small_table
 
 SWEEP_KS = range(2, 11)
 
-# Columns of a table with one row per k.
+# A column for a table with one row per k.
 INERTIA_DROP = "lag(inertia) OVER (ORDER BY k) - inertia AS inertia_drop"
 
 

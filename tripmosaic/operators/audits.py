@@ -93,7 +93,10 @@ def with_failed_test(raw: DataFrame) -> DataFrame:
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
-    """Every record that strict cleaning removes, with all its raw columns and the reason."""
+    """Every record that strict cleaning removes, with all its raw columns and the reason.
+
+    Only the keys are shuffled to find the repeated trips. Each record needs its own ``trip_key``.
+    """
     repeated = materialise(
         cleaning.valid_records(raw)
         .groupBy(*DUPLICATE_KEY)

@@ -9,16 +9,20 @@ from tripmosaic.functions.expressions import double
 from tripmosaic.sources.scratch import materialise
 
 SEED = 42
+MAX_LOTTERIES = 8
 
 
-def ticket(seed: int) -> str:
-    """A random 64-bit number per trip. The hash permutes 64-bit keys, so no two trips share one."""
-    return f"xxhash64({int(seed)}L, trip_key)"
+def ticket(seed: int, lottery: int = 0) -> str:
+    """A random 64-bit number per trip, independent between the lotteries of one seed.
+
+    The hash permutes 64-bit keys, so no two trips share a ticket.
+    """
+    return f"xxhash64({int(seed)}L, {int(lottery)}, trip_key)"
 
 
-def draw(seed: int) -> str:
+def draw(seed: int, lottery: int = 0) -> str:
     """The ticket as a number from 0 up to, but not including, 1."""
-    return f"(shiftright({ticket(seed)}, 11) / {2**53}D + 0.5D)"
+    return f"(shiftright({ticket(seed, lottery)}, 11) / {2**53}D + 0.5D)"
 
 
 def exact_sample(
@@ -44,13 +48,18 @@ def exact_sample(
     # Over ten standard deviations: by Chernoff's bound the band misses with a chance under 1e-21.
     margin = 10 * math.sqrt(size) + 100
     low, high = double((size - margin) / rows), double((size + margin) / rows)
-    certain, band = frame.selectExpr(
-        f"count_if({draw(seed)} < {low})",
-        f"collect_list(IF({draw(seed)} BETWEEN {low} AND {high}, {ticket(seed)}, NULL))",
-    ).first()
-    if not certain < size <= certain + len(band):
-        raise InputError("An exact sample needs a trip_key that is unique")
-    return frame.where(f"{ticket(seed)} <= {sorted(band)[size - certain - 1]}L")
+    # It does miss on rows that an earlier sample chose by these tickets; they get the next lottery.
+    for lottery in range(MAX_LOTTERIES):
+        number, share = ticket(seed, lottery), draw(seed, lottery)
+        certain, band = frame.selectExpr(
+            f"count_if({share} < {low})",
+            f"sort_array(collect_list(IF({share} BETWEEN {low} AND {high}, {number}, NULL)))",
+        ).first()
+        if len(set(band)) < len(band):
+            break
+        if certain < size <= certain + len(band):
+            return frame.where(f"{number} <= {band[size - certain - 1]}L")
+    raise InputError("An exact sample needs a trip_key that is unique")
 
 
 def stored_sample(frame: DataFrame, size: int, rows: int, seed: int = SEED) -> DataFrame:
