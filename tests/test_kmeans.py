@@ -68,6 +68,15 @@ def test_the_fit_is_the_same_under_any_partitioning_and_merge_tree(spark, monkey
     np.testing.assert_allclose(best_fit(frame.repartition(11), k=4).centres, whole.centres, atol=1e-12)
 
 
+def test_blocks_that_leave_the_cache_are_rebuilt_with_the_same_points_and_draws(spark):
+    centres = blobs(3)
+    with PointBlocks(points_frame(spark, blobs(2_000))) as points:
+        sample, (before,) = points.sample(100), kmeans.measure(points, [centres])
+        spark.catalog.clearCache()
+        assert (points.sample(100) == sample).all()
+        assert (kmeans.measure(points, [centres])[0].sums == before.sums).all()
+
+
 def test_draws_from_a_modelling_sample_are_independent_of_how_it_was_drawn(spark):
     sample = exact_sample(points_frame(spark, blobs(20_000)), 2_000)
     assert PointBlocks(sample).sample(200).shape[1] == pytest.approx(200, abs=60)
