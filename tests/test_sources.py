@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import NOON, arrow_table, trip, write_records
 from tripmosaic.columns import RAW_TYPES, RECORD_TYPES
 from tripmosaic.errors import InputError, MissingInputError
+from tripmosaic.parallel import run_together
 from tripmosaic.plans.merging import MergeReport, TripStore
 from tripmosaic.queries import cleaning, cleaning_sql, exploration
 from tripmosaic.sources import scratch, small
@@ -79,6 +80,19 @@ def test_scratch_tables_go_to_the_configured_folder_and_touch_nothing_else(spark
     assert list(tmp_path.iterdir()) == [bystander]
 
 
+def test_a_scope_gives_back_all_but_its_result(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with scratch.scratch_scope(session):
+        with scratch.scratch_scope(session) as keep:
+            steps = run_together(session, *[lambda: scratch.materialise(session.range(4))] * 2)
+            result = keep(steps[0].union(steps[1]))
+        assert result.count() == 8 and len(list(tmp_path.iterdir())) == 1
+    assert list(tmp_path.iterdir()) == []
+    assert session.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
+
+
 def test_an_oversized_table_is_refused_rather_than_cut_short(spark, monkeypatch):
     monkeypatch.setattr(small, "MAX_SMALL_ROWS", 3)
     assert len(small.small_rows(spark.range(3), "A test table")) == 3

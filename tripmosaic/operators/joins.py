@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmosaic.sources.settings import shuffle_partitions
+
 # Sides that are broadcast hold a few numbers per row, so this is in the order of 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS_PER_PARTITION = 4
@@ -18,17 +20,19 @@ def broadcast_if_small(table: DataFrame, table_rows: int) -> DataFrame:
     return F.broadcast(table) if table_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, salt_by: str = "*"
+) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has one row per key and at most ``table_rows`` rows.
 
-    Where the table is too large to broadcast, each key's rows are spread over salts. The table is
-    repeated only for the salts that a key really uses, so a rare key costs nothing extra.
+    Where the table is too large to broadcast, each key's rows are spread by a hash of ``salt_by``.
+    The table is repeated only for the salts that a key really uses, so a rare key costs nothing extra.
     """
     keys = list(keys)
     if table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, "left")
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {salts}) AS _salt")
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {salts}) AS _salt")
     spread = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(spread, [*keys, "_salt"], "left").drop("_salt")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """Results of the jobs, in order. They inherit the caller's job group and scheduler pool."""
+    """Results of the jobs, in order. They inherit the caller's job group, pool and scratch scope."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

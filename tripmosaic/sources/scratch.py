@@ -6,68 +6,111 @@ survives the loss of executors, lets each reader prune columns, and tells the op
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmosaic.errors import InputError
 from tripmosaic.sources.files import locate
+from tripmosaic.sources.settings import switched_on
+
+# Once a table is stored, nothing needs the shuffle files that led to it.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that each session has made here, which are the only ones ever removed.
 _own_folders: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may go without one, and then uses the temporary folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise InputError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmosaic-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise InputError("Set spark.checkpoint.dir to a folder that all executors share")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """Make a fresh folder that lasts until the Spark application ends or ``release_scratch``."""
+    """Make a fresh folder that lasts until its ``scratch_scope``, or else the application, ends."""
     folder = f"{shared_folder(spark)}/tripmosaic-{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     _own_folders.setdefault(spark, set()).add(folder)
+    if (scope := _made_in_scope.get()) is not None:
+        scope.append(folder)
     return folder
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Give back the scratch space of a long-lived session. Results that still read it become invalid."""
-    for folder in list(_own_folders.get(spark, ())):
-        _remove_own(spark, folder)
-
-
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a table once and return the stored copy."""
-    return _copy_into(new_scratch_folder(frame.sparkSession), frame)
+    spark = frame.sparkSession
+    folder = new_scratch_folder(spark)
+    with switched_on(spark, SHUFFLE_CLEANUP):
+        frame.write.parquet(f"{folder}/rows")
+    copy = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folder_of[copy] = folder
+    return copy
+
+
+def release(copy: DataFrame) -> None:
+    """Give back the space of a table that ``materialise`` returned."""
+    _remove_own(copy.sparkSession, _folder_of.pop(copy))
 
 
 @contextmanager
 def temporary_copy(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialise``, but the space is given back when the block ends."""
-    folder = new_scratch_folder(frame.sparkSession)
+    copy = materialise(frame)
     try:
-        yield _copy_into(folder, frame)
+        yield copy
     finally:
-        _remove_own(frame.sparkSession, folder)
+        release(copy)
 
 
-def _remove_own(spark: SparkSession, folder: str) -> None:
-    _own_folders[spark].remove(folder)
-    file_system, location = locate(spark, folder)
-    file_system.delete(location, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give back, when the block ends, all the scratch space that was taken inside it.
 
+    Yields a version of ``materialise`` whose copy outlives the block, for the block's result.
+    """
+    outer, made = _made_in_scope.get(), []
 
-def _copy_into(folder: str, frame: DataFrame) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
-    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    def keep(frame: DataFrame) -> DataFrame:
+        copy = materialise(frame)
+        made.remove(_folder_of[copy])
+        if outer is not None:
+            outer.append(_folder_of[copy])
+        return copy
+
+    token = _made_in_scope.set(made)
+    try:
+        yield keep
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            _remove_own(spark, folder)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Give back the scratch space of a long-lived session. Results that still read it become invalid."""
+    for folder in list(_own_folders.get(spark, ())):
+        _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    if folder in _own_folders[spark]:
+        _own_folders[spark].remove(folder)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
