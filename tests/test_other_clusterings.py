@@ -76,12 +76,12 @@ def test_density_separates_a_ring_from_the_pile_of_copies_inside_it(spark, no_br
     assert_is_dbscan(rows, np.rint(points / 0.1) * 0.1, radius=0.3, min_points=8)
 
 
-@pytest.mark.parametrize("max_leftover", [0, 10_000])
-def test_components_of_a_chain_a_star_and_a_loner(spark, max_leftover):
+@pytest.mark.parametrize("edges_per_chunk", [1, 7, 1000])
+def test_components_of_a_chain_a_star_and_a_loner(spark, edges_per_chunk):
     links = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 140)] + [(200, 200)]
     edges = small_table(spark, links + [link[::-1] for link in links], "source bigint, target bigint")
     members = {}
-    for node, component in sorted(connected_components(edges, 102, max_leftover).collect()):
+    for node, component in sorted(connected_components(edges, edges_per_chunk).collect()):
         members.setdefault(component, []).append(node)
     assert list(members.values()) == [list(range(61)), list(range(100, 140)), [200]]
 

@@ -1,61 +1,79 @@
-"""Connected components by repeated contraction (Boegeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction.
 
+Every task merges the nodes that its own edges connect and names a leader for them. A node that got
+several leaders, from several tasks, connects those leaders in the next, much smaller graph. Leaders
+are chosen by hash, so the order of the ids cannot make a long chain shrink slowly.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmosaic.operators.joins import broadcast_if_small
+from tripmosaic.operators.joins import look_up
 from tripmosaic.sources.scratch import materialise
-from tripmosaic.sources.small import small_rows, small_table
 
-# A contracted graph with no more edges than this is not worth further Spark jobs.
-MAX_LEFTOVER_EDGES = 100_000
+EDGES_PER_CHUNK = 500_000
 
 
-def connected_components(edges: DataFrame, nodes: int, max_leftover: int = MAX_LEFTOVER_EDGES) -> DataFrame:
-    """A ``component`` id for every ``node`` of a graph given as (source, target) in both directions.
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """A ``component`` id, that of one of its members, for every ``node`` of the (source, target) edges.
 
-    Each step merges every node into the neighbour, or itself, with the lowest hash, which shrinks
-    the graph by a constant factor whatever its diameter. The steps are stored, so plans stay short
-    and a lost executor repeats only part of one. A node with no neighbour needs an edge to itself.
-    ``nodes`` is an upper bound on the number of nodes.
+    Edges may repeat and have either direction. A node without a neighbour needs an edge to itself.
+    However many edges a hub has, it is shuffled once per chunk. The steps are stored, so plans stay
+    short and a lost executor repeats only part of one.
     """
-    merges = []
-    while not merges or edges.count() > max_leftover:
-        choices = edges.selectExpr("source AS node", "explode(array(source, target)) AS choice")
-        winner = F.expr(f"min_by(choice, xxhash64({len(merges)}, choice)) AS component")
-        merges.append(materialise(choices.groupBy("node").agg(winner)))
-        edges = materialise(_contract(edges, broadcast_if_small(merges[-1], nodes)))
-
-    # Ids are those of graph nodes and never leave their component, so a node that dropped out of
-    # later steps keeps the id it had. Going backwards joins the smallest tables first.
-    resolved = _merge_leftovers(edges)
-    for merge in reversed(merges):
-        later = resolved.selectExpr("node AS component", "component AS final")
-        resolved = merge.join(broadcast_if_small(later, nodes), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
+    by_node = "OVER (PARTITION BY node ORDER BY xxhash64(leader))"
+    merges, edges_left = [], None
+    while edges_left != 0:
+        ranked = edges.selectExpr("source", "target", "xxhash64(source) AS a", "xxhash64(target) AS b")
+        led = ranked.mapInArrow(partial(_leaders, chunk_rows=edges_per_chunk), "node bigint, leader bigint")
+        step = materialise(
+            led.selectExpr("*", f"first(leader) {by_node} AS component", f"row_number() {by_node} AS place")
         )
+        nodes, edges_left = step.selectExpr("count_if(place = 1)", "count_if(leader != component)").first()
+        merges.append((step.where("place = 1").select("node", "component"), nodes))
+        edges = step.where("leader != component").selectExpr("leader AS source", "component AS target")
+        edges = edges.coalesce(max(1, math.ceil(edges_left / edges_per_chunk)))
+
+    # A leader that dropped out of the later graphs keeps its id. Going backwards joins small tables first.
+    resolved, resolved_rows = merges.pop()
+    for merge, rows in reversed(merges):
+        later = resolved.selectExpr("node AS component", "component AS final")
+        joined = look_up(merge, later, ["component"], resolved_rows)
+        resolved, resolved_rows = joined.selectExpr("node", "coalesce(final, component) AS component"), rows
     return resolved
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The edges between merged nodes."""
-    for end in ("source", "target"):
-        renamed = edges.join(merge.withColumnRenamed("node", end), end)
-        edges = renamed.drop(end).withColumnRenamed("component", end)
-    return edges.where("source != target").distinct()
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``size - 1`` of a graph held in memory, the lowest node that each can reach."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((jumped := roots[roots]) != roots).any():
+            roots = jumped
+    return roots
 
 
-def _merge_leftovers(edges: DataFrame) -> DataFrame:
-    """Union-find on the few edges that contraction has left."""
-    parents = {}
+def _leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches, chunk_rows):
+        source, target, *ranks = (column.to_numpy() for column in chunk.columns)
+        _, first, ends = np.unique(np.concatenate(ranks), return_index=True, return_inverse=True)
+        nodes = np.concatenate([source, target])[first]
+        roots = lowest_connected(len(nodes), *np.split(ends, 2))
+        yield pa.record_batch({"node": nodes, "leader": nodes[roots]})
 
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for source, target in small_rows(edges.where("source < target"), "A contracted graph"):
-        parents[root(source)] = root(target)
-    rows = [(node, root(node)) for node in parents]
-    return small_table(edges.sparkSession, rows, "node bigint, component bigint")
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*held.to_batches(), batch] if held else [batch])
+        while len(held) >= rows:
+            yield held[:rows]
+            held = held[rows:]
+    if held:
+        yield held
