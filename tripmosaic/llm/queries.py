@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from tripmosaic.functions.expressions import texts
 from tripmosaic.llm import (
     decontamination,
+    embedding_dedup,
+    html_extraction,
     line_dedup,
     mixing,
+    quality,
     secret_scan,
     simhash,
+    substring_dedup,
+    url_filter,
 )
 from tripmosaic.llm.corpus import WORD_COUNT
 from tripmosaic.sources.raw import read_parquet
@@ -18,6 +23,13 @@ from tripmosaic.sources.workspace import Workspace
 
 # Sources in code-point order take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    url_filter.UrlRule("allow", "org", "/"),
+    url_filter.UrlRule("block", "example.org", "/es/"),
+    url_filter.UrlRule("block", "example.org", "/en/1"),
+    url_filter.UrlRule("allow", "com", "/fr/"),
+    url_filter.UrlRule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,8 +82,42 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(docs, benchmark)
 
 
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it is good enough."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return quality.classify(docs, quality.trusted_ids(labels)).select(
+        "document.doc_id", "keep", "lang", "perplexity", "threshold", "band"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the standing of its host."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a digest of what stays."""
     return line_dedup.dedupe_lines(read_table(spark, data_dir, "documents")).selectExpr(
         "row.doc_id", "n_lines", "n_dropped", "sha2(kept, 256) AS kept_sha256"
     )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeats of 200 bytes or more, and a digest of what stays."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of neighbours at a cosine of 0.95 or more, and the smallest id it reaches."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
