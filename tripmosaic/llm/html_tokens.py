@@ -1,5 +1,6 @@
 """Read tag soup as a balanced stream of block tags and texts, nested into the expression of one page."""
 
+import heapq
 import html
 import re
 import zlib
@@ -82,6 +83,7 @@ class _Builder:
     def __init__(self):
         self.open: list[tuple[str, str, list[Term]]] = [("body", "body", [])]
         self.blocks: list[str] = []
+        self.headings: list[str] = []
         self.texts: list[str] = []
         self.link_chars = self.link_depth = 0
 
@@ -97,6 +99,8 @@ class _Builder:
             term.literal, term.blocks = zlib.crc32(block.encode()), (len(self.blocks),)
             self.open[-1][2].append(term)
             self.blocks.append(block)
+            if self.open[-1][0] in HEADINGS:
+                self.headings.append(block)
         self.texts, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -114,7 +118,12 @@ class _Builder:
         self.end_block()
         while len(self.open) > 1:
             self._close_innermost()
-        return _element(*self.open[0])
+        # Copies of a story share their headings and longest blocks, whatever adverts surround them.
+        story = zlib.crc32("".join([*self.headings, *heapq.nlargest(2, self.blocks, key=len)]).encode())
+        page = _element(*self.open[0])
+        for term in page.walk():
+            term.story = story
+        return page
 
     def _close_innermost(self) -> str:
         tag, label, parts = self.open.pop()
@@ -145,7 +154,7 @@ def _element(tag: str, label: str, parts: list[Term]) -> Term:
         while first.parts:
             kind, first = f"{kind}>{first.label}", first.parts[0]
         kind = f"{kind}>{first.kind}"
-    if len(parts) > 1 or parts[0].label != TEXT or tag not in PROSE:
+    if tag not in PROSE or len(parts) > 1 or parts[0].label != TEXT:
         runs = groupby(parts, lambda part: part.tag in PROSE)
         parts = [term for is_prose, run in runs for term in ([_prose_group(list(run))] if is_prose else run)]
     return Term(label, kind, parts)

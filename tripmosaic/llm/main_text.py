@@ -21,7 +21,7 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# A text that is the same on this many pages belongs to the template.
+# A text that is the same on this many pages, unless they are copies, belongs to the template.
 TEMPLATE_PAGES = 3
 LINK_LIST_SHARE = 0.7
 BYLINE_CHARS = 40
@@ -51,7 +51,7 @@ def article_blocks(matched: Term) -> list[int]:
     article = _marked_article(page) or _densest(page)
     slots = _slots(article, "")
     fixed = [slot for slot, parent in slots if _is_template(slot.term) and parent not in ("h1", "th")]
-    # Where most of the article is fixed, the host's pages are copies of it.
+    # Where most of the article is fixed, the host's pages are versions of it.
     left_out = {id(slot) for slot in fixed} if 2 * sum(slot.chars for slot in fixed) < article.chars else ()
     blocks = sorted(block for slot, _ in slots if id(slot) not in left_out for block in slot.term.blocks)
     return blocks if "h1" in article.tags or not blocks else _headline_before(page, blocks[0]) + blocks
@@ -81,7 +81,7 @@ def _weigh(region: _Region, page_chars: float) -> float:
 
 
 def _is_template(text: Term) -> bool:
-    return text.literal is not None and text.pages >= TEMPLATE_PAGES
+    return text.literal is not None and text.story is None and text.pages >= TEMPLATE_PAGES
 
 
 def _is_furniture(region: _Region, page_chars: float) -> bool:

@@ -24,8 +24,9 @@ class Term:
     """An element, a text or a group, with the evidence gathered about it.
 
     Terms of one ``label`` can match, and ``kind`` tells apart those that merely share a tag. ``literal``
-    is the hash of a text while all its occurrences agree, and None for a slot. ``blocks`` numbers the
-    texts that the term matched on the page at hand.
+    is the hash of a text while all its occurrences agree, and None for a slot. ``story`` likewise names
+    the pages that have it while they are all copies of one. ``blocks`` numbers the texts that the term
+    matched on the page at hand.
     """
 
     label: str
@@ -38,6 +39,7 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     literal: int | None = None
+    story: int | None = None
     blocks: tuple[int, ...] = ()
 
     @property
@@ -74,6 +76,7 @@ def generalise(left: Term, right: Term, count: PageCount = operator.add) -> Term
         left.chars + right.chars,
         left.link_chars + right.link_chars,
         left.literal if left.literal == right.literal else None,
+        left.story if left.story == right.story else None,
         left.blocks + right.blocks,
     )
 
