@@ -12,6 +12,7 @@ from tripmosaic.clustering import blocks, kmeans, seasonal, selection
 from tripmosaic.clustering.blocks import PointBlocks
 from tripmosaic.clustering.centres import Centres
 from tripmosaic.clustering.geometry import membership
+from tripmosaic.clustering.seeding import random_starts
 from tripmosaic.clustering.silhouette import squared_silhouettes
 from tripmosaic.columns import FEATURES
 from tripmosaic.errors import InputError, InvalidModelError, TooFewRowsError
@@ -39,8 +40,7 @@ def assert_good_fit(points: np.ndarray, row, k: int) -> None:
     assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.01)
 
 
-def test_starts_settled_on_a_sample_converge_on_all_points(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MIN_SEEDING_POINTS", 300)
+def test_starts_converge_on_all_points(spark):
     points = blobs(12_000)
     fit = best_fit(points_frame(spark, points), k=5)
     labels, distances = brute_force.nearest(points, fit.centres)
@@ -51,6 +51,40 @@ def test_starts_settled_on_a_sample_converge_on_all_points(spark, monkeypatch):
     assert fit.inertia <= 1.02 * brute_force.best_inertia(points, 5, starts=10)
 
 
+def test_rounds_count_every_update_from_the_start_and_stop_at_the_limit(spark, monkeypatch):
+    table = blobs(3_000)
+    with PointBlocks(points_frame(spark, table)) as points:
+        starts = random_starts(points, {6: 4}, 6)[6]
+        assert len({start.tobytes() for start in starts}) == 4
+        np.testing.assert_allclose(random_starts(points, {2: 1, 6: 2, 11: 1}, 6)[6], starts[:2])
+        for limit in (300, 3):
+            monkeypatch.setattr(kmeans, "MAX_ITERATIONS", limit)
+            for start, fit in zip(starts, kmeans.fit_kmeans(points, {6: 4})[6], strict=True):
+                centres, rounds = brute_force.lloyd(table, start, steps=limit)
+                assert fit.iterations == rounds > 1
+                np.testing.assert_allclose(fit.centres, centres)
+
+
+def test_a_tiny_far_off_group_in_a_large_table_gets_its_own_centre_in_every_start(spark):
+    table = np.vstack([blobs(60_000), 400 + blobs(3)])
+    with PointBlocks(points_frame(spark, table)) as points:
+        assert all(3 in fit.sizes for fit in kmeans.fit_kmeans(points, {5: 5})[5])
+
+
+def test_a_fit_that_is_worse_than_that_of_a_lower_k_is_repaired(spark):
+    table = blobs(1_000)
+    with PointBlocks(points_frame(spark, table)) as points:
+        good, stuck = kmeans.refine(points, table[:3]), kmeans.refine(points, 99 + np.eye(7)[:5] * [[0], *[[50]] * 4])
+        kept, repaired = kmeans.never_rising(points, [stuck, good])
+    assert kept is good and stuck.inertia > good.inertia > repaired.inertia
+    assert len(repaired.centres) == 5 and repaired.sizes.all()
+
+
+def test_a_sweep_has_every_k_or_fails(spark):
+    with pytest.raises(TooFewRowsError, match="10 clusters need as many distinct points, not 5"):
+        selection.sweep(PointBlocks(points_frame(spark, np.repeat(np.eye(7)[:5], 9, axis=0))))
+
+
 def test_fit_and_squared_silhouette_agree_with_mllib(spark):
     frame = points_frame(spark, blobs(1_500))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(frame)
@@ -61,7 +95,6 @@ def test_fit_and_squared_silhouette_agree_with_mllib(spark):
 
 
 def test_the_fit_is_the_same_under_any_partitioning_and_merge_tree(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MIN_SEEDING_POINTS", 500)
     frame = points_frame(spark, blobs(2_000))
     whole = best_fit(frame.coalesce(1), k=4)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
@@ -71,10 +104,10 @@ def test_the_fit_is_the_same_under_any_partitioning_and_merge_tree(spark, monkey
 def test_blocks_that_leave_the_cache_are_rebuilt_with_the_same_points_and_draws(spark):
     centres = blobs(3)
     with PointBlocks(points_frame(spark, blobs(2_000))) as points:
-        sample, (before,) = points.sample(100), kmeans.measure(points, [centres])
+        sample, (before,) = points.sample(100), blocks.measure(points, [centres])
         spark.catalog.clearCache()
         assert (points.sample(100) == sample).all()
-        assert (kmeans.measure(points, [centres])[0].sums == before.sums).all()
+        assert (blocks.measure(points, [centres])[0].sums == before.sums).all()
 
 
 def test_draws_from_a_modelling_sample_are_independent_of_how_it_was_drawn(spark):
@@ -82,8 +115,7 @@ def test_draws_from_a_modelling_sample_are_independent_of_how_it_was_drawn(spark
     assert PointBlocks(sample).sample(200).shape[1] == pytest.approx(200, abs=60)
 
 
-def test_rare_points_are_found_among_a_flood_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MIN_SEEDING_POINTS", 50)
+def test_rare_points_are_found_among_a_flood_of_copies(spark):
     points = np.vstack([np.zeros((5_000, 7)), np.eye(7)[:6]])
     fit = best_fit(points_frame(spark, points), k=7)
     assert sorted(fit.sizes) == [1] * 6 + [5_000]
@@ -138,7 +170,7 @@ def test_sweep(spark, any_dir, scaled_points, tmp_path):
         assert_good_fit(scaled_points, row, row.k)
     drops = -np.diff([row.inertia for row in sweep])
     assert (drops >= 0).all() and [row.inertia_drop for row in sweep] == [None, *drops]
-    (csv_file,) = tmp_path.glob("sweep_csv/*/*.csv")
+    (csv_file,) = tmp_path.glob("sweep_csv/*.csv")
     written = pd.read_csv(csv_file)
     assert list(written.columns) == ["k", "inertia", "silhouette"]
     np.testing.assert_allclose(written, [(row.k, row.inertia, row.silhouette) for row in sweep])

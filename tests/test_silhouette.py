@@ -4,8 +4,7 @@ import pytest
 from tests import brute_force
 from tests.compare import sql_matrix
 from tests.samples import blobs, points_frame
-from tripmosaic.clustering.blocks import PointBlocks
-from tripmosaic.clustering.kmeans import measure
+from tripmosaic.clustering.blocks import PointBlocks, measure
 from tripmosaic.clustering.silhouette import euclidean_silhouettes, squared_silhouettes
 from tripmosaic.queries import features_sql, models, segments_sql
 

@@ -8,7 +8,7 @@ model-sized vector comes back. The size of a cluster has no influence on any tas
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from tripmosaic.clustering.geometry import ClusterSums, cluster_sums, sums_shape
 from tripmosaic.columns import FEATURES, require_columns
 from tripmosaic.errors import InputError
 from tripmosaic.functions.vectors import as_block, vector
@@ -58,7 +59,6 @@ class PointBlocks:
         self.spark = points.sparkSession
         self.features = tuple(features)
         self.seed = seed
-        self._table = points
         vectors = points.selectExpr(f"{vector([*features, draw(seed, OWN_LOTTERY)])} AS vector")
         self._blocks = vectors.mapInArrow(_pack, "points binary, draws binary")
 
@@ -95,25 +95,40 @@ class PointBlocks:
         if not shapes:
             return []
         sizes = [math.prod(shape) for shape in shapes]
-        dimensions, length = len(self.features), sum(sizes)
 
-        def of_block(numbers: np.ndarray) -> np.ndarray:
-            return np.concatenate([np.ravel(part) for part in statistics(numbers.reshape(dimensions, -1))])
+        def flattened(block: np.ndarray, _: np.ndarray) -> np.ndarray:
+            return np.concatenate([np.ravel(part) for part in statistics(block)])
 
-        partials, tasks = _sum_per_task(self._blocks.select("points"), length, of_block), self._tasks
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            partials = _sum_per_task(partials.repartition(tasks), length, np.asarray)
-        flat = sum((np.frombuffer(row.total) for row in partials.collect()), np.zeros(length))
+        flat = self._reduce(flattened, np.add, np.zeros(sum(sizes)))
         if not np.isfinite(flat).all():
             raise InputError("Clustering needs features without missing or infinite values")
         parts = np.split(flat, np.cumsum(sizes)[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
+    def lowest(self, scores: Callable[..., np.ndarray], contests: int, winners: int) -> list[np.ndarray]:
+        """In one pass, for each of several contests, the points (rows) with the lowest finite scores.
+
+        ``scores(block, draws)`` has one row per contest. Ties go to the lower draw.
+        """
+
+        def best(entries: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+            entries = np.concatenate([entries, rivals], axis=-2)
+            order = np.lexsort((entries[..., 1], entries[..., 0]))
+            return np.take_along_axis(entries, order[..., :winners, None], axis=-2)
+
+        def of_block(block: np.ndarray, draws: np.ndarray) -> np.ndarray:
+            found, last = [], min(winners, len(draws)) - 1
+            for row in scores(block, draws):
+                near = np.flatnonzero((row <= np.partition(row, last)[last]) & (row < np.inf))
+                found.append(best(np.vstack([row[near], draws[near], block[:, near]]).T, nobody[0]))
+            return np.array(found)
+
+        nobody = np.full((contests, winners, 2 + len(self.features)), np.inf)
+        return [entries[entries[:, 0] < np.inf, 2:] for entries in self._reduce(of_block, best, nobody)]
+
     def sample(self, size: int) -> np.ndarray:
-        """A repeatable, uniform sample of about ``size`` points, or all if there are no more."""
-        chance = size / max(self.count, 1)
-        return self.samples(lambda block: np.full((1, block.shape[1]), chance), 1)[0].points
+        """A repeatable, uniform sample of ``size`` points, or all if there are no more."""
+        return self.lowest(lambda _, draws: draws[None], 1, size)[0].T
 
     def samples(self, chances: Callable[[np.ndarray], np.ndarray], number: int) -> list[Sample]:
         """Draw ``number`` repeatable samples in one pass.
@@ -138,28 +153,23 @@ class PointBlocks:
         parts = (np.ascontiguousarray(numbers[:, numbers[0] == no]) for no in range(number))
         return [Sample(points=part[3:], chances=part[2]) for part in parts]
 
-    def first_distinct(self, size: int) -> np.ndarray:
-        """The ``size`` lowest distinct points, as one block."""
-        lowest = self._table.select(*self.features).distinct().orderBy(*self.features).take(size)
-        return np.array(lowest, dtype=float).T
-
-    def try_on_sample(
-        self, sample: np.ndarray, trial: Callable[[np.ndarray, int], np.ndarray], trials: int
-    ) -> list[np.ndarray]:
-        """Run ``trial(sample, number)`` for each number, spread over tasks; results are flattened."""
-        shared = self.spark.sparkContext.broadcast(sample)
+    def _reduce(self, term: Callable, combine: Callable, start: np.ndarray) -> np.ndarray:
+        """Combine ``term(block, draws)`` of all blocks, first within tasks and then in a tree."""
+        dimensions, tasks = len(self.features), self._tasks
+        partials = _reduce_per_task(
+            self._blocks, lambda points, draws: term(points.reshape(dimensions, -1), draws), combine, start
+        )
+        while tasks > FAN_IN:
+            tasks = math.ceil(tasks / FAN_IN)
+            partials = _reduce_per_task(partials.repartition(tasks), np.asarray, combine, start)
+        return reduce(combine, (np.frombuffer(row[0]).reshape(start.shape) for row in partials.collect()), start)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                results = [np.ravel(trial(shared.value, number)) for number in batch[0].to_pylist()]
-                yield pa.record_batch({"id": batch[0], "result": results})
 
-        numbers = self.spark.range(0, trials, 1, min(trials, self.spark.sparkContext.defaultParallelism))
-        try:
-            results = numbers.mapInArrow(run, "id bigint, result array<double>").collect()
-        finally:
-            shared.destroy()
-        return [np.array(row.result) for row in sorted(results)]
+def measure(points: PointBlocks, models: Sequence[np.ndarray]) -> list[ClusterSums]:
+    """Assign all points under each set of centres, in one pass, and sum them up by cluster."""
+    models = list(models)
+    totals = points.total(lambda block: cluster_sums(block, models), [sums_shape(m) for m in models])
+    return [ClusterSums(centres, sums) for centres, sums in zip(models, totals, strict=True)]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,14 +187,12 @@ def _unpack(column: pa.Array) -> Iterator[np.ndarray]:
     return (np.frombuffer(cell.as_py()) for cell in column)
 
 
-def _sum_per_task(packed: DataFrame, length: int, term: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """One row per task: the sum of ``term`` over the packed arrays in its only column."""
+def _reduce_per_task(packed: DataFrame, term: Callable, combine: Callable, start: np.ndarray) -> DataFrame:
+    """One row per task, which combines ``term`` of the packed arrays in each of its rows."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(length)
-        for batch in batches:
-            for numbers in _unpack(batch[0]):
-                total += term(numbers)
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*map(_unpack, batch.columns), strict=True))
+        total = reduce(combine, (term(*row).reshape(start.shape) for row in rows), start)
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    return packed.mapInArrow(add_up, "total binary")
+    return packed.mapInArrow(fold, "total binary")

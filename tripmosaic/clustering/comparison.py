@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmosaic.clustering.blocks import PointBlocks
+from tripmosaic.clustering.blocks import PointBlocks, measure
 from tripmosaic.clustering.centres import Centres
 from tripmosaic.clustering.geometry import membership
-from tripmosaic.clustering.kmeans import measure
 from tripmosaic.clustering.selection import INERTIA_DROP, peak_marks
 from tripmosaic.clustering.silhouette import squared_silhouettes
 from tripmosaic.columns import FEATURES, LOGGED_MEASURES

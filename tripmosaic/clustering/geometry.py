@@ -28,6 +28,16 @@ def membership(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def gaps_to_nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to its nearest centre, which is exactly 0 only on a centre."""
+    closeness = centres @ points
+    closeness -= (centres**2).sum(axis=1, keepdims=True) / 2
+    gaps = (points**2).sum(axis=0) - 2 * closeness.max(axis=0)
+    if (tiny := gaps < NEAR_TIE).any():
+        gaps[tiny] = squared_distances(points[:, tiny], centres).min(axis=0)
+    return gaps
+
+
 def cluster_sums(points: np.ndarray, models: list[np.ndarray]) -> list[np.ndarray]:
     """For each model, the rows from which ``ClusterSums`` is made. They add up over blocks."""
     terms = np.vstack([np.ones(points.shape[1]), points, (points**2).sum(axis=0)]).T

@@ -2,26 +2,18 @@
 
 MLlib fits one start at a time and cannot begin from given centres, so a sweep of nine k with ten
 starts would read the data thousands of times. Here the number of passes is that of the slowest
-start alone. It is kept low by settling each start on a bounded sample first (Bradley and Fayyad,
-1998); the sample only chooses where to begin, and every start then converges on all points.
+start alone. Seeding, every update and the restart of an empty cluster all look at all points.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
-from tripmosaic.clustering.blocks import PointBlocks, in_blocks
-from tripmosaic.clustering.geometry import (
-    ClusterSums,
-    cluster_sums,
-    membership,
-    squared_distances,
-    sums_shape,
-)
-from tripmosaic.errors import TooFewRowsError
+from tripmosaic.clustering.blocks import PointBlocks, measure
+from tripmosaic.clustering.geometry import ClusterSums, gaps_to_nearest, membership
+from tripmosaic.clustering.seeding import random_starts
 
 FINAL_STARTS = 20
 SWEEP_STARTS = 10
@@ -30,12 +22,6 @@ MAX_ITERATIONS = 300
 # A fit has converged when its squared centre moves sum to at most this share of the mean variance.
 TOLERANCE = 1e-4
 
-# Starts are settled on this share of the points, within these bounds, and to a tighter tolerance.
-SEEDING_SHARE = 1 / 64
-MIN_SEEDING_POINTS = 30_000
-MAX_SEEDING_POINTS = 300_000
-SEEDING_TOLERANCE = TOLERANCE / 10
-
 
 @dataclass(frozen=True, eq=False)
 class Fit(ClusterSums):
@@ -54,44 +40,29 @@ def best_of(fits: Sequence[Fit]) -> Fit:
     return min(fits, key=lambda fit: fit.inertia)
 
 
-def measure(points: PointBlocks, models: Sequence[np.ndarray]) -> list[ClusterSums]:
-    """Assign all points under each set of centres, in one pass, and sum them up by cluster."""
-    models = list(models)
-    totals = points.total(lambda block: cluster_sums(block, models), [sums_shape(m) for m in models])
-    return [ClusterSums(centres, sums) for centres, sums in zip(models, totals, strict=True)]
-
-
 def refine(points: PointBlocks, centres: np.ndarray) -> Fit:
-    """Plain Lloyd iterations from the given centres, so that cluster numbers keep their meaning."""
-    return _converge(points, [_Descent(centres)])[0]
+    """Plain Lloyd iterations from the given centres, so that cluster numbers keep their meaning.
+
+    A centre without points stays where it is.
+    """
+    return _converge(points, [_Descent(centres)], restart_empty=False)[0]
 
 
 def fit_kmeans(
-    points: PointBlocks, starts_per_k: Mapping[int, int], required_k: int | None = None
+    points: PointBlocks,
+    starts_per_k: Mapping[int, int],
+    required_k: int | None = None,
+    with_momentum: Collection[int] = (),
 ) -> dict[int, list[Fit]]:
-    """For each k, a converged fit from each of its random starts.
+    """For each k, the end of Lloyd's algorithm from each of its random starts.
 
-    Start i of a k depends only on the points and their seed, not on what else is fitted with it.
-    A k above the number of distinct points is left out; up to ``required_k``, which defaults to the
-    greatest k, that is an error.
+    A k above the number of distinct points is an error up to ``required_k``, which defaults to the
+    greatest k, and has no entry beyond. The k in ``with_momentum`` take about half as many passes.
     """
-    greatest_k = max(starts_per_k)
-    sample, distinct = seeding_sample(points, greatest_k, required_k or greatest_k)
-
-    # Ordered by start, so that each task gets its share of small and large k.
-    trials = sorted((start, k) for k, n in starts_per_k.items() for start in range(n) if k <= distinct)
-    seed = points.seed
-
-    def settle(block: np.ndarray, number: int) -> np.ndarray:
-        start, k = trials[number]
-        return settled_start(block, k, np.random.default_rng([seed, k, start]))
-
-    settled = points.try_on_sample(sample, settle, len(trials))
-    descents = [_FreeDescent(flat.reshape(-1, len(points.features)), sample) for flat in settled]
-    fits = {}
-    for (_, k), fit in zip(trials, _converge(points, descents), strict=True):
-        fits.setdefault(k, []).append(fit)
-    return fits
+    starts = random_starts(points, starts_per_k, required_k or max(starts_per_k))
+    kinds = {k: _MomentumDescent if k in with_momentum else _Descent for k in starts}
+    fits = iter(_converge(points, [kinds[k](centres) for k in starts for centres in starts[k]]))
+    return {k: [next(fits) for _ in starts[k]] for k in starts}
 
 
 def final_fit(points: PointBlocks, k: int) -> Fit:
@@ -99,33 +70,15 @@ def final_fit(points: PointBlocks, k: int) -> Fit:
     return best_of(fit_kmeans(points, {k: FINAL_STARTS})[k])
 
 
-def seeding_sample(points: PointBlocks, wanted: int, required: int) -> tuple[np.ndarray, int]:
-    """A bounded sample to settle starts on, and its number of distinct points.
-
-    Where nearly all points are copies of a few, a random sample can miss the others; it is then
-    topped up to ``wanted`` distinct points. Data with fewer than ``required`` is an error.
-    """
-    size = int(np.clip(points.count * SEEDING_SHARE, MIN_SEEDING_POINTS, MAX_SEEDING_POINTS))
-    sample = points.sample(size)
-    distinct = np.unique(sample, axis=1).shape[1]
-    if distinct < wanted and size < points.count:
-        sample = np.hstack([sample, points.first_distinct(wanted)])
-        distinct = np.unique(sample, axis=1).shape[1]
-    if distinct < required:
-        raise TooFewRowsError(f"{required} clusters need as many distinct points, not {distinct}")
-    return sample, distinct
-
-
-def settled_start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Random centres, converged on the sample and numbered from the shortest trips upwards."""
-    blocks = in_blocks(sample)
-
-    def measure_sample(models: list[np.ndarray]) -> list[ClusterSums]:
-        return [ClusterSums(m, sum(cluster_sums(block, [m])[0] for block in blocks)) for m in models]
-
-    descent = _FreeDescent(_spread_out_centres(sample, k, random), sample)
-    _descend([descent], measure_sample, SEEDING_TOLERANCE * sample.var(axis=1).mean())
-    return descent.centres[np.lexsort(descent.centres.round(9).T[::-1])]
+def never_rising(points: PointBlocks, fits: Sequence[Fit]) -> list[Fit]:
+    """The fits in order of k. One that is worse than the one before is refitted from that one's centres."""
+    repaired = []
+    for fit in sorted(fits, key=lambda fit: len(fit.centres)):
+        if repaired and fit.inertia > repaired[-1].inertia:
+            # The added centres are copies, which win no points and so restart where they help most.
+            (fit,) = _converge(points, [_Descent(np.resize(repaired[-1].centres, fit.centres.shape))])
+        repaired.append(fit)
+    return repaired
 
 
 def agreement(points: PointBlocks, fits: Sequence[Fit], other: Fit) -> list[float]:
@@ -148,80 +101,58 @@ def agreement(points: PointBlocks, fits: Sequence[Fit], other: Fit) -> list[floa
     return indices
 
 
-def _spread_out_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-flung draws each time."""
-    chosen = [random.integers(sample.shape[1])]
-    gaps = squared_distances(sample, sample.T[chosen])[0]
-    while len(chosen) < k:
-        draws = random.choice(len(gaps), size=2 + int(math.log(k)), p=gaps / gaps.sum())
-        outcomes = np.minimum(gaps, squared_distances(sample, sample.T[draws]))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(draws[best])
-        gaps = outcomes[best]
-    return sample.T[chosen]
-
-
 class _Descent:
-    """One run of Lloyd's algorithm. A centre without points stays where it is."""
+    """One run of Lloyd's algorithm."""
 
     def __init__(self, centres: np.ndarray):
         self.centres = self.next_to_measure = centres
         self.iterations = 0
 
-    def advance(self, measured: ClusterSums) -> float:
-        """Move the centres to their clusters' means; return the sum of the squared moves."""
+    def advance(self, measured: ClusterSums, means: np.ndarray) -> float:
+        """Move the centres to ``means``; return the sum of the squared moves."""
         self.iterations += 1
-        self.centres = self.next_to_measure = self._means(measured)
-        return ((self.centres - measured.centres) ** 2).sum()
+        self.centres = self.next_to_measure = means
+        return ((means - measured.centres) ** 2).sum()
 
-    def _means(self, measured: ClusterSums) -> np.ndarray:
-        return measured.means
 
+class _MomentumDescent(_Descent):
+    """While the inertia falls, each iteration looks ahead along the last move (Nesterov's momentum)."""
 
-class _FreeDescent(_Descent):
-    """A run of which only the end matters, so that it may take shortcuts.
+    inertia, streak = math.inf, -1
 
-    An empty cluster restarts at the worst-served of the ``spare_points``. While the inertia falls,
-    each iteration looks ahead along the last move (Nesterov's momentum), which halves the passes.
-    """
-
-    def __init__(self, centres: np.ndarray, spare_points: np.ndarray):
-        super().__init__(centres)
-        self.spare_points = spare_points
-        self.inertia, self.streak = math.inf, -1
-
-    def advance(self, measured: ClusterSums) -> float:
+    def advance(self, measured: ClusterSums, means: np.ndarray) -> float:
         before, inertia = self.centres, measured.inertias.sum()
-        shift = super().advance(measured)
+        shift = super().advance(measured, means)
         self.streak = self.streak + 1 if inertia < self.inertia and measured.sizes.all() else 0
         self.inertia = inertia
-        self.next_to_measure = self.centres + self.streak / (self.streak + 3) * (self.centres - before)
+        self.next_to_measure = means + self.streak / (self.streak + 3) * (means - before)
         return shift
 
-    def _means(self, measured: ClusterSums) -> np.ndarray:
-        means = measured.means
-        for empty in np.flatnonzero(measured.sizes == 0):
-            worst_served = squared_distances(self.spare_points, means).min(axis=0).argmax()
-            means[empty] = self.spare_points[:, worst_served]
-        return means
-
 
-def _descend(
-    descents: Sequence[_Descent],
-    measure_all: Callable[[list[np.ndarray]], list[ClusterSums]],
-    tolerance: float,
-) -> None:
+def _converge(points: PointBlocks, descents: Sequence[_Descent], restart_empty: bool = True) -> list[Fit]:
     """Advance all descents together; each drops out of the passes when it has converged."""
-    while descents:
-        measured = measure_all([descent.next_to_measure for descent in descents])
-        descents = [
+    moving, tolerance = descents, TOLERANCE * points.variance
+    while moving:
+        measured = measure(points, [descent.next_to_measure for descent in moving])
+        targets = _with_restarts(points, measured) if restart_empty else [sums.means for sums in measured]
+        moving = [
             descent
-            for descent, clusters in zip(descents, measured, strict=True)
-            if descent.advance(clusters) > tolerance and descent.iterations < MAX_ITERATIONS
+            for descent, sums, means in zip(moving, measured, targets, strict=True)
+            if descent.advance(sums, means) > tolerance and descent.iterations < MAX_ITERATIONS
         ]
-
-
-def _converge(points: PointBlocks, descents: Sequence[_Descent]) -> list[Fit]:
-    _descend(descents, partial(measure, points), TOLERANCE * points.variance)
     final = measure(points, [descent.centres for descent in descents])
     return [Fit(c.centres, c.sums, descent.iterations) for c, descent in zip(final, descents, strict=True)]
+
+
+def _with_restarts(points: PointBlocks, measured: Sequence[ClusterSums]) -> list[np.ndarray]:
+    """The clusters' means, with each empty cluster moved to the point that is served worst."""
+    models = [(sums.means, sums.sizes > 0) for sums in measured]
+    while lacking := [(means, in_use) for means, in_use in models if not in_use.all()]:
+
+        def nearness(block: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
+            return [-gaps_to_nearest(block, means[in_use]) for means, in_use in lacking]
+
+        for (means, in_use), (worst,) in zip(lacking, points.lowest(nearness, len(lacking), 1), strict=True):
+            empty = in_use.argmin()
+            means[empty], in_use[empty] = worst, True
+    return [means for means, _ in models]

@@ -5,8 +5,10 @@ that is constant within it. Each expectation-maximisation step here is one pass
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmosaic.clustering.blocks import PointBlocks
 from tripmosaic.clustering.centres import SEGMENTS
 from tripmosaic.clustering.geometry import membership
-from tripmosaic.clustering.kmeans import seeding_sample, settled_start
+from tripmosaic.clustering.seeding import random_starts
 from tripmosaic.columns import FEATURES
 from tripmosaic.functions.vectors import as_block, vector
 from tripmosaic.sources.small import small_table
@@ -115,30 +117,27 @@ def weighted_moments(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = MIXTURE_STARTS) -> MixtureFit:
-    """Fit to all points, from the most likely of several starts that were tried on a bounded sample."""
+    """The most likely of several fits to all points. The starts share their passes until each has settled."""
     side = len(points.features) + 1
     shapes = [(components, side, side), (components,), ()]
-    seed = points.seed
+    seeds = random_starts(points, {components: starts}, components)[components]
+    first_moments = points.total(
+        lambda block: [weighted_moments(block, membership(block, centres)) for centres in seeds], shapes[:1] * starts
+    )
 
-    def try_start(sample: np.ndarray, number: int) -> np.ndarray:
-        centres = settled_start(sample, components, np.random.default_rng([seed, number]))
-        moments = weighted_moments(sample, membership(sample, centres))
-        _, reached = _climb(moments, lambda mixture: mixture.expect(sample))
-        return np.append(reached.moments, reached.log_likelihood)
-
-    sample, _ = seeding_sample(points, components, components)
-    best = max(points.try_on_sample(sample, try_start, starts), key=lambda tried: round(tried[-1], 9))
-    moments = best[:-1].reshape(shapes[0])
-    return _climb(moments, lambda mixture: Expectation(*points.total(mixture.expect, shapes)))
-
-
-def _climb(moments: np.ndarray, expect: Callable[[Mixture], Expectation]) -> MixtureFit:
-    """Alternate the two steps until the likelihood settles."""
-    previous = -math.inf
+    fits, climbing = {}, dict(enumerate(map(Mixture.from_moments, first_moments)))
     for _ in range(MAX_STEPS):
-        mixture = Mixture.from_moments(moments)
-        expectation = expect(mixture)
-        if abs(expectation.log_likelihood - previous) < TOLERANCE:
+        mixtures, climbing = climbing, {}
+        sums = points.total(partial(_expect_all, mixtures=list(mixtures.values())), shapes * len(mixtures))
+        for (start, mixture), parts in zip(mixtures.items(), batched(sums, len(shapes)), strict=True):
+            found = Expectation(*parts)
+            if start not in fits or abs(found.log_likelihood - fits[start].expectation.log_likelihood) >= TOLERANCE:
+                climbing[start] = Mixture.from_moments(found.moments)
+            fits[start] = MixtureFit(mixture, found)
+        if not climbing:
             break
-        moments, previous = expectation.moments, expectation.log_likelihood
-    return MixtureFit(mixture, expectation)
+    return max(fits.values(), key=lambda fit: round(fit.expectation.log_likelihood, 9))
+
+
+def _expect_all(block: np.ndarray, mixtures: Sequence[Mixture]) -> list[np.ndarray]:
+    return [part for mixture in mixtures for part in mixture.expect(block)]

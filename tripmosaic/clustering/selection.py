@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmosaic.clustering.blocks import PointBlocks
+from tripmosaic.clustering.blocks import PointBlocks, measure
 from tripmosaic.clustering.centres import SEGMENTS, Centres
 from tripmosaic.clustering.kmeans import (
     FINAL_STARTS,
@@ -15,7 +15,7 @@ from tripmosaic.clustering.kmeans import (
     best_of,
     final_fit,
     fit_kmeans,
-    measure,
+    never_rising,
 )
 from tripmosaic.clustering.mixture import fit_mixture
 from tripmosaic.clustering.silhouette import Silhouette, euclidean_silhouettes
@@ -51,9 +51,9 @@ def elbow_table(spark: SparkSession, fits: Sequence[Fit], silhouettes: Sequence[
 
 
 def sweep(points: PointBlocks, ks: Sequence[int] = SWEEP_KS, starts: int = SWEEP_STARTS) -> DataFrame:
-    """The elbow table of the best of ``starts`` fits for each k, up to the distinct points."""
-    fits = fit_kmeans(points, dict.fromkeys(ks, starts), required_k=min(ks))
-    best = [best_of(of_one_k) for of_one_k in fits.values()]
+    """The elbow table of the best of ``starts`` fits for every k; too few distinct points are an error."""
+    fits = fit_kmeans(points, dict.fromkeys(ks, starts), with_momentum=ks)
+    best = never_rising(points, [best_of(of_one_k) for of_one_k in fits.values()])
     return elbow_table(points.spark, best, euclidean_silhouettes(points, best))
 
 
