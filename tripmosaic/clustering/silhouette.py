@@ -3,8 +3,8 @@
 A silhouette compares a point's mean distance to its own cluster with that to the nearest other.
 The mean *squared* distance to a cluster follows exactly from the cluster's mean and variance. The
 mean *Euclidean* distance is the root of that, times a factor just under 1 that depends on the
-cluster's shape. Only this factor is estimated, from a fixed number of the cluster's points, its
-anchors; a small cluster is all anchors, and exact. No pairs of trips are ever emitted or shuffled.
+cluster's shape. Only this factor is estimated, from as many of the cluster's points, its
+anchors, as the wanted tolerance calls for. No pairs of trips are ever emitted or shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,10 +15,10 @@ import numpy as np
 from tripmosaic.clustering.blocks import PointBlocks, Sample
 from tripmosaic.clustering.geometry import ClusterSums, membership, squared_distances
 
-# A model's anchors are shared out by cluster size, with a floor for each cluster. With these
-# numbers the mean silhouette errs by about 0.001 overall and 0.003 per cluster.
-ANCHORS_PER_MODEL = 2_000
-MIN_ANCHORS = 200
+# With n anchors, a mean silhouette has a standard error below ANCHOR_NOISE / sqrt(n). A tolerance
+# is met with this many standard errors to spare.
+ANCHOR_NOISE = 0.1
+STANDARD_ERRORS = 4
 
 # Distances to the anchors are taken in strips of this many, which stay in the processor's cache.
 STRIP_DISTANCES = 100_000
@@ -37,24 +37,30 @@ def squared_silhouettes(points: PointBlocks, models: Sequence[ClusterSums]) -> l
     return _mean_scores(points, models, [None] * len(models))
 
 
-def euclidean_silhouettes(points: PointBlocks, models: Sequence[ClusterSums]) -> list[Silhouette]:
-    """The silhouette under Euclidean distance: one pass to draw anchors and one to score."""
+def euclidean_silhouettes(
+    points: PointBlocks, models: Sequence[ClusterSums], tolerance: float = 0.01, cluster_tolerance: float = 0.03
+) -> list[Silhouette]:
+    """The silhouette under Euclidean distance: one pass to draw anchors and one to score.
+
+    The overall mean is good to ``tolerance`` and each cluster's to ``cluster_tolerance``. Halving a
+    tolerance takes four times the anchors, and so four times the work, whatever the number of points.
+    """
+    per_model, per_cluster = ((STANDARD_ERRORS * ANCHOR_NOISE / t) ** 2 for t in (tolerance, cluster_tolerance))
     samples = iter(
         points.samples(
-            lambda block: np.vstack([_anchor_chances(block, model) for model in models]),
+            lambda block: np.vstack([_anchor_chances(block, m, per_model, per_cluster) for m in models]),
             sum(len(model.centres) for model in models),
         )
     )
     return _mean_scores(points, models, [[next(samples) for _ in model.centres] for model in models])
 
 
-def _anchor_chances(block: np.ndarray, model: ClusterSums) -> np.ndarray:
+def _anchor_chances(block: np.ndarray, model: ClusterSums, per_model: float, per_cluster: float) -> np.ndarray:
     """Half uniform, half by squared distance, so that rare outliers are seen (Bachem et al., 2018)."""
     sizes, variances = model.sizes[:, None], model.variances[:, None]
-    wanted = np.maximum(MIN_ANCHORS, ANCHORS_PER_MODEL * sizes / sizes.sum())
+    wanted = np.maximum(per_cluster, per_model * sizes / sizes.sum())
     remoteness = squared_distances(block, model.means) / np.maximum(variances, 1e-12)
-    chances = wanted / np.maximum(sizes, 1) * (1 + remoteness) / 2
-    return membership(block, model.centres) * np.where(sizes <= wanted, 1, chances)
+    return membership(block, model.centres) * wanted / np.maximum(sizes, 1) * (1 + remoteness) / 2
 
 
 def _mean_scores(
