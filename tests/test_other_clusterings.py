@@ -6,24 +6,23 @@ import pytest
 from tests import brute_force
 from tests.compare import sql_matrix
 from tests.samples import points_frame
-from tripmosaic.clustering import pca
+from tripmosaic.clustering import neighbours, pca
 from tripmosaic.clustering.components import connected_components
-from tripmosaic.clustering.density import Lattice, density_segments
+from tripmosaic.clustering.density import density_segments
 from tripmosaic.columns import FEATURES
 from tripmosaic.queries import models, segments_sql
 from tripmosaic.sources.small import small_table
 
 
-def assert_is_dbscan(rows, snapped: np.ndarray, radius: float, min_points: int) -> None:
-    components, near = brute_force.dbscan(snapped, radius, min_points)
+def assert_is_dbscan(rows, points: np.ndarray) -> None:
+    keys, segments, roles, (radius, *_), (min_trips, *_) = map(np.array, zip(*sorted(rows), strict=True))
+    components, near = brute_force.dbscan(points, radius, min_trips)
     core = components >= 0
-    _, segments, roles = map(np.array, zip(*sorted(rows), strict=True))
     assert (roles == np.select([core, near[:, core].any(axis=1)], ["core", "border"], "noise")).all()
     assert ((segments == -1) == (roles == "noise")).all()
-    matched = set(zip(components[core], segments[core], strict=True))
-    assert len(matched) == len(set(components[core])) == len(set(segments[core]))
-    assert all(segments[row] in segments[near[row] & core] for row in np.flatnonzero(roles == "border"))
-    assert (np.diff(np.bincount(segments[segments >= 0])) <= 0).all()
+    assert (segments[core] == keys[components[core]]).all()
+    nearest_core, _ = brute_force.nearest(points[roles == "border"], points[core])
+    assert (segments[roles == "border"] == segments[core][nearest_core]).all()
 
 
 def test_mixture_is_a_likelihood_optimum(spark, any_dir, scaled_points):
@@ -59,21 +58,23 @@ def test_the_two_methods_are_crossed_trip_by_trip(spark, any_dir, scaled_points)
         assert row.share_pct == pytest.approx(100 * shared.sum() / (labels == row.cluster).sum())
 
 
-def test_density_segments_are_dbscan_of_the_snapped_trips(spark, any_dir, scaled_points):
+def test_density_segments_are_dbscan_of_the_unrounded_trips(spark, any_dir, scaled_points):
     rows = models.density_segments(spark, any_dir).collect()
-    assert_is_dbscan(rows, np.rint(scaled_points / 0.2) * 0.2, radius=0.4, min_points=8)
+    assert_is_dbscan(rows, scaled_points)
+    assert np.mean([row.role == "core" for row in rows]) == pytest.approx(0.5, abs=0.1)
 
 
-def test_density_separates_a_ring_from_the_pile_of_copies_inside_it(spark, no_broadcasts):
+def test_density_separates_a_ring_from_the_pile_of_copies_inside_it(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
     luck = np.random.default_rng(0)
     angles = luck.uniform(0, 2 * np.pi, 900)
     ring = 3 * np.column_stack([np.cos(angles), np.sin(angles)]) + luck.normal(0, 0.1, (900, 2))
-    points = np.vstack([ring, np.zeros((450, 2)), [[9, 9], [-9, 1e12]]])
-    lattice = Lattice(radius=0.3, steps=3, axes=("x", "y"), flags=())
-    rows = sorted(density_segments(points_frame(spark, points, ("x", "y")), lattice).collect())
+    points = np.c_[np.vstack([ring, np.zeros((450, 2)), [[9, 9], [-9, 1e12]]]), np.ones(1_352)]
+    table = points_frame(spark, points, ("x", "y", "flag"))
+    rows = sorted(density_segments(table, radius=0.3, min_trips=8, axes=("x", "y"), flags=["flag"]).collect())
     assert {row.segment for row in rows[:900]} - {-1} == {0}
-    assert [row.segment for row in rows[900:]] == [1] * 450 + [-1] * 2
-    assert_is_dbscan(rows, np.rint(points / 0.1) * 0.1, radius=0.3, min_points=8)
+    assert [row.segment for row in rows[900:]] == [900] * 450 + [-1] * 2
+    assert_is_dbscan(rows, points)
 
 
 @pytest.mark.parametrize("edges_per_chunk", [1, 7, 1000])

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmosaic.clustering import density, kmeans, mixture, pca, seasonal, selection
-from tripmosaic.clustering.blocks import PointBlocks
+from tripmosaic.clustering import density, mixture, pca, seasonal, selection
+from tripmosaic.clustering.blocks import PointBlocks, measure
 from tripmosaic.clustering.centres import SEGMENTS
 from tripmosaic.clustering.silhouette import euclidean_silhouettes
 from tripmosaic.columns import CANDIDATE_FEATURES, FEATURES
@@ -54,9 +54,11 @@ def mixture_versus_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.compare_methods(Dataset(spark, data_dir).scaled())
 
 
-def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_segments(
+    spark: SparkSession, data_dir: str, radius: float | None = None, min_trips: int | None = None
+) -> DataFrame:
     """Segments of any shape, and noise trips, by density-based clustering of the scaled features."""
-    return density.density_segments(Dataset(spark, data_dir).scaled())
+    return density.density_segments(Dataset(spark, data_dir).scaled(), radius, min_trips)
 
 
 def kmeans_refine_saved(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def silhouette_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved model's segments are separated, per cluster and overall."""
     model, cleaned = Dataset(spark, data_dir).model_and_cleaned()
     with PointBlocks(model.scaler.transform(with_features(cleaned))) as points:
-        (clusters,) = kmeans.measure(points, [model.centres.coordinates])
+        (clusters,) = measure(points, [model.centres.coordinates])
         (silhouette,) = euclidean_silhouettes(points, [clusters])
     rows = [
         (cluster, trips, silhouette.by_cluster[cluster], silhouette.overall)
