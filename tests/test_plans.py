@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tripmosaic.operators import cleaning, joins
+from tests.compare import assert_matches_sql
+from tripmosaic.columns import FEATURE_SOURCES
+from tripmosaic.operators import audits, cleaning, joins
+from tripmosaic.queries import cleaning_sql
 from tripmosaic.queries.catalogue import all_queries
 from tripmosaic.queries.dataset import Dataset
 
@@ -27,7 +30,26 @@ def test_cleaning_prunes_pushes_down_and_combines_before_its_one_shuffle(spark,
     plan = plan_of(cleaning.strict_survivors(Dataset(spark, data_dir).raw(), ["trip_key", "trip_miles"]))
     assert "GreaterThan(trip_miles,0.0)" in re.search("PushedFilters: .*", plan)[0]
     assert re.search("ReadSchema: .*", plan)[0].count(",") == 7
-    assert nodes(plan, "Exchange") == 1 and "partial_min_by" in plan
+    assert nodes(plan, "Exchange") == 1 and "partial_min" in plan
+
+
+def test_deduplicating_the_feature_columns_needs_no_sort(spark, data_dir, plan_of):
+    plan = plan_of(cleaning.strict_survivors(Dataset(spark, data_dir).raw(), ["trip_key", *FEATURE_SOURCES]))
+    assert nodes(plan, "HashAggregate") == 2 and "partial_min_by" in plan and "Sort" not in plan
+
+
+def test_invalid_records_enter_no_join_and_others_pass_a_filter_first(spark, awkward_dir, no_broadcasts):
+    rejected = audits.rejected_records(Dataset(spark, awkward_dir).raw())
+    branches = rejected._jdf.queryExecution().sparkPlan().children()
+    invalid, duplicates = (branches.apply(branch).toString() for branch in range(2))
+    assert not re.search("Join|Exchange", invalid) and "bit_or" in duplicates
+    columns = ["trip_key", "reason", "failed_column", "failed_value", "kept_trip_key"]
+    assert_matches_sql(rejected.select(columns), awkward_dir, cleaning_sql.REJECTED_TRIPS)
+
+
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark, no_broadcasts):
+    kept = {row.id for row in joins.narrowed_to(spark.range(90_000), spark.range(0, 90_000, 90), ["id"], 1_000).collect()}
+    assert kept >= set(range(0, 90_000, 90)) and len(kept) < 1_010
 
 
 @pytest.mark.parametrize("name", ["labelled_trips", "apply_saved_scaler", "pca_projection"])

@@ -23,11 +23,11 @@ from tripmosaic.functions.validity import (
 )
 from tripmosaic.operators import cleaning
 from tripmosaic.operators.distributions import DESCRIBED, EDGE_SLACK, Distribution, trips_where
-from tripmosaic.operators.joins import look_up
+from tripmosaic.operators.joins import broadcast_if_small, look_up, narrowed_to
 from tripmosaic.operators.quantiles import group_quantiles, quantile_table
 from tripmosaic.operators.records import nan_as_null
 from tripmosaic.operators.reshape import stack, with_row_for_each
-from tripmosaic.sources.scratch import materialise
+from tripmosaic.sources.scratch import materialise, scratch_scope, temporary_copy
 from tripmosaic.sources.small import small_table
 
 # The measures whose histograms are drawn after cleaning.
@@ -95,30 +95,24 @@ def with_failed_test(raw: DataFrame) -> DataFrame:
 def rejected_records(raw: DataFrame) -> DataFrame:
     """Every record that strict cleaning removes, with all its raw columns and the reason.
 
-    Only the keys are shuffled to find the repeated trips. Each record needs its own ``trip_key``.
+    Invalid records need only a filter. Duplicates are found on the key columns alone, and just their
+    records are fetched, by ``trip_key``, of which each record needs its own.
     """
-    repeated = materialise(
-        cleaning.valid_records(raw)
-        .groupBy(*DUPLICATE_KEY)
-        .agg(*exprs("min(trip_key) AS first_key", "count(*) AS records"))
-        .where("records > 1")
-        .drop("records")
-    )
-    reason = first_match(
-        [("failed_column IS NULL", "'duplicate'"), ("failed_value IS NULL", "'missing'")],
-        otherwise="'out_of_range'",
-    )
-    return (
-        look_up(with_failed_test(raw), repeated, DUPLICATE_KEY, repeated.count())
-        .where("failed_column IS NOT NULL OR trip_key != first_key")
-        .selectExpr(
-            *raw.columns,
-            f"{reason} AS reason",
-            "failed_column",
-            "failed_value",
-            "IF(failed_column IS NULL, first_key, NULL) AS kept_trip_key",
-        )
-    )
+    keys = cleaning.valid_records(raw).select("trip_key", *DUPLICATE_KEY)
+    groups = keys.groupBy(*DUPLICATE_KEY).agg(*exprs("min(trip_key) AS kept_trip_key", "count(*) AS records"))
+    with temporary_copy(groups.where("records > 1").drop("records")) as repeated:
+        matched = look_up(keys, repeated, DUPLICATE_KEY, repeated.count())
+        losers = materialise(matched.where("trip_key != kept_trip_key").select("trip_key", "kept_trip_key"))
+    size = losers.count()
+    duplicates = narrowed_to(raw, losers, ["trip_key"], size).join(broadcast_if_small(losers, size), "trip_key")
+    return invalid_records(raw).union(duplicates.selectExpr(*raw.columns, "'duplicate'", "NULL", "NULL", "kept_trip_key"))
+
+
+def invalid_records(raw: DataFrame) -> DataFrame:
+    """The part of ``rejected_records`` that fails a test."""
+    reason = "IF(failed_value IS NULL, 'missing', 'out_of_range') AS reason"
+    failing = with_failed_test(raw).where("failed_column IS NOT NULL")
+    return failing.selectExpr(*raw.columns, reason, "failed_column", "failed_value", "bigint(NULL) AS kept_trip_key")
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
@@ -233,10 +227,11 @@ def compare_cap_methods(survivors: DataFrame) -> DataFrame:
 
 
 def approximate_caps(survivors: DataFrame, per_mille: Sequence[int] = ESTIMATED_PER_MILLE) -> DataFrame:
-    """Quartiles and cap candidates within a small rank error, in the pass that deduplicates."""
+    """Quartiles and cap candidates within a small rank error, from value counts that one pass makes."""
     probabilities = [level / 1000 for level in per_mille]
-    values = stack(survivors, CAPPED_MEASURES)
-    found = group_quantiles(values, ["measure"], probabilities, rank_error=RANK_ERROR)
+    with scratch_scope(survivors.sparkSession):
+        counts = Distribution.of(survivors, CAPPED_MEASURES).counts
+        found = group_quantiles(counts, ["measure"], probabilities, weight="trips", rank_error=RANK_ERROR)
     rows = []
     for measure in CAPPED_MEASURES:
         n, estimates = found.get((measure,), (0, [None] * len(per_mille)))

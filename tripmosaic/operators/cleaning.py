@@ -13,7 +13,7 @@ from tripmosaic.columns import (
     present,
     require_columns,
 )
-from tripmosaic.functions.expressions import double
+from tripmosaic.functions.expressions import double, exprs
 from tripmosaic.functions.validity import IS_PLAUSIBLE, IS_VALID
 from tripmosaic.operators.quantiles import group_quantiles
 from tripmosaic.operators.records import nan_as_null, with_duration
@@ -49,9 +49,10 @@ def first_record_per_trip(records: DataFrame, columns: Sequence[str] | None = No
     the trip was sent.
     """
     columns = columns or present(records, CLEANED_COLUMNS)
-    carried = dict.fromkeys(name for name in ("trip_key", *columns) if name not in DUPLICATE_KEY)
-    first = F.expr(f"min_by(struct({', '.join(carried)}), trip_key) AS record")
-    return records.groupBy(*DUPLICATE_KEY).agg(first).select(*DUPLICATE_KEY, "record.*").selectExpr(*columns)
+    carried = [name for name in columns if name not in ("trip_key", *DUPLICATE_KEY)]
+    # Spark aggregates numbers in a hash table, but sorts as soon as it carries a struct or a text.
+    first = exprs("min(trip_key) AS trip_key", *(f"min_by({name}, trip_key) AS {name}" for name in carried))
+    return records.groupBy(*DUPLICATE_KEY).agg(*first).selectExpr(*columns)
 
 
 def strict_survivors(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

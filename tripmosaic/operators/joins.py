@@ -11,6 +11,10 @@ from tripmosaic.sources.settings import shuffle_partitions
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS_PER_PARTITION = 4
 
+# The Bloom filter has this many words of 64 bits, and each key sets two bits of one word.
+FILTER_WORDS = 1_000_000
+MAX_FILTERED_ROWS = 32 * FILTER_WORDS
+
 
 def broadcast_if_small(table: DataFrame, table_rows: int) -> DataFrame:
     """Mark the smaller side of a join for broadcast, or else for a shuffle join.
@@ -23,14 +27,18 @@ def broadcast_if_small(table: DataFrame, table_rows: int) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, salt_by: str = "*"
 ) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that has one row per key and at most ``table_rows`` rows.
+    """Left-join ``rows`` to a ``table`` that has one row per key and at most ``table_rows`` rows."""
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_look_up(rows, table, keys, salt_by)
+
+
+def salted_look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str = "*") -> DataFrame:
+    """``look_up`` in a table of any size. Each key's rows are spread by a hash of ``salt_by``.
 
-    Where the table is too large to broadcast, each key's rows are spread by a hash of ``salt_by``.
     The table is repeated only for the salts that a key really uses, so a rare key costs nothing extra.
     """
     keys = list(keys)
-    if table_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), keys, "left")
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {salts}) AS _salt")
     spread = salted.select(*keys, "_salt").distinct().join(table, keys)
@@ -40,8 +48,15 @@ def look_up(
 def narrowed_to(stored: DataFrame, new: DataFrame, keys: Sequence[str], new_rows: int) -> DataFrame:
     """A superset of the stored rows that share a key with ``new``, to join the two afterwards.
 
-    A small delivery filters the store while it is scanned, which spares it the shuffle.
+    A small delivery filters the store while it is scanned, which spares it the shuffle. A larger one
+    does so through a Bloom filter of fixed size, until it would fill that.
     """
-    if new_rows > MAX_BROADCAST_ROWS:
+    if new_rows <= MAX_BROADCAST_ROWS:
+        return stored.join(F.broadcast(new.select(*keys)), list(keys), "left_semi")
+    if new_rows > MAX_FILTERED_ROWS:
         return stored
-    return stored.join(F.broadcast(new.select(*keys)), list(keys), "left_semi")
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {skip}) & 63))" for skip in (40, 50))
+    words = new.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return stored.select("*", word).join(F.broadcast(words), "_word").where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmosaic.columns import ddl
 from tripmosaic.functions.expressions import double, exprs, first_match
-from tripmosaic.sources.small import small_table
+from tripmosaic.sources.small import small_rows, small_table
 
 # Buckets per unit of log(1 + |value|), and parts per later split. Magnitudes beyond the widest
 # share one bucket, which bounds a group at 3.7 million buckets whatever its values.
@@ -127,7 +127,7 @@ def _first_spans(
     wanted = " OR ".join(f"({at} > first_rank - 1 AND {at} < last_rank + 1)" for at in positions)
 
     spans, totals = {}, {}
-    for bucket in buckets.where(wanted).collect():
+    for bucket in small_rows(buckets.where(wanted), "The quantiles of all groups"):
         group, span = tuple(bucket[key] for key in keys), _span_of(bucket)
         totals[group] = bucket.total
         for probability in probabilities:
@@ -156,5 +156,5 @@ def _narrower_spans(
         otherwise=f"floor((value - start) / (stop - start) * {RESOLUTION})",
     )
     parts = _ranked_buckets(inside, ["search_no", "wanted"], part)
-    found = parts.where("wanted BETWEEN first_rank AND last_rank").collect()
+    found = small_rows(parts.where("wanted BETWEEN first_rank AND last_rank"), "The quantiles of all groups")
     return {searches[row.search_no]: _span_of(row, unsettled[searches[row.search_no]].first) for row in found}

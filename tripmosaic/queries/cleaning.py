@@ -80,7 +80,7 @@ def minimum_fare_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles and caps, in a single pass that stores nothing."""
+    """Estimated quartiles and caps, in a single pass that keeps only value counts."""
     survivors = cleaning.strict_survivors(Dataset(spark, data_dir).raw(), CAPPED_MEASURES)
     return audits.approximate_caps(survivors)
 
