@@ -12,8 +12,14 @@ from tripmosaic.queries import features_sql
 from tripmosaic.sources.workspace import Workspace
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with clock changes, so that any dependence on the zone shows.
 
     The tests run thousands of tiny jobs, for which quick compilation matters more than quick code.
@@ -25,6 +31,7 @@ def spark():
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -36,13 +43,13 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest of the sample data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """A sample data folder with more trips than the samples and sketches hold."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,14 @@
 """The segmentation job from end to end, and its behaviour when started in parts."""
 
+import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_matches_sql, run_sql, sql_matrix
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql, sql_matrix
 from tests.samples import random_trips, trip, write_records
 from tripmosaic import cli
 from tripmosaic.columns import RAW_TYPES, RECORD_TYPES
@@ -17,8 +19,10 @@ from tripmosaic.errors import (
     MissingInputError,
     TooFewRowsError,
 )
+from tripmosaic.operators import scaling, segments
 from tripmosaic.operators.segments import MEAN_COLUMNS
-from tripmosaic.plans import scoring
+from tripmosaic.plans import modelling, scoring
+from tripmosaic.plans.modelling import LABEL_COLUMNS
 from tripmosaic.plans.segmentation import Segmentation
 from tripmosaic.queries import dataset_sql, features_sql, runs, segments_sql
 
@@ -32,6 +36,7 @@ THOROUGH_REPORTS = {
     *("top_categories", "demand_by_hour", "demand_by_weekday"),
     *("rule_audit", "cap_audit", "nonzero_audit", "remaining_nulls", "cleaned_statistics"),
     *("cleaned_histograms", "log_skew", "feature_statistics", "scaling_check", "feature_distributions"),
+    *("log_histograms", "scaling_histograms"),
 }
 WITH_LENIENT_SCALED = f"""{dataset_sql.WITH_LENIENT},
 features AS ({dataset_sql.encoded("lenient")}),
@@ -84,7 +89,7 @@ def test_stepwise_run(spark, any_dir, workspace):
 def test_training_then_scoring_from_the_saved_files(spark, any_dir, scaled_points, workspace):
     rows = sorted(runs.train_save_and_score(spark, any_dir, workspace.root).collect())
     history, feed = (np.array([row[1:] for row in rows if row[0] == name]) for name in ("trips", "trip_feed"))
-    np.testing.assert_allclose(history, sorted(workspace.read("labels").collect()))
+    np.testing.assert_allclose(history, sorted(workspace.read("labels").select(*LABEL_COLUMNS).collect()))
     means = brute_force.cluster_means(scaled_points, history[:, 1].astype(int))
     assert len(means) == 7 and brute_force.settled_share(scaled_points, history[:, 1].astype(int)) >= 0.99
     assert history[:, 2].sum() == pytest.approx(brute_force.nearest(scaled_points, means)[1].sum(), rel=1e-3)
@@ -92,7 +97,7 @@ def test_training_then_scoring_from_the_saved_files(spark, any_dir, scaled_point
 
     with_trained_model = segments_sql.SCORE_NEW_TRIPS
     for table in ("scaler", "centres"):
-        files = workspace.location(table).removeprefix("file:")
+        files = workspace.path(table)
         with_trained_model = with_trained_model.replace(f"saved_{table}", f"'{files}/*.parquet'")
     expected = run_sql(any_dir, f"SELECT trip_key, cluster, squared_distance FROM ({with_trained_model})")
     np.testing.assert_allclose(feed, sorted(expected.fetchall()))
@@ -138,6 +143,7 @@ def test_seven_distinct_trips_are_enough_and_six_are_not(workspace, tmp_path):
         return Segmentation(workspace, write_records(tmp_path / f"{kinds}.parquet", records)).run(range(2, 7))
 
     assert [row.trips for row in run(7)[6].collect()] == [4] * 7
+    assert workspace.read("fit_report").first().skipped_ks == [8, 9, 10]
     with pytest.raises(TooFewRowsError):
         run(6)
 
@@ -151,6 +157,34 @@ def test_preparing_other_trips_neither_changes_the_model_nor_passes_for_its_inpu
     assert scoring.load_model(workspace).scaler == scaler
 
 
+def test_tables_of_other_trips_with_the_same_keys_are_refused(workspace, tmp_path, monkeypatch):
+    first, second = (write_records(tmp_path / f"{n}.parquet", random_trips(60, seed=n)) for n in (1, 2))
+    Segmentation(workspace, first, k=2, sweep_ks=()).run([2, 3, 4, 5])
+    profiled = Mock(wraps=segments.SegmentProfile)
+    monkeypatch.setattr(segments, "SegmentProfile", profiled)
+    modelling.evaluate(workspace)
+    assert not re.search("Join|Exchange", profiled.call_args.args[0]._jdf.queryExecution().executedPlan().toString())
+    with pytest.raises(InputError, match="caps and features are of different trips"):
+        Segmentation(workspace, second).run([2, 4])
+    with pytest.raises(InputError, match="features and labels are of different trips"):
+        Segmentation(workspace, second).run([2, 3, 6])
+
+
+def test_a_second_run_replaces_every_output_at_its_fixed_path(spark, awkward_dir, workspace):
+    report = {row[:2]: row[2:] for row in runs.publish_run_outputs(spark, awkward_dir, workspace.root).collect()}
+    assert len(report) == 12
+    for run_no, table in enumerate(("trips", "trip_feed"), 1):
+        tables = re.sub(r"FROM trips\b", f"FROM {table}", dataset_sql.WITH_LENIENT)
+        figures = "SELECT count(*), min(trip_key), max(trip_key), max(trip_miles) FROM lenient"
+        (expected,) = run_sql(awkward_dir, f"{tables} {figures}").fetchall()
+        assert report[run_no, "cleaned"] == pytest.approx(expected)
+        assert report[run_no, "features"] == pytest.approx((*expected[:3], np.log1p(expected[3])))
+        assert report[run_no, "labels"] == (*report[run_no, "scaled"][:3], 6) == (*expected[:3], 6)
+    whole = scaling.transform_histograms(workspace.read("cleaned"), scoring.load_model(workspace).scaler).collect()
+    for name, left_out in (("log_histograms", "scaled"), ("scaling_histograms", "cleaned")):
+        assert_same_rows(workspace.read(name).collect(), [row for row in whole if row.stage != left_out])
+
+
 def test_command_line_from_a_file_without_keys_to_scoring(spark, tmp_path, workspace, capsys):
     raw = write_records(tmp_path / "raw.parquet", random_trips(300), RECORD_TYPES)
     where = ["--output", workspace.root]

@@ -1,4 +1,5 @@
 import logging
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,9 @@ from tests.samples import NOON, arrow_table, trip, write_records
 from tripmosaic.columns import RAW_TYPES, RECORD_TYPES
 from tripmosaic.errors import InputError, MissingInputError
 from tripmosaic.parallel import run_together
+from tripmosaic.plans.importing import import_files
 from tripmosaic.plans.merging import MergeReport, TripStore
+from tripmosaic.plans.preparation import clean_strictly
 from tripmosaic.queries import cleaning, cleaning_sql, exploration
 from tripmosaic.sources import scratch, small
 from tripmosaic.sources.raw import read_raw
@@ -19,7 +22,7 @@ from tripmosaic.sources.workspace import MARKER
 
 def unfinish(workspace, table: str) -> None:
     """Make a table's last write look as if it had been stopped just before its end."""
-    Path(workspace.location(table).removeprefix("file:"), MARKER).unlink()
+    max(Path(workspace.path(table)).rglob(f"{MARKER}-*")).unlink()
 
 
 def test_files_without_keys_are_numbered_in_file_order_and_matched_in_any_case(spark, tmp_path):
@@ -33,6 +36,35 @@ def test_files_without_keys_are_numbered_in_file_order_and_matched_in_any_case(s
     assert [row.trip_miles for row in raw.orderBy("trip_key").collect()] == [1, 2, 3, 4, 5]
 
 
+def test_a_folder_of_mixed_layouts_keeps_every_column(spark, tmp_path, caplog):
+    older = {name: kind for name, kind in reversed(RAW_TYPES.items()) if name != "bcf"} | {"trip_time": "int"}
+    write_records(tmp_path / "a [old].parquet", [trip(1)], older)
+    write_records(tmp_path / "b.parquet", [trip(2, trip_time=2**40)])
+    with caplog.at_level(logging.INFO, "tripmosaic"):
+        raw = read_raw(spark, str(tmp_path))
+    assert raw.dtypes == list(RAW_TYPES.items())
+    assert sorted(raw.select("trip_key", "bcf", "trip_time").collect()) == [(1, None, 600), (2, 0.3, 2**40)]
+    assert "absent ['bcf']" in caplog.text and "absent []" in caplog.text
+
+
+def test_imported_records_keep_their_keys_and_can_be_cleaned(spark, workspace, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_records(inbox / "may +1%.parquet", [trip(1), trip(1), trip(2, bcf=math.nan)], RECORD_TYPES)
+    first = sorted(import_files(workspace, str(inbox)).collect())
+    assert [(row.source_file, row.row_no, row.bcf) for row in first] == [
+        ("may +1%", row_no, bcf) for row_no, bcf in enumerate([0.3, 0.3, None])
+    ]
+    write_records(inbox / "april.parquet", [trip(3)], {k: v for k, v in RECORD_TYPES.items() if k != "airport_fee"})
+    for _ in range(2):
+        april, *may = sorted(import_files(workspace, str(inbox)).collect())
+        assert may == first and april.airport_fee is None
+    assert may[0].trip_key < may[1].trip_key < may[2].trip_key < april.trip_key
+    cleaned = clean_strictly(workspace, workspace.path("imported"))
+    assert {row.trip_key for row in cleaned.collect()} == {may[0].trip_key, may[2].trip_key, april.trip_key}
+    with pytest.raises(MissingInputError):
+        import_files(workspace, str(tmp_path / "absent"))
+
+
 def test_loading_reports_dropped_and_absent_columns(spark, awkward_dir, caplog):
     with caplog.at_level(logging.INFO, "tripmosaic"):
         exploration.load_trip_files(spark, awkward_dir)
@@ -55,6 +87,8 @@ def test_a_write_replaces_the_table_only_once_it_is_complete(spark, workspace):
     with pytest.raises(PySparkException):
         workspace.write("table", spark.range(9).where("assert_true(id < 8) IS NULL"))
     assert sorted(workspace.read("table").collect()) == [(1,), (2,)]
+    assert sorted(spark.read.parquet(f"{workspace.root}/table").collect()) == [(1,), (2,)]
+    assert pq.read_table(f"{workspace.root}/table").num_rows == 2
 
 
 def test_tables_that_belong_together_are_replaced_together(spark, workspace):

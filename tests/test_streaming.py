@@ -9,6 +9,7 @@ from tripmosaic.columns import FEED_TYPES, RECORD_TYPES
 from tripmosaic.errors import MissingInputError
 from tripmosaic.queries import streams_sql
 from tripmosaic.queries.dataset import Dataset
+from tripmosaic.sources.ledger import DailyLedger
 from tripmosaic.sources.workspace import Workspace
 from tripmosaic.streaming import monitors, trips
 from tripmosaic.streaming.feed import Feed
@@ -28,11 +29,10 @@ JOBS = [
 class FailingWorkspace(Workspace):
     """Stops the stream after the second batch has stored something, before the batch is committed."""
 
-    def save(self, table, writer, number=None, **naming):
-        folder = super().save(table, writer, number, **naming)
-        if number == 1:
+    def publish(self, draft, table, origin=None):
+        super().publish(draft, table, origin)
+        if "entry=000001" in table:
             raise OSError("made-up outage")
-        return folder
 
 
 @pytest.mark.parametrize(("job", "needs", "sql"), JOBS)
@@ -66,6 +66,21 @@ def test_a_lower_key_takes_over_and_rejects_are_kept_once(workspace, tmp_path, n
     assert trips.quarantined(workspace).select("trip_key", "failed_column").collect() == [(1, "tips")]
 
 
+def test_after_dozens_of_batches_one_opens_only_its_own_days_in_a_few_entries(spark, workspace):
+    def batch(keys: range):
+        return spark.range(keys.start, keys.stop, 1, 1).selectExpr("id AS trip_key", "string(id DIV 4) AS day")
+
+    ledger = DailyLedger(workspace, "seen", batch(range(0)).schema, fanout=3)
+    for number in range(25):
+        ledger.add_unseen(batch(range(2 * number, 2 * number + 3)), number)
+    assert [entry.level for entry in ledger.entries()] == [2, 2, 1, 1, 0]
+    assert ledger.add_unseen(batch(range(48, 51)), 24).count() == 2
+    assert sorted(row.trip_key for row in spark.read.parquet(workspace.path("seen")).collect()) == list(range(51))
+    earlier = ledger.earlier(batch(range(9, 10)), 25, ["trip_key"])
+    assert earlier.collect() == [(9, "2")]
+    assert [name.split("/")[-2] for name in earlier.inputFiles()] == ["day=2"]
+
+
 def test_records_without_a_key_stop_the_stream_rather_than_count_as_copies(workspace, tmp_path):
     path = write_records(tmp_path / "keyless.parquet", [trip(1), trip(2)], RECORD_TYPES)
     with pytest.raises(StreamingQueryException, match="no trip_key"):

@@ -13,6 +13,7 @@ from tripmosaic.clustering.selection import SWEEP_KS
 from tripmosaic.errors import InputError
 from tripmosaic.operators.sampling import SEED
 from tripmosaic.plans import scoring
+from tripmosaic.plans.importing import import_files
 from tripmosaic.plans.merging import TripStore
 from tripmosaic.plans.segmentation import STEPS, Segmentation
 from tripmosaic.queries.catalogue import all_queries
@@ -62,6 +63,12 @@ def _score(options: argparse.Namespace) -> None:
     _print(labels.groupBy("cluster").count().orderBy("cluster"))
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Add new raw files, which need no trip id, to the table of imported records."""
+    records = import_files(Workspace(_session(), options.output), *options.data)
+    _print(records.groupBy("source_file").count().orderBy("source_file"))
+
+
 def _merge(options: argparse.Namespace) -> None:
     """Merge a delivery into the store of trips and refresh its cleaned table."""
     store = TripStore(Workspace(_session(), options.output))
@@ -86,9 +93,9 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _show(options: argparse.Namespace) -> None:
-    """Print where a stored table's current files are, and its first rows."""
+    """Print where a stored table is, and its first rows."""
     workspace = Workspace(_session(), options.output)
-    print(workspace.location(options.table))
+    print(workspace.path(options.table))
     _print(workspace.read(options.table))
 
 
@@ -137,6 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--data", required=True, help="raw trips")
     score.add_argument("--output", required=True, help="the workspace for the labels")
 
+    importing = command("import", _import)
+    importing.add_argument("--data", required=True, nargs="+", help="raw files, folders or globs")
+    importing.add_argument("--output", required=True, help="the workspace of the imported records")
+
     merge = command("merge", _merge)
     merge.add_argument("--data", required=True, help="raw trips")
     merge.add_argument("--name", required=True, help="the delivery's name, kept with its trips")

@@ -25,4 +25,7 @@ def month_start(timestamp: str) -> str:
 
 TRIP_DURATION = minutes_between("pickup_datetime", "dropoff_datetime")
 PICKUP_MONTH = month_start("pickup_datetime")
-RECEIVED_MONTH = month_start("received_at")
+
+# The partition columns of daily ledgers.
+PICKUP_DAY = "string(date(pickup_datetime)) AS day"
+RECEIVED_DAY = "string(date(received_at)) AS day"

@@ -153,6 +153,19 @@ def transform_histograms(cleaned: DataFrame, scaler: Scaler) -> DataFrame:
     return Distribution.of(cleaned, LOGGED_MEASURES).at_stages(stages).histogram()
 
 
+def log_histograms(cleaned: DataFrame) -> DataFrame:
+    """The first two stages of ``transform_histograms``, which need no scaler."""
+    stages = {"cleaned": "value", "log": "log1p(value)"}
+    return Distribution.of(cleaned, LOGGED_MEASURES).at_stages(stages).histogram()
+
+
+def scaling_histograms(features: DataFrame, scaler: Scaler) -> DataFrame:
+    """The last two stages of ``transform_histograms``, from the features alone."""
+    logged = features.selectExpr(*(f"log_{measure} AS {measure}" for measure in LOGGED_MEASURES))
+    scaled = first_match((f"measure = '{s.measure}'", s.scale("value")) for s in scaler.scales)
+    return Distribution.of(logged, LOGGED_MEASURES).at_stages({"log": "value", "scaled": scaled}).histogram()
+
+
 def feature_distributions(features: DataFrame, scaler: Scaler) -> DataFrame:
     """Bars or a histogram of each final feature, before and after scaling."""
     cases = ((f"feature = '{scale.feature}'", scale.scale("value")) for scale in scaler.scales)

@@ -83,11 +83,6 @@ class SegmentProfile:
         self.metrics = metrics
         self.distribution = Distribution.of(labelled, metrics, by=["cluster"])
 
-    def trips(self) -> int:
-        """How many trips are described."""
-        sizes = self.distribution.landmarks.where(f"measure = '{self.metrics[0]}'")
-        return sum(cluster.total for cluster in sizes.collect())
-
     def means_and_medians(self) -> DataFrame:
         cells = (
             f"max(IF(measure = '{metric}', {statistic}, NULL)) AS {metric}_{statistic}"

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmosaic.columns import CLEANED_TYPES, DUPLICATE_KEY, ddl
+from tripmosaic.functions.clock import PICKUP_DAY
 from tripmosaic.functions.validity import IS_VALID
 from tripmosaic.operators import cleaning
-from tripmosaic.operators.joins import narrowed_to
 from tripmosaic.plans.preparation import caps_table
-from tripmosaic.sources.ledger import Ledger
+from tripmosaic.sources.ledger import DailyLedger
 from tripmosaic.sources.raw import read_raw
 from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
@@ -33,25 +33,24 @@ class MergeReport:
 class TripStore:
     """Valid, distinct and uncapped trips, keyed by their delivery's name and their ``trip_key`` in it.
 
-    A merge appends only the new trips and never rewrites stored ones. Values are kept uncapped
+    A merge reads only the days that a delivery touches and appends the new trips. Values stay uncapped
     because the caps move with every delivery, and the duplicate key must not.
     """
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
-        schema = StructType.fromDDL(ddl({"source_table": "string", **CLEANED_TYPES}))
-        self.ledger = Ledger(workspace, "store", schema)
+        schema = StructType.fromDDL(ddl({"source_table": "string", **CLEANED_TYPES, "day": "string"}))
+        self.ledger = DailyLedger(workspace, "store", schema)
 
     def merge(self, raw_path: str, source: str) -> MergeReport:
         """Insert a delivery's valid trips that are not stored yet. Repeating it changes nothing."""
         raw = read_raw(self.workspace.spark, raw_path)
         records, valid = cleaning.testable(raw).selectExpr("count(*)", f"count_if({IS_VALID})").first()
-        new = cleaning.strict_survivors(raw).withColumn("source_table", F.lit(source))
-        entries = self.ledger.numbers()
-        if entries:
-            known = narrowed_to(self.ledger.read(), cleaning.valid_records(raw), DUPLICATE_KEY, valid)
+        new = cleaning.strict_survivors(raw).withColumn("source_table", F.lit(source)).selectExpr("*", PICKUP_DAY)
+        if number := self.ledger.next_number():
+            known = self.ledger.earlier(cleaning.valid_records(raw).selectExpr("*", PICKUP_DAY), number, DUPLICATE_KEY)
             new = new.join(known, list(DUPLICATE_KEY), "left_anti")
-        inserted = self.ledger.add(new, max(entries, default=-1) + 1).count()
+        inserted = self.ledger.add(new, number).count()
 
         report = MergeReport(source, inserted, valid - inserted, records - valid)
         log.info("%s", report)
@@ -61,7 +60,7 @@ class TripStore:
 
     def refresh_cleaned(self) -> DataFrame:
         """Take the caps anew over the whole store and replace ``store_cleaned`` and ``store_caps``."""
-        trips = self.ledger.read()
+        trips = self.ledger.read().drop("day")
         caps = cleaning.fit_caps(trips)
         tables = {
             "store_cleaned": cleaning.apply_caps(trips, caps),

@@ -4,17 +4,18 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmosaic.clustering import kmeans, pca, selection
 from tripmosaic.clustering.blocks import PointBlocks
 from tripmosaic.clustering.centres import SEGMENTS, Centres
 from tripmosaic.clustering.silhouette import Silhouette, euclidean_silhouettes
 from tripmosaic.columns import FEATURES, require_columns
-from tripmosaic.errors import InputError
 from tripmosaic.functions.naming import LABEL_RULES
 from tripmosaic.operators import segments
 from tripmosaic.operators.features import with_original_units
 from tripmosaic.operators.sampling import SEED
+from tripmosaic.operators.scaling import Scaler
 from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
 
@@ -29,17 +30,23 @@ def train(
     """Store the best of twenty fits as ``centres``, with its ``fit_report``; return its ``labels``.
 
     Given ``sweep_ks``, ten starts for each are fitted in the same passes and stored as ``sweep``.
-    The sweep is evidence only: it never changes ``k``. The centres get their own copy of the scaler,
-    ``model_scaler``, so that scoring stays right if the scaling step is run again.
+    The sweep is evidence only: it never changes ``k``, and those of its k that exceed the distinct points
+    are named in the report as ``skipped_ks``. The centres get their own copy of the scaler,
+    ``model_scaler``, so that scoring stays right if the scaling step is run again. The stored labels
+    carry the unscaled features, which spares the evaluation a join.
     """
     spark = workspace.spark
     scaled = workspace.read("scaled", needed_by="Modelling")
+    origin = workspace.origin("scaled")
     starts = {**dict.fromkeys(sweep_ks, kmeans.SWEEP_STARTS), k: kmeans.FINAL_STARTS}
     with PointBlocks(scaled, seed=seed) as points:
-        fits = kmeans.fit_kmeans(points, starts, required_k=k)
+        fits = kmeans.fit_kmeans(points, starts, required_k=k, with_momentum=set(sweep_ks) - {k})
         final = kmeans.best_of(fits[k])
         swept = [kmeans.best_of(fits[size][: kmeans.SWEEP_STARTS]) for size in sweep_ks if size in fits]
+        swept = kmeans.never_rising(points, swept)
         silhouette, *swept_silhouettes = euclidean_silhouettes(points, [final, *swept])
+    if skipped := [size for size in sweep_ks if size not in fits]:
+        log.warning("There are too few distinct points to try k = %s", skipped)
     log.info(
         "k = %d: inertia %.1f, silhouette %s, cluster sizes %s",
         k,
@@ -50,14 +57,17 @@ def train(
     if swept:
         store_sweep(workspace, selection.elbow_table(spark, swept, swept_silhouettes))
     centres = Centres(final.centres)
+    labelled = centres.assign(scaled).select(*LABEL_COLUMNS, *FEATURES)
     tables = {
-        "labels": centres.assign(scaled).select(*LABEL_COLUMNS),
+        "labels": labelled.select(*LABEL_COLUMNS),
         "centres": centres.to_table(spark),
-        "fit_report": _fit_report(spark, final, silhouette),
+        "fit_report": _fit_report(spark, final, silhouette, skipped),
     }
     if workspace.has("scaler"):
         tables["model_scaler"] = workspace.read("scaler")
-    return workspace.write_all(tables)["labels"]
+        unscaled = Scaler.from_table(tables["model_scaler"]).inverse_transform(labelled)
+        tables["labels"] = unscaled.withColumn("hour_of_day", F.expr("int(rint(hour_of_day))"))
+    return workspace.write_all(tables, origin)["labels"].select(*LABEL_COLUMNS)
 
 
 def store_sweep(workspace: Workspace, sweep: DataFrame) -> DataFrame:
@@ -92,22 +102,28 @@ def project(workspace: Workspace, seed: int = SEED) -> DataFrame:
 
 
 def evaluate(workspace: Workspace, rules: Mapping[str, str] = LABEL_RULES) -> DataFrame:
-    """Store the profile, box, size and radar tables of the labelled trips; return ``segments``."""
+    """Store the profile, box, size and radar tables of the labelled trips; return ``segments``.
+
+    Labels that do not carry their features are joined to them.
+    """
     labels = workspace.read("labels", needed_by="Evaluation")
     encoded = workspace.read("features", needed_by="Evaluation")
     require_columns(labels, ("trip_key", "cluster"), "Evaluation")
     require_columns(encoded, ("trip_key", *FEATURES), "Evaluation")
-    profile = segments.SegmentProfile(with_original_units(encoded.join(labels, "trip_key")))
-    if profile.trips() != labels.count():
-        raise InputError("The stored labels and features are of different trips; scale and model again")
-    stored = workspace.write_all({"profile": profile.means_and_medians(), "segment_boxes": profile.boxes()})
+    origin = workspace.common_origin("features", "labels")
+    if not set(FEATURES) <= set(labels.columns):
+        labels = encoded.join(labels.select("trip_key", "cluster"), "trip_key")
+    profile = segments.SegmentProfile(with_original_units(labels))
+    reports = {"profile": profile.means_and_medians(), "segment_boxes": profile.boxes()}
+    stored = workspace.write_all(reports, origin)
     summary = segments.summarise(stored["profile"], rules)
     stored = workspace.write_all(
         {
             "segments": summary,
             "radar": segments.radar(summary),
             "sizes": segments.with_size_balance(summary.select("cluster", "trips", "share_pct")),
-        }
+        },
+        origin,
     )
     if balance := stored["sizes"].first():
         log.info("Size balance %.3f: %s", balance.size_balance, balance.verdict)
@@ -124,11 +140,11 @@ def summarise_run(workspace: Workspace) -> DataFrame:
     return workspace.write("summary", summary.orderBy("cluster"))
 
 
-def _fit_report(spark: SparkSession, fit: kmeans.Fit, silhouette: Silhouette) -> DataFrame:
+def _fit_report(spark: SparkSession, fit: kmeans.Fit, silhouette: Silhouette, skipped: list[int]) -> DataFrame:
     clusters = zip(fit.sizes, fit.inertias, fit.centres.tolist(), silhouette.by_cluster, strict=True)
     return small_table(
         spark,
-        [(number, *cluster, silhouette.overall) for number, cluster in enumerate(clusters)],
+        [(number, *cluster, silhouette.overall, skipped) for number, cluster in enumerate(clusters)],
         "cluster int, trips bigint, inertia double, centre array<double>,"
-        " cluster_silhouette double, silhouette double",
+        " cluster_silhouette double, silhouette double, skipped_ks array<int>",
     )

@@ -49,21 +49,21 @@ def clean_leniently(workspace: Workspace, raw_path: str) -> DataFrame:
             }
         )["cleaned"]
     profile = audits.CleanedProfile(cleaned)
-    workspace.write_all(
-        {"cleaned_statistics": profile.describe(), "cleaned_histograms": profile.histograms()}
-    )
+    reports = {"cleaned_statistics": profile.describe(), "cleaned_histograms": profile.histograms()}
+    workspace.write_all(reports, workspace.origin("cleaned"))
     return cleaned
 
 
 def build_features(workspace: Workspace, reports: bool = False) -> DataFrame:
-    """Store the seven ``features``; on request also the skew and statistics of all candidates."""
+    """Store the seven ``features``; on request also skew, histograms and the statistics of all candidates."""
     cleaned = workspace.read("cleaned", needed_by="Feature encoding")
     require_columns(cleaned, ("trip_key", *FEATURE_SOURCES, *EXTRA_SOURCES), "Feature encoding")
     tables = {"features": features.encode(cleaned)}
     if reports:
         tables["log_skew"] = features.skew_before_and_after_log(cleaned)
         tables["feature_statistics"] = features.describe(features.encode(cleaned, CANDIDATE_FEATURES))
-    return workspace.write_all(tables)["features"]
+        tables["log_histograms"] = scaling.log_histograms(cleaned)
+    return workspace.write_all(tables, workspace.origin("cleaned"))["features"]
 
 
 def scale_features(
@@ -76,6 +76,7 @@ def scale_features(
     """
     encoded = workspace.read("features", needed_by="Scaling")
     require_columns(encoded, ("trip_key", *FEATURES), "Scaling")
+    origin = workspace.common_origin("caps", "features")
     if sample_size is not None:
         rows = encoded.count()
         if rows < sample_size:
@@ -90,4 +91,5 @@ def scale_features(
     if reports:
         tables["scaling_check"] = scaling.verify(scaled, scaler)
         tables["feature_distributions"] = scaling.feature_distributions(encoded, scaler)
-    return workspace.write_all(tables)["scaled"]
+        tables["scaling_histograms"] = scaling.scaling_histograms(encoded, scaler)
+    return workspace.write_all(tables, origin)["scaled"]

@@ -11,6 +11,7 @@ from tripmosaic.clustering.selection import SWEEP_KS
 from tripmosaic.errors import MissingInputError
 from tripmosaic.operators.sampling import SEED
 from tripmosaic.plans import exploration, modelling, preparation
+from tripmosaic.sources.scratch import scratch_scope
 from tripmosaic.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -74,7 +75,8 @@ class Segmentation:
             title = f"Step {step} ({STEPS[step]})"
             log.info("%s starts", title)
             try:
-                table = getattr(self, STEPS[step])()
+                with scratch_scope(self.workspace.spark):
+                    table = getattr(self, STEPS[step])()
             except MissingInputError as error:
                 raise MissingInputError(error.path, title) from None
             yield step, table

@@ -14,6 +14,16 @@ from tripmosaic.queries.dataset import Dataset
 from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
 
+# The outputs that other tools read most, each with the column whose maximum tells one run from another.
+PUBLISHED_OUTPUTS = {
+    "cleaned": "trip_miles",
+    "features": "log_trip_miles",
+    "scaled": "log_trip_miles",
+    "labels": "cluster",
+    "log_histograms": "trips",
+    "scaling_histograms": "trips",
+}
+
 
 def segmentation_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -33,6 +43,21 @@ def segmentation_stepwise_run(
     return folder.read("summary")
 
 
+def publish_run_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run thoroughly on the history and then on the feed, and tell what plain Parquet readers see after each."""
+    data, folder, rows = Dataset(spark, data_dir), Workspace(spark, output_dir).root, []
+    for run_no, table in enumerate(("trips", "trip_feed"), 1):
+        for step in STEPS:
+            Segmentation(Workspace(spark, folder), data.path(table), thorough=True).run([step])
+        for name, column in PUBLISHED_OUTPUTS.items():
+            output = spark.read.parquet(f"{folder}/{name}")
+            key = "trip_key" if "trip_key" in output.columns else "NULL"
+            figures = output.selectExpr("count(*)", f"min({key})", f"max({key})", f"double(max({column}))")
+            rows.append((run_no, name, *figures.first()))
+    schema = "run_no int, output_name string, stored_rows bigint, min_key bigint, max_key bigint, max_value double"
+    return small_table(spark, rows, schema)
+
+
 def train_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the trips, fit the seven clusters, and store the model with every trip's label."""
     job = Dataset(spark, data_dir).segmentation(output_dir)

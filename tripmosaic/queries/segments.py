@@ -37,7 +37,7 @@ def evaluate_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace.write_all(
         {
             "features": labelled.select("trip_key", *FEATURES),
-            "labels": labelled.select(*modelling.LABEL_COLUMNS),
+            "labels": labelled.select(*modelling.LABEL_COLUMNS, *FEATURES),
         }
     )
     return modelling.evaluate(workspace)

@@ -19,3 +19,21 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The names and types of a Parquet file's columns, as text, from its footer alone."""
+    parquet = spark._jvm.org.apache.parquet
+    no_row_groups = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    footer = parquet.hadoop.ParquetFileReader.readFooter(
+        spark._jsc.hadoopConfiguration(), locate(spark, path)[1], no_row_groups
+    )
+    return footer.getFileMetaData().getSchema().getFields().toString()

@@ -1,47 +1,126 @@
 """A table that only grows: all finished writes together, rather than the latest one."""
 
+import re
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tripmosaic.columns import present
-from tripmosaic.sources.small import small_table
-from tripmosaic.sources.workspace import Workspace
+from tripmosaic.operators.joins import narrowed_to
+from tripmosaic.sources.files import matching
+from tripmosaic.sources.small import small_rows, small_table
+from tripmosaic.sources.workspace import MARKER, Workspace
+
+FANOUT = 8
+ENTRY = re.compile(rf"/entry=(\d+)-(\d+)-level(\d+)/{MARKER}")
+
+
+class Entry(NamedTuple):
+    """The rows that were added under the numbers ``first`` to ``last``, folded ``level`` times."""
+
+    first: int
+    last: int
+    level: int
+
+    @property
+    def name(self) -> str:
+        return f"entry={self.first:06d}-{self.last:06d}-level{self.level}"
 
 
 class Ledger:
     """Numbered entries, each of which appears whole or not at all and is never written twice.
 
-    That makes adding a delivery or a micro-batch safe to repeat after a stop.
+    That makes adding a delivery or a micro-batch safe to repeat after a stop. Every ``fanout`` older
+    entries of a level are folded into one, through ``condense``, so their number grows only logarithmically.
     """
 
-    def __init__(self, workspace: Workspace, table: str, schema: StructType, partition_by: str | None = None):
+    partition_by: tuple[str, ...] = ()
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        table: str,
+        schema: StructType,
+        fanout: int | None = FANOUT,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.workspace = workspace
         self.table = table
         self.schema = schema
-        self.partition_by = [partition_by] if partition_by else []
+        self.fanout = fanout
+        self.condense = condense
+
+    def entries(self) -> list[Entry]:
+        """The finished entries in order, without any that a stopped fold has left behind."""
+        markers = matching(self.workspace.spark, f"{self.workspace.path(self.table)}/entry=*/{MARKER}-*")
+        found, live = (Entry(*map(int, ENTRY.search(marker).groups())) for marker in markers), []
+        for entry in sorted(found, key=lambda entry: (entry.first, -entry.last)):
+            if not live or entry.first > live[-1].last:
+                live.append(entry)
+        return live
 
-    def numbers(self) -> list[int]:
-        return list(self.workspace.finished_writes(self.table))
+    def next_number(self) -> int:
+        return max((entry.last + 1 for entry in self.entries()), default=0)
 
-    def add(self, rows: DataFrame, number: int) -> DataFrame:
-        """Write entry ``number`` unless it is there already, and return it as stored.
+    def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Write the next entry, or entry ``number`` unless it is the last already, and return it as stored.
 
         Columns of the ledger that ``rows`` lacks are null.
         """
-        if number not in self.numbers():
-            given = present(rows, self.schema.names)
-            writer = rows.select(given).write.partitionBy(*self.partition_by)
-            self.workspace.save(self.table, writer.format("parquet"), number, prefix="entry=")
-        return self._read([number])
+        due = self.next_number()
+        entry = Entry(due, due, 0) if number is None else Entry(number, number, 0)
+        if entry.first >= due:
+            self._write(rows.select(present(rows, self.schema.names)), entry)
+        self._fold(self.entries()[:-1])
+        return self._read(self._folders([entry]))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all entries, or of those with a number below ``before``."""
-        return self._read([number for number in self.numbers() if before is None or number < before])
+    def read(self) -> DataFrame:
+        """The rows of all entries. The result is valid until the next ``add``."""
+        return self._read(self._folders(self.entries()))
 
-    def _read(self, numbers: list[int]) -> DataFrame:
+    def _fold(self, older: list[Entry]) -> None:
+        while self.fanout and len(due := [entry for entry in older if entry.level == older[-1].level]) >= self.fanout:
+            folded = Entry(due[0].first, due[-1].last, due[0].level + 1)
+            self._write(self.condense(self._read(self._folders(due))), folded)
+            for entry in due:
+                self.workspace.set_aside(f"{self.table}/{entry.name}")
+            older = [*older[: -len(due)], folded]
+
+    def _write(self, rows: DataFrame, entry: Entry) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        draft = self.workspace.draft(rows.write.partitionBy(*self.partition_by).format("parquet"))
+        self.workspace.publish(draft, f"{self.table}/{entry.name}")
+
+    def _folders(self, entries: Collection[Entry]) -> list[str]:
+        return [self.workspace.path(f"{self.table}/{entry.name}") for entry in entries]
+
+    def _read(self, folders: list[str]) -> DataFrame:
         spark = self.workspace.spark
-        if not numbers:
+        if not folders:
             return small_table(spark, [], self.schema.toDDL())
-        folders = self.workspace.finished_writes(self.table)
         reader = spark.read.schema(self.schema).option("basePath", self.workspace.path(self.table))
-        return reader.parquet(*(folders[number] for number in numbers)).select(self.schema.names)
+        return reader.parquet(*folders).select(self.schema.names)
+
+
+class DailyLedger(Ledger):
+    """A ledger partitioned by a text column ``day`` that is equal on all rows with the same key."""
+
+    partition_by = ("day",)
+
+    def earlier(self, batch: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
+        """Rows of entries before ``number`` that may share a key with the batch. Other days are not opened."""
+        days = dict(small_rows(batch.groupBy("day").count(), "A calendar"))
+        entries = self._folders([entry for entry in self.entries() if entry.last < number])
+        stored = (day for entry in entries for day in matching(self.workspace.spark, f"{entry}/day=*"))
+        touched = self._read([folder for folder in stored if folder.rpartition("=")[2] in days])
+        return narrowed_to(touched, batch, keys, sum(days.values()))
+
+    def add_unseen(self, batch: DataFrame, number: int) -> DataFrame:
+        """Append and return one copy of each record whose ``trip_key`` no earlier entry has."""
+        unseen = batch.dropDuplicates(["trip_key"])
+        if number > 0:
+            unseen = unseen.join(self.earlier(batch, number, ["trip_key"]), "trip_key", "left_anti")
+        return self.add(unseen, number)

@@ -1,22 +1,28 @@
 """Read raw trip files against the declared layout."""
 
 import logging
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmosaic.columns import FEED_TYPES, RAW_TYPES, USED_COLUMNS
+from tripmosaic.columns import FEED_TYPES, RAW_TYPES, USED_COLUMNS, present
 from tripmosaic.errors import MissingInputError
 from tripmosaic.operators.joins import look_up
 from tripmosaic.operators.records import normalise
+from tripmosaic.sources.files import parquet_layout
 
 log = logging.getLogger(__name__)
 
 # A derived trip_key holds the row's position in its low bits and the file's number above them.
 ROW_BITS = 36
+FOOTERS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -37,13 +43,24 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def raw_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files of a file, folder or glob, sorted."""
+    return sorted(map(unquote, read_parquet(spark, path).inputFiles()))
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The declared columns that a raw file has, under their declared names and types.
+    """The declared columns that any of the raw files has, under their declared names and types.
 
-    Names match in any case and order; unknown columns are left out and absent ones stay absent.
-    Files without a ``trip_key`` get one that follows file name and row order.
+    Names match in any case and order, and files may differ in layout. Unknown columns are left out, and
+    those that no file has stay absent. Unless all files have a ``trip_key``, rows get one that follows
+    file name and row order.
     """
-    return _conform(read_parquet(spark, path))
+    return _combined(_by_layout(spark, path))
+
+
+def read_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Like ``read_raw`` for a list of files, but with each row's ``_file`` and ``_row`` instead of a new key."""
+    return _union(_read_groups(spark, files))
 
 
 def layout_of(stored: DataFrame) -> Layout:
@@ -57,38 +74,56 @@ def layout_of(stored: DataFrame) -> Layout:
 def load_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Raw files of differing layouts as one table, told apart by ``source_table``.
 
-    A column that a file lacks is null in its rows. What was dropped and absent is logged per file.
+    A column that a file lacks is null in its rows. What was dropped and absent is logged per layout.
     """
     parts = []
     for source, path in paths.items():
-        stored = read_parquet(spark, path)
-        layout = layout_of(stored)
-        log.info("%s: dropped %s; absent %s", path, list(layout.dropped), list(layout.absent))
-        columns = [
-            f"CAST(NULL AS {RAW_TYPES[name]}) AS {name}" if name in layout.absent else name
-            for name in USED_COLUMNS
-        ]
-        parts.append(_conform(stored).selectExpr(f"'{source}' AS source_table", "trip_key", *columns))
+        raw = read_raw(spark, path)
+        columns = (name if name in raw.columns else f"CAST(NULL AS {RAW_TYPES[name]}) AS {name}" for name in USED_COLUMNS)
+        parts.append(raw.selectExpr(f"'{source}' AS source_table", "trip_key", *columns))
     return normalise(reduce(DataFrame.unionByName, parts))
 
 
+def _by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One table per layout. Spark alone would take the first file's layout for that of all."""
+    stored = read_parquet(spark, path)
+    files = stored.inputFiles()
+    return _read_groups(spark, sorted(map(unquote, files))) if len(files) > 1 else [stored]
+
+
+def _read_groups(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
+    groups = {}
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, layout in zip(files, pool.map(partial(parquet_layout, spark), files), strict=True):
+            groups.setdefault(layout, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    return [spark.read.parquet(*group) for group in groups.values()]
+
+
+def _union(layouts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_conform, layouts))
+
+
+def _combined(layouts: Sequence[DataFrame]) -> DataFrame:
+    rows = _union(layouts)
+    if not all("trip_key" in map(str.lower, stored.columns) for stored in layouts):
+        rows = _with_file_order_key(rows, sum(len(stored.inputFiles()) for stored in layouts))
+    return rows.selectExpr(*present(rows, FEED_TYPES))
+
+
 def _conform(stored: DataFrame) -> DataFrame:
-    if "trip_key" not in (name.lower() for name in stored.columns):
-        stored = _with_file_order_key(stored)
+    layout, files = layout_of(stored), stored.inputFiles()
+    log.info("%d file(s) like %s: dropped %s; absent %s", len(files), min(files), [*layout.dropped], [*layout.absent])
     spelling = {name.lower(): name for name in stored.columns}
     return stored.selectExpr(
-        *(
-            f"CAST({spelling[name]} AS {kind}) AS {name}"
-            for name, kind in FEED_TYPES.items()
-            if name in spelling
-        )
+        *(f"CAST({spelling[name]} AS {kind}) AS {name}" for name, kind in FEED_TYPES.items() if name in spelling),
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file",
+        "_metadata.row_index AS _row",
     )
 
 
-def _with_file_order_key(stored: DataFrame) -> DataFrame:
+def _with_file_order_key(rows: DataFrame, files: int) -> DataFrame:
     """Number rows by file and position, which no retry or repartitioning can change."""
-    rows = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
-    files = rows.select("_file").distinct()
-    numbered = files.selectExpr("_file", "row_number() OVER (ORDER BY _file) - 1L AS _file_no")
-    key = f"shiftleft(_file_no, {ROW_BITS}) + _row AS trip_key"
-    return look_up(rows, numbered, ["_file"], len(stored.inputFiles())).selectExpr("*", key)
+    paths = rows.select("_file").distinct()
+    numbered = paths.selectExpr("_file", "row_number() OVER (ORDER BY _file) - 1L AS _file_no")
+    key = F.expr(f"shiftleft(_file_no, {ROW_BITS}) + _row")
+    return look_up(rows, numbered, ["_file"], files).withColumn("trip_key", key)

@@ -1,30 +1,31 @@
 """The folder in which a job keeps its stage tables, fitted parameters and reports.
 
-Every write goes to a new numbered folder, ``<workspace>/<table>/v000003-1a2b3c4d``, and replaces
-the earlier table only when it is published there with a marker file. A job that is stopped therefore
-leaves the previous table readable, and what it had half written is never taken as input. Nothing is
-deleted: expiring superseded folders is left to the storage's own retention rules.
+Each table is plain Parquet at ``<workspace>/<table>``, where any tool can read it. It is written as a
+draft and moved there when complete, so a stopped job leaves the previous table readable. Nothing is
+deleted: the table that a write replaces is kept under ``<workspace>/_replaced``.
+
+A marker file tells a finished table and names its origin. Tables that descend from one cleaning run share
+an origin, so a step can refuse to combine tables of different trips.
 """
 
-import re
 import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tripmosaic.errors import MissingInputError
+from tripmosaic.errors import InputError, MissingInputError
 from tripmosaic.parallel import run_together
-from tripmosaic.sources.files import matching, touch
+from tripmosaic.sources.files import matching, move, touch
 from tripmosaic.sources.scratch import new_scratch_folder
 
 MARKER = "_PUBLISHED"
 
 
 class Workspace:
-    """Named tables under one root, for one writer at a time and any number of readers.
+    """Named tables under one root, for one writer at a time.
 
-    Without a root, the tables last as long as the Spark application.
+    Without a root, the tables are scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -34,62 +35,63 @@ class Workspace:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def finished_writes(self, table: str) -> dict[int, str]:
-        """The folders of a table's complete writes by number, in ascending order."""
-        markers = matching(self.spark, f"{self.path(table)}/*/{MARKER}")
-        folders = (marker.removesuffix(f"/{MARKER}") for marker in markers)
-        numbered = {int(re.search(r"(\d+)-\w+$", folder)[1]): folder for folder in folders}
-        return dict(sorted(numbered.items()))
+    def origin(self, table: str) -> str | None:
+        """None if the table is absent or was never finished."""
+        markers = matching(self.spark, f"{self.path(table)}/{MARKER}-*")
+        return markers[0].rpartition("-")[2] if markers else None
 
     def has(self, table: str) -> bool:
-        return bool(self.finished_writes(table))
+        return self.origin(table) is not None
 
-    def location(self, table: str, needed_by: str | None = None) -> str:
-        """The folder with a table's current files, for tools outside this package."""
-        writes = self.finished_writes(table)
-        if not writes:
-            raise MissingInputError(self.path(table), needed_by)
-        return writes[max(writes)]
+    def common_origin(self, *tables: str) -> str:
+        """The origin of those of the tables that are there, which must be one and the same."""
+        origins = {self.origin(table) for table in tables} - {None}
+        if len(origins) != 1:
+            raise InputError(f"The stored {' and '.join(tables)} are of different trips; repeat the steps between")
+        return origins.pop()
 
     def read(self, table: str, needed_by: str | None = None) -> DataFrame:
         """A table as last written in full; ``needed_by`` names the step in the error if it is absent."""
-        return self.spark.read.parquet(self.location(table, needed_by))
+        if not self.has(table):
+            raise MissingInputError(self.path(table), needed_by)
+        return self.spark.read.parquet(self.path(table))
 
-    def write(self, table: str, frame: DataFrame, number: int | None = None) -> DataFrame:
-        """Replace a table with ``frame``, as Parquet, and return it as stored."""
-        return self._as_stored(frame, self.save(table, frame.write.format("parquet"), number))
+    def write(self, table: str, frame: DataFrame, origin: str | None = None) -> DataFrame:
+        """Replace a table with ``frame`` and return it as stored. Without an ``origin`` it starts a new one."""
+        return self.write_all({table: frame}, origin)[table]
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, tables: Mapping[str, DataFrame], origin: str | None = None) -> dict[str, DataFrame]:
         """Replace tables that belong together; they are written side by side.
 
-        None is published unless all were written, and the first is published last: where a step's
-        main table is there, so are its parameters and reports.
+        None is published unless all were written. The first is withdrawn first and published last: where
+        a step's main table is there, so are its own parameters and reports.
         """
-        writes = (partial(self._draft, name, frame.write.format("parquet")) for name, frame in tables.items())
-        folders = dict(zip(tables, run_together(self.spark, *writes), strict=True))
-        for folder in reversed(folders.values()):
-            touch(self.spark, f"{folder}/{MARKER}")
-        return {name: self._as_stored(frame, folders[name]) for name, frame in tables.items()}
+        writes = (partial(self.draft, frame.write.format("parquet")) for frame in tables.values())
+        drafts = dict(zip(tables, run_together(self.spark, *writes), strict=True))
+        origin = origin or uuid.uuid4().hex
+        self.set_aside(next(iter(tables)))
+        for table, draft in reversed(drafts.items()):
+            self.publish(draft, table, origin)
+        return {name: self.spark.read.schema(frame.schema).parquet(self.path(name)) for name, frame in tables.items()}
 
     def write_csv(self, table: str, report: DataFrame, order_by: str) -> None:
         """Replace a small report with one ordered CSV file that has a header."""
         single_file = report.repartition(1).sortWithinPartitions(order_by)
-        self.save(table, single_file.write.format("csv").option("header", True))
+        self.publish(self.draft(single_file.write.format("csv").option("header", True)), table)
 
-    def save(self, table: str, writer: DataFrameWriter, number: int | None = None, prefix: str = "v") -> str:
-        """Run and publish a write, by default under the next number, and return its folder."""
-        folder = self._draft(table, writer, number, prefix)
-        touch(self.spark, f"{folder}/{MARKER}")
-        return folder
-
-    def _draft(
-        self, table: str, writer: DataFrameWriter, number: int | None = None, prefix: str = "v"
-    ) -> str:
-        if number is None:
-            number = max(self.finished_writes(table), default=-1) + 1
-        folder = f"{self.path(table)}/{prefix}{number:06d}-{uuid.uuid4().hex[:8]}"
+    def draft(self, writer: DataFrameWriter) -> str:
+        """Run a write where no reader looks, and return its folder."""
+        folder = self.path(f"_drafts/{uuid.uuid4().hex}")
         writer.save(folder)
         return folder
 
-    def _as_stored(self, frame: DataFrame, folder: str) -> DataFrame:
-        return self.spark.read.schema(frame.schema).parquet(folder)
+    def publish(self, draft: str, table: str, origin: str | None = None) -> None:
+        """The marker comes last, because an object store moves a folder file by file."""
+        self.set_aside(table)
+        move(self.spark, draft, self.path(table))
+        touch(self.spark, f"{self.path(table)}/{MARKER}-{origin or uuid.uuid4().hex}")
+        self.spark.catalog.refreshByPath(self.path(table))
+
+    def set_aside(self, table: str) -> None:
+        if matching(self.spark, self.path(table)):
+            move(self.spark, self.path(table), self.path(f"_replaced/{table}-{uuid.uuid4().hex}"))

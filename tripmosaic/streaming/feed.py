@@ -9,16 +9,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripmosaic.columns import FEED_TYPES, ddl
 from tripmosaic.errors import MissingInputError
 from tripmosaic.functions.expressions import insist
-from tripmosaic.operators.joins import narrowed_to
 from tripmosaic.sources.files import locate, matching
 from tripmosaic.sources.ledger import Ledger
-from tripmosaic.sources.small import small_rows, small_table
+from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
 
 
@@ -48,10 +45,10 @@ class Feed:
         problem = "'A record of the feed has no trip_key or no received_at'"
         return reader.parquet(pattern).where(insist(identified, problem))
 
-    def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], table_path: str) -> None:
+    def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], ledger: Ledger) -> None:
         """Hand each micro-batch of ``stream`` to ``handle``, resuming where the last run stopped.
 
-        Progress is kept inside the job's main table, so that neither can be moved without the other.
+        Progress is kept inside the job's main ledger, so that neither can be moved without the other.
         """
 
         def handle_cached(batch: DataFrame, number: int) -> None:
@@ -62,56 +59,36 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
+        query = writer.option("checkpointLocation", ledger.workspace.path(f"{ledger.table}/_checkpoint")).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
-class MonthlyLedger(Ledger):
-    """A ledger partitioned by a ``month`` column that is equal on all rows with the same key."""
-
-    def __init__(self, workspace: Workspace, table: str, schema: StructType):
-        super().__init__(workspace, table, schema, partition_by="month")
-
-    def earlier(self, batch: DataFrame, number: int, keys: list[str]) -> DataFrame:
-        """Rows of earlier batches that may share a key with this one. Other months are not read."""
-        months = dict(small_rows(batch.groupBy("month").count(), "A calendar"))
-        stored = self.read(before=number).where(F.col("month").isin(list(months)))
-        return narrowed_to(stored, batch, keys, sum(months.values()))
-
-    def add_unseen(self, batch: DataFrame, number: int) -> DataFrame:
-        """Append and return one copy of each record whose ``trip_key`` no earlier batch had."""
-        unseen = batch.dropDuplicates(["trip_key"])
-        if number > 0:
-            unseen = unseen.join(self.earlier(batch, number, ["trip_key"]), "trip_key", "left_anti")
-        return self.add(unseen, number)
-
-
-@dataclass(frozen=True)
 class RunningTotals:
-    """A small table of which each micro-batch stores a new version: the last one plus its own rows.
+    """A small table that each micro-batch brings up to date, from a ledger of every batch's own totals.
 
     ``summarise`` reduces records to totals, and ``combine`` reduces several such totals to one.
     """
 
-    workspace: Workspace
-    table: str
-    summarise: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
+    def __init__(
+        self,
+        workspace: Workspace,
+        table: str,
+        stream: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        self.workspace, self.table, self.summarise, self.combine = workspace, table, summarise, combine
+        nothing = summarise(small_table(workspace.spark, [], stream.schema.toDDL()))
+        self.batches = Ledger(workspace, f"{table}_by_batch", nothing.schema, condense=combine)
 
     def update(self, records: DataFrame, number: int) -> DataFrame:
         """Store and return the totals up to and including batch ``number``."""
-        totals = self.summarise(records)
-        versions = self.workspace.finished_writes(self.table)
-        if earlier := [folder for version, folder in versions.items() if version < number]:
-            before = self.workspace.spark.read.schema(totals.schema).parquet(earlier[-1])
-            totals = self.combine(before.unionByName(totals))
-        return self.workspace.write(self.table, totals, number)
-
-    def current(self, stream: DataFrame) -> DataFrame:
-        """The stored totals of a stream of records; empty while nothing has arrived."""
-        if self.workspace.has(self.table):
-            return self.workspace.read(self.table)
-        return self.summarise(small_table(self.workspace.spark, [], stream.schema.toDDL()))
+        self.batches.add(self.summarise(records), number)
+        return self.workspace.write(self.table, self.combine(self.batches.read()))
+
+    def current(self) -> DataFrame:
+        """The stored totals; empty while nothing has arrived."""
+        return self.workspace.read(self.table) if self.workspace.has(self.table) else self.batches.read()

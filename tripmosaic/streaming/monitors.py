@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from tripmosaic.functions.clock import RECEIVED_MONTH, hour_start
+from tripmosaic.functions.clock import RECEIVED_DAY, hour_start
 from tripmosaic.functions.expressions import exprs, percent
 from tripmosaic.operators import audits, cleaning
 from tripmosaic.operators.features import with_features
 from tripmosaic.operators.reshape import stack
 from tripmosaic.operators.scaling import SCALER_KINDS, Scaler
+from tripmosaic.sources.ledger import DailyLedger
 from tripmosaic.sources.small import small_table
 from tripmosaic.sources.workspace import Workspace
-from tripmosaic.streaming.feed import Feed, MonthlyLedger, RunningTotals
+from tripmosaic.streaming.feed import Feed, RunningTotals
 
 LATE_AFTER_HOURS = 24
 
@@ -27,22 +28,23 @@ def track_hourly_demand(workspace: Workspace, feed: Feed) -> DataFrame:
             "trip_key",
             f"{hour_start('pickup_datetime')} AS hour_start",
             f"received_at > pickup_datetime + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late",
-            f"{RECEIVED_MONTH} AS month",
+            RECEIVED_DAY,
         )
     )
-    seen = MonthlyLedger(workspace, "counted_pickups", pickups.schema)
+    seen = DailyLedger(workspace, "counted_pickups", pickups.schema)
     demand = RunningTotals(
         workspace,
         "hourly_demand",
+        pickups,
         summarise=lambda records: _per_hour(records, "count(*)", "count_if(is_late)"),
         combine=lambda totals: _per_hour(totals, "sum(trips)", "sum(late_trips)"),
     )
     feed.process(
         pickups,
         lambda batch, number: demand.update(seen.add_unseen(batch, number), number),
-        workspace.path(demand.table),
+        demand.batches,
     )
-    return demand.current(pickups)
+    return demand.current()
 
 
 def track_quality(workspace: Workspace, feed: Feed) -> DataFrame:
@@ -58,11 +60,12 @@ def track_quality(workspace: Workspace, feed: Feed) -> DataFrame:
     quality = RunningTotals(
         workspace,
         "feed_quality",
+        outcomes,
         summarise=lambda records: _per_outcome(records, "count(*)", "count_if(is_missing)"),
         combine=lambda totals: _per_outcome(totals, "sum(records)", "sum(missing)"),
     )
-    feed.process(outcomes, quality.update, workspace.path(quality.table))
-    return quality.current(outcomes)
+    feed.process(outcomes, quality.update, quality.batches)
+    return quality.current()
 
 
 def track_scaler(workspace: Workspace, feed: Feed, saved: Scaler) -> DataFrame:
@@ -71,16 +74,16 @@ def track_scaler(workspace: Workspace, feed: Feed, saved: Scaler) -> DataFrame:
     ``drift`` is how far the shift has moved from the ``saved`` one, in units of the saved divisor.
     """
     capped = cleaning.apply_caps(cleaning.valid_records(feed.records(workspace.spark)), saved.caps)
-    encoded = with_features(capped).selectExpr("trip_key", *SCALER_KINDS, f"{RECEIVED_MONTH} AS month")
-    seen = MonthlyLedger(workspace, "measured_features", encoded.schema)
-    moments = RunningTotals(workspace, "feature_moments", _moments, _pooled_moments)
+    encoded = with_features(capped).selectExpr("trip_key", *SCALER_KINDS, RECEIVED_DAY)
+    seen = DailyLedger(workspace, "measured_features", encoded.schema)
+    moments = RunningTotals(workspace, "feature_moments", encoded, _moments, _pooled_moments)
 
     def handle(batch: DataFrame, number: int) -> None:
         so_far = moments.update(seen.add_unseen(batch, number), number)
         workspace.write("running_scaler", _scaler_drift(so_far, saved), number)
 
-    feed.process(encoded, handle, workspace.path(moments.table))
-    return _scaler_drift(moments.current(encoded), saved)
+    feed.process(encoded, handle, moments.batches)
+    return _scaler_drift(moments.current(), saved)
 
 
 def _per_hour(rows: DataFrame, trips: str, late_trips: str) -> DataFrame:

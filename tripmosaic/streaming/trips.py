@@ -6,26 +6,27 @@ from pyspark.sql.types import StructType
 
 from tripmosaic.clustering.model import SegmentModel
 from tripmosaic.columns import CLEANED_COLUMNS, CLEANED_TYPES, DUPLICATE_KEY, FEED_TYPES, ddl
-from tripmosaic.functions.clock import PICKUP_MONTH, RECEIVED_MONTH
+from tripmosaic.functions.clock import PICKUP_DAY, RECEIVED_DAY
 from tripmosaic.operators import audits, cleaning
 from tripmosaic.parallel import run_together
+from tripmosaic.sources.ledger import DailyLedger
 from tripmosaic.sources.workspace import Workspace
-from tripmosaic.streaming.feed import Feed, MonthlyLedger
+from tripmosaic.streaming.feed import Feed
 
-ACCEPTED_TYPES = {**CLEANED_TYPES, "replaces": "bigint", "month": "date"}
-QUARANTINE_TYPES = {**FEED_TYPES, "failed_column": "string", "failed_value": "double", "month": "date"}
+ACCEPTED_TYPES = {**CLEANED_TYPES, "replaces": "bigint", "day": "string"}
+QUARANTINE_TYPES = {**FEED_TYPES, "failed_column": "string", "failed_value": "double", "day": "string"}
 
 
 def clean_feed(workspace: Workspace, feed: Feed) -> DataFrame:
     """Keep the ``accepted`` trips and a ``feed_quarantine`` of invalid records; return the accepted.
 
     The lowest ``trip_key`` of a trip wins even if it arrives later. It is then appended with the key
-    that it ``replaces``, so stored files are never rewritten; reading hides the replaced row.
+    that it ``replaces``, so stored rows never change; reading hides the replaced row.
     """
     accepted, quarantine, key = _accepted(workspace), _quarantine(workspace), list(DUPLICATE_KEY)
 
     def accept(batch: DataFrame, number: int) -> None:
-        valid = cleaning.valid_records(batch).selectExpr(*CLEANED_COLUMNS, f"{PICKUP_MONTH} AS month")
+        valid = cleaning.valid_records(batch).selectExpr(*CLEANED_COLUMNS, PICKUP_DAY)
         winners = cleaning.first_record_per_trip(valid, valid.columns)
         if number > 0:
             holders = accepted.earlier(valid, number, key).groupBy(key)
@@ -35,17 +36,17 @@ def clean_feed(workspace: Workspace, feed: Feed) -> DataFrame:
 
     def reject(batch: DataFrame, number: int) -> None:
         invalid = audits.with_failed_test(batch).where("failed_column IS NOT NULL")
-        quarantine.add_unseen(invalid.selectExpr("*", f"{RECEIVED_MONTH} AS month"), number)
+        quarantine.add_unseen(invalid.selectExpr("*", RECEIVED_DAY), number)
 
     def handle(batch: DataFrame, number: int) -> None:
         run_together(workspace.spark, lambda: accept(batch, number), lambda: reject(batch, number))
 
-    feed.process(feed.records(workspace.spark), handle, workspace.path(accepted.table))
+    feed.process(feed.records(workspace.spark), handle, accepted)
     return accepted_trips(workspace)
 
 
 def accepted_trips(workspace: Workspace) -> DataFrame:
-    """The trips accepted so far. It is safe to read them while the stream runs."""
+    """The trips of all finished batches."""
     trips = _accepted(workspace).read()
     replaced = trips.where("replaces IS NOT NULL").selectExpr("replaces AS trip_key")
     return trips.join(replaced, "trip_key", "left_anti").select(*CLEANED_COLUMNS)
@@ -53,22 +54,22 @@ def accepted_trips(workspace: Workspace) -> DataFrame:
 
 def quarantined(workspace: Workspace) -> DataFrame:
     """The invalid records so far, each once, with the first test that it failed."""
-    return _quarantine(workspace).read().drop("month")
+    return _quarantine(workspace).read().drop("day")
 
 
 def score_feed(workspace: Workspace, feed: Feed, model: SegmentModel) -> DataFrame:
     """Append a label for each valid record to ``feed_labels``, once per ``trip_key``; return all."""
     scored = model.score(cleaning.valid_records(feed.records(workspace.spark))).selectExpr(
-        "trip_key", "received_at", "cluster", "squared_distance", f"{RECEIVED_MONTH} AS month"
+        "trip_key", "received_at", "cluster", "squared_distance", RECEIVED_DAY
     )
-    labels = MonthlyLedger(workspace, "feed_labels", scored.schema)
-    feed.process(scored, labels.add_unseen, workspace.path(labels.table))
-    return labels.read().drop("month")
+    labels = DailyLedger(workspace, "feed_labels", scored.schema)
+    feed.process(scored, labels.add_unseen, labels)
+    return labels.read().drop("day")
 
 
-def _accepted(workspace: Workspace) -> MonthlyLedger:
-    return MonthlyLedger(workspace, "accepted", StructType.fromDDL(ddl(ACCEPTED_TYPES)))
+def _accepted(workspace: Workspace) -> DailyLedger:
+    return DailyLedger(workspace, "accepted", StructType.fromDDL(ddl(ACCEPTED_TYPES)))
 
 
-def _quarantine(workspace: Workspace) -> MonthlyLedger:
-    return MonthlyLedger(workspace, "feed_quarantine", StructType.fromDDL(ddl(QUARANTINE_TYPES)))
+def _quarantine(workspace: Workspace) -> DailyLedger:
+    return DailyLedger(workspace, "feed_quarantine", StructType.fromDDL(ddl(QUARANTINE_TYPES)))
