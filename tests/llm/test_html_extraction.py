@@ -31,6 +31,11 @@ UNNAMED_LAYOUTS = {
     "bare": "<div>{menu}</div><div>{fixed}</div><div><h1>{title}</h1>{start}{rest}</div><div>{advert}</div>"
     "<div>{comments}</div><div>{stamp}</div>",
     "table": "<table><tr><td colspan=2>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{start}{rest}<tr><td>{stamp}</table>",
+    "numbered": "<div class=c1>{menu}</div><div class=c2><h2>{title}</h2>{start}<div class=c3>{advert}</div>"
+    "{rest}</div><div class=c4>{comments}</div><div class=c5><p>{advert}</div>",
+    "rows": "<div class=row>{menu}</div><div class=row><div class=col-8><h1>{title}</h1>{start}{rest}"
+    "<div><h3>3 Comments</h3><p>{advert}</div></div><div class=col-4>{advert}</div></div>"
+    "<div class=row>{comments}</div><div class=row>{stamp}</div>",
     "apart": "<div class=qa>{menu}</div><div class=qb><h1>{title}</h1></div><div class=qc>{advert}</div>"
     "<div class=qd>{start}{rest}</div><div class=qe>{fixed}</div>",
 }
@@ -47,6 +52,7 @@ def made_up_page(layout: str, n: int) -> tuple[str, str]:
         return prose(draw.randrange(10**6), draw.randint(fewest, most))
 
     forms = ["<p>{}</p>"] * 5 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
+    forms += ["<table><tr><td>{}</table>", "<figure><img src=x><figcaption>{}</figure>"]
     title, blocks = words(3, 8), [words(5, 90) for _ in range(draw.randint(3, 9))]
     body = [f"<p>{blocks[0]}", *(draw.choice(forms).format(block) for block in blocks[1:])]
     comment = "<div class=k><div class=l>{}</div><div class=m>{}</div></div>"
@@ -140,6 +146,8 @@ def test_odd_rows(spark):
         ("just  text, 1 < 2", "just text, 1 < 2"),
         ("<P title='a > b'>wo<b>rd</b> &amp;lt;\n\t&#x1F600;&eacute;<BR>next<!-- <p>no --></q>", "word &lt; \U0001f600é\nnext"),
         ("<p>seen<script>'</p>'</script> too<div hidden>no</div><style>p {}", "seen too"),
+        ("<p>&#" + "9" * 5_000, "\ufffd"),
+        ("<header>never closed<article><h1>Title</h1><p>text<article>a reply</article>", "Title\ntext"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<p>" + "<p>".join(lines), "\n".join(lines)),
         ("<p>cut off<a href='" + "<a " * 50_000, "cut off"),

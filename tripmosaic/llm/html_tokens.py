@@ -5,18 +5,20 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import replace
 from itertools import groupby
 
-from tripmosaic.llm.wrappers import GROUP, LINK_TEXT, TEXT, Term, overlay
+from tripmosaic.llm.wrappers import GROUP, LINK_TEXT, RUNNING_TEXT, TEXT, Term, any_order
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that writers put in any order and number, and those that templates are built from.
-PROSE = HEADINGS | {TEXT, "p", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre"}
+PROSE = HEADINGS | {TEXT, "p", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure"}
 CONTAINERS = frozenset(
-    "address article aside button caption center details dialog div fieldset figcaption figure footer form "
+    "address article aside button caption center details dialog div fieldset figcaption footer form "
     "header hgroup legend main menu nav section summary table td th tr".split()
 )
+# Templates use these for anything, so their kind includes how they begin.
+ALL_PURPOSE = frozenset({"div", "tr", "td"})
+TABLE_PARTS = frozenset({"table", "caption", "tr", "th", "td", GROUP, TEXT})
 BREAKS = frozenset({"br", "hr", "body", "html"})
 # Elements whose content a reader does not see as text.
 UNREAD = frozenset("script style title noscript template textarea select iframe svg".split())
@@ -33,11 +35,21 @@ IMPLIED_ENDS = {
 MAX_DEPTH = 60
 
 MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL,
 )
+# A number beyond all code points. Python refuses to read the very long ones.
+HUGE_REFERENCE = re.compile(r"&#\d{99,};?")
 ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-NAME = re.compile(r"[a-zA-Z][a-zA-Z_-]*")
+NAME = re.compile(r"[a-zA-Z][\w-]*")
+# Numbers that tell instances apart, as in id="comment-7" or class="post-1234", and not parts of a layout.
+INSTANCE_NUMBERS = {"id": re.compile(r"(?<=[-_])\d+\b|\d{4,}"), "class": re.compile(r"(?<=[-_])\d{3,}\b")}
+# Titles with which a box announces that it is no part of the article.
+ASIDE_TITLE = re.compile(
+    r"\W*(?:\d+ |reader |leave a )?(?:comments?|reply|replies|responses|related(?: \w+)?|advertisement)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 def parse(page: str) -> tuple[Term, list[str]]:
@@ -88,7 +100,7 @@ class _Builder:
         self.link_chars = self.link_depth = 0
 
     def add_text(self, text: str) -> None:
-        self.texts.append(html.unescape(text))
+        self.texts.append(html.unescape(HUGE_REFERENCE.sub("\ufffd", text)))
         if self.link_depth:
             self.link_chars += len(self.texts[-1].strip())
 
@@ -100,7 +112,7 @@ class _Builder:
             self.open[-1][2].append(term)
             self.blocks.append(block)
             if self.open[-1][0] in HEADINGS:
-                self.headings.append(block)
+                self._note_heading(block)
         self.texts, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -125,6 +137,12 @@ class _Builder:
             term.story = story
         return page
 
+    def _note_heading(self, text: str) -> None:
+        self.headings.append(text)
+        tag, label, parts = self.open[-2]
+        if tag in ("div", "section") and not parts and ASIDE_TITLE.fullmatch(text):
+            self.open[-2] = tag, f"{label}.aside", parts
+
     def _close_innermost(self) -> str:
         tag, label, parts = self.open.pop()
         if parts:
@@ -135,37 +153,40 @@ class _Builder:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with its class, id and role names. Digits are left out, since they number instances."""
+    """The tag with its class, id and role names."""
     names = set()
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            names.update(NAME.findall(value))
+            names.update(NAME.findall(INSTANCE_NUMBERS[name].sub("", value) if name != "role" else value))
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             names.add("hidden")
     return ".".join([tag, *sorted(names)])
 
 
 def _element(tag: str, label: str, parts: list[Term]) -> Term:
-    """A container without a name of its own is known by how it begins."""
-    kind = label
-    if label in ("div", "table", "tr", "td"):
-        first = parts[0]
-        while first.parts:
-            kind, first = f"{kind}>{first.label}", first.parts[0]
-        kind = f"{kind}>{first.kind}"
     if tag not in PROSE or len(parts) > 1 or parts[0].label != TEXT:
-        runs = groupby(parts, lambda part: part.tag in PROSE)
+        runs = groupby(parts, _is_prose)
         parts = [term for is_prose, run in runs for term in ([_prose_group(list(run))] if is_prose else run)]
-    return Term(label, kind, parts)
+    return Term(label, f"{label}>{_opening(parts[0])}" if tag in ALL_PURPOSE else label, parts)
+
+
+def _is_prose(term: Term) -> bool:
+    """A table counts if it holds data, that is nothing but text in its cells, and does not lay out the page."""
+    if term.tag != "table":
+        return term.tag in PROSE
+    return all(part.tag in TABLE_PARTS and part.kind != LINK_TEXT for part in term.walk())
+
+
+def _opening(first: Term) -> str:
+    """How a box begins: with another box, a headline, links or text."""
+    if first.label != GROUP:
+        return first.kind
+    if any(part.tag == "h1" for part in first.parts):
+        return "h1"
+    return LINK_TEXT if sum(2 * part.link_chars - part.chars for part in first.walk()) > 0 else TEXT
 
 
 def _prose_group(run: list[Term]) -> Term:
     """Running text has no fixed order, so it is one repeated group of optional parts from the start."""
-    alike = {}
-    for term in run:
-        alike.setdefault(term.label, []).append(term)
-    parts = [overlay(alike[label]) for label in sorted(alike)]
-    if len(parts) > 1:
-        parts = [replace(part, optional=True) for part in parts]
-    return Term(GROUP, "prose", parts, repeated=True)
+    return Term(GROUP, RUNNING_TEXT, any_order(run), repeated=True)

@@ -9,7 +9,7 @@ import re
 from dataclasses import dataclass
 
 from tripmosaic.llm.html_tokens import HEADINGS
-from tripmosaic.llm.wrappers import GROUP, TEXT, Term
+from tripmosaic.llm.wrappers import GROUP, RUNNING_TEXT, TEXT, Term
 
 # Elements, and words in class, id or role names, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav menu header footer aside form button dialog".split())
@@ -27,6 +27,8 @@ LINK_LIST_SHARE = 0.7
 BYLINE_CHARS = 40
 # What template text and reader comments count, beside running text, in the search for the article.
 TEMPLATE_WEIGHT, COMMENT_WEIGHT = 0.01, 0.05
+# A box with the headline is preferred to one without, up to this many times its text.
+HEADLINE_BONUS = 4
 
 
 @dataclass(slots=True)
@@ -49,6 +51,7 @@ def article_blocks(matched: Term) -> list[int]:
         return []
     _weigh(page, page.chars)
     article = _marked_article(page) or _densest(page)
+    _mark_inserts(article)
     slots = _slots(article, "")
     fixed = [slot for slot, parent in slots if _is_template(slot.term) and parent not in ("h1", "th")]
     # Where most of the article is fixed, the host's pages are versions of it.
@@ -57,25 +60,29 @@ def article_blocks(matched: Term) -> list[int]:
     return blocks if "h1" in article.tags or not blocks else _headline_before(page, blocks[0]) + blocks
 
 
-def _region(term: Term) -> _Region | None:
+def _region(term: Term, run_pages: int = 0) -> _Region | None:
+    """Running text counts with all that it holds on its ``run_pages``, so a short article weighs like any."""
     if term.label == TEXT:
-        return _Region(term, [], term.chars / term.pages, set()) if term.blocks else None
-    if parts := [region for part in term.parts if (region := _region(part))]:
+        return _Region(term, [], term.chars / (run_pages or term.pages), set()) if term.blocks or run_pages else None
+    if term.kind == RUNNING_TEXT and not run_pages and any(part.blocks for part in term.walk()):
+        run_pages = term.pages
+    if parts := [region for part in term.parts if (region := _region(part, run_pages))]:
         tags = {term.tag}.union(*(part.tags for part in parts))
         return _Region(term, parts, sum(part.chars for part in parts), tags)
     return None
 
 
-def _weigh(region: _Region, page_chars: float) -> float:
+def _weigh(region: _Region, page_chars: float, in_article: bool = False) -> float:
     term = region.term
     if term.label == TEXT:
-        unlinked = (term.chars - term.link_chars) / term.pages
+        unlinked = region.chars * (1 - term.link_chars / term.chars)
         region.weight = unlinked * (TEMPLATE_WEIGHT if _is_template(term) else 1)
     elif _is_furniture(region, page_chars):
         region.is_furniture = True
     else:
-        region.is_comments = _is_comment_list(region)
-        inside = sum(_weigh(part, page_chars) for part in region.parts)
+        is_article, has_title = term.tag == "article", "h1" in region.tags
+        region.is_comments = in_article and is_article and not has_title or _is_comment_list(region)
+        inside = sum(_weigh(part, page_chars, in_article or is_article and has_title) for part in region.parts)
         region.weight = inside * (COMMENT_WEIGHT if region.is_comments else 1)
     return region.weight
 
@@ -90,8 +97,9 @@ def _is_furniture(region: _Region, page_chars: float) -> bool:
     words = {word.lower() for word in NAME_WORD.findall(names)} if names and tag != "h1" else set()
     if tag not in FURNITURE_TAGS and words.isdisjoint(FURNITURE_WORDS):
         return False
-    landmarks = {"h1", "main"} if words & COMMENT_WORDS or tag == "aside" else {"h1", "main", "article"}
-    return tag == "header" or 2 * region.chars <= page_chars or landmarks.isdisjoint(region.tags)
+    # A header has a title of its own, and comments and teasers may be articles.
+    own = "h1" if tag == "header" else "article" if tag == "aside" or words & COMMENT_WORDS else None
+    return 2 * region.chars <= page_chars or region.tags.isdisjoint({"h1", "main", "article"} - {own})
 
 
 def _is_comment_list(region: _Region) -> bool:
@@ -117,12 +125,12 @@ def _marked_article(page: _Region) -> _Region | None:
 def _densest(page: _Region) -> _Region:
     """Descend while one container holds most of the weight and leaves no running text or peer behind."""
     article = region = page
-    while boxes := [part for part in region.parts if part.parts and part.term.kind != "prose" and part.weight]:
-        best = max(boxes, key=lambda box: box.weight * (2 if "h1" in box.tags else 1))
-        beside = [part for part in region.parts if part is not best and part.term.kind in ("prose", best.term.kind)]
+    while boxes := [part for part in region.parts if part.weight and part.term.kind != RUNNING_TEXT]:
+        best = max(boxes, key=_claim)
+        beside = [part for part in region.parts if part is not best and part.term.kind in (RUNNING_TEXT, best.term.kind)]
         running = sum(slot.weight for part in beside for slot, parent in _slots(part, "") if parent != "h1")
         holds_title = region is not page and any("h1" in part.tags for part in beside)
-        if 3 * best.weight < region.weight or running > (0 if holds_title else best.weight / 4):
+        if not best.parts or 3 * _claim(best) < region.weight or running > (0 if holds_title else best.weight / 4):
             break
         region = best
         if region.term.occurrences < 1.5 * region.term.pages:
@@ -130,11 +138,26 @@ def _densest(page: _Region) -> _Region:
     return article
 
 
+def _mark_inserts(article: _Region) -> None:
+    """Beside paragraphs, a named box of bare text is an advert or notice, and so is a box above the headline."""
+    runs = [part for part in article.parts if part.term.kind == RUNNING_TEXT]
+    if any("p" in run.tags for run in runs):
+        is_above = any("h1" in run.tags for run in runs)
+        for part in article.parts:
+            is_above = is_above and "h1" not in part.tags
+            is_bare = part.term.label != "div" and part.tags <= {"div", GROUP}
+            part.is_furniture |= part.term.tag == "div" and (is_above or is_bare)
+
+
+def _claim(box: _Region) -> float:
+    return box.weight * (HEADLINE_BONUS if "h1" in box.tags else 1)
+
+
 def _slots(region: _Region, parent: str, headline_only: bool = False) -> list[tuple[_Region, str]]:
     """The texts in a region that can be article, each with its element's tag. A header gives its headline."""
     term = region.term
     if term.label == TEXT:
-        is_link_list = term.link_chars > LINK_LIST_SHARE * term.chars and parent != "p" and parent not in HEADINGS
+        is_link_list = term.link_chars > LINK_LIST_SHARE * term.chars and parent not in ("p", *HEADINGS)
         return [] if is_link_list or headline_only and parent != "h1" else [(region, parent)]
     slots = []
     for part in region.parts:
@@ -145,5 +168,6 @@ def _slots(region: _Region, parent: str, headline_only: bool = False) -> list[tu
 
 
 def _headline_before(page: _Region, first_block: int) -> list[int]:
-    headlines = (slot.term for slot, parent in _slots(page, "") if parent == "h1" and not _is_template(slot.term))
-    return sorted(block for term in headlines for block in term.blocks if block < first_block)[-1:]
+    headlines = (slot.term for slot, parent in _slots(page, "") if parent == "h1")
+    blocks = (block for term in headlines if not _is_template(term) for block in term.blocks)
+    return sorted(block for block in blocks if block < first_block)[-1:]

@@ -14,6 +14,8 @@ from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 
 TEXT, LINK_TEXT, GROUP = "#text", "#link", "#group"
+# The kind of a group whose parts come in any order and number.
+RUNNING_TEXT = "#prose"
 LONGEST_REPEATED_UNIT = 4
 
 PageCount = Callable[[int, int], int]
@@ -65,10 +67,11 @@ class Term:
 
 def generalise(left: Term, right: Term, count: PageCount = operator.add) -> Term:
     """A term that matches what either does. ``count`` is ``max`` where both come from the same pages."""
+    is_unordered = RUNNING_TEXT in (left.kind, right.kind)
     return Term(
         left.label,
-        left.kind,
-        _align(left.parts, right.parts, count),
+        RUNNING_TEXT if is_unordered else left.kind,
+        any_order(left.parts + right.parts, count) if is_unordered else _align(left.parts, right.parts, count),
         left.optional or right.optional,
         left.repeated or right.repeated,
         count(left.pages, right.pages),
@@ -81,10 +84,20 @@ def generalise(left: Term, right: Term, count: PageCount = operator.add) -> Term
     )
 
 
-def overlay(terms: list[Term]) -> Term:
-    """One term that matches each of several from the same pages."""
-    middle = len(terms) // 2
-    return generalise(overlay(terms[:middle]), overlay(terms[middle:]), max) if middle else terms[0]
+def overlay(terms: list[Term], count: PageCount = max) -> Term:
+    """One term that matches each of several, by default from the same pages."""
+    if middle := len(terms) // 2:
+        return generalise(overlay(terms[:middle], count), overlay(terms[middle:], count), count)
+    return terms[0]
+
+
+def any_order(terms: list[Term], count: PageCount = max) -> list[Term]:
+    """One optional term per label. Repeated, they match any sequence of the given terms."""
+    alike = {}
+    for term in terms:
+        alike.setdefault(term.label, []).append(term)
+    parts = [overlay(alike[label], count) for label in sorted(alike)]
+    return _optional(parts) if len(parts) > 1 else parts
 
 
 def pruned(wrapper: Term, max_terms: int) -> Term:
@@ -115,6 +128,10 @@ def _kinds(terms: list[Term]) -> list[str]:
     return [term.kind for term in terms]
 
 
+def _optional(terms: list[Term]) -> list[Term]:
+    return [term if term.optional else replace(term, optional=True) for term in terms]
+
+
 def _align(left: list[Term], right: list[Term], count: PageCount) -> list[Term]:
     if _kinds(left) != _kinds(right):
         left, right = _resolve_repeats(left, right)
@@ -124,7 +141,7 @@ def _align(left: list[Term], right: list[Term], count: PageCount) -> list[Term]:
 def _pair_up(left: list[Term], right: list[Term], count: PageCount, criteria: tuple[str, ...]) -> list[Term]:
     """Match by the first criterion, the gaps by the next, and make optional what finds no partner."""
     if not (left and right and criteria):
-        return [term if term.optional else replace(term, optional=True) for term in left + right]
+        return _optional(left + right)
     names = [[getattr(term, criteria[0]) for term in side] for side in (left, right)]
     if names[0] == names[1]:
         return [generalise(one, other, count) for one, other in zip(left, right, strict=True)]
