@@ -88,8 +88,9 @@ def hamming_links(distinct: DataFrame, radius: int, bucket_limit: int = BUCKET_L
     if not 0 <= radius < bucket_limit.bit_length():
         raise ValueError("The radius must lie between 0 and the binary logarithm of the bucket limit")
     bucket = ["mask", "shared"]
-    buckets = _bounded_buckets(distinct, radius, bucket_limit).repartition(*bucket).sortWithinPartitions(bucket)
-    return buckets.mapInArrow(partial(_spanning_links, radius=radius), "source bigint, target bigint")
+    buckets = _bounded_buckets(distinct, radius, bucket_limit).repartition(*bucket)
+    ordered = buckets.sortWithinPartitions(*bucket, "fingerprint")
+    return ordered.mapInArrow(partial(_spanning_links, radius=radius), "source bigint, target bigint")
 
 
 def _bounded_buckets(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
