@@ -30,7 +30,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     merges, edges_left = [], None
     while edges_left != 0:
         ranked = edges.selectExpr("source", "target", "xxhash64(source) AS a", "xxhash64(target) AS b")
-        led = ranked.mapInArrow(partial(_leaders, chunk_rows=edges_per_chunk), "node bigint, leader bigint")
+        # Sorted, a repeated task cuts the same chunks and names the same leaders.
+        led = ranked.sortWithinPartitions("target", "source").mapInArrow(
+            partial(_leaders, chunk_rows=edges_per_chunk), "node bigint, leader bigint"
+        )
         step = materialise(
             led.selectExpr("*", f"first(leader) {by_node} AS component", f"row_number() {by_node} AS place")
         )
