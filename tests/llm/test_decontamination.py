@@ -47,7 +47,9 @@ def test_search_agrees_with_the_distance_table(alphabet, rate):
         for pattern, budget in zip(patterns, budgets, strict=True)
         for margin in (0, 3, 80)
     ]
-    distances = {(t, p): table_distance(patterns[p], texts[t]) for t, p in np.ndindex(len(texts), len(patterns))}
+    distances = {
+        (t, p): table_distance(patterns[p], texts[t]) for t, p in np.ndindex(len(texts), len(patterns))
+    }
     assert all(best_distance(patterns[p], texts[t]) == distance for (t, p), distance in distances.items())
     expected = [(t, p, distance) for (t, p), distance in distances.items() if distance <= budgets[p]]
     assert expected and list(PieceIndex(patterns, budgets).matches(texts)) == expected
@@ -58,12 +60,16 @@ def test_sample_documents_are_flagged_exactly_where_an_item_stands(spark, larger
     texts = {key: comparable(text) for key, text in read_rows(larger_data_dir, "documents", "doc_id", "text")}
     expected = {key: sum(item in text for item in items) for key, text in texts.items()}
     assert any(expected.values())
-    assert {row.doc_id: row.n_items for row in queries.benchmark_leaks(spark, larger_data_dir).collect()} == expected
+    assert {
+        row.doc_id: row.n_items for row in queries.benchmark_leaks(spark, larger_data_dir).collect()
+    } == expected
 
 
 def test_odd_rows_and_the_edge_of_the_budget(spark, either_join):
     item, other = prose(1).replace(" ", "_")[:100], prose(2, 30)
-    benchmark = small_table(spark, [(7, item), (8, item), (None, other), (9, None), (10, " "), (11, "Yes")], BENCHMARK)
+    benchmark = small_table(
+        spark, [(7, item), (8, item), (None, other), (9, None), (10, " "), (11, "Yes")], BENCHMARK
+    )
 
     def spoiled(errors: int) -> str:
         return "".join("#" if at % 9 == 4 and at < 9 * errors else letter for at, letter in enumerate(item))

@@ -11,7 +11,9 @@ from tripmosaic.sources.small import small_table
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "vec_id bigint, embedding array<double>").coalesce(2))
+    return with_clashing_columns(
+        small_table(spark, rows, "vec_id bigint, embedding array<double>").coalesce(2)
+    )
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -27,7 +29,9 @@ def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> n
 def expected_rows(ids: list[int], linked: np.ndarray) -> list[tuple]:
     np.fill_diagonal(linked, False)
     groups = groups_of(ids, ((ids[left], ids[right]) for left, right in np.argwhere(linked)))
-    return sorted((key, links, min(groups[key]), key == min(groups[key])) for key, links in zip(ids, linked.sum(axis=1)))
+    return sorted(
+        (key, links, min(groups[key]), key == min(groups[key])) for key, links in zip(ids, linked.sum(axis=1))
+    )
 
 
 def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
@@ -50,7 +54,9 @@ def test_probing_lifts_recall_at_the_threshold_above_nine_in_ten(dimensions):
 def test_recall_against_all_pairs_and_no_link_below_the_threshold(spark):
     random = np.random.default_rng(2)
     vectors = unit(random.normal(size=(600, 64)))
-    matrix = np.vstack([vectors, turned(vectors[:300], 0.950001, random), turned(vectors[300:], 0.949999, random)])
+    matrix = np.vstack(
+        [vectors, turned(vectors[:300], 0.950001, random), turned(vectors[300:], 0.949999, random)]
+    )
     found = sorted(near_duplicate_vectors(embeddings(spark, enumerate(matrix.tolist()))).collect())
     links, true_links = np.array([row.n_links for row in found]), (matrix @ matrix.T >= 0.95).sum(axis=1) - 1
     assert (links <= true_links).all() and links.sum() >= 0.94 * true_links.sum() > 0
@@ -60,22 +66,31 @@ def test_recall_against_all_pairs_and_no_link_below_the_threshold(spark):
 def test_crowded_cells_count_every_pair_once(spark, tile_rows):
     random = np.random.default_rng(3)
     centre = unit(random.normal(size=(1, 32)))
-    crowd = [turned(np.repeat(centre, size, axis=0), cosine, random) for size, cosine in [(150, 0.998), (40, 0.986)]]
+    crowd = [
+        turned(np.repeat(centre, size, axis=0), cosine, random)
+        for size, cosine in [(150, 0.998), (40, 0.986)]
+    ]
     matrix = np.vstack([*crowd, crowd[0][:5], crowd[1][:5], unit(random.normal(size=(50, 32)))])
-    found = near_duplicate_vectors(embeddings(spark, enumerate(matrix.tolist())), LatticeHash(tables=60), tile_rows)
+    found = near_duplicate_vectors(
+        embeddings(spark, enumerate(matrix.tolist())), LatticeHash(tables=60), tile_rows
+    )
     assert sorted(found.collect()) == expected_rows(list(range(len(matrix))), matrix @ matrix.T >= 0.95)
 
 
 def test_sample_embeddings_match_all_pairs(spark, data_dir):
     ids, vectors = zip(*read_rows(data_dir, "embeddings", "vec_id", "embedding"), strict=True)
     matrix = unit(np.array(vectors))
-    assert sorted(queries.embedding_groups(spark, data_dir).collect()) == expected_rows(ids, matrix @ matrix.T >= 0.95)
+    assert sorted(queries.embedding_groups(spark, data_dir).collect()) == expected_rows(
+        ids, matrix @ matrix.T >= 0.95
+    )
 
 
 def test_odd_rows(spark, either_join):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     chain = [(30 + n, [np.cos(0.2 * n), np.sin(0.2 * n), 0.0]) for n in range(4)]
-    scales = [(21, [3e200, 4e200]), (20, [3e-200, 4e-200]), (22, [3.0, 4.0]), (22, [3.0, 4.0]), (None, [3.0, 4.0])]
+    scales = [
+        (21, [3e200, 4e200]), (20, [3e-200, 4e-200]), (22, [3.0, 4.0]), (22, [3.0, 4.0]), (None, [3.0, 4.0])
+    ]
     rows = [*enumerate(unusable), *chain, *scales, (23, [-3.0, -4.0]), (None, None)]
     assert Counter(near_duplicate_vectors(embeddings(spark, rows)).collect()) == Counter(
         [(key, 0, key, True) for key in (*range(12), 23)]

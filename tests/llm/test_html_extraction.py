@@ -20,8 +20,9 @@ NAMED_LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1>"
     "<p>{stamp}</p></header>{start}<aside>{advert}</aside>{rest}<footer>{fixed}</footer></article>"
     "<section id=comments>{comments}</section></main><form><label>{fixed}</label></form>",
-    "classes": "<form><div class='page has-sidebar'><div id=topNav>{menu}</div><div class=cookie-bar>{fixed}</div>"
-    "<div class=post id=post-{n}><h1>{title}</h1><div class=entry>{start}<div class=ad>{advert}</div>{rest}</div>"
+    "classes": "<form><div class='page has-sidebar'><div id=topNav>{menu}</div>"
+    "<div class=cookie-bar>{fixed}</div><div class=post id=post-{n}><h1>{title}</h1>"
+    "<div class=entry>{start}<div class=ad>{advert}</div>{rest}</div>"
     "<div class=comment-list>{comments}</div></div><div class=sidebar><p>{advert}</div></div></form>",
 }
 UNNAMED_LAYOUTS = {
@@ -30,7 +31,8 @@ UNNAMED_LAYOUTS = {
     "<div class=qf>{comments}</div></div><div class=qg>{advert}</div>",
     "bare": "<div>{menu}</div><div>{fixed}</div><div><h1>{title}</h1>{start}{rest}</div><div>{advert}</div>"
     "<div>{comments}</div><div>{stamp}</div>",
-    "table": "<table><tr><td colspan=2>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{start}{rest}<tr><td>{stamp}</table>",
+    "table": "<table><tr><td colspan=2>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{start}{rest}"
+    "<tr><td>{stamp}</table>",
     "numbered": "<div class=c1>{menu}</div><div class=c2><h2>{title}</h2>{start}<div class=c3>{advert}</div>"
     "{rest}</div><div class=c4>{comments}</div><div class=c5><p>{advert}</div>",
     "rows": "<div class=row>{menu}</div><div class=row><div class=col-8><h1>{title}</h1>{start}{rest}"
@@ -42,7 +44,9 @@ UNNAMED_LAYOUTS = {
 
 
 def pages(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string").coalesce(2))
+    return with_clashing_columns(
+        small_table(spark, rows, "page_id bigint, url string, html string").coalesce(2)
+    )
 
 
 def made_up_page(layout: str, n: int) -> tuple[str, str]:
@@ -100,7 +104,9 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(seed):
 
     def boxes(depth: int) -> str:
         tags = draw.choices(["div", "nav", "section"], k=draw.randint(1, 4))
-        return "".join(f"<{tag}>{boxes(depth - 1) if depth and draw.random() < 0.5 else 'x'}</{tag}>" for tag in tags)
+        return "".join(
+            f"<{tag}>{boxes(depth - 1) if depth and draw.random() < 0.5 else 'x'}</{tag}>" for tag in tags
+        )
 
     texts = [boxes(1) for _ in range(4)]
     pattern = as_pattern(wrapper_of(*texts))
@@ -108,11 +114,15 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(seed):
 
 
 def test_articles_come_back_exactly_from_many_layouts(spark, either_join):
-    sites = [(name, layout, n) for name, layout in (NAMED_LAYOUTS | UNNAMED_LAYOUTS).items() for n in range(25)]
+    sites = [
+        (name, layout, n) for name, layout in (NAMED_LAYOUTS | UNNAMED_LAYOUTS).items() for n in range(25)
+    ]
     sites += [(f"{name}-alone{n}", layout, n) for name, layout in NAMED_LAYOUTS.items() for n in range(10)]
     sites += [(f"{name}-copies", layout, 0) for name, layout in NAMED_LAYOUTS.items()] * 4
     made = [(f"http://{host}.example/{n}", *made_up_page(layout, n)) for host, layout, n in sites]
-    found = extract_main_text(pages(spark, [(key, url, page) for key, (url, page, _) in enumerate(made)])).collect()
+    found = extract_main_text(
+        pages(spark, [(key, url, page) for key, (url, page, _) in enumerate(made)])
+    ).collect()
     assert len(found) == len(made)
     assert [row.url for row in found if row.text != made[row.page_id][2]] == []
 
@@ -144,7 +154,10 @@ def test_odd_rows(spark):
         ("", ""),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("just  text, 1 < 2", "just text, 1 < 2"),
-        ("<P title='a > b'>wo<b>rd</b> &amp;lt;\n\t&#x1F600;&eacute;<BR>next<!-- <p>no --></q>", "word &lt; \U0001f600é\nnext"),
+        (
+            "<P title='a > b'>wo<b>rd</b> &amp;lt;\n\t&#x1F600;&eacute;<BR>next<!-- <p>no --></q>",
+            "word &lt; \U0001f600é\nnext",
+        ),
         ("<p>seen<script>'</p>'</script> too<div hidden>no</div><style>p {}", "seen too"),
         ("<p>&#" + "9" * 5_000, "\ufffd"),
         ("<header>never closed<article><h1>Title</h1><p>text<article>a reply</article>", "Title\ntext"),
@@ -152,7 +165,9 @@ def test_odd_rows(spark):
         ("<p>" + "<p>".join(lines), "\n".join(lines)),
         ("<p>cut off<a href='" + "<a " * 50_000, "cut off"),
     ]
-    rows = [(n, f"http://host{n}.example", page) for n, (page, _) in enumerate(cases)] + [(None, None, "<p>x")] * 2
+    rows = [
+        (n, f"http://host{n}.example", page) for n, (page, _) in enumerate(cases)
+    ] + [(None, None, "<p>x")] * 2
     expected = [(n, text, len(text)) for n, (_, text) in enumerate(cases)] + [(None, "x", 1)] * 2
     assert Counter(extract_main_text(pages(spark, rows)).drop("url").collect()) == Counter(expected)
 

@@ -13,11 +13,15 @@ HOLDERS = "hash binary, doc_id bigint"
 
 
 def test_sample_documents_match_sql(spark, larger_data_dir):
-    assert_matches_sql(queries.repeated_lines(spark, larger_data_dir), larger_data_dir, queries_sql.REPEATED_LINES)
+    assert_matches_sql(
+        queries.repeated_lines(spark, larger_data_dir), larger_data_dir, queries_sql.REPEATED_LINES
+    )
 
 
 def test_odd_rows(spark, either_join):
-    twice, many = "Only two documents have this line", "\n".join(f"own line number {n:>9}" for n in range(30_000))
+    twice, many = "Only two documents have this line", "\n".join(
+        f"own line number {n:>9}" for n in range(30_000)
+    )
     cases = [
         (1, f"{FOOTER}\n{SHORT}\n\t{FOOTER.upper()}\x0b\r\n", f"{SHORT}\n"),
         (2, f"{SHORT}\n{twice}\n{twice}\n{FOOTER}", f"{SHORT}\n{twice}\n{twice}"),
@@ -30,7 +34,10 @@ def test_odd_rows(spark, either_join):
         (5, "", ""),
         (6, f"{FOOTER}\n" * 30_000 + many, many),
         (7, f"\xa0{FOOTER}", f"\xa0{FOOTER}"),
-        *((n, f"{letter} is another letter", f"{letter} is another letter") for n, letter in [(8, "ÉÉ"), (9, "éé"), (10, "éÉ")]),
+        *(
+            (n, f"{letter} is another letter", f"{letter} is another letter")
+            for n, letter in [(8, "ÉÉ"), (9, "éé"), (10, "éÉ")]
+        ),
     ]
     docs = documents(spark, [case[:2] for case in cases])
     result = line_dedup.drop_repeated_lines(docs)

@@ -41,7 +41,9 @@ def test_sample_documents_meet_their_targets_without_python(spark, larger_data_d
     mix = queries.curriculum_mix(spark, larger_data_dir)
     rows = mix.collect()
     texts = dict(read_rows(larger_data_dir, "documents", "doc_id", "text"))
-    assert {row.doc_id: row["size"] for row in rows} == {key: len(re.findall(WORD, texts[key])) for key in texts}
+    assert {row.doc_id: row["size"] for row in rows} == {
+        key: len(re.findall(WORD, texts[key])) for key in texts
+    }
     assert_mix_is_right([(row.source, *row[1:5]) for row in rows])
     assert not re.search("Python|Pandas|Arrow", mix._jdf.queryExecution().executedPlan().toString())
 
@@ -67,11 +69,17 @@ def test_odd_rows_and_sources_that_run_dry(spark, either_join):
 
 
 def test_the_stream_follows_the_schedule_throughout(spark):
-    docs = spark.range(3_000).selectExpr("id AS doc_id", "if(id < 1000, 'books', 'web') AS source", "10 AS size")
-    weights = small_table(spark, [("books", [0, 0, 4]), ("web", [1, 3, 0])], "source string, weights array<int>")
+    docs = spark.range(3_000).selectExpr(
+        "id AS doc_id", "if(id < 1000, 'books', 'web') AS source", "10 AS size"
+    )
+    weights = small_table(
+        spark, [("books", [0, 0, 4]), ("web", [1, 3, 0])], "source string, weights array<int>"
+    )
     stream = mixing.training_order(mixing.plan_mix(docs, mixing.Schedule(weights, (0, 0.2, 1)))).collect()
     assert [row.position for row in stream] == pytest.approx([n / 3_000 for n in range(3_000)], abs=1e-3)
-    tenths = [sum(row.source == "books" for row in stream[at : at + 300]) / 300 for at in range(0, 3_000, 300)]
+    tenths = [
+        sum(row.source == "books" for row in stream[at : at + 300]) / 300 for at in range(0, 3_000, 300)
+    ]
     assert tenths == pytest.approx([0, 0, *((n + 0.5) / 8 for n in range(8))], abs=0.01)
     assert [row.epoch for row in stream if row.source == "books"] == [0] * 1_000 + [1] * 200
 

@@ -15,7 +15,11 @@ ITEM = prose(999, 30)
 
 def write_corpus(spark, folder, rows) -> str:
     write_table(folder, "documents", documents(spark, rows))
-    write_table(folder, "labels", small_table(spark, [(n, 1, 0) for n in range(40)], "doc_id long, quality int, toxic int"))
+    write_table(
+        folder,
+        "labels",
+        small_table(spark, [(n, 1, 0) for n in range(40)], "doc_id long, quality int, toxic int"),
+    )
     write_table(folder, "benchmark", small_table(spark, [(1, ITEM)], "item_id long, text string"))
     return str(folder)
 
@@ -45,7 +49,10 @@ def outputs(spark, corpus_dir) -> dict:
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(outputs):
-    ids = {name: Counter(row.doc_id for row in table.select("doc_id").collect()) for name, table in outputs.items()}
+    ids = {
+        name: Counter(row.doc_id for row in table.select("doc_id").collect())
+        for name, table in outputs.items()
+    }
     assert ids["input"] - ids["quality"] == Counter([100, 101])
     assert ids["line_dedup"] == ids["quality"]
     assert [row.doc_id for row in outputs["line_dedup"].collect() if FOOTER in row.text] == [4]

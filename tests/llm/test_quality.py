@@ -45,7 +45,10 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + freed * shorter) / sum(seen.values())
 
     def nats(self, text: str) -> float:
-        chances = (self.probability(gram) / (ONE_IN if END < gram[-1] < FIRST_WORD else 1) for gram in self.grams(text))
+        chances = (
+            self.probability(gram) / (ONE_IN if END < gram[-1] < FIRST_WORD else 1)
+            for gram in self.grams(text)
+        )
         return -np.mean([math.log(chance) for chance in chances])
 
 
@@ -66,16 +69,25 @@ def test_joins_give_the_textbook_cross_entropy(spark, order, head_sizes):
     training = {"large": [prose(n, 200) for n in range(40)], "tiny": ["a b a b a c", "a"]}
     rows = [(model, text) for model, texts in training.items() for text in texts]
     models = LanguageModels.fit(small_table(spark, rows, "model string, text string").coalesce(2), order)
-    plain = {model: TextbookModel(texts, models.grams.vocabularies[model], order) for model, texts in training.items()}
+    plain = {
+        model: TextbookModel(texts, models.grams.vocabularies[model], order)
+        for model, texts in training.items()
+    }
     for model in plain.values():
         for *context, _ in model.grams(prose(0, 3)):
             assert sum(model.probability((*context, token)) for token in model.outcomes) == pytest.approx(1)
 
-    asked = [(model, text) for model in training for text in (prose(0, 200), prose(99), "a", " ÜBER!! 12 |\n" * 9)]
-    texts = small_table(spark, [(key, *row) for key, row in enumerate(asked)] * 2, "key long, model string, text string")
+    asked = [
+        (model, text) for model in training for text in (prose(0, 200), prose(99), "a", " ÜBER!! 12 |\n" * 9)
+    ]
+    texts = small_table(
+        spark, [(key, *row) for key, row in enumerate(asked)] * 2, "key long, model string, text string"
+    )
     for head_grams in head_sizes:
         found = sorted(models.cross_entropy(texts.coalesce(2), head_grams).collect())
-        assert [row.nats for row in found] == pytest.approx([plain[model].nats(text) for model, text in asked], abs=1e-4)
+        assert [row.nats for row in found] == pytest.approx(
+            [plain[model].nats(text) for model, text in asked], abs=1e-4
+        )
         assert [row.n_words for row in found] == [len(text.split()) for _, text in asked]
 
 
@@ -83,7 +95,9 @@ def test_accuracy_on_labels_that_were_held_out(spark, larger_data_dir):
     docs, labels = (queries.read_table(spark, larger_data_dir, name) for name in ("documents", "labels"))
     judged = quality.classify(docs, quality.trusted_ids(labels.where("doc_id % 2 = 0"))).collect()
     kept = {row.document.doc_id: row.keep for row in judged}
-    held_out = [(key, good) for key, good in read_rows(larger_data_dir, "labels", "doc_id", "quality") if key % 2]
+    held_out = [
+        (key, good) for key, good in read_rows(larger_data_dir, "labels", "doc_id", "quality") if key % 2
+    ]
     assert np.mean([kept[key] for key, good in held_out if good]) >= 0.97
     assert np.mean([kept[key] for key, good in held_out if not good]) <= 0.03
     bands = Counter(row.band for row in judged if row.lang == "en")

@@ -74,7 +74,10 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
 
 
 def test_sample_documents_match_all_pairs(spark, larger_data_dir):
-    prints = {key: plain_fingerprint(text) for key, text in read_rows(larger_data_dir, "documents", "doc_id", "text")}
+    prints = {
+        key: plain_fingerprint(text)
+        for key, text in read_rows(larger_data_dir, "documents", "doc_id", "text")
+    }
     groups = plain_groups(prints.values(), 2)
     expected = [
         (key, f"{value:016x}", min(other for other in prints if prints[other] in groups[value]))
@@ -86,7 +89,9 @@ def test_sample_documents_match_all_pairs(spark, larger_data_dir):
 def test_odd_rows(spark, either_join):
     found = simhash.near_copy_groups(documents(spark, ODD_ROWS)).collect()
     keepers = [4, 4, 1, 1, 1, 5, 6, 6, 8, 10, 11, 11, 11, 11, None]
-    assert Counter((row.document.doc_id, row.fingerprint % 2**64, row.keeper.doc_id) for row in found) == Counter(
+    assert Counter(
+        (row.document.doc_id, row.fingerprint % 2**64, row.keeper.doc_id) for row in found
+    ) == Counter(
         (key, plain_fingerprint(text), keeper) for (key, text), keeper in zip(ODD_ROWS, keepers, strict=True)
     )
 

@@ -34,11 +34,16 @@ def plain_removal(rows: list[tuple], window: int) -> Counter:
 
 
 def removal(docs, *settings) -> Counter:
-    return Counter((key, size, tuple(spans), kept) for key, size, spans, kept in remove_repeats(docs, *settings).collect())
+    return Counter(
+        (key, size, tuple(spans), kept)
+        for key, size, spans, kept in remove_repeats(docs, *settings).collect()
+    )
 
 
 def index_of(texts: list[bytes], copies: list[int]) -> RunLengthIndex:
-    return RunLengthIndex(np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts))), np.array(copies))
+    return RunLengthIndex(
+        np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts))), np.array(copies)
+    )
 
 
 @pytest.mark.parametrize("alphabet", [b"\x00", b"\x00\xff", b"abcdefgh"])
@@ -89,7 +94,9 @@ def test_every_window_is_in_one_piece_and_equal_windows_share_their_anchor(windo
 def test_sample_documents_match_counting_every_window(spark, larger_data_dir):
     expected = [
         (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for key, size, spans, kept in plain_removal(read_rows(larger_data_dir, "documents", "doc_id", "text"), 200)
+        for key, size, spans, kept in plain_removal(
+            read_rows(larger_data_dir, "documents", "doc_id", "text"), 200
+        )
     ]
     assert sorted(queries.repeated_substrings(spark, larger_data_dir).collect()) == sorted(expected)
 
@@ -114,7 +121,9 @@ def test_odd_rows(spark, either_join):
 
 def test_anchors_too_crowded_for_one_shard_are_cut_again(spark):
     draw, base = random.Random(0), prose(0, 12)
-    variants = ("".join(draw.choice("0123456789") if draw.random() < 0.08 else c for c in base) for _ in range(150))
+    variants = (
+        "".join(draw.choice("0123456789") if draw.random() < 0.08 else c for c in base) for _ in range(150)
+    )
     rows = list(enumerate(variants))
     assert removal(documents(spark, rows), 25, 400) == plain_removal(rows, 25)
 

@@ -15,7 +15,9 @@ from tripmosaic.sources.small import small_table
 
 
 def pages(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string").coalesce(2))
+    return with_clashing_columns(
+        small_table(spark, rows, "page_id bigint, url string, html string").coalesce(2)
+    )
 
 
 def linking(*hosts: str) -> str:
@@ -34,8 +36,12 @@ def test_scores_solve_the_equations_of_personalised_pagerank(spark, either_join)
     matrix = np.zeros((30, 30))
     matrix[tuple(np.transpose(edges))] = 1
     np.fill_diagonal(matrix, 0)
-    links = small_table(spark, [*(map(str, edge) for edge in edges), ("1", None)], "source string, target string")
-    seeds = small_table(spark, [("0", True), ("1", True), ("1", True), ("7", False)], "host string, is_trust boolean")
+    links = small_table(
+        spark, [*(map(str, edge) for edge in edges), ("1", None)], "source string, target string"
+    )
+    seeds = small_table(
+        spark, [("0", True), ("1", True), ("1", True), ("7", False)], "host string, is_trust boolean"
+    )
     found = np.zeros((30, 2))
     for host, *scores in host_scores(links, seeds, damping=0.4, tolerance=2e-3).collect():
         found[int(host)] = scores
@@ -64,7 +70,9 @@ def test_only_endorsed_absolute_links_count(spark):
     html = (
         "<A class=x HREF=//One.example>1</a><a href='/local'>2</a><a href='mailto:x@two.example'>3</a>"
         f"<!-- {linking('three.example')} --><script>{linking('four.example')}</script>"
-        "<a rel='external nofollow' href='http://five.example'>5</a>" + "<p>text " * 100_000 + linking("six.example")
+        "<a rel='external nofollow' href='http://five.example'>5</a>"
+        + "<p>text " * 100_000
+        + linking("six.example")
     )
     found = host_links(pages(spark, [(1, "http://home.example", html), (2, None, html)])).collect()
     assert sorted(found) == [("home.example", "one.example"), ("home.example", "six.example")]

@@ -22,7 +22,7 @@ class BitPlanes:
         self.planes = np.packbits(by_plane, axis=1, bitorder="little").view("<u8")
 
     def within(self, rows: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of one of ``rows`` and a later row before its end that differ in at most ``radius`` bits."""
+        """Pairs of one of ``rows`` and a later row before its end, at most ``radius`` bits apart."""
         first_blocks = (rows + 1) // LANES
         owners, blocks = expand_ranges(first_blocks, (ends - 1) // LANES - first_blocks + 1)
         rows, offsets = rows[owners], blocks * LANES

@@ -54,7 +54,9 @@ def find_leaks(
     if not 0 <= error_rate < 0.5:
         raise ValueError("The error rate must be at least 0 and below 0.5")
     texts = docs.selectExpr(DOCUMENT, TEXT)
-    distinct = benchmark.where("text != ''").groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id"))
+    distinct = benchmark.where("text != ''").groupBy("text").agg(
+        F.min("item_id").cast("bigint").alias("item_id")
+    )
     schema = f"{texts.select('document').schema.toDDL()}, item_id bigint, distance bigint"
     found = []
     with temporary_copy(distinct) as items:
@@ -77,7 +79,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     leaks = find_leaks(docs, benchmark, error_rate)
     leaked = leaks.groupBy("document").agg(*summary)
     return look_up(docs.selectExpr(DOCUMENT), leaked, ["document"], leaks.count()).selectExpr(
-        "document.doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "min_distance"
+        "document.doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "min_distance",
     )
 
 
@@ -131,14 +136,16 @@ class PieceIndex:
         candidates = set()
         for ends, patterns, starts in self._promising_hits(joined):
             rows = np.searchsorted(bounds, ends, side="right") - 1
-            candidates.update(zip(rows.tolist(), patterns.tolist(), (starts - bounds[rows]).tolist(), strict=True))
+            candidates.update(
+                zip(rows.tolist(), patterns.tolist(), (starts - bounds[rows]).tolist(), strict=True)
+            )
         for (row, number), places in groupby(sorted(candidates), itemgetter(0, 1)):
             distance = self._distance(number, texts[row], [start for *_, start in places])
             if distance <= self.budgets[number]:
                 yield row, number, distance
 
     def _promising_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the hits that pass their group's check: where they end, the pattern, and where it would start."""
+        """For hits that pass their group's check: their end, the pattern, and where it would start."""
         hits = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
         symbols = _symbols(text)
         work_done = np.cumsum(self.use_counts[hits[:, 1]]) // HITS_AT_ONCE
@@ -169,7 +176,9 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     # Comparable text has no line breaks, so they can mark the two ends that a short item must reach.
     entries = [
-        (item_id, f"\n{item}\n", 0) if len(item) < short_item_chars else (item_id, item, int(error_rate * len(item)))
+        (item_id, f"\n{item}\n", 0) if len(item) < short_item_chars else (
+            item_id, item, int(error_rate * len(item))
+        )
         for item_id, text in items.value
         if (item := comparable(text))
     ]

@@ -23,7 +23,12 @@ def best_distance(pattern: str, text: str) -> int:
 
 
 def best_distances(
-    occurs: np.ndarray, patterns: np.ndarray, lengths: np.ndarray, text: np.ndarray, starts: np.ndarray, width: int
+    occurs: np.ndarray,
+    patterns: np.ndarray,
+    lengths: np.ndarray,
+    text: np.ndarray,
+    starts: np.ndarray,
+    width: int,
 ) -> np.ndarray:
     """Many searches side by side, each for a pattern of up to 64 symbols in ``width`` symbols of ``text``.
 

@@ -30,7 +30,9 @@ ROWS_AT_ONCE = 2_048
 SEEKERS_AT_ONCE = 128
 
 DIGEST = "struct(xxhash64(embedding) AS a, xxhash64(1, embedding) AS b) AS digest"
-IS_USABLE = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"
+IS_USABLE = (
+    "forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"
+)
 MEETING = ["cell", "low_tile", "high_tile"]
 
 
@@ -50,8 +52,9 @@ def near_duplicate_vectors(
         vectors = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
         links = materialise(_links(vectors, hashing, tile_rows))
         components = connected_components(links.selectExpr("node AS source", "leader AS target"))
+        linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
         grouped = materialise(
-            vectors.join(links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node"), "node", "left")
+            vectors.join(linked, "node", "left")
             .selectExpr(
                 "digest",
                 "first_id",
@@ -66,13 +69,15 @@ def near_duplicate_vectors(
     known = groups.withColumn("is_usable", F.lit(True))
     return (
         look_up(rows.drop("embedding"), known, ["digest", "is_usable"], size)
-        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "bigint(coalesce(smallest, vec_id)) AS component_id")
+        .selectExpr(
+            "vec_id", "coalesce(n_links, 0) AS n_links", "bigint(coalesce(smallest, vec_id)) AS component_id"
+        )
         .selectExpr("*", "coalesce(vec_id = component_id, false) AS kept")
     )
 
 
 def _links(vectors: DataFrame, hashing: LatticeHash, tile_rows: int) -> DataFrame:
-    """Rows of (node, links, leader): parts of each vector's count of linked rows, and a node that it reaches."""
+    """(node, links, leader): parts of each vector's count of linked rows, and a node that it reaches."""
     visits, sizes = _visits(vectors, hashing, [], tile_rows)
     if pivots := _pivots(vectors, visits, sizes, hashing):
         visits, sizes = _visits(vectors, hashing, pivots, tile_rows)
@@ -87,9 +92,16 @@ def _links(vectors: DataFrame, hashing: LatticeHash, tile_rows: int) -> DataFram
     listed = partners.selectExpr("coalesce(sum(size(partners) + 1), 0)").first()[0]
     seats = (
         look_up(visits, partners, ["cell", "core"], listed)
-        .selectExpr("*", "shiftleft(core, 32) + pmod(xxhash64(node), tiles) AS tile", "explode(partners) AS partner")
         .selectExpr(
-            "node", "cell", "is_home", "tile", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile"
+            "*", "shiftleft(core, 32) + pmod(xxhash64(node), tiles) AS tile", "explode(partners) AS partner"
+        )
+        .selectExpr(
+            "node",
+            "cell",
+            "is_home",
+            "tile",
+            "least(tile, partner) AS low_tile",
+            "greatest(tile, partner) AS high_tile",
         )
     )
     meetings = seats.join(vectors.select("node", "copies", "embedding"), "node").repartition(*MEETING)
@@ -115,12 +127,18 @@ def _visits(
     return visits, materialise(sizes.where("can_meet").drop("can_meet"))
 
 
-def _pivots(vectors: DataFrame, visits: DataFrame, sizes: DataFrame, hashing: LatticeHash) -> list[np.ndarray]:
-    """The mean direction of one tile of each of the most crowded cells, unless an earlier pivot is close to it."""
-    crowded = sizes.where("tiles > 1").orderBy(F.desc("tiles"), "cell").limit(MAX_PIVOTS).select("cell", "tiles")
+def _pivots(
+    vectors: DataFrame, visits: DataFrame, sizes: DataFrame, hashing: LatticeHash
+) -> list[np.ndarray]:
+    """The mean direction of one tile of each very crowded cell, unless an earlier pivot is close."""
+    crowded = sizes.where("tiles > 1").orderBy(
+        F.desc("tiles"), "cell"
+    ).limit(MAX_PIVOTS).select("cell", "tiles")
     if crowded.isEmpty():
         return []
-    members = visits.join(F.broadcast(crowded), "cell").where("pmod(xxhash64(node), tiles) = 0").join(vectors, "node")
+    members = visits.join(F.broadcast(crowded), "cell").where(
+        "pmod(xxhash64(node), tiles) = 0"
+    ).join(vectors, "node")
     means = (
         members.selectExpr("cell", "tiles", "posexplode(embedding) AS (axis, value)")
         .groupBy("tiles", "cell", "axis")
@@ -144,7 +162,7 @@ def _core_links(vectors: DataFrame, visits: DataFrame, hashing: LatticeHash) ->
 
 
 def _core_numbers(directions: np.ndarray, pivots: list[np.ndarray], hashing: LatticeHash) -> np.ndarray:
-    """From 1, the first pivot within half the threshold's angle, with a margin for rounding; 0 if there is none."""
+    """The first pivot, from 1, that is safely within half the threshold's angle; 0 if there is none."""
     cores = np.zeros(len(directions), dtype=np.int64)
     for number, pivot in reversed(list(enumerate(pivots, 1))):
         if len(pivot) == directions.shape[1]:
@@ -168,7 +186,11 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarr
 def _visit_cells(
     batches: Iterator[pa.RecordBatch], hashing: LatticeHash, pivots: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    slices = (batch[first : first + ROWS_AT_ONCE] for batch in batches for first in range(0, len(batch), ROWS_AT_ONCE))
+    slices = (
+        batch[first : first + ROWS_AT_ONCE]
+        for batch in batches
+        for first in range(0, len(batch), ROWS_AT_ONCE)
+    )
     for rows, matrix, norms in (part for some in slices for part in _by_length(some)):
         directions = matrix / norms[:, None]
         cells = hashing.cells(directions)
@@ -192,13 +214,15 @@ def _verify(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator
                 np.add.at(links, who[hosts], copies[seekers])
                 roots = lowest_connected(len(nodes), roots[who[seekers]], roots[who[hosts]])[roots]
             linked = links > 0
-            yield pa.record_batch({"node": nodes[linked], "links": links[linked], "leader": nodes[roots[linked]]})
+            yield pa.record_batch(
+                {"node": nodes[linked], "links": links[linked], "leader": nodes[roots[linked]]}
+            )
 
 
 def _close_pairs(
     rows: pa.RecordBatch, matrix: np.ndarray, norms: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Strip by strip, the rows of a meeting that are close to one that is at home there, in the other tile."""
+    """Strip by strip, the rows that are close to one at home in the other tile of their meeting."""
     cell, low, high, tile = (rows[name].to_numpy() for name in (*MEETING, "tile"))
     starts, ends = run_bounds(cell, low, high)
     is_home = rows["is_home"].to_numpy(zero_copy_only=False)
@@ -207,11 +231,15 @@ def _close_pairs(
         cosines = matrix[seekers] @ matrix[hosts].T / np.outer(norms[seekers], norms[hosts])
         left, right = np.nonzero(cosines >= threshold)
         left, right = seekers[left], hosts[right]
-        meet = (starts[left] == starts[right]) & (tile[left] + tile[right] == low[left] + high[left]) & (left != right)
+        meet = (starts[left] == starts[right]) & (
+            tile[left] + tile[right] == low[left] + high[left]
+        ) & (left != right)
         yield left[meet], right[meet]
 
 
-def _is_first_meeting(cells: np.ndarray, seekers: np.ndarray, hosts: np.ndarray, tables: np.ndarray) -> np.ndarray:
+def _is_first_meeting(
+    cells: np.ndarray, seekers: np.ndarray, hosts: np.ndarray, tables: np.ndarray
+) -> np.ndarray:
     """Meetings are ordered by table, and within one the visit of the lower node comes first."""
 
     def visits(guests: np.ndarray, owners: np.ndarray, table: np.ndarray | int) -> np.ndarray:

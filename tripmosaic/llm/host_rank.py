@@ -14,7 +14,9 @@ from tripmosaic.sources.scratch import materialise, release, scratch_scope
 WALKER = ["host", "is_trust"]
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def host_scores(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
     """``trust`` and ``distrust`` of every ``host`` that either reaches; each sums to 1 if it has a seed.
 
     ``links`` holds (source, target) hosts, of which repeats, nulls and a host's links to itself are
@@ -25,7 +27,9 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
         raise ValueError("The damping must be at least 0 and below 1, and the tolerance positive")
     with scratch_scope(links.sparkSession) as keep:
         steps = materialise(_steps(links, damping))
-        state = materialise(seeds.select(WALKER).dropna().distinct().selectExpr("*", "1D AS rank", "1D AS moving"))
+        state = materialise(
+            seeds.select(WALKER).dropna().distinct().selectExpr("*", "1D AS rank", "1D AS moving")
+        )
         while True:
             totals = state.groupBy("is_trust").agg(*exprs("sum(rank)", "sum(moving)", "count(*)")).collect()
             if all(moving <= tolerance * (1 - damping) * rank for _, rank, moving, _ in totals):
@@ -34,7 +38,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
             state, earlier = materialise(_advance(state, steps, walkers)), state
             release(earlier)
 
-        # Mass that dead ends return to the seeds only scales the result, so dividing by the total accounts for it.
+        # Mass that dead ends return to the seeds only scales the result, so dividing by the total accounts
+        # for it.
         mass = {True: 1.0, False: 1.0} | {is_trust: rank for is_trust, rank, *_ in totals}
         shares = exprs(
             f"sum(if(is_trust, rank, 0)) / {double(mass[True])} AS trust",
@@ -51,7 +56,9 @@ def _steps(links: DataFrame, damping: float) -> DataFrame:
             {"host": "target", "is_trust": "false", "neighbour": "source"},
         ]
     )
-    edges = materialise(links.select("source", "target").where("source != target").distinct()).selectExpr(directions)
+    edges = materialise(
+        links.select("source", "target").where("source != target").distinct()
+    ).selectExpr(directions)
     degrees = materialise(edges.groupBy(WALKER).count())
     return look_up(edges, degrees, WALKER, degrees.count()).selectExpr(
         *WALKER, "neighbour", f"{double(damping)} / count AS share"
@@ -59,7 +66,7 @@ def _steps(links: DataFrame, damping: float) -> DataFrame:
 
 
 def _advance(state: DataFrame, steps: DataFrame, walkers: int) -> DataFrame:
-    """Move the mass that arrived last one link further. Hubs are salted on the way out and combined on the way in."""
+    """Move the newest mass one link on. Hubs are salted on the way out and combined on the way in."""
     arrivals = (
         look_up(steps, state.where("moving > 0").drop("rank"), WALKER, walkers)
         .where("moving IS NOT NULL")

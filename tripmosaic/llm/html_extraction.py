@@ -41,7 +41,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     partials = _with_host(pages).select("host", "html").mapInArrow(_merge_equal_shapes, PARTIAL_SCHEMA)
     for branches in BRANCHES_BY_LEVEL:
         dealt = partials.selectExpr("*", f"pmod(shape, {branches}) AS branch").repartition("host", "branch")
-        partials = dealt.sortWithinPartitions("host", "branch", "shape").mapInArrow(_align_branches, PARTIAL_SCHEMA)
+        partials = dealt.sortWithinPartitions("host", "branch", "shape").mapInArrow(
+            _align_branches, PARTIAL_SCHEMA
+        )
     return materialise(partials.select("host", "wrapper"))
 
 
@@ -60,7 +62,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.expr("coalesce(html, '') AS html"))
+    return pages.select(
+        "page_id", "url", host_of(F.col("url")).alias("host"), F.expr("coalesce(html, '') AS html")
+    )
 
 
 def _as_batches(partials: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +102,9 @@ def _align_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _aligned(rows: Iterator[tuple]) -> Term:
-    shapes = (reduce(generalise, (loads(row[3]) for row in alike)) for _, alike in groupby(rows, itemgetter(2)))
+    shapes = (
+        reduce(generalise, (loads(row[3]) for row in alike)) for _, alike in groupby(rows, itemgetter(2))
+    )
     so_far = []
     for some in batched(shapes, SHAPES_BETWEEN_PRUNING):
         so_far = [pruned(reduce(generalise, [*so_far, *some]), MAX_TERMS)]

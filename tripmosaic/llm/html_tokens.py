@@ -47,7 +47,8 @@ NAME = re.compile(r"[a-zA-Z][\w-]*")
 INSTANCE_NUMBERS = {"id": re.compile(r"(?<=[-_])\d+\b|\d{4,}"), "class": re.compile(r"(?<=[-_])\d{3,}\b")}
 # Titles with which a box announces that it is no part of the article.
 ASIDE_TITLE = re.compile(
-    r"\W*(?:\d+ |reader |leave a )?(?:comments?|reply|replies|responses|related(?: \w+)?|advertisement)[\W\d]*",
+    r"\W*(?:\d+ |reader |leave a )?"
+    r"(?:comments?|reply|replies|responses|related(?: \w+)?|advertisement)[\W\d]*",
     re.IGNORECASE,
 )
 
@@ -107,7 +108,9 @@ class _Builder:
     def end_block(self) -> None:
         if self.texts and (block := " ".join("".join(self.texts).split())):
             linked = min(self.link_chars, len(block))
-            term = Term(TEXT, LINK_TEXT if 2 * linked > len(block) else TEXT, [], chars=len(block), link_chars=linked)
+            term = Term(
+                TEXT, LINK_TEXT if 2 * linked > len(block) else TEXT, [], chars=len(block), link_chars=linked
+            )
             term.literal, term.blocks = zlib.crc32(block.encode()), (len(self.blocks),)
             self.open[-1][2].append(term)
             self.blocks.append(block)
@@ -172,7 +175,7 @@ def _element(tag: str, label: str, parts: list[Term]) -> Term:
 
 
 def _is_prose(term: Term) -> bool:
-    """A table counts if it holds data, that is nothing but text in its cells, and does not lay out the page."""
+    """A table counts if its cells hold nothing but text, so that it cannot be laying out the page."""
     if term.tag != "table":
         return term.tag in PROSE
     return all(part.tag in TABLE_PARTS and part.kind != LINK_TEXT for part in term.walk())

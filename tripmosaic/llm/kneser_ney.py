@@ -60,18 +60,24 @@ class Grams:
 
     def context(self) -> str:
         """SQL for ``gram`` without its last token."""
-        return f"shiftleft(shiftright(gram, {self.model_bits + TOKEN_BITS}), {self.model_bits}) | {self.suffix(0)}"
+        earlier = f"shiftright(gram, {self.model_bits + TOKEN_BITS})"
+        return f"shiftleft({earlier}, {self.model_bits}) | {self.suffix(0)}"
 
     def by_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Slices of one model each: its number, the rows, their tokens, and each row's number of tokens."""
-        known = {name: (n, pa.array(words, pa.string())) for n, (name, words) in enumerate(self.vocabularies.items())}
+        known = {
+            name: (n, pa.array(words, pa.string()))
+            for n, (name, words) in enumerate(self.vocabularies.items())
+        }
         for batch in by_size(batches, "text", BYTES_AT_ONCE):
             for name in sorted(known.keys() & batch["model"].unique().to_pylist()):
                 (model, vocabulary), rows = known[name], batch.filter(pc.equal(batch["model"], name))
                 yield model, rows, *tokenise(rows["text"], vocabulary)
 
-    def of(self, model: int, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text numbers and n-grams: the opening contexts, then each order from 0 up, through each text's end."""
+    def of(
+        self, model: int, tokens: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Text numbers and n-grams: the opening contexts, then each order from 0 up."""
         firsts = np.cumsum(lengths + self.order) - lengths - 1
         padded = np.full(len(tokens) + len(lengths) * self.order, START)
         padded[expand_ranges(firsts, lengths)[1]] = tokens
@@ -105,8 +111,12 @@ class LanguageModels:
             lower = small_table(spark, enumerate(1 / n for n in outcomes), "gram bigint, p double")
             parts = [lower.selectExpr("gram", "ln(p) AS nats", "0L AS uses")]
             for tokens, level in enumerate(counts, 1):
-                lower = materialise(_interpolated(level, discounts.where(f"tokens = {tokens}"), lower, grams, tokens))
-                parts.append(lower.where("is_first").selectExpr(grams.context(), "ln(backoff)", "context_uses"))
+                lower = materialise(
+                    _interpolated(level, discounts.where(f"tokens = {tokens}"), lower, grams, tokens)
+                )
+                parts.append(
+                    lower.where("is_first").selectExpr(grams.context(), "ln(backoff)", "context_uses")
+                )
                 parts.append(lower.selectExpr("gram", "gain AS nats", "uses"))
             # Only the shorter n-grams are contexts too, so the longest need no merging.
             merged = reduce(DataFrame.union, parts[:-1]).groupBy("gram").sum("nats", "uses")
@@ -125,7 +135,10 @@ class LanguageModels:
         terms = (
             texts.where(HAS_WORDS)
             .select("key", "model", "text")
-            .mapInArrow(partial(_terms, grams=self.grams, head=shared), "key long, gram long, times long, n_words long")
+            .mapInArrow(
+                partial(_terms, grams=self.grams, head=shared),
+                "key long, gram long, times long, n_words long",
+            )
         )
         tail = self.weights.where(f"uses < {cutoff}").select("gram", "weight").hint("merge")
         nats = f"-sum(times * coalesce(weight, 1)) / sum(n_words + 1) / {UNITS_PER_NAT} AS nats"
@@ -137,7 +150,7 @@ class LanguageModels:
         )
 
     def _head_cutoff(self, head_grams: int) -> int:
-        """A number of uses that at most ``head_grams`` n-grams reach, from a histogram with a few hundred bars."""
+        """A number of uses that at most ``head_grams`` n-grams reach, from a few hundred counts."""
         bar = F.expr("if(uses < 256, uses + 1, shiftleft(1L, length(bin(uses)))) AS below")
         for below, grams in sorted(self.weights.groupBy(bar).count().collect(), reverse=True):
             head_grams -= grams
@@ -147,7 +160,7 @@ class LanguageModels:
 
 
 def _adjusted_counts(texts: DataFrame, grams: Grams) -> list[DataFrame]:
-    """For each order from 1 up, ``n``: occurrences of the longest n-grams, distinct predecessors of the others."""
+    """Per order from 1 up, ``n``: occurrences of the longest n-grams, distinct predecessors of the rest."""
     seen = texts.mapInArrow(partial(_count_longest, grams=grams), "gram bigint, uses bigint")
     levels = [materialise(seen.groupBy("gram").agg(*exprs("sum(uses) AS n", "sum(uses) AS uses")))]
     for tokens in range(grams.order - 1, 0, -1):
@@ -158,9 +171,14 @@ def _adjusted_counts(texts: DataFrame, grams: Grams) -> list[DataFrame]:
 
 def _discounts(counts: list[DataFrame], grams: Grams) -> DataFrame:
     """The three ``discounts`` of each model and order, from how many n-grams have the counts 1 to 4."""
-    levels = (level.selectExpr(f"{n} AS tokens", f"{grams.suffix(0)} AS model", "n") for n, level in enumerate(counts, 1))
+    levels = (
+        level.selectExpr(f"{n} AS tokens", f"{grams.suffix(0)} AS model", "n")
+        for n, level in enumerate(counts, 1)
+    )
     tallies = exprs(*(f"count_if(n = {count})" for count in (1, 2, 3, 4)))
-    rows = small_rows(reduce(DataFrame.union, levels).groupBy("tokens", "model").agg(*tallies), "The discounts")
+    rows = small_rows(
+        reduce(DataFrame.union, levels).groupBy("tokens", "model").agg(*tallies), "The discounts"
+    )
     estimates = [(tokens, model, estimate_discounts(*tally)) for tokens, model, *tally in rows]
     return small_table(counts[0].sparkSession, estimates, "tokens int, model bigint, discounts array<double>")
 
@@ -169,11 +187,15 @@ def estimate_discounts(*tallies: int) -> tuple[float, ...]:
     if not all(tallies):
         return FALLBACK_DISCOUNTS
     scale = tallies[0] / (tallies[0] + 2 * tallies[1])
-    discounts = tuple(count - (count + 1) * scale * tallies[count] / tallies[count - 1] for count in (1, 2, 3))
+    discounts = tuple(
+        count - (count + 1) * scale * tallies[count] / tallies[count - 1] for count in (1, 2, 3)
+    )
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _interpolated(counts: DataFrame, discounts: DataFrame, lower: DataFrame, grams: Grams, tokens: int) -> DataFrame:
+def _interpolated(
+    counts: DataFrame, discounts: DataFrame, lower: DataFrame, grams: Grams, tokens: int
+) -> DataFrame:
     """Each n-gram's probability ``p``, given those of the order below, and its context's ``backoff``."""
     context = f"PARTITION BY {grams.context()}"
     shorter = broadcast_if_small(lower.selectExpr("gram AS suffix", "p AS shorter"), lower.count())
@@ -217,5 +239,7 @@ def _terms(batches: Iterator[pa.RecordBatch], grams: Grams, head: Broadcast) ->
             sums += np.add.reduceat(head_weights[places], run_starts(texts))
             missing.append(pa.table({"key": keys[texts[places < 0]], "gram": numbers[places < 0]}))
         yield pa.record_batch([keys, keys | -(2**63), sums, lengths], names)
-        asked = pa.concat_tables(missing).group_by(["key", "gram"], use_threads=False).aggregate([([], "count_all")])
+        asked = pa.concat_tables(missing).group_by(
+            ["key", "gram"], use_threads=False
+        ).aggregate([([], "count_all")])
         yield from pa.table([*asked.columns, pa.nulls(len(asked), pa.int64())], names).to_batches()

@@ -53,7 +53,7 @@ class LatticeHash:
             raise ValueError("The cosine threshold must lie between 0 and 1")
 
     def cells(self, directions: np.ndarray) -> np.ndarray:
-        """Cell ids by unit vector, table and visit, its own cell first. An id modulo ``tables`` is its table."""
+        """Cell ids by unit vector, table and visit, home first. An id modulo ``tables`` is its table."""
         random = np.random.default_rng([self.seed, directions.shape[1]])
         shape = self.tables, self.blocks, 8
         scale = SPREAD_AT_THRESHOLD / math.sqrt(2 - 2 * self.threshold)

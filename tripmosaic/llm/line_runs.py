@@ -53,7 +53,9 @@ class LineRuns:
 
     def runs(self) -> list[Run]:
         """The published runs, oldest first, without those that a compaction has replaced."""
-        folders = (path.removesuffix(f"/{MARKER}") for path in matching(self.spark, f"{self.folder}/*/{MARKER}"))
+        folders = (
+            path.removesuffix(f"/{MARKER}") for path in matching(self.spark, f"{self.folder}/*/{MARKER}")
+        )
         published = [Run(*map(int, RUN_NAME.search(folder).groups()), folder) for folder in folders]
         live = []
         for run in sorted(published, key=lambda run: (run.first, -run.last)):
@@ -62,7 +64,7 @@ class LineRuns:
         return live
 
     def add(self, lines: DataFrame, number: int) -> None:
-        """Add the (hash, doc_id) rows of a batch. Numbers must rise; a batch that is there already is skipped.
+        """Add the (hash, doc_id) rows of a batch. Numbers must rise; one that is there is skipped.
 
         Lines that a run shows to be frequent already, with a keeper that the batch does not beat, cannot
         change anything. The merge-anti-join leaves them out, so boilerplate is not stored over and over.
@@ -75,7 +77,9 @@ class LineRuns:
             new = new.repartition(buckets, "hash")
             for run in runs:
                 settled = self._read(run).where(f"n_docs >= {self.min_docs}").hint("merge")
-                new = new.join(settled, [new["hash"] == settled["hash"], new.keeper <= settled.keeper], "left_anti")
+                new = new.join(
+                    settled, [new["hash"] == settled["hash"], new.keeper <= settled.keeper], "left_anti"
+                )
             runs.append(self._write(new, 0, number, number, buckets))
         while len(due := [run for run in runs if run.level == runs[-1].level]) >= self.fanout:
             first, last = due[0], due[-1]
@@ -104,7 +108,9 @@ class LineRuns:
     def _read(self, run: Run) -> DataFrame:
         name = f"run_{uuid.uuid4().hex}"
         layout = f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {name} ({RUN_SCHEMA}) USING parquet {layout} LOCATION {{at}}", at=run.folder)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({RUN_SCHEMA}) USING parquet {layout} LOCATION {{at}}", at=run.folder
+        )
         try:
             return self.spark.table(name)
         finally:

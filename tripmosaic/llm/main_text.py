@@ -17,7 +17,8 @@ COMMENT_WORDS = frozenset("comment comments reply replies responses discussion".
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo "
     "copyright sidebar aside complementary widget related share social notice cookie cookies consent alert "
-    "popup modal newsletter subscribe login ad ads advert adverts advertisement sponsor sponsored promo hidden".split()
+    "popup modal newsletter subscribe login ad ads advert adverts advertisement sponsor sponsored promo "
+    "hidden".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -63,7 +64,9 @@ def article_blocks(matched: Term) -> list[int]:
 def _region(term: Term, run_pages: int = 0) -> _Region | None:
     """Running text counts with all that it holds on its ``run_pages``, so a short article weighs like any."""
     if term.label == TEXT:
-        return _Region(term, [], term.chars / (run_pages or term.pages), set()) if term.blocks or run_pages else None
+        return _Region(
+            term, [], term.chars / (run_pages or term.pages), set()
+        ) if term.blocks or run_pages else None
     if term.kind == RUNNING_TEXT and not run_pages and any(part.blocks for part in term.walk()):
         run_pages = term.pages
     if parts := [region for part in term.parts if (region := _region(part, run_pages))]:
@@ -82,7 +85,9 @@ def _weigh(region: _Region, page_chars: float, in_article: bool = False) -> floa
     else:
         is_article, has_title = term.tag == "article", "h1" in region.tags
         region.is_comments = in_article and is_article and not has_title or _is_comment_list(region)
-        inside = sum(_weigh(part, page_chars, in_article or is_article and has_title) for part in region.parts)
+        inside = sum(
+            _weigh(part, page_chars, in_article or is_article and has_title) for part in region.parts
+        )
         region.weight = inside * (COMMENT_WEIGHT if region.is_comments else 1)
     return region.weight
 
@@ -104,7 +109,9 @@ def _is_furniture(region: _Region, page_chars: float) -> bool:
 
 def _is_comment_list(region: _Region) -> bool:
     """Repeated boxes without a title, each with a short text, the author, beside another."""
-    if not region.term.repeated or region.term.tag not in ("div", "article") or region.tags & {"h1", "h2", "h3"}:
+    if not region.term.repeated or region.term.tag not in (
+        "div", "article"
+    ) or region.tags & {"h1", "h2", "h3"}:
         return False
     lengths = [term.chars / term.occurrences for term in region.term.walk() if term.label == TEXT]
     return len(lengths) > 1 and min(lengths) < BYLINE_CHARS
@@ -127,10 +134,16 @@ def _densest(page: _Region) -> _Region:
     article = region = page
     while boxes := [part for part in region.parts if part.weight and part.term.kind != RUNNING_TEXT]:
         best = max(boxes, key=_claim)
-        beside = [part for part in region.parts if part is not best and part.term.kind in (RUNNING_TEXT, best.term.kind)]
+        beside = [
+            part
+            for part in region.parts
+            if part is not best and part.term.kind in (RUNNING_TEXT, best.term.kind)
+        ]
         running = sum(slot.weight for part in beside for slot, parent in _slots(part, "") if parent != "h1")
         holds_title = region is not page and any("h1" in part.tags for part in beside)
-        if not best.parts or 3 * _claim(best) < region.weight or running > (0 if holds_title else best.weight / 4):
+        if not best.parts or 3 * _claim(best) < region.weight or running > (
+            0 if holds_title else best.weight / 4
+        ):
             break
         region = best
         if region.term.occurrences < 1.5 * region.term.pages:
@@ -139,7 +152,7 @@ def _densest(page: _Region) -> _Region:
 
 
 def _mark_inserts(article: _Region) -> None:
-    """Beside paragraphs, a named box of bare text is an advert or notice, and so is a box above the headline."""
+    """Beside paragraphs, a named box of bare text is an advert or notice, as is one above the title."""
     runs = [part for part in article.parts if part.term.kind == RUNNING_TEXT]
     if any("p" in run.tags for run in runs):
         is_above = any("h1" in run.tags for run in runs)

@@ -77,7 +77,11 @@ def plan_mix(
     # A source's order is cut into slices of its hash range, so that no task adds up a whole source.
     slice_bits = (SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
     sized = packed(
-        docs, "doc_id", SOURCE_KEY, f"coalesce(bigint({size}), 0) AS size", f"xxhash64({seed}, doc_id) AS draw"
+        docs,
+        "doc_id",
+        SOURCE_KEY,
+        f"coalesce(bigint({size}), 0) AS size",
+        f"xxhash64({seed}, doc_id) AS draw",
     ).selectExpr("*", f"shiftright(draw, {64 - slice_bits}) AS slice")
     slices = materialise(sized.groupBy("source_key", "slice").agg(F.sum("size").alias("slice_size")))
     sources = slices.groupBy("source_key").agg(F.sum("slice_size").alias("source_size"))
@@ -142,11 +146,12 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFr
 
 
 def _progress_at(demand: str, knots: Sequence[float]) -> str:
-    """Invert the integral of ``shares``: a quadratic between knots, solved in the form that bears a flat share."""
+    """Invert the integral of ``shares``: a quadratic between knots, in a form that bears a flat share."""
     roots = []
     for knot, (start, end) in enumerate(pairwise(knots)):
         share, rest = f"shares[{knot}]", f"({demand} - integrals[{knot}])"
         slope = f"(shares[{knot + 1}] - {share}) / {double(end - start)}"
-        step = f"try_divide(2 * {rest}, {share} + sqrt(greatest({share} * {share} + 2 * {slope} * {rest}, 0)))"
+        root = f"sqrt(greatest({share} * {share} + 2 * {slope} * {rest}, 0))"
+        step = f"try_divide(2 * {rest}, {share} + {root})"
         roots.append((f"{demand} <= integrals[{knot + 1}]", f"{double(start)} + {step}"))
     return first_match(roots, otherwise="1D")

@@ -22,7 +22,7 @@ KEY = f"xxhash64({LANGUAGE}, text) AS key"
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """The documents that a label calls good, unless another calls them bad or toxic. Null labels say nothing."""
+    """The documents that a label calls good and none calls bad or toxic. Null labels say nothing."""
     verdict = F.expr("min(quality) = 1 AND NOT max(toxic) <=> 1 AS is_trusted")
     return labels.groupBy("doc_id").agg(verdict).where("is_trusted").select("doc_id")
 
@@ -30,7 +30,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def classify(
     docs: DataFrame, trusted: DataFrame, quantile: float = 0.95, tolerance: float = 3.0, order: int = 3
 ) -> DataFrame:
-    """For every row: ``document``, ``lang``, ``perplexity``, its language's ``threshold``, ``band`` and ``keep``.
+    """For every row: ``document``, ``lang``, ``perplexity``, ``threshold``, ``band`` and ``keep``.
 
     ``trusted`` lists the ``doc_id`` of the training texts, all of which are used. The threshold is
     ``tolerance`` times their ``quantile`` of perplexity. The band, head, middle or tail, is the third of
@@ -42,17 +42,27 @@ def classify(
     """
     with scratch_scope(docs.sparkSession) as keep:
         ids = materialise(trusted.select("doc_id"))
-        chosen = docs.select("doc_id", "lang", "text").join(broadcast_if_small(ids, ids.count()), "doc_id", "semi")
+        chosen = docs.select("doc_id", "lang", "text").join(
+            broadcast_if_small(ids, ids.count()), "doc_id", "semi"
+        )
         with temporary_copy(chosen.select("lang", "text").distinct()) as training:
-            models = LanguageModels.fit(training.selectExpr(f"concat({HALF}, {LANGUAGE}) AS model", "text"), order)
+            models = LanguageModels.fit(
+                training.selectExpr(f"concat({HALF}, {LANGUAGE}) AS model", "text"), order
+            )
             trusted_keys = materialise(training.selectExpr(KEY))
         texts = docs.selectExpr(KEY, f"concat(1 - {HALF}, {LANGUAGE}) AS model", "text")
         scores = materialise(models.cross_entropy(texts))
-        rows = materialise(docs.selectExpr(DOCUMENT, "lang", KEY, f"coalesce({HAS_WORDS}, false) AS has_words"))
-        scored = keep(look_up(rows, scores, ["key"], scores.count()).selectExpr("*", f"{LANGUAGE} AS language"))
+        rows = materialise(
+            docs.selectExpr(DOCUMENT, "lang", KEY, f"coalesce({HAS_WORDS}, false) AS has_words")
+        )
+        scored = keep(
+            look_up(rows, scores, ["key"], scores.count()).selectExpr("*", f"{LANGUAGE} AS language")
+        )
         limits = _limits(scored, trusted_keys, quantile)
 
-    band = first_match([("nats <= head", "'head'"), ("nats <= middle", "'middle'"), ("nats > middle", "'tail'")])
+    band = first_match(
+        [("nats <= head", "'head'"), ("nats <= middle", "'middle'"), ("nats > middle", "'tail'")]
+    )
     return (
         scored.join(F.broadcast(limits), "language", "left")
         .selectExpr("*", "exp(nats) AS perplexity", f"{double(tolerance)} * exp(usual) AS threshold")

@@ -74,7 +74,9 @@ class RunLengthIndex:
         alike = (self.heads[upper] == self.heads[lower]) & (self.heads[lower] != TERMINATOR)
         upper, lower = upper[alike], lower[alike]
         at_first, at_last = np.zeros((2, len(self.heads)), dtype=np.int32)
-        at_first[lower] = at_last[upper] = self._common(self.last_samples[upper] - 1, self.first_samples[lower] - 1)
+        at_first[lower] = at_last[upper] = self._common(
+            self.last_samples[upper] - 1, self.first_samples[lower] - 1
+        )
         return at_first, at_last
 
     def _common(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -52,7 +52,9 @@ def near_copy_groups(
     prints = materialise(fingerprints(docs, shingle_words))
     with scratch_scope(docs.sparkSession) as keep:
         first = "min_by(document, struct(document.doc_id IS NULL, document))"
-        distinct = materialise(prints.groupBy("fingerprint").agg(*exprs(f"{first} AS document", "count(*) AS n")))
+        distinct = materialise(
+            prints.groupBy("fingerprint").agg(*exprs(f"{first} AS document", "count(*) AS n"))
+        )
         components = connected_components(hamming_links(distinct, radius, bucket_limit))
         linked = components.withColumnRenamed("node", "fingerprint")
         grouped = materialise(
@@ -94,12 +96,14 @@ def hamming_links(distinct: DataFrame, radius: int, bucket_limit: int = BUCKET_L
 
 
 def _bounded_buckets(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
-    """Fingerprints by the bits ``shared`` under a ``mask``. Each pass fixes more bits of the crowded buckets."""
+    """Fingerprints by the bits ``shared`` under a ``mask``. Each pass fixes more bits where it is crowded."""
     bucket, finished = ["mask", "shared"], []
     rows, masks = distinct.selectExpr("fingerprint", "0L AS mask"), {0}
     while True:
         finer = {mask: _finer_masks(mask, radius + 1) for mask in masks}
-        choices = ", ".join(f"{mask}L, array({', '.join(f'{m}L' for m in more)})" for mask, more in finer.items())
+        choices = ", ".join(
+            f"{mask}L, array({', '.join(f'{m}L' for m in more)})" for mask, more in finer.items()
+        )
         rows = rows.selectExpr("fingerprint", f"explode(map({choices})[mask]) AS mask")
         rows = rows.selectExpr("*", "fingerprint & mask AS shared")
         crowded = materialise(rows.groupBy(bucket).count().where(f"count > {limit}"))

@@ -1,4 +1,4 @@
-"""Allow or block pages: by explicit rules where one fits, otherwise by their host's place in the link graph."""
+"""Allow or block pages: by a rule where one fits, otherwise by their host's place in the link graph."""
 
 import re
 from collections.abc import Sequence
@@ -15,7 +15,10 @@ from tripmosaic.sources.scratch import materialise, scratch_scope
 
 # Words that, as a whole part of a host's name, mark gambling, pill, adult, spam and advertising sites.
 BLOCKED_WORDS = (
-    "casino", "poker", "bets", "betting", "pills", "viagra", "adult", "porn", "xxx", "spam", "ads", "adserver",
+    *("casino", "poker", "bets", "betting"),
+    *("pills", "viagra"),
+    *("adult", "porn", "xxx"),
+    *("spam", "ads", "adserver"),
 )
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
@@ -78,7 +81,9 @@ def judge_urls(
         count = hosts.count()
         scaled = (f"coalesce({score}, 0) * {count} AS {score}" for score in ("trust", "distrust"))
         scored = keep(
-            hosts.join(host_scores(host_links(pages), hosts), "host", "left").selectExpr("host", "is_trust", *scaled)
+            hosts.join(host_scores(host_links(pages), hosts), "host", "left").selectExpr(
+                "host", "is_trust", *scaled
+            )
         )
     is_allowed = f"coalesce(is_trust, distrust <= greatest(trust, {double(min_distrust)}))"
     verdict = f"coalesce(fit.verdict, if({is_allowed}, 'allow', 'block')) AS verdict"

@@ -33,7 +33,9 @@ def common_words(texts: DataFrame) -> dict[str, list[str]]:
     with temporary_copy(words.groupBy("model", "word").count()) as counts:
         totals = small_rows(counts.groupBy("model").sum("count"), "The list of language models")
         sizes = F.broadcast(small_table(texts.sparkSession, totals, "model string, total bigint"))
-        common = counts.where(f"count >= {MIN_WORD_COUNT}").join(sizes, "model").where(f"count * {ONE_IN} >= total")
+        common = counts.where(f"count >= {MIN_WORD_COUNT}").join(sizes, "model").where(
+            f"count * {ONE_IN} >= total"
+        )
         vocabularies = {model: [] for model, _ in sorted(totals)}
         for model, word in sorted(small_rows(common.select("model", "word"), "The vocabulary")):
             vocabularies[model].append(word)
@@ -65,7 +67,9 @@ def _shapes(words: pa.Array) -> np.ndarray:
         pc.utf8_is_title(stems),
         pc.utf8_is_upper(stems),
     )
-    ending = _first_true(pc.equal(marks, 0), pc.greater(marks, 1), pc.ends_with(words, ","), pc.ends_with(words, "."))
+    ending = _first_true(
+        pc.equal(marks, 0), pc.greater(marks, 1), pc.ends_with(words, ","), pc.ends_with(words, ".")
+    )
     return kind * ENDINGS + ending
 
 

@@ -71,7 +71,9 @@ def generalise(left: Term, right: Term, count: PageCount = operator.add) -> Term
     return Term(
         left.label,
         RUNNING_TEXT if is_unordered else left.kind,
-        any_order(left.parts + right.parts, count) if is_unordered else _align(left.parts, right.parts, count),
+        any_order(left.parts + right.parts, count) if is_unordered else _align(
+            left.parts, right.parts, count
+        ),
         left.optional or right.optional,
         left.repeated or right.repeated,
         count(left.pages, right.pages),
@@ -174,7 +176,9 @@ def _fold(terms: list[Term], units: set[tuple[str, ...]], size: int) -> list[Ter
         unit, turns = kinds[at : at + size], []
         while tuple(unit) in units and kinds[at : at + size] == unit:
             first = terms[at]
-            group = Term(GROUP, " + ".join(unit), terms[at : at + size], False, True, first.pages, first.occurrences)
+            group = Term(
+                GROUP, " + ".join(unit), terms[at : at + size], False, True, first.pages, first.occurrences
+            )
             turns.append(group if size > 1 else first)
             at += size
         folded.append(replace(overlay(turns), repeated=True) if turns else terms[at])
