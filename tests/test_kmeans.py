@@ -74,7 +74,9 @@ def test_a_tiny_far_off_group_in_a_large_table_gets_its_own_centre_in_every_star
 def test_a_fit_that_is_worse_than_that_of_a_lower_k_is_repaired(spark):
     table = blobs(1_000)
     with PointBlocks(points_frame(spark, table)) as points:
-        good, stuck = kmeans.refine(points, table[:3]), kmeans.refine(points, 99 + np.eye(7)[:5] * [[0], *[[50]] * 4])
+        good, stuck = kmeans.refine(points, table[:3]), kmeans.refine(
+            points, 99 + np.eye(7)[:5] * [[0], *[[50]] * 4]
+        )
         kept, repaired = kmeans.never_rising(points, [stuck, good])
     assert kept is good and stuck.inertia > good.inertia > repaired.inertia
     assert len(repaired.centres) == 5 and repaired.sizes.all()

@@ -48,7 +48,10 @@ def test_invalid_records_enter_no_join_and_others_pass_a_filter_first(spark, awk
 
 
 def test_the_bloom_filter_keeps_every_match_and_little_else(spark, no_broadcasts):
-    kept = {row.id for row in joins.narrowed_to(spark.range(90_000), spark.range(0, 90_000, 90), ["id"], 1_000).collect()}
+    kept = {
+        row.id
+        for row in joins.narrowed_to(spark.range(90_000), spark.range(0, 90_000, 90), ["id"], 1_000).collect()
+    }
     assert kept >= set(range(0, 90_000, 90)) and len(kept) < 1_010
 
 

@@ -34,17 +34,28 @@ RAW_TRIPS = [
     trip(6, pickup=NOON, trip_miles=1.0, base_passenger_fare=10.0, originating_base_num=None),
     trip(7, pickup=NOON, trip_miles=1.0, base_passenger_fare=10.0, originating_base_num=None, tips=9.0),
     trip(8, trip_miles=1.0, base_passenger_fare=10.0, tips=None, trip_time=None, hvfhs_license_num="hv0003"),
-    trip(9, trip_miles=1.0, base_passenger_fare=10.0, tolls=-1.0, originating_base_num="A", on_scene_datetime=None),
+    trip(
+        9,
+        trip_miles=1.0,
+        base_passenger_fare=10.0,
+        tolls=-1.0,
+        originating_base_num="A",
+        on_scene_datetime=None,
+    ),
 ]
 
 
 @pytest.fixture(scope="module")
 def report(spark, tmp_path_factory):
-    """Runs a query. Only log2(1 + miles) and the flags count, and two centres lie at 0 and 4 (k = 2: one at 1)."""
+    """Runs a query. Only log2(1 + miles) and the flags count; centres lie at 0 and 4, for k = 2 at 1."""
     folder = tmp_path_factory.mktemp("by_hand")
-    write_tables(folder, RAW_TRIPS, [trip(key, trip_miles=miles) for key, miles in enumerate([1.0, 7.0, 7.0, 7.0])])
+    write_tables(
+        folder, RAW_TRIPS, [trip(key, trip_miles=miles) for key, miles in enumerate([1.0, 7.0, 7.0, 7.0])]
+    )
     scaler = [
-        dict(zip(SCALER_TYPES, (name, kind, 0.0, LN2 if name == "log_trip_miles" else 1e12, None), strict=True))
+        dict(
+            zip(SCALER_TYPES, (name, kind, 0.0, LN2 if name == "log_trip_miles" else 1e12, None), strict=True)
+        )
         for name, kind in SCALER_KINDS.items()
     ]
     write_records(folder / "saved_scaler.parquet", scaler, SCALER_TYPES)
@@ -68,7 +79,11 @@ EXPECTED = [
     (
         "reported_time_check",
         "true",
-        [("HV0003", 7, 7, 6, 0, 600 / 7, 61.0), (None, 1, 1, 0, 1, 0.0, 3600.0), ("hv0003", 1, 0, 0, 0, None, None)],
+        [
+            ("HV0003", 7, 7, 6, 0, 600 / 7, 61.0),
+            (None, 1, 1, 0, 1, 0.0, 3600.0),
+            ("hv0003", 1, 0, 0, 0, None, None),
+        ],
     ),
     (
         "cap_method_comparison",
@@ -83,7 +98,12 @@ EXPECTED = [
     (
         "minimum_fare_spikes",
         "true",
-        [("HV0003", 1, 10.0, 2, 50.0), ("HV0003", 2, 30.0, 1, 25.0), ("HV0003", 3, 230.0, 1, 25.0), (None, 1, 10.0, 1, 100.0)],
+        [
+            ("HV0003", 1, 10.0, 2, 50.0),
+            ("HV0003", 2, 30.0, 1, 25.0),
+            ("HV0003", 3, 230.0, 1, 25.0),
+            (None, 1, 10.0, 1, 100.0),
+        ],
     ),
     ("segment_mix_shift", "true", [(0, 3, 1, 60.0, 25.0, -35.0, 0.5), (1, 2, 3, 40.0, 75.0, 35.0, 0.5)]),
     (
@@ -99,7 +119,11 @@ EXPECTED = [
     (
         "zone_leading_segments",
         "true",
-        [(1, "Quay", "North", 2, 0, 100.0, 5 / 3), (2, "Quay", "North", 2, 0, 50.0, 5 / 6), (99, None, None, 1, 1, 100.0, 2.5)],
+        [
+            (1, "Quay", "North", 2, 0, 100.0, 5 / 3),
+            (2, "Quay", "North", 2, 0, 50.0, 5 / 6),
+            (99, None, None, 1, 1, 100.0, 2.5),
+        ],
     ),
     ("segment_overlaps", "true", [(0, 1, 3, 1, 100 / 3), (1, 0, 2, 0, 0.0)]),
     (
@@ -121,7 +145,8 @@ EXPECTED = [
             *(
                 (section, "airport_fee", "", float(value))
                 for section, value in zip(
-                    "missing distinct_values median negative_pct zero_pct p99 max_value skewness kurtosis outliers".split(),
+                    "missing distinct_values median negative_pct zero_pct p99 max_value "
+                    "skewness kurtosis outliers".split(),
                     [0, 2, 0, 0, 800 / 9, 1.84, 2, 3, 9, 1],
                     strict=True,
                 )
@@ -146,12 +171,19 @@ EXPECTED = [
         [("hvfhs_license_num", *row) for row in [(1, "HV0003", 7), (2, "hv0003", 1), (3, None, 1)]],
     ),
     ("demand_by_hour", "true", [(8, 1, 2), (12, 8, 1)]),
-    ("demand_by_weekday", "day_of_week IN (0, 5, 6)", [(0, "Monday", 8), (5, "Saturday", 1), (6, "Sunday", None)]),
+    (
+        "demand_by_weekday",
+        "day_of_week IN (0, 5, 6)",
+        [(0, "Monday", 8), (5, "Saturday", 1), (6, "Sunday", None)],
+    ),
     (
         "stage_checks",
         "NOT passed OR check_name IN ('duplicates', 'hour_range')",
         [
-            *(("raw", check, 9, rows, False) for check, rows in [("tips", 1), ("tolls", 1), ("duplicates", 2)]),
+            *(
+                ("raw", check, 9, rows, False)
+                for check, rows in [("tips", 1), ("tolls", 1), ("duplicates", 2)]
+            ),
             ("cleaned", "duplicates", 5, 0, True),
             *((stage, "hour_range", 5, 0, True) for stage in ("features", "scaled")),
         ],
@@ -168,7 +200,11 @@ EXPECTED = [
         ],
     ),
     ("nonzero_audit", "true", [("tips", 6, 1, 100 / 6, 4.0), ("tolls", 6, 1, 100 / 6, 5.0)]),
-    ("remaining_nulls", "true", [("bcf", 2, 1), ("hvfhs_license_num", 1, 0), ("tips", 1, 0), ("trip_time", 1, 0)]),
+    (
+        "remaining_nulls",
+        "true",
+        [("bcf", 2, 1), ("hvfhs_license_num", 1, 0), ("tips", 1, 0), ("trip_time", 1, 0)],
+    ),
     (
         "quality_by_operator_month",
         "true",
@@ -197,7 +233,9 @@ EXPECTED = [
         "measure = 'trip_miles' AND trips > 0",
         [
             ("trip_miles", stage, bar, low + bar * width / 60, low + (bar + 1) * width / 60, trips)
-            for stage, low, width, middle in [("cleaned", 1, 6, 20), ("log", LN2, 2 * LN2, 30), ("scaled", -(1.25**0.5), 5**0.5, 30)]
+            for stage, low, width, middle in [
+                ("cleaned", 1, 6, 20), ("log", LN2, 2 * LN2, 30), ("scaled", -(1.25**0.5), 5**0.5, 30)
+            ]
             for bar, trips in [(0, 2), (middle, 1), (59, 2)]
         ],
     ),
@@ -214,7 +252,12 @@ EXPECTED = [
     (
         "cluster_flows_between_k",
         "k < 4",
-        [(2, 0, 0, 3, 60.0, True), (2, 0, 1, 2, 40.0, True), (3, 0, 0, 3, 100.0, True), (3, 1, 1, 2, 100.0, True)],
+        [
+            (2, 0, 0, 3, 60.0, True),
+            (2, 0, 1, 2, 40.0, True),
+            (3, 0, 0, 3, 100.0, True),
+            (3, 1, 1, 2, 100.0, True),
+        ],
     ),
     (
         "centres_original_units",
@@ -242,7 +285,12 @@ EXPECTED = [
     (
         "segment_mix_by_month",
         "cluster < 2",
-        [(MAY, 0, 2, 50.0, None, 10.0), (MAY, 1, 2, 50.0, None, 128.0), (JUNE, 0, 1, 100.0, 50.0, 10.0), (JUNE, 1, 0, 0.0, -50.0, None)],
+        [
+            (MAY, 0, 2, 50.0, None, 10.0),
+            (MAY, 1, 2, 50.0, None, 128.0),
+            (JUNE, 0, 1, 100.0, 50.0, 10.0),
+            (JUNE, 1, 0, 0.0, -50.0, None),
+        ],
     ),
     (
         "segment_geography_check",

@@ -163,7 +163,9 @@ def test_tables_of_other_trips_with_the_same_keys_are_refused(workspace, tmp_pat
     profiled = Mock(wraps=segments.SegmentProfile)
     monkeypatch.setattr(segments, "SegmentProfile", profiled)
     modelling.evaluate(workspace)
-    assert not re.search("Join|Exchange", profiled.call_args.args[0]._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Join|Exchange", profiled.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    )
     with pytest.raises(InputError, match="caps and features are of different trips"):
         Segmentation(workspace, second).run([2, 4])
     with pytest.raises(InputError, match="features and labels are of different trips"):
@@ -171,7 +173,9 @@ def test_tables_of_other_trips_with_the_same_keys_are_refused(workspace, tmp_pat
 
 
 def test_a_second_run_replaces_every_output_at_its_fixed_path(spark, awkward_dir, workspace):
-    report = {row[:2]: row[2:] for row in runs.publish_run_outputs(spark, awkward_dir, workspace.root).collect()}
+    report = {
+        row[:2]: row[2:] for row in runs.publish_run_outputs(spark, awkward_dir, workspace.root).collect()
+    }
     assert len(report) == 12
     for run_no, table in enumerate(("trips", "trip_feed"), 1):
         tables = re.sub(r"FROM trips\b", f"FROM {table}", dataset_sql.WITH_LENIENT)
@@ -180,7 +184,9 @@ def test_a_second_run_replaces_every_output_at_its_fixed_path(spark, awkward_dir
         assert report[run_no, "cleaned"] == pytest.approx(expected)
         assert report[run_no, "features"] == pytest.approx((*expected[:3], np.log1p(expected[3])))
         assert report[run_no, "labels"] == (*report[run_no, "scaled"][:3], 6) == (*expected[:3], 6)
-    whole = scaling.transform_histograms(workspace.read("cleaned"), scoring.load_model(workspace).scaler).collect()
+    whole = scaling.transform_histograms(
+        workspace.read("cleaned"), scoring.load_model(workspace).scaler
+    ).collect()
     for name, left_out in (("log_histograms", "scaled"), ("scaling_histograms", "cleaned")):
         assert_same_rows(workspace.read(name).collect(), [row for row in whole if row.stage != left_out])
 

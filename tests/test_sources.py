@@ -54,7 +54,9 @@ def test_imported_records_keep_their_keys_and_can_be_cleaned(spark, workspace, t
     assert [(row.source_file, row.row_no, row.bcf) for row in first] == [
         ("may +1%", row_no, bcf) for row_no, bcf in enumerate([0.3, 0.3, None])
     ]
-    write_records(inbox / "april.parquet", [trip(3)], {k: v for k, v in RECORD_TYPES.items() if k != "airport_fee"})
+    write_records(
+        inbox / "april.parquet", [trip(3)], {k: v for k, v in RECORD_TYPES.items() if k != "airport_fee"}
+    )
     for _ in range(2):
         april, *may = sorted(import_files(workspace, str(inbox)).collect())
         assert may == first and april.airport_fee is None

@@ -68,14 +68,18 @@ def test_a_lower_key_takes_over_and_rejects_are_kept_once(workspace, tmp_path, n
 
 def test_after_dozens_of_batches_one_opens_only_its_own_days_in_a_few_entries(spark, workspace):
     def batch(keys: range):
-        return spark.range(keys.start, keys.stop, 1, 1).selectExpr("id AS trip_key", "string(id DIV 4) AS day")
+        return spark.range(keys.start, keys.stop, 1, 1).selectExpr(
+            "id AS trip_key", "string(id DIV 4) AS day"
+        )
 
     ledger = DailyLedger(workspace, "seen", batch(range(0)).schema, fanout=3)
     for number in range(25):
         ledger.add_unseen(batch(range(2 * number, 2 * number + 3)), number)
     assert [entry.level for entry in ledger.entries()] == [2, 2, 1, 1, 0]
     assert ledger.add_unseen(batch(range(48, 51)), 24).count() == 2
-    assert sorted(row.trip_key for row in spark.read.parquet(workspace.path("seen")).collect()) == list(range(51))
+    assert sorted(
+        row.trip_key for row in spark.read.parquet(workspace.path("seen")).collect()
+    ) == list(range(51))
     earlier = ledger.earlier(batch(range(9, 10)), 25, ["trip_key"])
     assert earlier.collect() == [(9, "2")]
     assert [name.split("/")[-2] for name in earlier.inputFiles()] == ["day=2"]

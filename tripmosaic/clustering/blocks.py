@@ -162,7 +162,9 @@ class PointBlocks:
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             partials = _reduce_per_task(partials.repartition(tasks), np.asarray, combine, start)
-        return reduce(combine, (np.frombuffer(row[0]).reshape(start.shape) for row in partials.collect()), start)
+        return reduce(
+            combine, (np.frombuffer(row[0]).reshape(start.shape) for row in partials.collect()), start
+        )
 
 
 def measure(points: PointBlocks, models: Sequence[np.ndarray]) -> list[ClusterSums]:

@@ -122,7 +122,9 @@ def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = M
     shapes = [(components, side, side), (components,), ()]
     seeds = random_starts(points, {components: starts}, components)[components]
     first_moments = points.total(
-        lambda block: [weighted_moments(block, membership(block, centres)) for centres in seeds], shapes[:1] * starts
+        lambda block: [
+            weighted_moments(block, membership(block, centres)) for centres in seeds
+        ], shapes[:1] * starts
     )
 
     fits, climbing = {}, dict(enumerate(map(Mixture.from_moments, first_moments)))
@@ -131,7 +133,9 @@ def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = M
         sums = points.total(partial(_expect_all, mixtures=list(mixtures.values())), shapes * len(mixtures))
         for (start, mixture), parts in zip(mixtures.items(), batched(sums, len(shapes)), strict=True):
             found = Expectation(*parts)
-            if start not in fits or abs(found.log_likelihood - fits[start].expectation.log_likelihood) >= TOLERANCE:
+            if start not in fits or abs(
+                found.log_likelihood - fits[start].expectation.log_likelihood
+            ) >= TOLERANCE:
                 climbing[start] = Mixture.from_moments(found.moments)
             fits[start] = MixtureFit(mixture, found)
         if not climbing:

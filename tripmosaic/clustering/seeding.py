@@ -26,7 +26,7 @@ POOL_ITERATIONS = 30
 def random_starts(
     points: PointBlocks, starts_per_k: Mapping[int, int], required_k: int
 ) -> dict[int, list[np.ndarray]]:
-    """The first centres of each start, for every k that the distinct points allow, which must be ``required_k``.
+    """The first centres of each start. A k beyond the distinct points is an error up to ``required_k``.
 
     Start i of a k depends only on the points and their seed, not on what else is drawn with it.
     """
@@ -39,7 +39,9 @@ def random_starts(
     if distinct < required_k:
         raise TooFewRowsError(f"{required_k} clusters need as many distinct points, not {distinct}")
     return {
-        k: [_reduced(pools[reach[k], n], k, np.random.default_rng([points.seed, k, n])) for n in range(starts)]
+        k: [
+            _reduced(pools[reach[k], n], k, np.random.default_rng([points.seed, k, n])) for n in range(starts)
+        ]
         for k, starts in starts_per_k.items()
         if k <= distinct
     }
@@ -74,7 +76,7 @@ def _arrival_times(
 
 
 def _reduced(pool: ClusterSums, k: int, random: np.random.Generator) -> np.ndarray:
-    """Cluster the weighted candidates, from a greedy k-means++ start, and number from the shortest trips up."""
+    """Cluster the weighted candidates from a greedy k-means++ start; number from the shortest trips."""
     candidates, weights = pool.means.T, pool.sizes
     between = squared_distances(candidates, candidates.T)
     chosen = [random.choice(len(weights), p=weights / weights.sum())]

@@ -38,14 +38,18 @@ def squared_silhouettes(points: PointBlocks, models: Sequence[ClusterSums]) -> l
 
 
 def euclidean_silhouettes(
-    points: PointBlocks, models: Sequence[ClusterSums], tolerance: float = 0.01, cluster_tolerance: float = 0.03
+    points: PointBlocks, models: Sequence[
+        ClusterSums
+    ], tolerance: float = 0.01, cluster_tolerance: float = 0.03
 ) -> list[Silhouette]:
     """The silhouette under Euclidean distance: one pass to draw anchors and one to score.
 
     The overall mean is good to ``tolerance`` and each cluster's to ``cluster_tolerance``. Halving a
     tolerance takes four times the anchors, and so four times the work, whatever the number of points.
     """
-    per_model, per_cluster = ((STANDARD_ERRORS * ANCHOR_NOISE / t) ** 2 for t in (tolerance, cluster_tolerance))
+    per_model, per_cluster = (
+        (STANDARD_ERRORS * ANCHOR_NOISE / t) ** 2 for t in (tolerance, cluster_tolerance)
+    )
     samples = iter(
         points.samples(
             lambda block: np.vstack([_anchor_chances(block, m, per_model, per_cluster) for m in models]),
@@ -55,7 +59,9 @@ def euclidean_silhouettes(
     return _mean_scores(points, models, [[next(samples) for _ in model.centres] for model in models])
 
 
-def _anchor_chances(block: np.ndarray, model: ClusterSums, per_model: float, per_cluster: float) -> np.ndarray:
+def _anchor_chances(
+    block: np.ndarray, model: ClusterSums, per_model: float, per_cluster: float
+) -> np.ndarray:
     """Half uniform, half by squared distance, so that rare outliers are seen (Bachem et al., 2018)."""
     sizes, variances = model.sizes[:, None], model.variances[:, None]
     wanted = np.maximum(per_cluster, per_model * sizes / sizes.sum())

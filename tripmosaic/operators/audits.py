@@ -104,15 +104,21 @@ def rejected_records(raw: DataFrame) -> DataFrame:
         matched = look_up(keys, repeated, DUPLICATE_KEY, repeated.count())
         losers = materialise(matched.where("trip_key != kept_trip_key").select("trip_key", "kept_trip_key"))
     size = losers.count()
-    duplicates = narrowed_to(raw, losers, ["trip_key"], size).join(broadcast_if_small(losers, size), "trip_key")
-    return invalid_records(raw).union(duplicates.selectExpr(*raw.columns, "'duplicate'", "NULL", "NULL", "kept_trip_key"))
+    duplicates = narrowed_to(raw, losers, ["trip_key"], size).join(
+        broadcast_if_small(losers, size), "trip_key"
+    )
+    return invalid_records(raw).union(
+        duplicates.selectExpr(*raw.columns, "'duplicate'", "NULL", "NULL", "kept_trip_key")
+    )
 
 
 def invalid_records(raw: DataFrame) -> DataFrame:
     """The part of ``rejected_records`` that fails a test."""
     reason = "IF(failed_value IS NULL, 'missing', 'out_of_range') AS reason"
     failing = with_failed_test(raw).where("failed_column IS NOT NULL")
-    return failing.selectExpr(*raw.columns, reason, "failed_column", "failed_value", "bigint(NULL) AS kept_trip_key")
+    return failing.selectExpr(
+        *raw.columns, reason, "failed_column", "failed_value", "bigint(NULL) AS kept_trip_key"
+    )
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:

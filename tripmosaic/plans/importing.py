@@ -34,7 +34,9 @@ def import_files(workspace: Workspace, *paths: str, table: str = "imported") ->
     if len(by_name) < len(files):
         raise InputError("Raw files are known by their names, which must all differ")
 
-    first_rows = ledger.read().where("row_no = 0").selectExpr("source_file", f"shiftright(trip_key, {ROW_BITS})")
+    first_rows = ledger.read().where("row_no = 0").selectExpr(
+        "source_file", f"shiftright(trip_key, {ROW_BITS})"
+    )
     known = dict(small_rows(first_rows, "The list of imported files"))
     new = sorted(by_name.keys() - known.keys())
     log.info("Importing %d files; %d are there already", len(new), len(files) - len(new))
@@ -46,7 +48,9 @@ def import_files(workspace: Workspace, *paths: str, table: str = "imported") ->
             read_files(spark, [by_name[name] for name in new])
             .withColumn("file_name", F.substring_index("_file", "/", -1))
             .join(F.broadcast(listing), "file_name")
-            .withColumns({"row_no": F.col("_row"), "trip_key": F.expr(f"shiftleft(file_no, {ROW_BITS}) + _row")})
+            .withColumns(
+                {"row_no": F.col("_row"), "trip_key": F.expr(f"shiftleft(file_no, {ROW_BITS}) + _row")}
+            )
         )
         ledger.add(nan_as_null(records))
     return ledger.read()

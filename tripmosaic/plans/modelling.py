@@ -140,7 +140,9 @@ def summarise_run(workspace: Workspace) -> DataFrame:
     return workspace.write("summary", summary.orderBy("cluster"))
 
 
-def _fit_report(spark: SparkSession, fit: kmeans.Fit, silhouette: Silhouette, skipped: list[int]) -> DataFrame:
+def _fit_report(
+    spark: SparkSession, fit: kmeans.Fit, silhouette: Silhouette, skipped: list[int]
+) -> DataFrame:
     clusters = zip(fit.sizes, fit.inertias, fit.centres.tolist(), silhouette.by_cluster, strict=True)
     return small_table(
         spark,

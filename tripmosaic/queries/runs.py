@@ -44,7 +44,7 @@ def segmentation_stepwise_run(
 
 
 def publish_run_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run thoroughly on the history and then on the feed, and tell what plain Parquet readers see after each."""
+    """Run on the history, then on the feed, and tell what plain Parquet readers see after each."""
     data, folder, rows = Dataset(spark, data_dir), Workspace(spark, output_dir).root, []
     for run_no, table in enumerate(("trips", "trip_feed"), 1):
         for step in STEPS:
@@ -54,7 +54,9 @@ def publish_run_outputs(spark: SparkSession, data_dir: str, output_dir: str | No
             key = "trip_key" if "trip_key" in output.columns else "NULL"
             figures = output.selectExpr("count(*)", f"min({key})", f"max({key})", f"double(max({column}))")
             rows.append((run_no, name, *figures.first()))
-    schema = "run_no int, output_name string, stored_rows bigint, min_key bigint, max_key bigint, max_value double"
+    schema = (
+        "run_no int, output_name string, stored_rows bigint, min_key bigint, max_key bigint, max_value double"
+    )
     return small_table(spark, rows, schema)
 
 

@@ -81,7 +81,9 @@ class Ledger:
         return self._read(self._folders(self.entries()))
 
     def _fold(self, older: list[Entry]) -> None:
-        while self.fanout and len(due := [entry for entry in older if entry.level == older[-1].level]) >= self.fanout:
+        while self.fanout and len(
+            due := [entry for entry in older if entry.level == older[-1].level]
+        ) >= self.fanout:
             folded = Entry(due[0].first, due[-1].last, due[0].level + 1)
             self._write(self.condense(self._read(self._folders(due))), folded)
             for entry in due:
@@ -111,7 +113,7 @@ class DailyLedger(Ledger):
     partition_by = ("day",)
 
     def earlier(self, batch: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
-        """Rows of entries before ``number`` that may share a key with the batch. Other days are not opened."""
+        """Rows of entries before ``number`` that may share a key with the batch, from its days alone."""
         days = dict(small_rows(batch.groupBy("day").count(), "A calendar"))
         entries = self._folders([entry for entry in self.entries() if entry.last < number])
         stored = (day for entry in entries for day in matching(self.workspace.spark, f"{entry}/day=*"))

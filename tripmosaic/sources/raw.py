@@ -59,7 +59,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Like ``read_raw`` for a list of files, but with each row's ``_file`` and ``_row`` instead of a new key."""
+    """Like ``read_raw`` for a list of files, with each row's ``_file`` and ``_row`` but no new key."""
     return _union(_read_groups(spark, files))
 
 
@@ -79,7 +79,10 @@ def load_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     parts = []
     for source, path in paths.items():
         raw = read_raw(spark, path)
-        columns = (name if name in raw.columns else f"CAST(NULL AS {RAW_TYPES[name]}) AS {name}" for name in USED_COLUMNS)
+        columns = (
+            name if name in raw.columns else f"CAST(NULL AS {RAW_TYPES[name]}) AS {name}"
+            for name in USED_COLUMNS
+        )
         parts.append(raw.selectExpr(f"'{source}' AS source_table", "trip_key", *columns))
     return normalise(reduce(DataFrame.unionByName, parts))
 
@@ -112,10 +115,20 @@ def _combined(layouts: Sequence[DataFrame]) -> DataFrame:
 
 def _conform(stored: DataFrame) -> DataFrame:
     layout, files = layout_of(stored), stored.inputFiles()
-    log.info("%d file(s) like %s: dropped %s; absent %s", len(files), min(files), [*layout.dropped], [*layout.absent])
+    log.info(
+        "%d file(s) like %s: dropped %s; absent %s",
+        len(files),
+        min(files),
+        [*layout.dropped],
+        [*layout.absent],
+    )
     spelling = {name.lower(): name for name in stored.columns}
     return stored.selectExpr(
-        *(f"CAST({spelling[name]} AS {kind}) AS {name}" for name, kind in FEED_TYPES.items() if name in spelling),
+        *(
+            f"CAST({spelling[name]} AS {kind}) AS {name}"
+            for name, kind in FEED_TYPES.items()
+            if name in spelling
+        ),
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file",
         "_metadata.row_index AS _row",
     )

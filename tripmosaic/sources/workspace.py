@@ -47,7 +47,9 @@ class Workspace:
         """The origin of those of the tables that are there, which must be one and the same."""
         origins = {self.origin(table) for table in tables} - {None}
         if len(origins) != 1:
-            raise InputError(f"The stored {' and '.join(tables)} are of different trips; repeat the steps between")
+            raise InputError(
+                f"The stored {' and '.join(tables)} are of different trips; repeat the steps between"
+            )
         return origins.pop()
 
     def read(self, table: str, needed_by: str | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ class Workspace:
         return self.spark.read.parquet(self.path(table))
 
     def write(self, table: str, frame: DataFrame, origin: str | None = None) -> DataFrame:
-        """Replace a table with ``frame`` and return it as stored. Without an ``origin`` it starts a new one."""
+        """Replace a table with ``frame`` and return it as stored. By default its origin is new."""
         return self.write_all({table: frame}, origin)[table]
 
     def write_all(self, tables: Mapping[str, DataFrame], origin: str | None = None) -> dict[str, DataFrame]:
@@ -72,7 +74,10 @@ class Workspace:
         self.set_aside(next(iter(tables)))
         for table, draft in reversed(drafts.items()):
             self.publish(draft, table, origin)
-        return {name: self.spark.read.schema(frame.schema).parquet(self.path(name)) for name, frame in tables.items()}
+        return {
+            name: self.spark.read.schema(frame.schema).parquet(self.path(name))
+            for name, frame in tables.items()
+        }
 
     def write_csv(self, table: str, report: DataFrame, order_by: str) -> None:
         """Replace a small report with one ordered CSV file that has a header."""

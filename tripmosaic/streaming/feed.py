@@ -59,7 +59,9 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
-        query = writer.option("checkpointLocation", ledger.workspace.path(f"{ledger.table}/_checkpoint")).start()
+        query = writer.option(
+            "checkpointLocation", ledger.workspace.path(f"{ledger.table}/_checkpoint")
+        ).start()
         try:
             query.awaitTermination()
         finally:
