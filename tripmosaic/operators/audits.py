@@ -13,7 +13,7 @@ from tripmosaic.columns import (
     present,
 )
 from tripmosaic.functions.clock import PICKUP_MONTH
-from tripmosaic.functions.expressions import double, exprs, first_match, percent, rows_of
+from tripmosaic.functions.expressions import double, exprs, percent, rows_of
 from tripmosaic.functions.validity import (
     BROKEN_RULE_NO,
     FAILED_COLUMN,
@@ -26,7 +26,7 @@ from tripmosaic.operators.distributions import DESCRIBED, EDGE_SLACK, Distributi
 from tripmosaic.operators.joins import broadcast_if_small, look_up, narrowed_to
 from tripmosaic.operators.quantiles import group_quantiles, quantile_table
 from tripmosaic.operators.records import nan_as_null
-from tripmosaic.operators.reshape import stack, with_row_for_each
+from tripmosaic.operators.reshape import with_row_for_each
 from tripmosaic.sources.scratch import materialise, scratch_scope, temporary_copy
 from tripmosaic.sources.small import small_table
 
