@@ -59,9 +59,8 @@ def test_runs_are_levelled_and_agree_with_counting_everything_at_once(spark, wor
     runs = LineRuns(workspace, fanout=2)
     runs.add(small_table(spark, rows, HOLDERS), 6)
     assert [run[:3] for run in runs.runs()] == [(2, 0, 3), (1, 4, 5), (0, 6, 6)]
-    frequent = runs.frequent()
-    assert dict(frequent.collect()) == {line: max(keys) for line, keys in holders.items() if len(keys) >= 3}
-    assert "Exchange" not in frequent._jdf.queryExecution().executedPlan().toString()
+    expected = [(line, max(keys)) for line, keys in holders.items() if len(keys) >= 3]
+    assert sorted(runs.frequent().collect()) == sorted(expected)
 
 
 def test_a_settled_line_is_not_stored_again(spark, workspace):
@@ -69,6 +68,8 @@ def test_a_settled_line_is_not_stored_again(spark, workspace):
     runs.add(small_table(spark, [(b"a", 7), (b"a", 8), (b"a", 9), (b"b", 9)], HOLDERS), 0)
     runs.add(small_table(spark, [(b"a", 1), (b"b", 1)], HOLDERS), 1)
     assert spark.read.parquet(runs.runs()[1].folder).collect() == [(b"b", 1, 1)]
+    plan = runs.frequent()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("run_")]
 
 

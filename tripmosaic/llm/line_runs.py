@@ -1,7 +1,7 @@
 """Counts of line hashes, kept across deliveries as levelled, sorted runs.
 
-A run is a Parquet table that is bucketed and sorted by hash, so runs are merge-joined and merged without
-a shuffle. Each batch adds one run on level 0, and ``fanout`` runs of a level are compacted into one of
+A run is a Parquet table that is bucketed and sorted by hash, so it is merge-joined without being
+shuffled. Each batch adds one run on level 0, and ``fanout`` runs of a level are compacted into one of
 the next. A hash is therefore rewritten only a logarithmic number of times.
 """
 
@@ -91,9 +91,22 @@ class LineRuns:
         return self._merged(self.runs()).where(f"n_docs >= {self.min_docs}").select("hash", "keeper")
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        tables = [self._read(run) for run in runs] or [small_table(self.spark, [], RUN_SCHEMA)]
-        combined = exprs("sum(n_docs) AS n_docs", "max(keeper) AS keeper")
-        return reduce(DataFrame.union, tables).groupBy("hash").agg(*combined)
+        """Merge-join from the newest, so that the oldest and largest run is never shuffled.
+
+        Aggregating a union would be shorter, but Spark 4.1 takes a union of bucketed Parquet scans to be
+        bucketed too, skips the shuffle, and leaves equal hashes apart.
+        """
+
+        def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+            joined = newer.join(
+                older.toDF("hash", "earlier_docs", "earlier_keeper").hint("merge"), "hash", "full"
+            )
+            n_docs = "coalesce(n_docs, 0) + coalesce(earlier_docs, 0) AS n_docs"
+            return joined.selectExpr("hash", n_docs, "greatest(keeper, earlier_keeper) AS keeper")
+
+        return reduce(
+            merge, [self._read(run) for run in runs[::-1]] or [small_table(self.spark, [], RUN_SCHEMA)]
+        )
 
     def _write(self, counts: DataFrame, level: int, first: int, last: int, buckets: int) -> Run:
         """Spark buckets only tables with a name. Dropping the name of an external table leaves its files."""
