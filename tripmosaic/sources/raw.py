@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 # A derived trip_key holds the row's position in its low bits and the file's number above them.
 ROW_BITS = 36
+PLACE = ("url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file", "_metadata.row_index AS _row")
+
 FOOTERS_AT_ONCE = 32
 
 
@@ -55,12 +57,17 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     those that no file has stay absent. Unless all files have a ``trip_key``, rows get one that follows
     file name and row order.
     """
-    return _combined(_by_layout(spark, path))
+    layouts = _by_layout(spark, path)
+    if all("trip_key" in map(str.lower, stored.columns) for stored in layouts):
+        rows = _union(layouts)
+    else:
+        rows = _with_file_order_key(_union(layouts, *PLACE), sum(len(s.inputFiles()) for s in layouts))
+    return rows.selectExpr(*present(rows, FEED_TYPES))
 
 
 def read_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Like ``read_raw`` for a list of files, with each row's ``_file`` and ``_row`` but no new key."""
-    return _union(_read_groups(spark, files))
+    return _union(_read_groups(spark, files), *PLACE)
 
 
 def layout_of(stored: DataFrame) -> Layout:
@@ -102,18 +109,12 @@ def _read_groups(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
     return [spark.read.parquet(*group) for group in groups.values()]
 
 
-def _union(layouts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_conform, layouts))
-
-
-def _combined(layouts: Sequence[DataFrame]) -> DataFrame:
-    rows = _union(layouts)
-    if not all("trip_key" in map(str.lower, stored.columns) for stored in layouts):
-        rows = _with_file_order_key(rows, sum(len(stored.inputFiles()) for stored in layouts))
-    return rows.selectExpr(*present(rows, FEED_TYPES))
+def _union(layouts: Sequence[DataFrame], *also: str) -> DataFrame:
+    parts = (_conform(stored, also) for stored in layouts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _conform(stored: DataFrame) -> DataFrame:
+def _conform(stored: DataFrame, also: Sequence[str]) -> DataFrame:
     layout, files = layout_of(stored), stored.inputFiles()
     log.info(
         "%d file(s) like %s: dropped %s; absent %s",
@@ -129,8 +130,7 @@ def _conform(stored: DataFrame) -> DataFrame:
             for name, kind in FEED_TYPES.items()
             if name in spelling
         ),
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file",
-        "_metadata.row_index AS _row",
+        *also,
     )
 
 
