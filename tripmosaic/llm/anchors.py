@@ -10,9 +10,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tripmosaic.llm.batches import expand_ranges, run_starts
+from tripmosaic.llm.batches import by_size, expand_ranges, run_starts
 
-PIECE_SCHEMA = "key binary, copies bigint, start bigint, size bigint, anchor bigint, loops boolean, digest binary"
+PIECE_SCHEMA = (
+    "key binary, copies bigint, start bigint, size bigint, anchor bigint, digest binary, "
+    "recurs boolean, salt bigint"
+)
+CHUNK_BYTES = 2**24
 BLOCK_BYTES = 2**16
 POSITION_MASK = np.uint64(2**24 - 1)
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -21,19 +25,41 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def cut_into_pieces(batches: Iterable[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """Describe the pieces of each (key, copies, data). Every window lies in exactly one piece.
 
-    A piece is shorter than two windows, and ``loops`` if its anchor occurs in it more than once.
+    A piece is shorter than two windows. It ``recurs`` if its anchor occurs twice within this chunk of
+    texts already. Only a chunk's first piece of an anchor has the ``salt`` 0, and need meet other chunks.
     """
-    for batch in batches:
-        for blocks in _blocks(batch["data"], window):
-            rows, offsets, parts = zip(*blocks, strict=True)
-            data, bounds = b"".join(parts), np.cumsum([0, *map(len, parts)])
-            part, starts, sizes, anchors, loops = _pieces(data, bounds, window, anchor)
-            spans = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
-            digests = pa.array([xxhash.xxh3_128_digest(data[start:end]) for start, end in spans], pa.binary())
-            owners = batch.select(["key", "copies"]).take(np.array(rows)[part])
-            in_text = starts - bounds[part] + np.array(offsets)[part]
-            columns = [*owners.columns, in_text, sizes, anchors.view(np.int64), loops, digests]
-            yield pa.record_batch(columns, ["key", "copies", "start", "size", "anchor", "loops", "digest"])
+    for chunk in by_size(batches, "data", CHUNK_BYTES):
+        if described := [
+            _describe(chunk, blocks, window, anchor) for blocks in _blocks(chunk["data"], window)
+        ]:
+            pieces = pa.concat_batches(described)
+            _, first, group = np.unique(pieces["anchor"].to_numpy(), return_index=True, return_inverse=True)
+            recurs = np.bincount(group, pieces["occurrences"].to_numpy())[group] > 1
+            salts = np.arange(len(pieces)) - first[group]
+            yield pieces.drop_columns("occurrences").append_column(
+                "recurs", recurs
+            ).append_column("salt", salts)
+
+
+def _describe(chunk: pa.RecordBatch, blocks: list[tuple], window: int, anchor: int) -> pa.RecordBatch:
+    rows, offsets, parts = zip(*blocks, strict=True)
+    data, bounds = b"".join(parts), np.cumsum([0, *map(len, parts)])
+    part, starts, sizes, anchors, loops = _pieces(data, bounds, window, anchor)
+    spans = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
+    keys, copies = chunk.select(["key", "copies"]).take(np.array(rows)[part]).columns
+    return pa.record_batch(
+        {
+            "key": keys,
+            "copies": copies,
+            "start": starts - bounds[part] + np.array(offsets)[part],
+            "size": sizes,
+            "anchor": anchors.view(np.int64),
+            "digest": pa.array(
+                [xxhash.xxh3_128_digest(data[start:end]) for start, end in spans], pa.binary()
+            ),
+            "occurrences": copies.to_numpy() + loops,
+        }
+    )
 
 
 def _blocks(texts: pa.Array, window: int) -> Iterator[list[tuple[int, int, pa.Buffer]]]:
@@ -52,6 +78,7 @@ def _blocks(texts: pa.Array, window: int) -> Iterator[list[tuple[int, int, pa.Bu
 
 
 def _pieces(data: bytes, bounds: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """Each piece's part, start, size and anchor, and whether that anchor occurs in it more than once."""
     hashes, choices = _substring_hashes(data, anchor), window - anchor + 1
     winners = hashes & ~POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
     for step in _doubling_steps(1, choices):
@@ -59,7 +86,9 @@ def _pieces(data: bytes, bounds: np.ndarray, window: int, anchor: int) -> tuple[
 
     moves = run_starts(winners)
     stops = bounds[1:] - window + 1
-    cuts = np.unique(np.concatenate([moves[run_starts(hashes[winners[moves] & POSITION_MASK])], bounds, stops]))
+    cuts = np.unique(
+        np.concatenate([moves[run_starts(hashes[winners[moves] & POSITION_MASK])], bounds, stops])
+    )
     part = np.searchsorted(bounds, cuts[:-1], side="right") - 1
     windows = np.where(cuts[:-1] < stops[part], np.diff(cuts), 0)
     stretch, nth = expand_ranges(np.zeros_like(windows), -(-windows // choices))

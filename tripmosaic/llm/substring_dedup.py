@@ -20,8 +20,8 @@ from tripmosaic.functions.expressions import exprs
 from tripmosaic.llm.anchors import PIECE_SCHEMA, cut_into_pieces
 from tripmosaic.llm.batches import by_size, whole_groups
 from tripmosaic.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
-from tripmosaic.operators.joins import broadcast_if_small, look_up
-from tripmosaic.sources.scratch import materialise, scratch_scope, temporary_copy
+from tripmosaic.operators.joins import look_up, narrowed_to, salted_look_up
+from tripmosaic.sources.scratch import materialise, scratch_scope
 
 WINDOW = 200
 # Anchor lengths as shares of the window. Short anchors make few pieces, long ones tell pieces apart.
@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_symbols: int = M
     anchors = sorted({max(1, round(share * window)) for share in ANCHOR_SHARES})
     with scratch_scope(docs.sparkSession) as keep:
         spans = keep(_merged(_long_matches(texts.drop("doc_id"), window, anchors, group_limit)))
-    marked = look_up(texts, spans, ["key"], _total_size(spans, "spans"), salt_by="key").selectExpr(
+    size = spans.selectExpr("coalesce(sum(size(spans)), 0)").first()[0]
+    marked = look_up(texts, spans, ["key"], size, salt_by="key").selectExpr(
         "doc_id", "bigint(length(data)) AS n_bytes", "coalesce(spans, array()) AS spans", "data AS kept"
     )
     return marked.mapInArrow(_cut_out, marked.schema.toNullable())
@@ -69,11 +70,12 @@ def _long_matches(texts: DataFrame, window: int, anchors: Sequence[int], group_l
     else:
         matches = _indexed(pieces, window, group_limit)
 
-    per_piece = matches.groupBy(F.col("key").alias("digest")).agg(F.expr("collect_list(struct(start, end)) AS found"))
-    per_piece = materialise(per_piece)
+    per_piece = matches.groupBy(F.col("key").alias("digest")).agg(
+        F.expr("collect_list(struct(start, end)) AS found")
+    )
     places = suspects.selectExpr("digest", "key", "start AS offset")
     return (
-        look_up(places, per_piece, ["digest"], _total_size(per_piece, "found"))
+        salted_look_up(places, materialise(per_piece), ["digest"])
         .selectExpr("key", "offset", "inline(found)")
         .selectExpr("key", "offset + start AS start", "offset + end AS end")
     )
@@ -82,17 +84,21 @@ def _long_matches(texts: DataFrame, window: int, anchors: Sequence[int], group_l
 def _suspect_pieces(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """The descriptions, without bytes, of the pieces whose anchor occurs more than once."""
     cut = partial(cut_into_pieces, window=window, anchor=anchor)
-    with temporary_copy(texts.mapInArrow(cut, PIECE_SCHEMA)) as pieces:
-        occurrences = pieces.groupBy("anchor").agg(F.expr("sum(copies + int(loops)) AS occurrences"))
-        shared = materialise(occurrences.where("occurrences > 1"))
-        marked = look_up(pieces, shared, ["anchor"], shared.count(), salt_by="key")
-        return materialise(marked.where("occurrences IS NOT NULL").drop("occurrences", "loops"))
+    is_suspect = F.expr("recurs OR count(*) OVER (PARTITION BY anchor, salt) > 1")
+    # Sorted, a repeated task cuts the same chunks and gives the same salts.
+    marked = texts.sortWithinPartitions("key").mapInArrow(cut, PIECE_SCHEMA).withColumn(
+        "is_suspect", is_suspect
+    )
+    return materialise(marked.where("is_suspect").drop("is_suspect", "recurs", "salt"))
 
 
 def _with_bytes(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct pieces as texts of their own, keyed by digest and read from one place where each stands."""
-    wanted = distinct.groupBy("key").agg(F.expr("collect_list(struct(digest, copies, anchor, start, size)) AS wanted"))
-    holders = texts.drop("copies").join(broadcast_if_small(wanted, distinct.count()), "key")
+    """The distinct pieces as texts of their own, keyed by digest and each read from one place."""
+    wanted = distinct.groupBy("key").agg(
+        F.expr("collect_list(struct(digest, copies, anchor, start, size)) AS wanted")
+    )
+    keys = materialise(distinct.select("key").distinct())
+    holders = narrowed_to(texts.drop("copies"), keys, ["key"], keys.count()).join(wanted.hint("merge"), "key")
     return holders.mapInArrow(_slice_pieces, "key binary, copies bigint, anchor bigint, data binary")
 
 
@@ -109,14 +115,12 @@ def _merged(matches: DataFrame) -> DataFrame:
     return (
         matches.groupBy("key")
         .agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges"))
-        .selectExpr("key", f"zip_with({starts}, {ends}, (s, e) -> named_struct('start', s, 'end', e)) AS spans")
+        .selectExpr(
+            "key", f"zip_with({starts}, {ends}, (s, e) -> named_struct('start', s, 'end', e)) AS spans"
+        )
     )
 
 
-def _total_size(table: DataFrame, array_column: str) -> int:
-    return table.selectExpr(f"coalesce(sum(size({array_column})), 0)").first()[0]
-
-
 def _slice_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     served = set()
     for batch in by_size(batches, "data", BYTES_AT_ONCE):
@@ -130,12 +134,16 @@ def _slice_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([*described, data], ["key", "copies", "anchor", "data"])
 
 
-def _mark_long_matches(batches: Iterator[pa.RecordBatch], window: int, shard_rows: int) -> Iterator[pa.RecordBatch]:
+def _mark_long_matches(
+    batches: Iterator[pa.RecordBatch], window: int, shard_rows: int
+) -> Iterator[pa.RecordBatch]:
     for shard in whole_groups(batches, ["anchor"], shard_rows):
         lengths = pc.binary_length(shard["data"]).to_numpy().astype(np.int64)
         data = np.frombuffer(b"".join(shard["data"].to_pylist()), np.uint8)
         repeats = np.zeros((len(shard), lengths.max()), dtype=bool)
-        for pieces, offsets, matched in RunLengthIndex(data, lengths, shard["copies"].to_numpy()).matching_statistics():
+        for pieces, offsets, matched in RunLengthIndex(
+            data, lengths, shard["copies"].to_numpy()
+        ).matching_statistics():
             repeats[pieces, offsets] = matched >= window
         pieces, edges = np.nonzero(np.diff(repeats, prepend=False, append=False))
         columns = [shard["key"].take(pieces[::2]), edges[::2].copy(), edges[1::2] + window - 1]
