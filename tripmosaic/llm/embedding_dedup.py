@@ -21,7 +21,8 @@ from tripmosaic.functions.expressions import exprs
 from tripmosaic.llm.batches import run_bounds, whole_groups
 from tripmosaic.llm.lattice import LatticeHash
 from tripmosaic.operators.joins import look_up
-from tripmosaic.sources.scratch import materialise, scratch_scope
+from tripmosaic.sources.scratch import materialise, scratch_scope, temporary_copy
+from tripmosaic.sources.small import small_table
 
 TILE_ROWS = 512
 # Only this many crowded cells get a pivot. The others are compared in full, with the same result.
@@ -78,10 +79,30 @@ def near_duplicate_vectors(
 
 def _links(vectors: DataFrame, hashing: LatticeHash, tile_rows: int) -> DataFrame:
     """(node, links, leader): parts of each vector's count of linked rows, and a node that it reaches."""
-    visits, sizes = _visits(vectors, hashing, [], tile_rows)
-    if pivots := _pivots(vectors, visits, sizes, hashing):
-        visits, sizes = _visits(vectors, hashing, pivots, tile_rows)
+    visits = _shared_visits(vectors, hashing)
+    cores = _cores(vectors, _pivots(vectors, visits, hashing, tile_rows), hashing)
+    seats = _seats(visits.join(cores.select("node", "core"), "node", "left").fillna({"core": 0}), tile_rows)
+    meetings = seats.join(vectors.select("node", "copies", "embedding"), "node").repartition(*MEETING)
+    verified = meetings.sortWithinPartitions(MEETING).mapInArrow(
+        partial(_verify, hashing=hashing), "node bigint, links bigint, leader bigint"
+    )
+    totals = cores.groupBy("core").agg(*exprs("sum(copies) AS members", "min(node) AS leader"))
+    within_cores = cores.join(F.broadcast(totals), "core").selectExpr("node", "members - copies", "leader")
+    return verified.union(within_cores)
+
 
+def _shared_visits(vectors: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """Which ``node`` visits which ``cell``, for the cells where one is at home and can meet another."""
+    visit, schema = partial(_visit_cells, hashing=hashing), "node bigint, cell bigint, is_home boolean"
+    with temporary_copy(vectors.select("node", "embedding").mapInArrow(visit, schema)) as visits:
+        cells = visits.groupBy("cell").agg(F.expr("count(*) > 1 AND any(is_home) AS is_shared"))
+        shared = materialise(cells.where("is_shared"))
+        return materialise(look_up(visits, shared, ["cell"], shared.count()).where("is_shared"))
+
+
+def _seats(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """Each visit once for every tile of its cell that its own ``tile`` must meet."""
+    sizes = visits.groupBy("cell", "core").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS tiles"))
     # A tile's number holds its core in the upper half. Tiles of the same core need not meet.
     own_tiles = "sequence(shiftleft(core, 32), shiftleft(core, 32) + tiles - 1)"
     partners = materialise(
@@ -90,7 +111,7 @@ def _links(vectors: DataFrame, hashing: LatticeHash, tile_rows: int) -> DataFram
         .select("cell", "core", "tiles", "partners")
     )
     listed = partners.selectExpr("coalesce(sum(size(partners) + 1), 0)").first()[0]
-    seats = (
+    return (
         look_up(visits, partners, ["cell", "core"], listed)
         .selectExpr(
             "*", "shiftleft(core, 32) + pmod(xxhash64(node), tiles) AS tile", "explode(partners) AS partner"
@@ -104,43 +125,18 @@ def _links(vectors: DataFrame, hashing: LatticeHash, tile_rows: int) -> DataFram
             "greatest(tile, partner) AS high_tile",
         )
     )
-    meetings = seats.join(vectors.select("node", "copies", "embedding"), "node").repartition(*MEETING)
-    verified = meetings.sortWithinPartitions(MEETING).mapInArrow(
-        partial(_verify, hashing=hashing), "node bigint, links bigint, leader bigint"
-    )
-    return verified.union(_core_links(vectors, visits, hashing)) if pivots else verified
-
-
-def _visits(
-    vectors: DataFrame, hashing: LatticeHash, pivots: list[np.ndarray], tile_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Which node visits which cell, and the ``tiles`` per core of the cells where two nodes can meet."""
-    visit = partial(_visit_cells, hashing=hashing, pivots=pivots)
-    schema = "node bigint, core bigint, cell bigint, is_home boolean"
-    visits = materialise(vectors.select("node", "embedding").mapInArrow(visit, schema))
-    can_meet = "sum(visitors) OVER (PARTITION BY cell) > 1 AND any(has_home) OVER (PARTITION BY cell)"
-    sizes = (
-        visits.groupBy("cell", "core")
-        .agg(*exprs("count(*) AS visitors", "any(is_home) AS has_home"))
-        .selectExpr("cell", "core", f"ceil(visitors / {tile_rows}) AS tiles", f"{can_meet} AS can_meet")
-    )
-    return visits, materialise(sizes.where("can_meet").drop("can_meet"))
 
 
-def _pivots(
-    vectors: DataFrame, visits: DataFrame, sizes: DataFrame, hashing: LatticeHash
-) -> list[np.ndarray]:
+def _pivots(vectors: DataFrame, visits: DataFrame, hashing: LatticeHash, tile_rows: int) -> list[np.ndarray]:
     """The mean direction of one tile of each very crowded cell, unless an earlier pivot is close."""
-    crowded = sizes.where("tiles > 1").orderBy(
-        F.desc("tiles"), "cell"
-    ).limit(MAX_PIVOTS).select("cell", "tiles")
-    if crowded.isEmpty():
+    sizes = visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS tiles"))
+    if not (largest := sizes.where("tiles > 1").orderBy(F.desc("tiles"), "cell").take(MAX_PIVOTS)):
         return []
-    members = visits.join(F.broadcast(crowded), "cell").where(
-        "pmod(xxhash64(node), tiles) = 0"
-    ).join(vectors, "node")
+    crowded = small_table(vectors.sparkSession, largest, "cell bigint, tiles bigint")
+    members = visits.join(F.broadcast(crowded), "cell").where("pmod(xxhash64(node), tiles) = 0")
     means = (
-        members.selectExpr("cell", "tiles", "posexplode(embedding) AS (axis, value)")
+        members.join(vectors, "node")
+        .selectExpr("cell", "tiles", "posexplode(embedding) AS (axis, value)")
         .groupBy("tiles", "cell", "axis")
         .agg(F.avg("value").alias("value"))
         .groupBy("tiles", "cell")
@@ -154,11 +150,18 @@ def _pivots(
     return pivots
 
 
-def _core_links(vectors: DataFrame, visits: DataFrame, hashing: LatticeHash) -> DataFrame:
-    in_cores = visits.where(f"core > 0 AND is_home AND pmod(cell, {hashing.tables}) = 0")
-    members = in_cores.join(vectors.select("node", "copies"), "node")
-    cores = members.groupBy("core").agg(*exprs("sum(copies) AS members", "min(node) AS leader"))
-    return members.join(F.broadcast(cores), "core").selectExpr("node", "members - copies AS links", "leader")
+def _cores(vectors: DataFrame, pivots: list[np.ndarray], hashing: LatticeHash) -> DataFrame:
+    """The nodes that belong to a ``core``, with their ``copies``."""
+    schema = "node bigint, copies bigint, core bigint"
+    if not pivots:
+        return small_table(vectors.sparkSession, [], schema)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, directions in _directions(batches):
+            cores = _core_numbers(directions, pivots, hashing)
+            yield rows.select(["node", "copies"]).append_column("core", cores).filter(cores > 0)
+
+    return materialise(vectors.select("node", "copies", "embedding").mapInArrow(assign, schema))
 
 
 def _core_numbers(directions: np.ndarray, pivots: list[np.ndarray], hashing: LatticeHash) -> np.ndarray:
@@ -183,21 +186,20 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarr
         yield rows, *_scaled(rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1))
 
 
-def _visit_cells(
-    batches: Iterator[pa.RecordBatch], hashing: LatticeHash, pivots: list[np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    slices = (
-        batch[first : first + ROWS_AT_ONCE]
-        for batch in batches
-        for first in range(0, len(batch), ROWS_AT_ONCE)
-    )
-    for rows, matrix, norms in (part for some in slices for part in _by_length(some)):
-        directions = matrix / norms[:, None]
+def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            for rows, matrix, norms in _by_length(batch[first : first + ROWS_AT_ONCE]):
+                yield rows, matrix / norms[:, None]
+
+
+def _visit_cells(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[pa.RecordBatch]:
+    for rows, directions in _directions(batches):
         cells = hashing.cells(directions)
         owners, _, visit = np.indices(cells.shape).reshape(3, -1)
-        cores = _core_numbers(directions, pivots, hashing)
-        columns = [rows["node"].take(owners), cores[owners], cells.ravel(), visit == 0]
-        yield pa.record_batch(columns, ["node", "core", "cell", "is_home"])
+        yield pa.record_batch(
+            {"node": rows["node"].take(owners), "cell": cells.ravel(), "is_home": visit == 0}
+        )
 
 
 def _verify(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[pa.RecordBatch]:
