@@ -25,6 +25,7 @@ from tripmosaic.plans import modelling, scoring
 from tripmosaic.plans.modelling import LABEL_COLUMNS
 from tripmosaic.plans.segmentation import Segmentation
 from tripmosaic.queries import dataset_sql, features_sql, runs, segments_sql
+from tripmosaic.queries.catalogue import all_queries
 
 RUN_TABLES = {
     *("cleaned", "caps", "features", "scaled", "scaler", "sweep", "sweep_csv", "centres", "labels"),
@@ -191,6 +192,15 @@ def test_a_second_run_replaces_every_output_at_its_fixed_path(spark, awkward_dir
         assert_same_rows(workspace.read(name).collect(), [row for row in whole if row.stage != left_out])
 
 
+@pytest.mark.parametrize("name", ["assign_clusters", "rejected_trips", "scale_modelling_sample"])
+def test_a_job_that_stores_its_result_leaves_no_scratch_space(spark, awkward_dir, workspace, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+    assert all_queries()[name](session, awkward_dir, output_dir=workspace.root).count() > 0
+    assert list((tmp_path / "scratch").iterdir()) == []
+
+
 def test_command_line_from_a_file_without_keys_to_scoring(spark, tmp_path, workspace, capsys):
     raw = write_records(tmp_path / "raw.parquet", random_trips(300), RECORD_TYPES)
     where = ["--output", workspace.root]

@@ -12,7 +12,7 @@ from tripmosaic.plans import preparation
 from tripmosaic.plans.merging import TripStore
 from tripmosaic.queries.dataset import Dataset
 from tripmosaic.sources.scratch import materialise
-from tripmosaic.sources.workspace import Workspace
+from tripmosaic.sources.workspace import Workspace, storing_job
 
 
 def clean_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,8 +23,9 @@ def clean_strict(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def clean_lenient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop provably bad rows and duplicates, cap, drop incomplete rows; store table and audits."""
-    raw_path = Dataset(spark, data_dir).path("trips")
-    return preparation.clean_leniently(Workspace(spark, output_dir), raw_path)
+    with storing_job(spark, output_dir) as workspace:
+        raw_path = Dataset(spark, data_dir).path("trips")
+        return preparation.clean_leniently(workspace, raw_path)
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,9 +40,10 @@ def merge_new_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def rejected_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every record that strict cleaning removes, and return the reasons."""
-    rejected = audits.rejected_records(Dataset(spark, data_dir).raw())
-    quarantine = Workspace(spark, output_dir).write("quarantine", rejected)
-    return quarantine.select("trip_key", "reason", "failed_column", "failed_value", "kept_trip_key")
+    with storing_job(spark, output_dir) as workspace:
+        rejected = audits.rejected_records(Dataset(spark, data_dir).raw())
+        quarantine = workspace.write("quarantine", rejected)
+        return quarantine.select("trip_key", "reason", "failed_column", "failed_value", "kept_trip_key")
 
 
 def cleaning_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tripmosaic.operators.reshape import union_all
 from tripmosaic.plans import exploration
 from tripmosaic.queries.dataset import Dataset
 from tripmosaic.sources.raw import load_files
-from tripmosaic.sources.workspace import Workspace
+from tripmosaic.sources.workspace import Workspace, storing_job
 
 
 def explore_quick_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,8 +19,9 @@ def explore_quick_report(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def explore_full_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all exploration tables and return their figures as one long report."""
-    raw_path = Dataset(spark, data_dir).path("trips")
-    return exploration.explore_fully(Workspace(spark, output_dir), raw_path)
+    with storing_job(spark, output_dir) as workspace:
+        raw_path = Dataset(spark, data_dir).path("trips")
+        return exploration.explore_fully(workspace, raw_path)
 
 
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

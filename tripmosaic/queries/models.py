@@ -14,13 +14,14 @@ from tripmosaic.plans import modelling
 from tripmosaic.plans.preparation import MODELLING_SAMPLE
 from tripmosaic.queries.dataset import Dataset
 from tripmosaic.sources.small import small_table
-from tripmosaic.sources.workspace import Workspace
+from tripmosaic.sources.workspace import storing_job
 
 
 def k_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Inertia and silhouette of the best of ten fits for k = 2 to 10; also stored as CSV."""
-    with PointBlocks(Dataset(spark, data_dir).scaled()) as points:
-        return modelling.store_sweep(Workspace(spark, output_dir), selection.sweep(points))
+    with storing_job(spark, output_dir) as workspace:
+        with PointBlocks(Dataset(spark, data_dir).scaled()) as points:
+            return modelling.store_sweep(workspace, selection.sweep(points))
 
 
 def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,10 @@ def density_segments(
 
 def kmeans_refine_saved(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the saved model from its own centres, so that cluster numbers keep their meaning."""
-    model, cleaned = Dataset(spark, data_dir).model_and_cleaned()
-    scaled = model.scaler.transform(with_features(cleaned))
-    return modelling.refine(Workspace(spark, output_dir), scaled, model.centres)
+    with storing_job(spark, output_dir) as workspace:
+        model, cleaned = Dataset(spark, data_dir).model_and_cleaned()
+        scaled = model.scaler.transform(with_features(cleaned))
+        return modelling.refine(workspace, scaled, model.centres)
 
 
 def monthly_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ from tripmosaic.operators import segment_reports, segments
 from tripmosaic.operators.features import with_original_units
 from tripmosaic.plans import modelling, scoring
 from tripmosaic.queries.dataset import Dataset
-from tripmosaic.sources.workspace import Workspace
+from tripmosaic.sources.workspace import Workspace, storing_job
 
 ROUTE = ("pulocationid", "dolocationid")
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every cleaned trip's nearest saved centre and its squared distance to it."""
-    labels = Dataset(spark, data_dir).labelled().select(*modelling.LABEL_COLUMNS)
-    return Workspace(spark, output_dir).write("labels", labels)
+    with storing_job(spark, output_dir) as workspace:
+        labels = Dataset(spark, data_dir).labelled().select(*modelling.LABEL_COLUMNS)
+        return workspace.write("labels", labels)
 
 
 def score_new_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,14 +34,15 @@ def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the evaluation step on the saved model: size, profile and name of each cluster."""
-    workspace, labelled = Workspace(spark, output_dir), Dataset(spark, data_dir).labelled()
-    workspace.write_all(
-        {
-            "features": labelled.select("trip_key", *FEATURES),
-            "labels": labelled.select(*modelling.LABEL_COLUMNS, *FEATURES),
-        }
-    )
-    return modelling.evaluate(workspace)
+    with storing_job(spark, output_dir) as workspace:
+        labelled = Dataset(spark, data_dir).labelled()
+        workspace.write_all(
+            {
+                "features": labelled.select("trip_key", *FEATURES),
+                "labels": labelled.select(*modelling.LABEL_COLUMNS, *FEATURES),
+            }
+        )
+        return modelling.evaluate(workspace)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

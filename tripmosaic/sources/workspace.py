@@ -9,7 +9,8 @@ an origin, so a step can refuse to combine tables of different trips.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tripmosaic.errors import InputError, MissingInputError
 from tripmosaic.parallel import run_together
 from tripmosaic.sources.files import matching, move, touch
-from tripmosaic.sources.scratch import new_scratch_folder
+from tripmosaic.sources.scratch import new_scratch_folder, scratch_scope
 
 MARKER = "_PUBLISHED"
 
@@ -100,3 +101,11 @@ class Workspace:
     def set_aside(self, table: str) -> None:
         if matching(self.spark, self.path(table)):
             move(self.spark, self.path(table), self.path(f"_replaced/{table}-{uuid.uuid4().hex}"))
+
+
+@contextmanager
+def storing_job(spark: SparkSession, root: str | None) -> Iterator[Workspace]:
+    """A workspace for a job that stores its result, and so can give back its scratch space at the end."""
+    workspace = Workspace(spark, root)
+    with scratch_scope(spark):
+        yield workspace
