@@ -3,7 +3,7 @@
 import threading
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,14 +16,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def switched_on(spark: SparkSession, flag: str) -> AbstractContextManager:
+    return overridden(spark, flag, "true")
+
+
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Set a flag that affects speed or space only, until the last thread that wants it is done."""
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting that affects speed or space only, until the last thread that wants it is done."""
     key = spark, setting
     with _lock:
         if not _users[key]:
             _earlier[key] = spark.conf.get(setting)
-            spark.conf.set(setting, "true")
+            spark.conf.set(setting, value)
         _users[key] += 1
     try:
         yield
