@@ -1,11 +1,20 @@
 """Cutting a task's stream of Arrow batches to sizes that bound the memory of NumPy code."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tripmosaic.sources.settings import overridden
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts reach Python a few megabytes at a time. Both sides buffer them off the heap."""
+    return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmosaic.functions.expressions import exprs
-from tripmosaic.llm.batches import by_size, expand_ranges
+from tripmosaic.llm.batches import by_size, expand_ranges, small_batches
 from tripmosaic.llm.corpus import DOCUMENT, TEXT, without
 from tripmosaic.llm.edit_distance import best_distance, best_distances
 from tripmosaic.operators.joins import look_up
@@ -59,7 +59,7 @@ def find_leaks(
     )
     schema = f"{texts.select('document').schema.toDDL()}, item_id bigint, distance bigint"
     found = []
-    with temporary_copy(distinct) as items:
+    with temporary_copy(distinct) as items, small_batches(docs.sparkSession):
         blocks = max(1, math.ceil((items.selectExpr("sum(length(text))").first()[0] or 0) / block_chars))
         for block in range(blocks):
             rows = small_rows(items.where(f"pmod(xxhash64(text), {blocks}) = {block}"), "A benchmark block")

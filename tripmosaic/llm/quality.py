@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmosaic.functions.expressions import double, first_match
+from tripmosaic.llm.batches import small_batches
 from tripmosaic.llm.corpus import DOCUMENT, without
 from tripmosaic.llm.kneser_ney import HAS_WORDS, LanguageModels
 from tripmosaic.operators.joins import broadcast_if_small, look_up
@@ -40,7 +41,7 @@ def classify(
     threshold, because its language has next to no trusted text, cannot be judged and is kept. Repeated
     rows repeat in the result, and other columns are ignored.
     """
-    with scratch_scope(docs.sparkSession) as keep:
+    with scratch_scope(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         ids = materialise(trusted.select("doc_id"))
         chosen = docs.select("doc_id", "lang", "text").join(
             broadcast_if_small(ids, ids.count()), "doc_id", "semi"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmosaic.clustering.components import connected_components, lowest_connected
 from tripmosaic.functions.expressions import exprs
-from tripmosaic.llm.batches import run_bounds, whole_groups
+from tripmosaic.llm.batches import run_bounds, small_batches, whole_groups
 from tripmosaic.llm.bit_planes import BitPlanes, bits_of
 from tripmosaic.llm.corpus import DOCUMENT, TEXT, packed, without
 from tripmosaic.operators.joins import broadcast_if_small, look_up
@@ -49,7 +49,8 @@ def near_copy_groups(
     A group is what chains of fingerprints within ``radius`` bits connect, and its keeper has the
     smallest ``doc_id``; a null id comes last. Repeated rows repeat in the result. Other columns are ignored.
     """
-    prints = materialise(fingerprints(docs, shingle_words))
+    with small_batches(docs.sparkSession):
+        prints = materialise(fingerprints(docs, shingle_words))
     with scratch_scope(docs.sparkSession) as keep:
         first = "min_by(document, struct(document.doc_id IS NULL, document))"
         distinct = materialise(
