@@ -11,7 +11,7 @@ import pytest
 from tests.llm.samples import documents, prose, read_rows
 from tripmosaic.llm import quality, queries
 from tripmosaic.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModels, estimate_discounts
-from tripmosaic.llm.vocabulary import END, FIRST_WORD, LOOP, ONE_IN, START, tokenise
+from tripmosaic.llm.vocabulary import END, FIRST_WORD, LOOP, START, tokenise
 from tripmosaic.sources.small import small_table
 
 
@@ -29,9 +29,13 @@ class TextbookModel:
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
+        self.rare_words = defaultdict(dict)
+        for word, count in Counter(" ".join(texts).split()).items():
+            if word not in words:
+                self.rare_words[self.grams(word)[0][-1]][word] = count
 
     def grams(self, text: str) -> list[tuple]:
-        tokens = [START] * (self.order - 1) + tokenise(pa.array([text]), self.words)[0].tolist() + [END]
+        tokens = [START] * (self.order - 1) + tokenise(pa.array([text]), self.words).tokens.tolist() + [END]
         return [tuple(tokens[at : at + self.order]) for at in range(len(tokens) - self.order + 1)]
 
     def probability(self, gram: tuple) -> float:
@@ -44,12 +48,20 @@ class TextbookModel:
         freed = sum(discounts[min(other, 3)] for other in seen.values())
         return (count - discounts[min(count, 3)] + freed * shorter) / sum(seen.values())
 
+    def word_probability(self, word: str, shape: int) -> float:
+        even, seen = 1 / (sum(map(len, self.rare_words.values())) + 1), self.rare_words[shape]
+        if not seen:
+            return even
+        tally, count = Counter(seen.values()), seen.get(word, 0)
+        discounts = (0, *estimate_discounts(*(tally[count] for count in (1, 2, 3, 4))))
+        freed = sum(discounts[min(other, 3)] for other in seen.values())
+        return (count - discounts[min(count, 3)] + freed * even) / sum(seen.values())
+
     def nats(self, text: str) -> float:
-        chances = (
-            self.probability(gram) / (ONE_IN if END < gram[-1] < FIRST_WORD else 1)
-            for gram in self.grams(text)
-        )
-        return -np.mean([math.log(chance) for chance in chances])
+        grams = self.grams(text)
+        rare = [(word, token) for word, (*_, token) in zip(text.split(), grams) if token < FIRST_WORD]
+        chances = [*map(self.probability, grams), *(self.word_probability(*pair) for pair in rare)]
+        return -sum(map(math.log, chances)) / len(grams)
 
 
 def test_discounts_follow_the_published_estimate():
@@ -59,11 +71,16 @@ def test_discounts_follow_the_published_estimate():
 
 def test_only_sustained_repetition_within_one_text_is_a_loop():
     texts = pa.array(["buy now " * 8, "a " * 6, "a " * 6, prose(1)])
-    tokens, lengths = tokenise(texts, pa.array(["a", "buy"]))
+    _, tokens, lengths = tokenise(texts, pa.array(["a", "buy"]))
     assert lengths.tolist() == [16, 6, 6, 80]
     assert np.flatnonzero(tokens == LOOP).tolist() == list(range(10, 16))
 
 
+def test_three_doubled_words_in_a_row_within_one_text_are_a_stutter():
+    texts = pa.array(["so so it it it is is", "very very far far away now now", "then then we we", "go go"])
+    assert np.flatnonzero(tokenise(texts, pa.array(["so"])).tokens == LOOP).tolist() == [1, 3, 4, 6]
+
+
 @pytest.mark.parametrize("order, head_sizes", [(3, (0, 300, 10**6)), (1, (10,)), (4, (300,))])
 def test_joins_give_the_textbook_cross_entropy(spark, order, head_sizes):
     training = {"large": [prose(n, 200) for n in range(40)], "tiny": ["a b a b a c", "a"]}
@@ -83,14 +100,26 @@ def test_joins_give_the_textbook_cross_entropy(spark, order, head_sizes):
     texts = small_table(
         spark, [(key, *row) for key, row in enumerate(asked)] * 2, "key long, model string, text string"
     )
-    for head_grams in head_sizes:
-        found = sorted(models.cross_entropy(texts.coalesce(2), head_grams).collect())
+    for head_terms in head_sizes:
+        found = sorted(models.cross_entropy(texts.coalesce(2), head_terms).collect())
         assert [row.nats for row in found] == pytest.approx(
             [plain[model].nats(text) for model, text in asked], abs=1e-4
         )
         assert [row.n_words for row in found] == [len(text.split()) for _, text in asked]
 
 
+def test_every_training_word_is_known_however_rare(spark):
+    training = [*(prose(n, 200) for n in range(20)), "a solitary word"]
+    rows = [("en", text) for text in training]
+    models = LanguageModels.fit(small_table(spark, rows, "model string, text string").coalesce(2), order=1)
+    rare_words = models.word_weights.where("term < 0").count()
+    assert rare_words + len(models.grams.vocabularies["en"]) == len(set(" ".join(training).split()))
+    asked = [(1, "en", "solitary"), (2, "en", "unheardof")]
+    texts = small_table(spark, asked, "key long, model string, text string")
+    seen_once, never_seen = sorted(models.cross_entropy(texts).collect())
+    assert seen_once.nats < never_seen.nats
+
+
 def test_accuracy_on_labels_that_were_held_out(spark, larger_data_dir):
     docs, labels = (queries.read_table(spark, larger_data_dir, name) for name in ("documents", "labels"))
     judged = quality.classify(docs, quality.trusted_ids(labels.where("doc_id % 2 = 0"))).collect()

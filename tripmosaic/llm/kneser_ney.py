@@ -1,42 +1,58 @@
 """Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), estimated and applied by joins.
 
+Every word of the training text is in the model. A common word is a token of the n-grams. A rare word is
+predicted in two steps, as in the class-based models of Brown et al. (1992): the n-grams predict its shape,
+and one more discounted level predicts the word from the shape. N-grams and rare words are unpruned tables
+that grow with the text.
+
 An n-gram is one number: its model in the lowest bits, then its tokens from the last to the first. No
-context or suffix has more rows than the vocabulary has words, so the estimate meets no hot key.
+context or suffix has more rows than there are tokens, so the estimate meets no hot key.
 
-A text's log probability is a plain sum over its n-grams of all orders. Each n-gram's weight is what seeing
-it gains over backing off, plus the cost of backing off from it as the next word's context; one that was
-never seen weighs nothing. The weights can therefore be sharded by hash and joined. The most used n-grams,
-a fixed number, are broadcast instead, which takes the hot keys out of that join.
+A text's log probability is a plain sum over its n-grams of all orders and its rare words. Each one's weight
+is what seeing it gains over backing off, plus the cost of backing off from it as a context; one that was
+never seen weighs nothing. The weights can therefore be sharded by hash and joined.
 """
 
-import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmosaic.functions.expressions import exprs
-from tripmosaic.llm.batches import by_size, expand_ranges, run_starts
+from tripmosaic.llm.batches import by_size, expand_ranges
 from tripmosaic.llm.corpus import WORD
-from tripmosaic.llm.vocabulary import END, FIRST_WORD, ONE_IN, START, TOKEN_BITS, common_words, tokenise
+from tripmosaic.llm.sharded_weights import HEAD_TERMS, Terms, sum_weights
+from tripmosaic.llm.vocabulary import (
+    END,
+    FIRST_WORD,
+    LOOP,
+    START,
+    TOKEN_BITS,
+    Tokenised,
+    common_words,
+    tokenise,
+    word_counts,
+)
 from tripmosaic.operators.joins import broadcast_if_small
-from tripmosaic.sources.scratch import materialise, scratch_scope
+from tripmosaic.sources.scratch import materialise, scratch_scope, temporary_copy
 from tripmosaic.sources.small import small_rows, small_table
 
-HEAD_GRAMS = 1_000_000
 BYTES_AT_ONCE = 2**21
 # Weights are whole multiples of this fraction of a nat, so that sums do not depend on their order.
 UNITS_PER_NAT = 2**16
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 HAS_WORDS = f"text RLIKE r'{WORD}'"
+TALLIES = [f"count_if(n = {count})" for count in (1, 2, 3, 4)]
+WEIGHT = f"bigint(rint(nats * {UNITS_PER_NAT})) AS weight"
 
 
 @dataclass(frozen=True)
@@ -63,8 +79,8 @@ class Grams:
         earlier = f"shiftright(gram, {self.model_bits + TOKEN_BITS})"
         return f"shiftleft({earlier}, {self.model_bits}) | {self.suffix(0)}"
 
-    def by_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Slices of one model each: its number, the rows, their tokens, and each row's number of tokens."""
+    def by_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Tokenised]]:
+        """Slices of one model each: its number, the rows, and their tokenised texts."""
         known = {
             name: (n, pa.array(words, pa.string()))
             for n, (name, words) in enumerate(self.vocabularies.items())
@@ -72,12 +88,11 @@ class Grams:
         for batch in by_size(batches, "text", BYTES_AT_ONCE):
             for name in sorted(known.keys() & batch["model"].unique().to_pylist()):
                 (model, vocabulary), rows = known[name], batch.filter(pc.equal(batch["model"], name))
-                yield model, rows, *tokenise(rows["text"], vocabulary)
+                yield model, rows, tokenise(rows["text"], vocabulary)
 
-    def of(
-        self, model: int, tokens: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def of(self, model: int, tokenised: Tokenised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text numbers and n-grams: the opening contexts, then each order from 0 up."""
+        _, tokens, lengths = tokenised
         firsts = np.cumsum(lengths + self.order) - lengths - 1
         padded = np.full(len(tokens) + len(lengths) * self.order, START)
         padded[expand_ranges(firsts, lengths)[1]] = tokens
@@ -91,72 +106,100 @@ class Grams:
         for back in range(self.order):
             yield texts, (grams := grams | padded[predicted - back] << self.model_bits + back * TOKEN_BITS)
 
+    def rare_words(self, model: int, tokenised: Tokenised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Text numbers and terms of the rare words: their shapes as 1-grams, then their negative hashes."""
+        words, tokens, lengths = tokenised
+        texts, is_rare = np.repeat(np.arange(len(lengths)), lengths), tokens < FIRST_WORD
+        yield texts[is_rare], model | tokens[is_rare] << self.model_bits
+        spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(model)), np.uint64).view(np.int64)
+        is_spelled = is_rare & (tokens != LOOP)
+        yield texts[is_spelled], hashes[words.indices.to_numpy()[is_spelled]] | -(2**63)
+
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Any number of independent models, as one stored table of ``gram``, ``weight`` and training ``uses``."""
+    """Any number of independent models, as stored tables of ``term``, ``weight`` and training ``uses``."""
 
     grams: Grams
-    weights: DataFrame
+    gram_weights: DataFrame
+    word_weights: DataFrame
 
     @classmethod
     def fit(cls, texts: DataFrame, order: int = 3) -> "LanguageModels":
         """Train one model per value of ``model`` on all of its ``text``. Nothing is pruned."""
-        spark, texts = texts.sparkSession, texts.where(HAS_WORDS).select("model", "text")
-        grams = Grams(common_words(texts), order)
-        with scratch_scope(spark) as keep:
-            counts = _adjusted_counts(texts, grams)
-            discounts = _discounts(counts, grams)
-            outcomes = (FIRST_WORD - END + len(words) for words in grams.vocabularies.values())
-            lower = small_table(spark, enumerate(1 / n for n in outcomes), "gram bigint, p double")
-            parts = [lower.selectExpr("gram", "ln(p) AS nats", "0L AS uses")]
-            for tokens, level in enumerate(counts, 1):
-                lower = materialise(
-                    _interpolated(level, discounts.where(f"tokens = {tokens}"), lower, grams, tokens)
-                )
-                parts.append(
-                    lower.where("is_first").selectExpr(grams.context(), "ln(backoff)", "context_uses")
-                )
-                parts.append(lower.selectExpr("gram", "gain AS nats", "uses"))
-            # Only the shorter n-grams are contexts too, so the longest need no merging.
-            merged = reduce(DataFrame.union, parts[:-1]).groupBy("gram").sum("nats", "uses")
-            weight = f"bigint(rint(nats * {UNITS_PER_NAT})) AS weight"
-            return cls(grams, keep(parts[-1].union(merged).selectExpr("gram", weight, "uses")))
-
-    def cross_entropy(self, texts: DataFrame, head_grams: int = HEAD_GRAMS) -> DataFrame:
+        texts = texts.where(HAS_WORDS).select("model", "text")
+        with scratch_scope(texts.sparkSession) as keep:
+            with temporary_copy(word_counts(texts)) as counts:
+                grams = Grams(common_words(counts), order)
+                word_weights = keep(_rare_word_weights(counts, grams))
+            return cls(grams, keep(_gram_weights(texts, grams)), word_weights)
+
+    def cross_entropy(self, texts: DataFrame, head_terms: int = HEAD_TERMS) -> DataFrame:
         """For each ``key``, which names a pair of ``model`` and ``text``: ``n_words`` and ``nats`` per token.
 
-        The end of a text counts as a token. A rare word costs its shape and then one choice among
-        ``ONE_IN`` words. Texts without words or without a model are left out.
+        The end of a text counts as a token. Texts without words or without a model are left out. The two
+        tables are joined one after the other, so that their shuffles never take disk space together.
         """
-        cutoff = self._head_cutoff(head_grams)
-        head = self.weights.where(f"uses >= {cutoff}").select("gram", "weight").toArrow()
-        shared = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.columns])
-        terms = (
-            texts.where(HAS_WORDS)
-            .select("key", "model", "text")
-            .mapInArrow(
-                partial(_terms, grams=self.grams, head=shared),
-                "key long, gram long, times long, n_words long",
-            )
-        )
-        tail = self.weights.where(f"uses < {cutoff}").select("gram", "weight").hint("merge")
-        nats = f"-sum(times * coalesce(weight, 1)) / sum(n_words + 1) / {UNITS_PER_NAT} AS nats"
-        return (
-            terms.join(tail, "gram", "left")
-            .where("weight IS NOT NULL OR n_words IS NOT NULL")
-            .groupBy("key")
-            .agg(*exprs("max(n_words) AS n_words", nats))
+        texts = texts.where(HAS_WORDS).select("key", "model", "text")
+        tables = [(self.grams.of, self.gram_weights), (self.grams.rare_words, self.word_weights)]
+        of_grams, of_words = (
+            sum_weights(texts, partial(_terms, grams=self.grams, number=number), weights, head_terms)
+            for number, weights in tables
         )
+        nats = f"-sum(weight) / max(n_words + 1) / {UNITS_PER_NAT} AS nats"
+        return of_grams.union(of_words).groupBy("key").agg(*exprs("max(n_words) AS n_words", nats))
+
+
+def _gram_weights(texts: DataFrame, grams: Grams) -> DataFrame:
+    counts = _adjusted_counts(texts, grams)
+    discounts = _discounts(counts, grams)
+    outcomes = (FIRST_WORD - END + len(words) for words in grams.vocabularies.values())
+    lower = small_table(texts.sparkSession, enumerate(1 / n for n in outcomes), "gram bigint, p double")
+    parts = [lower.selectExpr("gram", "ln(p) AS nats", "0L AS uses")]
+    for tokens, level in enumerate(counts, 1):
+        lower = materialise(_interpolated(level, discounts.where(f"tokens = {tokens}"), lower, grams, tokens))
+        parts.append(lower.where("is_first").selectExpr(grams.context(), "ln(backoff)", "context_uses"))
+        parts.append(lower.selectExpr("gram", "gain AS nats", "uses"))
+    # Only the shorter n-grams are contexts too, so the longest need no merging.
+    merged = reduce(DataFrame.union, parts[:-1]).groupBy("gram").sum("nats", "uses")
+    return parts[-1].union(merged).selectExpr("gram AS term", WEIGHT, "uses")
+
+
+def _rare_word_weights(counts: DataFrame, grams: Grams) -> DataFrame:
+    """For each shape the cost of a word that was never seen, and for each rare word its gain over that."""
+    numbered = counts.withColumnRenamed("word", "text").mapInArrow(
+        partial(_number_rare_words, grams=grams), "shape bigint, term bigint, n bigint"
+    )
+    words = materialise(numbered)
+    shapes = _shape_estimates(words, grams)
+    gain = "log1p((n - discounts[least(n, 3) - 1]) / uses / unseen) AS nats"
+    gains = words.join(F.broadcast(shapes), "shape").selectExpr("term", gain, "n AS uses")
+    return gains.union(shapes.selectExpr("shape", "ln(unseen)", "uses")).selectExpr("term", WEIGHT, "uses")
+
 
-    def _head_cutoff(self, head_grams: int) -> int:
-        """A number of uses that at most ``head_grams`` n-grams reach, from a few hundred counts."""
-        bar = F.expr("if(uses < 256, uses + 1, shiftleft(1L, length(bin(uses)))) AS below")
-        for below, grams in sorted(self.weights.groupBy(bar).count().collect(), reverse=True):
-            head_grams -= grams
-            if head_grams < 0:
-                return below
-        return 0
+def _shape_estimates(words: DataFrame, grams: Grams) -> DataFrame:
+    """For every ``shape`` of every model: its ``uses``, ``discounts``, and the chance of an ``unseen`` word.
+
+    What the discounts free is shared evenly among the model's rare words and one unknown word.
+    """
+    by_shape = words.groupBy("shape", F.expr(f"shape % {2**grams.model_bits} AS model"))
+    seen = small_rows(by_shape.agg(*exprs("count(*)", "sum(n)", *TALLIES)), "The list of word shapes")
+    choices = Counter(range(len(grams.vocabularies)))
+    for _, model, distinct, *_ in seen:
+        choices[model] += distinct
+    estimates = {
+        model | token << grams.model_bits: (0, FALLBACK_DISCOUNTS, 1 / choices[model])
+        for model in choices
+        for token in range(LOOP, FIRST_WORD)
+    }
+    for shape, model, distinct, uses, *tally in seen:
+        discounts = estimate_discounts(*tally)
+        freed = np.dot(discounts, [tally[0], tally[1], distinct - tally[0] - tally[1]])
+        estimates[shape] = uses, discounts, freed / uses / choices[model]
+    rows = ((shape, *estimate) for shape, estimate in estimates.items())
+    schema = "shape bigint, uses bigint, discounts array<double>, unseen double"
+    return small_table(words.sparkSession, rows, schema)
 
 
 def _adjusted_counts(texts: DataFrame, grams: Grams) -> list[DataFrame]:
@@ -175,10 +218,8 @@ def _discounts(counts: list[DataFrame], grams: Grams) -> DataFrame:
         level.selectExpr(f"{n} AS tokens", f"{grams.suffix(0)} AS model", "n")
         for n, level in enumerate(counts, 1)
     )
-    tallies = exprs(*(f"count_if(n = {count})" for count in (1, 2, 3, 4)))
-    rows = small_rows(
-        reduce(DataFrame.union, levels).groupBy("tokens", "model").agg(*tallies), "The discounts"
-    )
+    tallies = reduce(DataFrame.union, levels).groupBy("tokens", "model").agg(*exprs(*TALLIES))
+    rows = small_rows(tallies, "The discounts")
     estimates = [(tokens, model, estimate_discounts(*tally)) for tokens, model, *tally in rows]
     return small_table(counts[0].sparkSession, estimates, "tokens int, model bigint, discounts array<double>")
 
@@ -219,27 +260,18 @@ def _interpolated(
 
 
 def _count_longest(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:
-    for model, _, tokens, lengths in grams.by_model(batches):
-        *_, (_, longest) = grams.of(model, tokens, lengths)
+    for model, _, tokenised in grams.by_model(batches):
+        *_, (_, longest) = grams.of(model, tokenised)
         yield pa.record_batch(list(np.unique(longest, return_counts=True)), ["gram", "uses"])
 
 
-def _terms(batches: Iterator[pa.RecordBatch], grams: Grams, head: Broadcast) -> Iterator[pa.RecordBatch]:
-    """For each text, the n-grams that the head lacks, and one row with ``n_words`` and the head's sum.
+def _number_rare_words(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:
+    """Every ``text`` here is a single word."""
+    for model, rows, tokenised in grams.by_model(batches):
+        (rare, shapes), (_, terms) = grams.rare_words(model, tokenised)
+        yield pa.record_batch([shapes, terms, rows["count"].take(rare)], ["shape", "term", "n"])
 
-    That row's ``gram`` is negative and random, so it passes through the join unmatched and evenly spread.
-    """
-    head_grams, head_weights = pd.Index(head.value[0]), np.append(head.value[1], 0)
-    names, rare_word = ["key", "gram", "times", "n_words"], -round(math.log(ONE_IN) * UNITS_PER_NAT)
-    for model, rows, tokens, lengths in grams.by_model(batches):
-        keys, missing = rows["key"].to_numpy(), []
-        sums = rare_word * np.add.reduceat(tokens < FIRST_WORD, np.cumsum(lengths) - lengths, dtype=np.int64)
-        for texts, numbers in grams.of(model, tokens, lengths):
-            places = head_grams.get_indexer(numbers)
-            sums += np.add.reduceat(head_weights[places], run_starts(texts))
-            missing.append(pa.table({"key": keys[texts[places < 0]], "gram": numbers[places < 0]}))
-        yield pa.record_batch([keys, keys | -(2**63), sums, lengths], names)
-        asked = pa.concat_tables(missing).group_by(
-            ["key", "gram"], use_threads=False
-        ).aggregate([([], "count_all")])
-        yield from pa.table([*asked.columns, pa.nulls(len(asked), pa.int64())], names).to_batches()
+
+def _terms(batches: Iterator[pa.RecordBatch], grams: Grams, number: Callable) -> Iterator[Terms]:
+    for model, rows, tokenised in grams.by_model(batches):
+        yield Terms(rows["key"].to_numpy(), tokenised.lengths, number(model, tokenised))

@@ -2,7 +2,8 @@
 
 Each language has two models, trained on the two halves of its trusted texts, and every text is scored by
 the one that cannot have seen it. Trusted texts thus score like any other good text, and their quantile is
-a fair threshold however much junk the corpus holds.
+a fair threshold however much junk the corpus holds. It is a high one, because good texts have a long tail:
+those that are very short, or that quote another language at length.
 """
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def classify(
-    docs: DataFrame, trusted: DataFrame, quantile: float = 0.95, tolerance: float = 3.0, order: int = 3
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 3.0, order: int = 3
 ) -> DataFrame:
     """For every row: ``document``, ``lang``, ``perplexity``, ``threshold``, ``band`` and ``keep``.
 

@@ -1,6 +1,7 @@
-"""The tokens of the language model: common words stand for themselves, rare words for their shape."""
+"""The tokens of the n-grams: common words stand for themselves, rare words for their shape."""
 
 import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmosaic.llm.batches import changes
 from tripmosaic.llm.corpus import WORD
-from tripmosaic.sources.scratch import temporary_copy
 from tripmosaic.sources.small import small_rows, small_table
 
-# A word is common if it makes up one in this many words, so no vocabulary can be larger.
+# A word is common if it makes up one in this many words, so no model has more common words than that.
 ONE_IN = 5_000
 MIN_WORD_COUNT = 3
 
@@ -25,33 +26,47 @@ LONG_WORD_CHARS = 30
 # An n-gram model finds a stuck record fluent. So once a phrase of up to four words has been repeated
 # for eight words, the rest of the repetition is the token LOOP, which good text hardly has.
 LOOP_PERIOD, LOOP_WORDS = 4, 8
+# So are the echoes in a stutter, where this many words in a row each come twice or more.
+STUTTER_WORDS = 3
 
 
-def common_words(texts: DataFrame) -> dict[str, list[str]]:
-    """The sorted common words of each ``model``, counted over all of its ``text``."""
+class Tokenised(NamedTuple):
+    """The ``words`` of several texts in a row, their ``tokens``, and the number that each text has."""
+
+    words: pa.DictionaryArray
+    tokens: np.ndarray
+    lengths: np.ndarray
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """The ``count`` of every ``word`` in all the ``text`` of each ``model``."""
     words = texts.selectExpr("model", f"explode(regexp_extract_all(text, r'{WORD}', 0)) AS word")
-    with temporary_copy(words.groupBy("model", "word").count()) as counts:
-        totals = small_rows(counts.groupBy("model").sum("count"), "The list of language models")
-        sizes = F.broadcast(small_table(texts.sparkSession, totals, "model string, total bigint"))
-        common = counts.where(f"count >= {MIN_WORD_COUNT}").join(sizes, "model").where(
-            f"count * {ONE_IN} >= total"
-        )
-        vocabularies = {model: [] for model, _ in sorted(totals)}
-        for model, word in sorted(small_rows(common.select("model", "word"), "The vocabulary")):
-            vocabularies[model].append(word)
+    return words.groupBy("model", "word").count()
+
+
+def common_words(counts: DataFrame) -> dict[str, list[str]]:
+    """The sorted common words of each model, from its stored ``word_counts``."""
+    totals = small_rows(counts.groupBy("model").sum("count"), "The list of language models")
+    sizes = F.broadcast(small_table(counts.sparkSession, totals, "model string, total bigint"))
+    common = counts.join(sizes, "model").where(f"count >= {MIN_WORD_COUNT} AND count * {ONE_IN} >= total")
+    vocabularies = {model: [] for model, _ in sorted(totals)}
+    for model, word in sorted(small_rows(common.select("model", "word"), "The list of common words")):
+        vocabularies[model].append(word)
     return vocabularies
 
 
-def tokenise(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts in a row, and how many each text has. Every text must have a word."""
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    lengths = pc.list_value_length(words).to_numpy().astype(np.int64)
-    encoded = pc.dictionary_encode(words.flatten())
-    known = pc.index_in(encoded.dictionary, vocabulary).fill_null(-1).to_numpy()
-    word_numbers = encoded.indices.to_numpy()
-    tokens = np.where(known < 0, FIRST_SHAPE + _shapes(encoded.dictionary), FIRST_WORD + known)[word_numbers]
-    tokens[_looping(np.repeat(np.arange(len(lengths)), lengths) << 32 | word_numbers)] = LOOP
-    return tokens, lengths
+def tokenise(texts: pa.Array, vocabulary: pa.Array) -> Tokenised:
+    """Split the texts and number their words by the common ``vocabulary``. Every text must have a word."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
+    words = pc.dictionary_encode(split.flatten())
+    known = pc.index_in(words.dictionary, vocabulary).fill_null(-1).to_numpy()
+    word_numbers = words.indices.to_numpy()
+    tokens = np.where(known < 0, FIRST_SHAPE + _shapes(words.dictionary), FIRST_WORD + known)[word_numbers]
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    own_words = owners << 32 | word_numbers
+    tokens[_looping(own_words)] = tokens[_stuttering(own_words, owners)] = LOOP
+    return Tokenised(words, tokens, lengths)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -86,3 +101,12 @@ def _looping(words: np.ndarray) -> np.ndarray:
             sustained &= echoes[earlier : earlier + len(sustained)]
         looping[period + LOOP_WORDS :] |= sustained
     return looping
+
+
+def _stuttering(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The places of the echoes in stutters. ``owners`` tells the text of each word."""
+    echoes = np.flatnonzero(~changes(words))
+    gaps = np.diff(echoes, prepend=-1)
+    stretches = np.cumsum((gaps > 2) | changes(owners[echoes]))
+    doubled_words = np.bincount(stretches, gaps > 1)
+    return echoes[doubled_words[stretches] >= STUTTER_WORDS]
