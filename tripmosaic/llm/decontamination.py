@@ -54,9 +54,7 @@ def find_leaks(
     if not 0 <= error_rate < 0.5:
         raise ValueError("The error rate must be at least 0 and below 0.5")
     texts = docs.selectExpr(DOCUMENT, TEXT)
-    distinct = benchmark.where("text != ''").groupBy("text").agg(
-        F.min("item_id").cast("bigint").alias("item_id")
-    )
+    distinct = benchmark.where("text != ''").groupBy("text").agg(F.expr("bigint(min(item_id)) AS item_id"))
     schema = f"{texts.select('document').schema.toDDL()}, item_id bigint, distance bigint"
     found = []
     with temporary_copy(distinct) as items, small_batches(docs.sparkSession):
@@ -174,14 +172,15 @@ def _symbols(text: str) -> np.ndarray:
 def _search(
     batches: Iterator[pa.RecordBatch], items: Broadcast, error_rate: float, short_item_chars: int
 ) -> Iterator[pa.RecordBatch]:
-    # Comparable text has no line breaks, so they can mark the two ends that a short item must reach.
-    entries = [
-        (item_id, f"\n{item}\n", 0) if len(item) < short_item_chars else (
-            item_id, item, int(error_rate * len(item))
-        )
-        for item_id, text in items.value
-        if (item := comparable(text))
-    ]
+    entries = []
+    for item_id, text in items.value:
+        if not (item := comparable(text)):
+            continue
+        if len(item) < short_item_chars:
+            # Comparable text has no line breaks, so they can mark the two ends that the item must reach.
+            entries.append((item_id, f"\n{item}\n", 0))
+        else:
+            entries.append((item_id, item, int(error_rate * len(item))))
     if not entries:
         return
     item_ids, patterns, budgets = zip(*entries, strict=True)

@@ -233,9 +233,8 @@ def _close_pairs(
         cosines = matrix[seekers] @ matrix[hosts].T / np.outer(norms[seekers], norms[hosts])
         left, right = np.nonzero(cosines >= threshold)
         left, right = seekers[left], hosts[right]
-        meet = (starts[left] == starts[right]) & (
-            tile[left] + tile[right] == low[left] + high[left]
-        ) & (left != right)
+        in_facing_tiles = tile[left] + tile[right] == low[left] + high[left]
+        meet = (starts[left] == starts[right]) & in_facing_tiles & (left != right)
         yield left[meet], right[meet]
 
 

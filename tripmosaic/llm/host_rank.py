@@ -56,9 +56,8 @@ def _steps(links: DataFrame, damping: float) -> DataFrame:
             {"host": "target", "is_trust": "false", "neighbour": "source"},
         ]
     )
-    edges = materialise(
-        links.select("source", "target").where("source != target").distinct()
-    ).selectExpr(directions)
+    distinct = materialise(links.select("source", "target").where("source != target").distinct())
+    edges = distinct.selectExpr(directions)
     degrees = materialise(edges.groupBy(WALKER).count())
     return look_up(edges, degrees, WALKER, degrees.count()).selectExpr(
         *WALKER, "neighbour", f"{double(damping)} / count AS share"

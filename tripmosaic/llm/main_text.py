@@ -64,9 +64,9 @@ def article_blocks(matched: Term) -> list[int]:
 def _region(term: Term, run_pages: int = 0) -> _Region | None:
     """Running text counts with all that it holds on its ``run_pages``, so a short article weighs like any."""
     if term.label == TEXT:
-        return _Region(
-            term, [], term.chars / (run_pages or term.pages), set()
-        ) if term.blocks or run_pages else None
+        if not (term.blocks or run_pages):
+            return None
+        return _Region(term, [], term.chars / (run_pages or term.pages), set())
     if term.kind == RUNNING_TEXT and not run_pages and any(part.blocks for part in term.walk()):
         run_pages = term.pages
     if parts := [region for part in term.parts if (region := _region(part, run_pages))]:
@@ -109,9 +109,8 @@ def _is_furniture(region: _Region, page_chars: float) -> bool:
 
 def _is_comment_list(region: _Region) -> bool:
     """Repeated boxes without a title, each with a short text, the author, beside another."""
-    if not region.term.repeated or region.term.tag not in (
-        "div", "article"
-    ) or region.tags & {"h1", "h2", "h3"}:
+    is_repeated_box = region.term.repeated and region.term.tag in ("div", "article")
+    if not is_repeated_box or region.tags & {"h1", "h2", "h3"}:
         return False
     lengths = [term.chars / term.occurrences for term in region.term.walk() if term.label == TEXT]
     return len(lengths) > 1 and min(lengths) < BYLINE_CHARS

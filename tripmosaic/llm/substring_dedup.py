@@ -86,9 +86,8 @@ def _suspect_pieces(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     cut = partial(cut_into_pieces, window=window, anchor=anchor)
     is_suspect = F.expr("recurs OR count(*) OVER (PARTITION BY anchor, salt) > 1")
     # Sorted, a repeated task cuts the same chunks and gives the same salts.
-    marked = texts.sortWithinPartitions("key").mapInArrow(cut, PIECE_SCHEMA).withColumn(
-        "is_suspect", is_suspect
-    )
+    pieces = texts.sortWithinPartitions("key").mapInArrow(cut, PIECE_SCHEMA)
+    marked = pieces.withColumn("is_suspect", is_suspect)
     return materialise(marked.where("is_suspect").drop("is_suspect", "recurs", "salt"))
 
 
@@ -141,9 +140,8 @@ def _mark_long_matches(
         lengths = pc.binary_length(shard["data"]).to_numpy().astype(np.int64)
         data = np.frombuffer(b"".join(shard["data"].to_pylist()), np.uint8)
         repeats = np.zeros((len(shard), lengths.max()), dtype=bool)
-        for pieces, offsets, matched in RunLengthIndex(
-            data, lengths, shard["copies"].to_numpy()
-        ).matching_statistics():
+        index = RunLengthIndex(data, lengths, shard["copies"].to_numpy())
+        for pieces, offsets, matched in index.matching_statistics():
             repeats[pieces, offsets] = matched >= window
         pieces, edges = np.nonzero(np.diff(repeats, prepend=False, append=False))
         columns = [shard["key"].take(pieces[::2]), edges[::2].copy(), edges[1::2] + window - 1]
