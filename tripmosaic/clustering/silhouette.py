@@ -38,9 +38,10 @@ def squared_silhouettes(points: PointBlocks, models: Sequence[ClusterSums]) -> l
 
 
 def euclidean_silhouettes(
-    points: PointBlocks, models: Sequence[
-        ClusterSums
-    ], tolerance: float = 0.01, cluster_tolerance: float = 0.03
+    points: PointBlocks,
+    models: Sequence[ClusterSums],
+    tolerance: float = 0.01,
+    cluster_tolerance: float = 0.03,
 ) -> list[Silhouette]:
     """The silhouette under Euclidean distance: one pass to draw anchors and one to score.
 

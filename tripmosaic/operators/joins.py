@@ -59,6 +59,5 @@ def narrowed_to(stored: DataFrame, new: DataFrame, keys: Sequence[str], new_rows
     word = F.expr(f"pmod({digest}, {FILTER_WORDS}) AS _word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {skip}) & 63))" for skip in (40, 50))
     words = new.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return stored.select("*", word).join(
-        F.broadcast(words), "_word"
-    ).where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")
+    probed = stored.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")

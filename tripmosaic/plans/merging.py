@@ -46,9 +46,8 @@ class TripStore:
         """Insert a delivery's valid trips that are not stored yet. Repeating it changes nothing."""
         raw = read_raw(self.workspace.spark, raw_path)
         records, valid = cleaning.testable(raw).selectExpr("count(*)", f"count_if({IS_VALID})").first()
-        new = cleaning.strict_survivors(raw).withColumn(
-            "source_table", F.lit(source)
-        ).selectExpr("*", PICKUP_DAY)
+        survivors = cleaning.strict_survivors(raw)
+        new = survivors.withColumn("source_table", F.lit(source)).selectExpr("*", PICKUP_DAY)
         if number := self.ledger.next_number():
             known = self.ledger.earlier(
                 cleaning.valid_records(raw).selectExpr("*", PICKUP_DAY), number, DUPLICATE_KEY

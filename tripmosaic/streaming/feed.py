@@ -59,9 +59,8 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
-        query = writer.option(
-            "checkpointLocation", ledger.workspace.path(f"{ledger.table}/_checkpoint")
-        ).start()
+        checkpoint = ledger.workspace.path(f"{ledger.table}/_checkpoint")
+        query = writer.option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
