@@ -56,7 +56,8 @@ def near_copy_groups(
         distinct = materialise(
             prints.groupBy("fingerprint").agg(*exprs(f"{first} AS document", "count(*) AS n"))
         )
-        components = connected_components(hamming_links(distinct, radius, bucket_limit))
+        # Stored first: two Python steps in one task would double the workers that an executor keeps alive.
+        components = connected_components(materialise(hamming_links(distinct, radius, bucket_limit)))
         linked = components.withColumnRenamed("node", "fingerprint")
         grouped = materialise(
             distinct.join(linked, "fingerprint", "left")
