@@ -11,16 +11,18 @@ import pytest
 from tests.llm.samples import documents, prose, read_rows
 from tripmosaic.llm import quality, queries
 from tripmosaic.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModels, estimate_discounts
-from tripmosaic.llm.vocabulary import END, FIRST_WORD, LOOP, START, tokenise
+from tripmosaic.llm.vocabulary import END, LOOP, SHAPES, START, tokenise
 from tripmosaic.sources.small import small_table
 
 
 class TextbookModel:
     """The recursive definition, on dictionaries."""
 
-    def __init__(self, texts: list[str], words: list[str], order: int):
-        self.words, self.order = pa.array(words, pa.string()), order
-        self.outcomes = range(END, FIRST_WORD + len(words))
+    def __init__(self, texts: list[str], order: int):
+        self.order = order
+        self.known = {word: shape for text in texts for word, shape in self.words(text)}
+        self.shapes = Counter(self.known.values())
+        self.outcomes = [*self.known, *(("unknown", shape) for shape in SHAPES)]
         self.following, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for length in reversed(range(order)):
@@ -29,38 +31,34 @@ class TextbookModel:
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
-        self.rare_words = defaultdict(dict)
-        for word, count in Counter(" ".join(texts).split()).items():
-            if word not in words:
-                self.rare_words[self.grams(word)[0][-1]][word] = count
+
+    @staticmethod
+    def words(text: str) -> list[tuple]:
+        shaped = zip(text.split(), tokenise(pa.array([text])).shapes.tolist(), strict=True)
+        return [*((LOOP if shape == LOOP else word, shape) for word, shape in shaped), (END, END)]
 
     def grams(self, text: str) -> list[tuple]:
-        tokens = [START] * (self.order - 1) + tokenise(pa.array([text]), self.words).tokens.tolist() + [END]
+        tokens = [START] * (self.order - 1)
+        tokens += [word if word in self.known else ("unknown", shape) for word, shape in self.words(text)]
         return [tuple(tokens[at : at + self.order]) for at in range(len(tokens) - self.order + 1)]
 
+    def base_probability(self, token) -> float:
+        share = 1 if token in self.known else (self.shapes[token[1]] + 1) / (len(self.known) + len(SHAPES))
+        return share / (len(self.known) + 1)
+
     def probability(self, gram: tuple) -> float:
-        if not gram:
-            return 1 / len(self.outcomes)
-        shorter, seen = self.probability(gram[1:]), self.following.get(gram[:-1])
+        shorter = self.probability(gram[1:]) if gram[1:] else self.base_probability(gram[0])
+        seen = self.following.get(gram[:-1])
         if not seen:
             return shorter
         discounts, count = self.discounts[len(gram) - 1], seen.get(gram[-1], 0)
         freed = sum(discounts[min(other, 3)] for other in seen.values())
         return (count - discounts[min(count, 3)] + freed * shorter) / sum(seen.values())
 
-    def word_probability(self, word: str, shape: int) -> float:
-        even, seen = 1 / (sum(map(len, self.rare_words.values())) + 1), self.rare_words[shape]
-        if not seen:
-            return even
-        tally, count = Counter(seen.values()), seen.get(word, 0)
-        discounts = (0, *estimate_discounts(*(tally[count] for count in (1, 2, 3, 4))))
-        freed = sum(discounts[min(other, 3)] for other in seen.values())
-        return (count - discounts[min(count, 3)] + freed * even) / sum(seen.values())
-
     def nats(self, text: str) -> float:
         grams = self.grams(text)
-        rare = [(word, token) for word, (*_, token) in zip(text.split(), grams) if token < FIRST_WORD]
-        chances = [*map(self.probability, grams), *(self.word_probability(*pair) for pair in rare)]
+        echoes = [1 / (len(self.known) + 1) for word, _ in self.words(text) if word == LOOP]
+        chances = [*map(self.probability, grams), *echoes]
         return -sum(map(math.log, chances)) / len(grams)
 
 
@@ -71,14 +69,14 @@ def test_discounts_follow_the_published_estimate():
 
 def test_only_sustained_repetition_within_one_text_is_a_loop():
     texts = pa.array(["buy now " * 8, "a " * 6, "a " * 6, prose(1)])
-    _, tokens, lengths = tokenise(texts, pa.array(["a", "buy"]))
+    _, tokens, lengths = tokenise(texts)
     assert lengths.tolist() == [16, 6, 6, 80]
     assert np.flatnonzero(tokens == LOOP).tolist() == list(range(10, 16))
 
 
 def test_three_doubled_words_in_a_row_within_one_text_are_a_stutter():
     texts = pa.array(["so so it it it is is", "very very far far away now now", "then then we we", "go go"])
-    assert np.flatnonzero(tokenise(texts, pa.array(["so"])).tokens == LOOP).tolist() == [1, 3, 4, 6]
+    assert np.flatnonzero(tokenise(texts).tokens == LOOP).tolist() == [1, 3, 4, 6]
 
 
 @pytest.mark.parametrize("order, head_sizes", [(3, (0, 300, 10**6)), (1, (10,)), (4, (300,))])
@@ -86,10 +84,7 @@ def test_joins_give_the_textbook_cross_entropy(spark, order, head_sizes):
     training = {"large": [prose(n, 200) for n in range(40)], "tiny": ["a b a b a c", "a"]}
     rows = [(model, text) for model, texts in training.items() for text in texts]
     models = LanguageModels.fit(small_table(spark, rows, "model string, text string").coalesce(2), order)
-    plain = {
-        model: TextbookModel(texts, models.grams.vocabularies[model], order)
-        for model, texts in training.items()
-    }
+    plain = {model: TextbookModel(texts, order) for model, texts in training.items()}
     for model in plain.values():
         for *context, _ in model.grams(prose(0, 3)):
             assert sum(model.probability((*context, token)) for token in model.outcomes) == pytest.approx(1)
@@ -112,14 +107,22 @@ def test_every_training_word_is_known_however_rare(spark):
     training = [*(prose(n, 200) for n in range(20)), "a solitary word"]
     rows = [("en", text) for text in training]
     models = LanguageModels.fit(small_table(spark, rows, "model string, text string").coalesce(2), order=1)
-    rare_words = models.word_weights.where("term < 0").count()
-    assert rare_words + len(models.grams.vocabularies["en"]) == len(set(" ".join(training).split()))
+    assert models.weights.count() - len(SHAPES) == len({END, *" ".join(training).split()})
     asked = [(1, "en", "solitary"), (2, "en", "unheardof")]
     texts = small_table(spark, asked, "key long, model string, text string")
     seen_once, never_seen = sorted(models.cross_entropy(texts).collect())
     assert seen_once.nats < never_seen.nats
 
 
+def test_the_order_of_rare_words_of_one_shape_counts(spark):
+    rows = [("en", text) for text in (*(prose(n, 200) for n in range(60)), "amber birch cedar")]
+    models = LanguageModels.fit(small_table(spark, rows, "model string, text string").coalesce(2))
+    asked = [(1, "en", "amber birch cedar"), (2, "en", "cedar birch amber")]
+    texts = small_table(spark, asked, "key long, model string, text string")
+    as_seen, reordered = sorted(models.cross_entropy(texts).collect())
+    assert as_seen.nats + 1 < reordered.nats
+
+
 def test_accuracy_on_labels_that_were_held_out(spark, larger_data_dir):
     docs, labels = (queries.read_table(spark, larger_data_dir, name) for name in ("documents", "labels"))
     judged = quality.classify(docs, quality.trusted_ids(labels.where("doc_id % 2 = 0"))).collect()

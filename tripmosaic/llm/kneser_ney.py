@@ -1,28 +1,27 @@
 """Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), estimated and applied by joins.
 
-Every word of the training text is in the model. A common word is a token of the n-grams. A rare word is
-predicted in two steps, as in the class-based models of Brown et al. (1992): the n-grams predict its shape,
-and one more discounted level predicts the word from the shape. N-grams and rare words are unpruned tables
-that grow with the text.
+Every word of the training text is a token of the n-grams, which are unpruned tables that grow with the text.
+Below the 1-grams, the known tokens and one unknown word are equally likely. Only that unknown word is told
+apart by its shape, in proportion to the known tokens of each shape.
 
-An n-gram is one number: its model in the lowest bits, then its tokens from the last to the first. No
-context or suffix has more rows than there are tokens, so the estimate meets no hot key.
+An n-gram is named by a 64-bit hash of its model and its tokens from the last to the first. Contexts are
+summed up by aggregation and joined back from stored tables, so that Spark can split the rows of a hot one.
 
-A text's log probability is a plain sum over its n-grams of all orders and its rare words. Each one's weight
-is what seeing it gains over backing off, plus the cost of backing off from it as a context; one that was
-never seen weighs nothing. The weights can therefore be sharded by hash and joined.
+A text's log probability is a plain sum over its shapes and its n-grams of all orders. A shape weighs what
+an unknown word costs. An n-gram's weight is what seeing it gains over backing off, plus the cost of backing
+off from it as a context; one that was never seen weighs nothing. The weights can therefore be sharded by
+hash and joined.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +29,8 @@ from tripmosaic.functions.expressions import exprs
 from tripmosaic.llm.batches import by_size, expand_ranges
 from tripmosaic.llm.corpus import WORD
 from tripmosaic.llm.sharded_weights import HEAD_TERMS, Terms, sum_weights
-from tripmosaic.llm.vocabulary import (
-    END,
-    FIRST_WORD,
-    LOOP,
-    START,
-    TOKEN_BITS,
-    Tokenised,
-    common_words,
-    tokenise,
-    word_counts,
-)
-from tripmosaic.operators.joins import broadcast_if_small
-from tripmosaic.sources.scratch import materialise, scratch_scope, temporary_copy
+from tripmosaic.llm.vocabulary import END, LOOP, SHAPES, START, Tokenised, tokenise
+from tripmosaic.sources.scratch import materialise, release, scratch_scope
 from tripmosaic.sources.small import small_rows, small_table
 
 BYTES_AT_ONCE = 2**21
@@ -54,174 +42,149 @@ HAS_WORDS = f"text RLIKE r'{WORD}'"
 TALLIES = [f"count_if(n = {count})" for count in (1, 2, 3, 4)]
 WEIGHT = f"bigint(rint(nats * {UNITS_PER_NAT})) AS weight"
 
+# The constants of Spark's xxhash64.
+HASH_SEED = 42
+PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5],
+    np.uint64,
+)
+
 
 @dataclass(frozen=True)
 class Grams:
-    """How texts become n-gram numbers, given the vocabulary of each model."""
+    """How texts become n-grams. The ``models`` are numbered in their order."""
 
-    vocabularies: dict[str, list[str]]
+    models: tuple[str, ...]
     order: int
 
     def __post_init__(self):
-        if not 0 < self.order * TOKEN_BITS < 64 - self.model_bits:
-            raise ValueError(f"N-grams of order {self.order} do not fit into 64 bits")
-
-    @property
-    def model_bits(self) -> int:
-        return len(self.vocabularies).bit_length()
-
-    def suffix(self, tokens: int) -> str:
-        """SQL for the last ``tokens`` of ``gram``. With none, that is the number of its model."""
-        return f"gram & {2 ** (self.model_bits + tokens * TOKEN_BITS) - 1}L"
-
-    def context(self) -> str:
-        """SQL for ``gram`` without its last token."""
-        earlier = f"shiftright(gram, {self.model_bits + TOKEN_BITS})"
-        return f"shiftleft({earlier}, {self.model_bits}) | {self.suffix(0)}"
+        if self.order < 1:
+            raise ValueError("The order of the n-grams must be at least 1")
 
     def by_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Tokenised]]:
         """Slices of one model each: its number, the rows, and their tokenised texts."""
-        known = {
-            name: (n, pa.array(words, pa.string()))
-            for n, (name, words) in enumerate(self.vocabularies.items())
-        }
+        numbers = {name: n for n, name in enumerate(self.models)}
         for batch in by_size(batches, "text", BYTES_AT_ONCE):
-            for name in sorted(known.keys() & batch["model"].unique().to_pylist()):
-                (model, vocabulary), rows = known[name], batch.filter(pc.equal(batch["model"], name))
-                yield model, rows, tokenise(rows["text"], vocabulary)
+            for name in sorted(numbers.keys() & batch["model"].unique().to_pylist()):
+                rows = batch.filter(pc.equal(batch["model"], name))
+                yield numbers[name], rows, tokenise(rows["text"])
 
-    def of(self, model: int, tokenised: Tokenised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text numbers and n-grams: the opening contexts, then each order from 0 up."""
-        _, tokens, lengths = tokenised
+    def longest(self, tokenised: Tokenised) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For every word and every end of a text: the text's number, the shape, and the tokens backwards."""
+        shapes, tokens, lengths = tokenised
         firsts = np.cumsum(lengths + self.order) - lengths - 1
         padded = np.full(len(tokens) + len(lengths) * self.order, START)
         padded[expand_ranges(firsts, lengths)[1]] = tokens
         padded[firsts + lengths] = END
-        opening = np.full(len(lengths), model)
-        for back in range(self.order - 1):
-            opening = opening | START << self.model_bits + back * TOKEN_BITS
-            yield np.arange(len(lengths)), opening
         texts, predicted = expand_ranges(firsts, lengths + 1)
-        yield texts, (grams := np.full(len(predicted), model))
-        for back in range(self.order):
-            yield texts, (grams := grams | padded[predicted - back] << self.model_bits + back * TOKEN_BITS)
+        backwards = [padded[predicted - back] for back in range(self.order)]
+        return texts, np.insert(shapes, np.cumsum(lengths), END), backwards
 
-    def rare_words(self, model: int, tokenised: Tokenised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text numbers and terms of the rare words: their shapes as 1-grams, then their negative hashes."""
-        words, tokens, lengths = tokenised
-        texts, is_rare = np.repeat(np.arange(len(lengths)), lengths), tokens < FIRST_WORD
-        yield texts[is_rare], model | tokens[is_rare] << self.model_bits
-        spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(model)), np.uint64).view(np.int64)
-        is_spelled = is_rare & (tokens != LOOP)
-        yield texts[is_spelled], hashes[words.indices.to_numpy()[is_spelled]] | -(2**63)
+    def of(self, model: int, tokenised: Tokenised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Text numbers and terms: the opening contexts, the shapes, then each order from 1 up."""
+        count = len(tokenised.lengths)
+        opening = grams = _extended(np.array([HASH_SEED]), np.array([model]))
+        for _ in range(self.order - 1):
+            yield np.arange(count), (opening := _extended(opening, np.full(count, START)))
+        texts, shapes, backwards = self.longest(tokenised)
+        yield texts, _shape_term(model, shapes)
+        for tokens in backwards:
+            yield texts, (grams := _extended(grams, tokens))
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Any number of independent models, as stored tables of ``term``, ``weight`` and training ``uses``."""
+    """Any number of independent models, as a stored table of ``term``, ``weight`` and training ``uses``."""
 
     grams: Grams
-    gram_weights: DataFrame
-    word_weights: DataFrame
+    weights: DataFrame
 
     @classmethod
     def fit(cls, texts: DataFrame, order: int = 3) -> "LanguageModels":
         """Train one model per value of ``model`` on all of its ``text``. Nothing is pruned."""
         texts = texts.where(HAS_WORDS).select("model", "text")
+        names = small_rows(texts.select("model").distinct(), "The list of language models")
+        grams = Grams(tuple(sorted(row.model for row in names)), order)
         with scratch_scope(texts.sparkSession) as keep:
-            with temporary_copy(word_counts(texts)) as counts:
-                grams = Grams(common_words(counts), order)
-                word_weights = keep(_rare_word_weights(counts, grams))
-            return cls(grams, keep(_gram_weights(texts, grams)), word_weights)
+            parts = [keep(part.selectExpr("term", WEIGHT, "uses")) for part in _weights(texts, grams)]
+        return cls(grams, reduce(DataFrame.union, parts))
 
     def cross_entropy(self, texts: DataFrame, head_terms: int = HEAD_TERMS) -> DataFrame:
         """For each ``key``, which names a pair of ``model`` and ``text``: ``n_words`` and ``nats`` per token.
 
-        The end of a text counts as a token. Texts without words or without a model are left out. The two
-        tables are joined one after the other, so that their shuffles never take disk space together.
+        The end of a text counts as a token. Texts without words or without a model are left out.
         """
         texts = texts.where(HAS_WORDS).select("key", "model", "text")
-        tables = [(self.grams.of, self.gram_weights), (self.grams.rare_words, self.word_weights)]
-        of_grams, of_words = (
-            sum_weights(texts, partial(_terms, grams=self.grams, number=number), weights, head_terms)
-            for number, weights in tables
-        )
-        nats = f"-sum(weight) / max(n_words + 1) / {UNITS_PER_NAT} AS nats"
-        return of_grams.union(of_words).groupBy("key").agg(*exprs("max(n_words) AS n_words", nats))
+        sums = sum_weights(texts, partial(_terms, grams=self.grams), self.weights, head_terms)
+        return sums.selectExpr("key", "n_words", f"-weight / (n_words + 1) / {UNITS_PER_NAT} AS nats")
 
 
-def _gram_weights(texts: DataFrame, grams: Grams) -> DataFrame:
+def _weights(texts: DataFrame, grams: Grams) -> Iterator[DataFrame]:
+    """Tables of ``term``, ``nats`` and ``uses``. Each must be stored before the next is asked for."""
     counts = _adjusted_counts(texts, grams)
-    discounts = _discounts(counts, grams)
-    outcomes = (FIRST_WORD - END + len(words) for words in grams.vocabularies.values())
-    lower = small_table(texts.sparkSession, enumerate(1 / n for n in outcomes), "gram bigint, p double")
-    parts = [lower.selectExpr("gram", "ln(p) AS nats", "0L AS uses")]
-    for tokens, level in enumerate(counts, 1):
-        lower = materialise(_interpolated(level, discounts.where(f"tokens = {tokens}"), lower, grams, tokens))
-        parts.append(lower.where("is_first").selectExpr(grams.context(), "ln(backoff)", "context_uses"))
-        parts.append(lower.selectExpr("gram", "gain AS nats", "uses"))
-    # Only the shorter n-grams are contexts too, so the longest need no merging.
-    merged = reduce(DataFrame.union, parts[:-1]).groupBy("gram").sum("nats", "uses")
-    return parts[-1].union(merged).selectExpr("gram AS term", WEIGHT, "uses")
-
-
-def _rare_word_weights(counts: DataFrame, grams: Grams) -> DataFrame:
-    """For each shape the cost of a word that was never seen, and for each rare word its gain over that."""
-    numbered = counts.withColumnRenamed("word", "text").mapInArrow(
-        partial(_number_rare_words, grams=grams), "shape bigint, term bigint, n bigint"
-    )
-    words = materialise(numbered)
-    shapes = _shape_estimates(words, grams)
-    gain = "log1p((n - discounts[least(n, 3) - 1]) / uses / unseen) AS nats"
-    gains = words.join(F.broadcast(shapes), "shape").selectExpr("term", gain, "n AS uses")
-    return gains.union(shapes.selectExpr("shape", "ln(unseen)", "uses")).selectExpr("term", WEIGHT, "uses")
+    shapes, lower = _unigrams(counts[0])
+    yield shapes
+    for tokens, level in enumerate(counts[1:], 2):
+        lower, discounted = materialise(lower), _discounted(level, tokens)
+        release(counts[tokens - 2])
+        sums = exprs("sum(n) AS total", "sum(discount) / sum(n) AS backoff", "sum(uses) AS uses")
+        contexts = materialise(discounted.groupBy("context").agg(*sums))
+        both_roles = lower.drop("p").union(contexts.selectExpr("context", "ln(backoff)", "uses"))
+        yield both_roles.groupBy("term").agg(*exprs("sum(nats) AS nats", "sum(uses) AS uses"))
+        lower = _interpolated(discounted, contexts.drop("uses"), lower)
+    yield lower
 
 
-def _shape_estimates(words: DataFrame, grams: Grams) -> DataFrame:
-    """For every ``shape`` of every model: its ``uses``, ``discounts``, and the chance of an ``unseen`` word.
+def _token_columns(first: int, end: int) -> list[str]:
+    """The columns of an n-gram's tokens, counted back from its last."""
+    return [f"back{back}" for back in range(first, end)]
 
-    What the discounts free is shared evenly among the model's rare words and one unknown word.
-    """
-    by_shape = words.groupBy("shape", F.expr(f"shape % {2**grams.model_bits} AS model"))
-    seen = small_rows(by_shape.agg(*exprs("count(*)", "sum(n)", *TALLIES)), "The list of word shapes")
-    choices = Counter(range(len(grams.vocabularies)))
-    for _, model, distinct, *_ in seen:
-        choices[model] += distinct
-    estimates = {
-        model | token << grams.model_bits: (0, FALLBACK_DISCOUNTS, 1 / choices[model])
-        for model in choices
-        for token in range(LOOP, FIRST_WORD)
-    }
-    for shape, model, distinct, uses, *tally in seen:
-        discounts = estimate_discounts(*tally)
-        freed = np.dot(discounts, [tally[0], tally[1], distinct - tally[0] - tally[1]])
-        estimates[shape] = uses, discounts, freed / uses / choices[model]
-    rows = ((shape, *estimate) for shape, estimate in estimates.items())
-    schema = "shape bigint, uses bigint, discounts array<double>, unseen double"
-    return small_table(words.sparkSession, rows, schema)
+
+def _hashed(first: int, end: int) -> str:
+    return f"xxhash64({', '.join(['model', *_token_columns(first, end)])})"
+
+
+def _extended(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` makes of its ``hashes`` so far, given one more bigint column."""
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> 64 - bits
+
+    mixed = rotated(tokens.view(np.uint64) * PRIMES[1], 31) * PRIMES[0]
+    mixed = rotated(mixed ^ (hashes.view(np.uint64) + PRIMES[4] + 8), 27) * PRIMES[0] + PRIMES[3]
+    mixed = (mixed ^ mixed >> 33) * PRIMES[1]
+    mixed = (mixed ^ mixed >> 29) * PRIMES[2]
+    return (mixed ^ mixed >> 32).view(np.int64)
+
+
+def _shape_term(model: int, shape: int | np.ndarray) -> int | np.ndarray:
+    return model * SHAPES.stop + shape
 
 
 def _adjusted_counts(texts: DataFrame, grams: Grams) -> list[DataFrame]:
     """Per order from 1 up, ``n``: occurrences of the longest n-grams, distinct predecessors of the rest."""
-    seen = texts.mapInArrow(partial(_count_longest, grams=grams), "gram bigint, uses bigint")
-    levels = [materialise(seen.groupBy("gram").agg(*exprs("sum(uses) AS n", "sum(uses) AS uses")))]
-    for tokens in range(grams.order - 1, 0, -1):
-        suffixes = levels[0].groupBy(F.expr(f"{grams.suffix(tokens)} AS gram"))
+    keys = ["model", "shape", *_token_columns(0, grams.order)]
+    schema = ", ".join(f"{name} bigint" for name in keys)
+    seen = texts.mapInArrow(partial(_list_longest, grams=grams, names=keys), schema)
+    levels = [materialise(seen.groupBy(*keys).agg(*exprs("count(*) AS n", "count(*) AS uses")))]
+    for dropped in range(1, grams.order):
+        suffixes = levels[0].groupBy(*keys[:-dropped])
         levels.insert(0, materialise(suffixes.agg(*exprs("count(*) AS n", "sum(uses) AS uses"))))
     return levels
 
 
-def _discounts(counts: list[DataFrame], grams: Grams) -> DataFrame:
-    """The three ``discounts`` of each model and order, from how many n-grams have the counts 1 to 4."""
-    levels = (
-        level.selectExpr(f"{n} AS tokens", f"{grams.suffix(0)} AS model", "n")
-        for n, level in enumerate(counts, 1)
+def _discounted(counts: DataFrame, tokens: int) -> DataFrame:
+    """The counts of one order with their hashes and their ``discount``, from how many are 1 to 4."""
+    tallies = small_rows(counts.groupBy("model").agg(*exprs(*TALLIES)), "The discounts")
+    estimates = [(model, estimate_discounts(*tally)) for model, *tally in tallies]
+    discounts = small_table(counts.sparkSession, estimates, "model bigint, discounts array<double>")
+    return counts.join(F.broadcast(discounts), "model").selectExpr(
+        *counts.columns,
+        "discounts[least(n, 3) - 1] AS discount",
+        f"{_hashed(0, tokens)} AS term",
+        f"{_hashed(1, tokens)} AS context",
+        f"{_hashed(0, tokens - 1)} AS suffix",
     )
-    tallies = reduce(DataFrame.union, levels).groupBy("tokens", "model").agg(*exprs(*TALLIES))
-    rows = small_rows(tallies, "The discounts")
-    estimates = [(tokens, model, estimate_discounts(*tally)) for tokens, model, *tally in rows]
-    return small_table(counts[0].sparkSession, estimates, "tokens int, model bigint, discounts array<double>")
 
 
 def estimate_discounts(*tallies: int) -> tuple[float, ...]:
@@ -234,44 +197,62 @@ def estimate_discounts(*tallies: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _interpolated(
-    counts: DataFrame, discounts: DataFrame, lower: DataFrame, grams: Grams, tokens: int
-) -> DataFrame:
-    """Each n-gram's probability ``p``, given those of the order below, and its context's ``backoff``."""
-    context = f"PARTITION BY {grams.context()}"
-    shorter = broadcast_if_small(lower.selectExpr("gram AS suffix", "p AS shorter"), lower.count())
-    return (
-        counts.selectExpr("*", f"{grams.suffix(0)} AS model")
-        .join(F.broadcast(discounts), "model")
-        .selectExpr("gram", "n", "uses", "discounts[least(n, 3) - 1] AS discount")
-        .selectExpr(
-            "gram",
-            "uses",
-            f"{grams.suffix(tokens - 1)} AS suffix",
-            f"(n - discount) / sum(n) OVER ({context}) AS own",
-            f"sum(discount) OVER ({context}) / sum(n) OVER ({context}) AS backoff",
-            f"sum(uses) OVER ({context}) AS context_uses",
-            f"gram = min(gram) OVER ({context}) AS is_first",
-        )
-        .join(shorter, "suffix")
-        .selectExpr("*", "own + backoff * shorter AS p", "log1p(own / (backoff * shorter)) AS gain")
-        .drop("suffix", "own", "shorter")
+def _unigrams(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weights of the shapes, and those of the 1-grams with their probability ``p``."""
+    discounted = _discounted(counts, 1)
+    shapes = _shape_estimates(discounted)
+    unigrams = (
+        discounted.join(F.broadcast(shapes.drop("term", "nats", "uses")), ["model", "shape"])
+        .selectExpr("*", "(n - discount) / total + even AS p")
+        .selectExpr("term", "ln(p / unknown) AS nats", "uses", "p")
     )
+    return shapes, unigrams
 
 
-def _count_longest(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:
-    for model, _, tokenised in grams.by_model(batches):
-        *_, (_, longest) = grams.of(model, tokenised)
-        yield pa.record_batch(list(np.unique(longest, return_counts=True)), ["gram", "uses"])
+def _shape_estimates(unigrams: DataFrame) -> DataFrame:
+    """For every ``shape`` of every model, the chance that an ``unknown`` word has without a context.
 
+    That is its part of the ``even`` share of what the discounts free. LOOP does not tell which word it
+    stands for, so its ``nats`` also pay for a choice among all.
+    """
+    sums = exprs("count(*) AS tokens", "sum(n) AS n", "sum(discount) AS freed", "sum(uses) AS uses")
+    models = defaultdict(list)
+    for row in sorted(small_rows(unigrams.groupBy("model", "shape").agg(*sums), "The list of word shapes")):
+        models[row.model].append(row)
+    estimates = []
+    for model, rows in models.items():
+        tokens, uses = (Counter({row.shape: row[name] for row in rows}) for name in ("tokens", "uses"))
+        total, choices = sum(row.n for row in rows), tokens.total() + 1
+        even = sum(row.freed for row in rows) / total / choices
+        for shape in SHAPES:
+            unknown = even * (tokens[shape] + 1) / (tokens.total() + len(SHAPES))
+            nats = math.log(unknown / choices if shape == LOOP else unknown)
+            term = _shape_term(model, shape)
+            estimates.append((model, shape, total, even, unknown, term, nats, uses[shape]))
+    chances = "model bigint, shape bigint, total bigint, even double, unknown double"
+    return small_table(unigrams.sparkSession, estimates, f"{chances}, term bigint, nats double, uses bigint")
+
+
+def _interpolated(discounted: DataFrame, contexts: DataFrame, lower: DataFrame) -> DataFrame:
+    """Each n-gram's gain in ``nats`` and its probability ``p``, given those of the order below."""
+    shorter = lower.selectExpr("term AS suffix", "p AS shorter")
+    gain = "log1p(own / (backoff * shorter)) AS nats"
+    return (
+        discounted.join(contexts.hint("merge"), "context")
+        .selectExpr("term", "suffix", "uses", "backoff", "(n - discount) / total AS own")
+        .join(shorter.hint("merge"), "suffix")
+        .selectExpr("term", gain, "uses", "own + backoff * shorter AS p")
+    )
 
-def _number_rare_words(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:
-    """Every ``text`` here is a single word."""
-    for model, rows, tokenised in grams.by_model(batches):
-        (rare, shapes), (_, terms) = grams.rare_words(model, tokenised)
-        yield pa.record_batch([shapes, terms, rows["count"].take(rare)], ["shape", "term", "n"])
+
+def _list_longest(
+    batches: Iterator[pa.RecordBatch], grams: Grams, names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    for model, _, tokenised in grams.by_model(batches):
+        _, shapes, backwards = grams.longest(tokenised)
+        yield pa.record_batch([np.full(len(shapes), model), shapes, *backwards], names)
 
 
-def _terms(batches: Iterator[pa.RecordBatch], grams: Grams, number: Callable) -> Iterator[Terms]:
+def _terms(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[Terms]:
     for model, rows, tokenised in grams.by_model(batches):
-        yield Terms(rows["key"].to_numpy(), tokenised.lengths, number(model, tokenised))
+        yield Terms(rows["key"].to_numpy(), tokenised.lengths, grams.of(model, tokenised))

@@ -1,4 +1,4 @@
-"""The tokens of the n-grams: common words stand for themselves, rare words for their shape."""
+"""The tokens of the n-grams: every word stands for itself, as a 64-bit hash, so no word list is needed."""
 
 import string
 from typing import NamedTuple
@@ -6,21 +6,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import xxhash
 
 from tripmosaic.llm.batches import changes
-from tripmosaic.llm.corpus import WORD
-from tripmosaic.sources.small import small_rows, small_table
-
-# A word is common if it makes up one in this many words, so no model has more common words than that.
-ONE_IN = 5_000
-MIN_WORD_COUNT = 3
 
 KINDS, ENDINGS = 8, 5
+# The tokens that are no words are their own shapes.
 START, END, LOOP, FIRST_SHAPE = 1, 2, 3, 4
-FIRST_WORD = FIRST_SHAPE + KINDS * ENDINGS
-TOKEN_BITS = (FIRST_WORD + ONE_IN).bit_length()
+SHAPES = range(END, FIRST_SHAPE + KINDS * ENDINGS)
 
 LONG_WORD_CHARS = 30
 # An n-gram model finds a stuck record fluent. So once a phrase of up to four words has been repeated
@@ -31,42 +24,27 @@ STUTTER_WORDS = 3
 
 
 class Tokenised(NamedTuple):
-    """The ``words`` of several texts in a row, their ``tokens``, and the number that each text has."""
+    """The ``shapes`` and ``tokens`` of the words of several texts in a row, and how many each text has."""
 
-    words: pa.DictionaryArray
+    shapes: np.ndarray
     tokens: np.ndarray
     lengths: np.ndarray
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """The ``count`` of every ``word`` in all the ``text`` of each ``model``."""
-    words = texts.selectExpr("model", f"explode(regexp_extract_all(text, r'{WORD}', 0)) AS word")
-    return words.groupBy("model", "word").count()
-
-
-def common_words(counts: DataFrame) -> dict[str, list[str]]:
-    """The sorted common words of each model, from its stored ``word_counts``."""
-    totals = small_rows(counts.groupBy("model").sum("count"), "The list of language models")
-    sizes = F.broadcast(small_table(counts.sparkSession, totals, "model string, total bigint"))
-    common = counts.join(sizes, "model").where(f"count >= {MIN_WORD_COUNT} AND count * {ONE_IN} >= total")
-    vocabularies = {model: [] for model, _ in sorted(totals)}
-    for model, word in sorted(small_rows(common.select("model", "word"), "The list of common words")):
-        vocabularies[model].append(word)
-    return vocabularies
-
-
-def tokenise(texts: pa.Array, vocabulary: pa.Array) -> Tokenised:
-    """Split the texts and number their words by the common ``vocabulary``. Every text must have a word."""
+def tokenise(texts: pa.Array) -> Tokenised:
+    """Split the texts and hash their words. Every text must have a word."""
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
     words = pc.dictionary_encode(split.flatten())
-    known = pc.index_in(words.dictionary, vocabulary).fill_null(-1).to_numpy()
+    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)
     word_numbers = words.indices.to_numpy()
-    tokens = np.where(known < 0, FIRST_SHAPE + _shapes(words.dictionary), FIRST_WORD + known)[word_numbers]
+    shapes, tokens = FIRST_SHAPE + _shapes(words.dictionary)[word_numbers], hashes[word_numbers]
     owners = np.repeat(np.arange(len(lengths)), lengths)
     own_words = owners << 32 | word_numbers
-    tokens[_looping(own_words)] = tokens[_stuttering(own_words, owners)] = LOOP
-    return Tokenised(words, tokens, lengths)
+    for echoes in _looping(own_words), _stuttering(own_words, owners):
+        shapes[echoes] = tokens[echoes] = LOOP
+    return Tokenised(shapes, tokens, lengths)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
