@@ -9,10 +9,11 @@ from functools import reduce
 import pytest
 
 from tests.llm.samples import prose, read_rows, with_clashing_columns
-from tripmosaic.llm import queries
-from tripmosaic.llm.html_extraction import extract_main_text, infer_wrappers
+from tripmosaic.llm import html_extraction, queries
+from tripmosaic.llm.html_extraction import MAX_TERMS, extract_main_text, infer_wrappers
 from tripmosaic.llm.html_tokens import parse
-from tripmosaic.llm.wrappers import GROUP, TEXT, Term, dumps, generalise, loads, pruned
+from tripmosaic.llm.layouts import places, shared_part
+from tripmosaic.llm.wrappers import GROUP, TEXT, Term, dumps, generalise, loads
 from tripmosaic.sources.small import small_table
 
 # Some layouts name their parts. In the others, only the comparison of a host's pages tells what is what.
@@ -95,7 +96,8 @@ def test_mismatches_become_slots_optional_terms_and_repeated_groups():
         "(<header>#slot</header><div>#literal</div>)+<footer>#literal</footer></body>"
     )
     assert str(loads(dumps(wrapper))) == str(wrapper)
-    assert "aside" not in str(pruned(wrapper, len(list(wrapper.walk())) - 1))
+    marks = {at.mark for at in places(wrapper_of(page("a", False, 1)))}
+    assert str(shared_part(wrapper_of(page("b", True, 3)), marks)) == str(wrapper_of(page("b", False, 3)))
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -137,6 +139,39 @@ def test_wrappers_do_not_depend_on_the_partitioning_and_serve_later_pages(spark)
     assert [row.text for row in sorted(later)] == [text for _, text in made[20:]]
 
 
+def wrong_pages(spark, made: list[tuple[str, str]], wrappers_from: str = "true") -> list[int]:
+    table = pages(spark, [(n, "http://large.example/", page) for n, (page, _) in enumerate(made)])
+    found = extract_main_text(table, infer_wrappers(table.where(wrappers_from))).collect()
+    assert len(found) == len(made)
+    return sorted(row.page_id for row in found if row.text != made[row.page_id][1])
+
+
+def layout_with_notice(name: str, boxes: int, extra: str = "") -> str:
+    """Only the comparison with other pages shows that its notice is no part of the article."""
+    article = "<article><h1>{title}</h1>{start}<section><p>Printed on demand</section>{rest}</article>"
+    frame = "".join(f"<div class=b{box}>box {box}</div>" for box in range(boxes))
+    return f"<div class={name}>{article}{frame}</div>{extra}"
+
+
+def test_small_layouts_of_a_large_host_keep_their_fixed_texts(spark, either_join):
+    layouts = [layout_with_notice(f"l{n}", 40) for n in range(30) for _ in range(3 + n // 10)]
+    # This notice stands on three pages, no two of which have the same layout.
+    layouts += [layout_with_notice("spread", 1, f"<div class=l{n}>more</div>") for n in range(3)]
+    made = [made_up_page(layout, n) for n, layout in enumerate(layouts)]
+    assert len(list(wrapper_of(*(page for page, _ in made)).walk())) > MAX_TERMS
+    assert wrong_pages(spark, made) == []
+
+
+def test_one_huge_template_is_kept_whole_and_serves_later_pages(spark):
+    layout = layout_with_notice("huge", MAX_TERMS // 2, "<div class=only{n}>once</div>")
+    assert wrong_pages(spark, [made_up_page(layout, n) for n in range(6)], "page_id < 4") == []
+
+
+def test_splitting_every_host_gives_the_same_articles(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "MAX_TERMS", 1)
+    test_articles_come_back_exactly_from_many_layouts(spark, None)
+
+
 def test_sample_pages(spark, larger_data_dir):
     expected = []
     for key, url, page in read_rows(larger_data_dir, "pages", "page_id", "url", "html"):

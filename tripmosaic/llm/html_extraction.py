@@ -3,10 +3,13 @@
 Tasks first merge the pages that have the same host and shape. The shapes of a host are then aligned in
 a tree of three levels, so that no task sees a large host whole, and in an order that does not depend on
 the partitioning. The pages themselves stay where they are, and are read through their host's wrapper.
+
+A host that outgrows one wrapper gets one per layout instead, and its fixed texts are counted across all
+of them. No wrapper is cut to a size.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -17,34 +20,43 @@ from pyspark.sql import functions as F
 
 from tripmosaic.llm.batches import by_size
 from tripmosaic.llm.html_tokens import parse
+from tripmosaic.llm.layouts import WHOLE_HOST, fixed_blocks, page_layouts, places, shared_marks, shared_part
 from tripmosaic.llm.main_text import article_blocks
 from tripmosaic.llm.url_filter import host_of
-from tripmosaic.llm.wrappers import Term, dumps, generalise, loads, pruned
-from tripmosaic.operators.joins import look_up
-from tripmosaic.sources.scratch import materialise
+from tripmosaic.llm.wrappers import Term, dumps, generalise, loads
+from tripmosaic.operators.joins import broadcast_if_small, look_up
+from tripmosaic.sources.scratch import materialise, scratch_scope
 
 BRANCHES_BY_LEVEL = (1_024, 32, 1)
+# A host whose wrapper would have more terms is split by layout.
 MAX_TERMS = 2_000
-SHAPES_BETWEEN_PRUNING = 16
+SHAPES_BETWEEN_COUNTS = 16
 TERMS_PER_TASK = 200_000
 BYTES_AT_ONCE = 2**22
 # Stored wrappers count as one row of a broadcast for so many bytes.
 BYTES_PER_ROW = 64
-PARTIAL_SCHEMA = "host string, shape bigint, wrapper binary"
+PARTIAL_SCHEMA = "host string, layout bigint, shape bigint, wrapper binary"
+TERM_SCHEMA = "host string, page bigint, story bigint, path bigint, literal bigint, is_box boolean"
+PAGE = "xxhash64(host, html) AS page"
+UNSPLIT = f"bigint({WHOLE_HOST}) AS layout", "CAST(NULL AS array<bigint>) AS marks"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored table with the ``wrapper`` of each ``host``, inferred from all of its pages.
+    """A stored table with the ``wrapper`` of each ``host`` and ``layout``, inferred from all of its pages.
 
-    ``wrappers.loads`` reads one, and printing it shows the expression.
+    ``wrappers.loads`` reads one, and printing it shows the expression. A host that was split also has rows
+    without a wrapper: one for the layout ``WHOLE_HOST``, and one for each ``mark`` that its pages share.
     """
-    partials = _with_host(pages).select("host", "html").mapInArrow(_merge_equal_shapes, PARTIAL_SCHEMA)
-    for branches in BRANCHES_BY_LEVEL:
-        dealt = partials.selectExpr("*", f"pmod(shape, {branches}) AS branch").repartition("host", "branch")
-        partials = dealt.sortWithinPartitions("host", "branch", "shape").mapInArrow(
-            _align_branches, PARTIAL_SCHEMA
-        )
-    return materialise(partials.select("host", "wrapper"))
+    pages = _with_host(pages)
+    with scratch_scope(pages.sparkSession) as keep:
+        whole = keep(_inferred(pages.selectExpr("*", *UNSPLIT), MAX_TERMS))
+        if (split := _split_hosts(whole)) is None:
+            return whole
+        large = pages.join(split, "host", "semi")
+        terms = materialise(_terms(large))
+        shared = keep(shared_marks(terms))
+        by_layout = keep(_inferred(_with_layout(large, terms, shared), None))
+        return whole.union(by_layout).unionByName(shared, allowMissingColumns=True)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -55,21 +67,63 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     text, pages without a host share one wrapper, repeated rows repeat, and other columns are ignored.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    size = wrappers.selectExpr(f"coalesce(sum(length(wrapper) DIV {BYTES_PER_ROW} + 1), 0)").first()[0]
-    wrapped = look_up(_with_host(pages), wrappers, ["host"], size, salt_by="page_id, url")
+    pages = _with_host(pages)
+    if (split := _split_hosts(wrappers)) is None:
+        return _read_through(pages.selectExpr("*", *UNSPLIT), wrappers, ["host"])
+    small, large = (pages.join(split, "host", how) for how in ("anti", "semi"))
+    laid_out = _with_layout(large, _terms(large), wrappers.where("mark IS NOT NULL"))
+    everything = small.selectExpr("*", *UNSPLIT).unionByName(laid_out)
+    return _read_through(everything, wrappers.where("wrapper IS NOT NULL"), ["host", "layout"])
+
+
+def _inferred(pages: DataFrame, max_terms: int | None) -> DataFrame:
+    """The ``wrapper`` of each host and layout, or null if it grows beyond ``max_terms``."""
+    partials = pages.select("host", "layout", "marks", "html").mapInArrow(_merge_equal_shapes, PARTIAL_SCHEMA)
+    align, keys = partial(_align_branches, max_terms=max_terms), ("host", "layout", "branch")
+    for branches in BRANCHES_BY_LEVEL:
+        dealt = partials.selectExpr("*", f"pmod(shape, {branches}) AS branch").repartition(*keys)
+        partials = dealt.sortWithinPartitions(*keys, "shape").mapInArrow(align, PARTIAL_SCHEMA)
+    return partials.selectExpr("host", "layout", "nullif(wrapper, X'') AS wrapper", "bigint(NULL) AS mark")
+
+
+def _split_hosts(wrappers: DataFrame) -> DataFrame | None:
+    """The hosts that have a wrapper per layout, ready to be joined, if there are any."""
+    hosts = wrappers.where("wrapper IS NULL").select("host").distinct()
+    return broadcast_if_small(hosts, count) if (count := hosts.count()) else None
+
+
+def _terms(pages: DataFrame) -> DataFrame:
+    return pages.selectExpr("host", PAGE, "html").mapInArrow(_list_terms, TERM_SCHEMA)
+
+
+def _with_layout(pages: DataFrame, terms: DataFrame, shared: DataFrame) -> DataFrame:
+    layouts = materialise(page_layouts(terms, shared))
+    size = _broadcast_rows(layouts, "8 * size(marks)")
+    return look_up(pages.selectExpr("*", PAGE), layouts, ["page"], size, salt_by="page_id, url").drop("page")
+
+
+def _read_through(pages: DataFrame, wrappers: DataFrame, keys: list[str]) -> DataFrame:
+    size = _broadcast_rows(wrappers, "length(wrapper)")
+    wrapped = look_up(pages, wrappers.select(*keys, "wrapper"), keys, size, salt_by="page_id, url")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
     return wrapped.mapInArrow(_extract, schema).selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
+def _broadcast_rows(table: DataFrame, row_bytes: str) -> int:
+    return table.selectExpr(f"coalesce(sum({row_bytes} DIV {BYTES_PER_ROW} + 1), 0)").first()[0]
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(
         "page_id", "url", host_of(F.col("url")).alias("host"), F.expr("coalesce(html, '') AS html")
     )
 
 
-def _as_batches(partials: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[pa.RecordBatch]:
-    for rows in batched(((host, shape, dumps(wrapper)) for (host, shape), wrapper in partials), 1_000):
-        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["host", "shape", "wrapper"])
+def _as_batches(partials: Iterable[tuple[tuple[str, int, int], Term | None]]) -> Iterator[pa.RecordBatch]:
+    """A wrapper that grew too large travels as no bytes."""
+    for rows in batched(((*key, dumps(wrapper) if wrapper else b"") for key, wrapper in partials), 1_000):
+        columns = list(map(pa.array, zip(*rows, strict=True)))
+        yield pa.record_batch(columns, ["host", "layout", "shape", "wrapper"])
 
 
 def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
@@ -78,14 +132,26 @@ def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
         yield from zip(*(batch[column].to_pylist() for column in columns), strict=True)
 
 
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_page(html: str) -> set[tuple]:
+        return {(at.term.story, at.path, at.literal, at.is_box) for at in places(parse(html)[0])}
+
+    terms = ((*key, *term) for *key, html in _rows(batches, "host", "page", "html") for term in of_page(html))
+    for rows in batched(terms, 10_000):
+        columns = list(map(pa.array, zip(*rows, strict=True)))
+        yield pa.record_batch(columns, ["host", "page", "story", "path", "literal", "is_box"])
+
+
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     merged, terms = {}, 0
-    for host, html in _rows(batches, "host", "html"):
+    for host, layout, marks, html in _rows(batches, "host", "layout", "marks", "html"):
         page, outline = parse(html)[0], []
+        if layout != WHOLE_HOST:
+            page = shared_part(page, set(marks))
         for term in page.walk():
             term.blocks = ()
             outline.append(f"{term.kind} {len(term.parts)}")
-        key = host, xxhash.xxh64_intdigest("\n".join(outline).encode()) >> 1
+        key = host, layout, xxhash.xxh64_intdigest("\n".join(outline).encode()) >> 1
         if key in merged:
             merged[key] = generalise(merged[key], page)
         else:
@@ -96,28 +162,43 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     yield from _as_batches(merged.items())
 
 
-def _align_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    branches = groupby(_rows(batches, "host", "branch", "shape", "wrapper"), itemgetter(0, 1))
-    return _as_batches((key, _aligned(rows)) for key, rows in branches)
+def _align_branches(batches: Iterator[pa.RecordBatch], max_terms: int | None) -> Iterator[pa.RecordBatch]:
+    branches = groupby(_rows(batches, "host", "layout", "branch", "shape", "wrapper"), itemgetter(0, 1, 2))
+    return _as_batches((key, _aligned(rows, max_terms)) for key, rows in branches)
+
+
+def _aligned(rows: Iterator[tuple], max_terms: int | None) -> Term | None:
+    """The wrapper of a branch, or None if it or a part of it has more than ``max_terms``."""
 
+    def merged(left: Term | None, right: Term | None) -> Term | None:
+        return left and right and generalise(left, right)
 
-def _aligned(rows: Iterator[tuple]) -> Term:
     shapes = (
-        reduce(generalise, (loads(row[3]) for row in alike)) for _, alike in groupby(rows, itemgetter(2))
+        reduce(merged, (loads(stored) if stored else None for *_, stored in alike))
+        for _, alike in groupby(rows, itemgetter(3))
     )
     so_far = []
-    for some in batched(shapes, SHAPES_BETWEEN_PRUNING):
-        so_far = [pruned(reduce(generalise, [*so_far, *some]), MAX_TERMS)]
+    for some in batched(shapes, SHAPES_BETWEEN_COUNTS):
+        wrapper = reduce(merged, [*so_far, *some])
+        if wrapper is None or max_terms and sum(1 for _ in wrapper.walk()) > max_terms:
+            return None
+        so_far = [wrapper]
     return so_far[0]
 
 
+def _article(html: str, wrapper: Term | None, marks: list[int] | None) -> str:
+    page, blocks = parse(html)
+    matched = generalise(wrapper, page) if wrapper else page
+    if marks and (fixed := fixed_blocks(page, set(marks))):
+        for term in matched.walk():
+            term.is_fixed = bool(term.blocks) and fixed.issuperset(term.blocks)
+    return "\n".join(blocks[number] for number in article_blocks(matched))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "html", BYTES_AT_ONCE):
-        batch, texts = batch.sort_by("host"), []
-        for stored, rows in groupby(_rows([batch], "wrapper", "html"), itemgetter(0)):
+        batch, texts = batch.sort_by([("host", "ascending"), ("layout", "ascending")]), []
+        for stored, rows in groupby(_rows([batch], "wrapper", "marks", "html"), itemgetter(0)):
             wrapper = stored and loads(stored)
-            for _, html in rows:
-                page, blocks = parse(html)
-                matched = generalise(wrapper, page) if wrapper else page
-                texts.append("\n".join(blocks[number] for number in article_blocks(matched)))
+            texts += [_article(html, wrapper, marks) for _, marks, html in rows]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -93,7 +93,7 @@ def _weigh(region: _Region, page_chars: float, in_article: bool = False) -> floa
 
 
 def _is_template(text: Term) -> bool:
-    return text.literal is not None and text.story is None and text.pages >= TEMPLATE_PAGES
+    return text.is_fixed or text.literal is not None and text.story is None and text.pages >= TEMPLATE_PAGES
 
 
 def _is_furniture(region: _Region, page_chars: float) -> bool:

@@ -10,7 +10,7 @@ import operator
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 
 TEXT, LINK_TEXT, GROUP = "#text", "#link", "#group"
@@ -28,7 +28,7 @@ class Term:
     Terms of one ``label`` can match, and ``kind`` tells apart those that merely share a tag. ``literal``
     is the hash of a text while all its occurrences agree, and None for a slot. ``story`` likewise names
     the pages that have it while they are all copies of one. ``blocks`` numbers the texts that the term
-    matched on the page at hand.
+    matched on the page at hand, and ``is_fixed`` says that the host's other layouts have just these too.
     """
 
     label: str
@@ -43,6 +43,7 @@ class Term:
     literal: int | None = None
     story: int | None = None
     blocks: tuple[int, ...] = ()
+    is_fixed: bool = field(default=False, kw_only=True)
 
     @property
     def tag(self) -> str:
@@ -102,16 +103,6 @@ def any_order(terms: list[Term], count: PageCount = max) -> list[Term]:
     return _optional(parts) if len(parts) > 1 else parts
 
 
-def pruned(wrapper: Term, max_terms: int) -> Term:
-    """Forget the rarest terms until at most ``max_terms`` are left. Pages that have them bring them along."""
-
-    def common_part(term: Term, pages: int) -> Term:
-        return replace(term, parts=[common_part(part, pages) for part in term.parts if part.pages > pages])
-
-    counts = sorted((term.pages for term in wrapper.walk()), reverse=True)
-    return common_part(wrapper, counts[max_terms]) if len(counts) > max_terms else wrapper
-
-
 def dumps(wrapper: Term) -> bytes:
     def fields(term: Term) -> list:
         return [getattr(term, name) for name in Term.__match_args__[:-1]]
