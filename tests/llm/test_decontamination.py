@@ -89,13 +89,29 @@ def test_odd_rows_and_the_edge_of_the_budget(spark, either_join):
     ]
     docs = documents(spark, [case[:2] for case in cases])
     assert Counter(decontamination.contamination_report(docs, benchmark).collect()) == Counter(
-        (key, items > 0, items, distance) for key, _, items, distance in cases
+        (key, items > 0, items, distance, int(key == 6)) for key, _, items, distance in cases
     )
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(case[:2] for case in cases if not case[2])
 
 
+def test_short_items_are_reported_where_they_are_quoted_between_word_boundaries(spark):
+    benchmark = small_table(spark, [(1, "Who owns the zebra?"), (2, "red fox"), (3, prose(1, 20))], BENCHMARK)
+    cases = [
+        ('We asked: "WHO owns\nthe zebra?" A red fox, a red fox.', False, 0, None, 2),
+        ("a bored fox and red foxes", False, 0, None, 0),
+        ("red foxes and a red fox", False, 0, None, 1),
+        ("Red fox", True, 1, 0, 0),
+        (f"red fox {prose(1, 20)}", True, 1, 0, 1),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    report = decontamination.contamination_report(docs, benchmark)
+    assert sorted(report.collect()) == [(n, *case[1:]) for n, case in enumerate(cases)]
+    kept = decontamination.drop_contaminated(docs, benchmark, quotes=True)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_a_benchmark_in_several_blocks_finds_the_same(spark):
     items = [(n, prose(n, 20)) for n in range(9)]
     docs = documents(spark, [(100 + n, f"{prose(50 + n)} {text}") for n, text in items])
@@ -105,5 +121,6 @@ def test_a_benchmark_in_several_blocks_finds_the_same(spark):
 
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1))]), small_table(spark, [(1, prose(1))], BENCHMARK)
-    assert decontamination.contamination_report(docs, benchmark.limit(0)).collect() == [(1, False, 0, None)]
+    report = decontamination.contamination_report(docs, benchmark.limit(0))
+    assert report.collect() == [(1, False, 0, None, 0)]
     assert decontamination.contamination_report(docs.limit(0), benchmark).collect() == []

@@ -6,6 +6,7 @@ searched where they lie, without a shuffle; the benchmark comes to them in block
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain, groupby
@@ -35,6 +36,7 @@ WORD_BITS = 64
 SYMBOLS = 128
 BYTES_AT_ONCE = 2**21
 HITS_AT_ONCE = 2**14
+INSIDE_WORD = re.compile(r"(?<=\w)\w")
 
 
 def find_leaks(
@@ -43,6 +45,7 @@ def find_leaks(
     error_rate: float = ERROR_RATE,
     short_item_chars: int = SHORT_ITEM_CHARS,
     block_chars: int = BLOCK_CHARS,
+    quotes: bool = False,
 ) -> DataFrame:
     """The ``document``, ``item_id`` and edit ``distance`` of every item that some part of a text matches.
 
@@ -50,20 +53,23 @@ def find_leaks(
     n characters may be ``floor(error_rate * n)`` edits away. Items under ``short_item_chars`` would occur
     by chance, so they match only a text that equals them. Null and blank items and texts match nothing.
     Equal items are reported once, under their smallest id.
+
+    With ``quotes``, a short item that stands verbatim between word boundaries of a longer text is listed
+    too, with a null ``distance``.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("The error rate must be at least 0 and below 0.5")
     texts = docs.selectExpr(DOCUMENT, TEXT)
     distinct = benchmark.where("text != ''").groupBy("text").agg(F.expr("bigint(min(item_id)) AS item_id"))
     schema = f"{texts.select('document').schema.toDDL()}, item_id bigint, distance bigint"
+    search = partial(_search, error_rate=error_rate, short_item_chars=short_item_chars, quotes=quotes)
     found = []
     with temporary_copy(distinct) as items, small_batches(docs.sparkSession):
         blocks = max(1, math.ceil((items.selectExpr("sum(length(text))").first()[0] or 0) / block_chars))
         for block in range(blocks):
             rows = small_rows(items.where(f"pmod(xxhash64(text), {blocks}) = {block}"), "A benchmark block")
             shared = docs.sparkSession.sparkContext.broadcast([(row.item_id, row.text) for row in rows])
-            search = partial(_search, items=shared, error_rate=error_rate, short_item_chars=short_item_chars)
-            found.append(materialise(texts.mapInArrow(search, schema)))
+            found.append(materialise(texts.mapInArrow(partial(search, items=shared), schema)))
             shared.destroy()
     return reduce(DataFrame.union, found)
 
@@ -71,22 +77,27 @@ def find_leaks(
 def contamination_report(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items`` leaked, and their ``min_distance`` or null.
 
+    ``n_short_quotes`` counts, apart from those, the short items that the text quotes, be it by chance.
     Repeated rows repeat in the result, and other columns are ignored.
     """
-    summary = exprs("count(DISTINCT struct(item_id)) AS n_items", "min(distance) AS min_distance")
-    leaks = find_leaks(docs, benchmark, error_rate)
-    leaked = leaks.groupBy("document").agg(*summary)
+    count = "count(DISTINCT struct(item_id)) FILTER (WHERE distance {}) AS {}".format
+    summary = count("IS NOT NULL", "n_items"), count("IS NULL", "n_quotes"), "min(distance) AS min_distance"
+    leaks = find_leaks(docs, benchmark, error_rate, quotes=True)
+    leaked = leaks.groupBy("document").agg(*exprs(*summary))
     return look_up(docs.selectExpr(DOCUMENT), leaked, ["document"], leaks.count()).selectExpr(
         "document.doc_id",
-        "n_items IS NOT NULL AS contaminated",
+        "min_distance IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "min_distance",
+        "coalesce(n_quotes, 0) AS n_short_quotes",
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """All columns of the rows that hold no benchmark item."""
-    return without(docs, find_leaks(docs, benchmark, error_rate))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, quotes: bool = False
+) -> DataFrame:
+    """All columns of the rows that hold no benchmark item and, with ``quotes``, quote no short one."""
+    return without(docs, find_leaks(docs, benchmark, error_rate, quotes=quotes))
 
 
 def comparable(text: str) -> str:
@@ -169,24 +180,46 @@ def _symbols(text: str) -> np.ndarray:
     return (np.frombuffer(text.encode("utf-32-le"), "<u4") % SYMBOLS).astype(np.uint8)
 
 
+def _quoted(texts: Sequence[str], short_items: ahocorasick.Automaton) -> Iterator[tuple[int, int, None]]:
+    """The numbers of a text and of an item that is a part of it and cuts none of its words."""
+    for row, text in enumerate(texts):
+        quoted = set()
+        for last, (length, numbers) in short_items.iter(text):
+            ends = last + 1 - length, last + 1
+            if length < len(text) and not any(INSIDE_WORD.match(text, at) for at in ends):
+                quoted.update(numbers)
+        yield from ((row, number, None) for number in sorted(quoted))
+
+
 def _search(
-    batches: Iterator[pa.RecordBatch], items: Broadcast, error_rate: float, short_item_chars: int
+    batches: Iterator[pa.RecordBatch],
+    items: Broadcast,
+    error_rate: float,
+    short_item_chars: int,
+    quotes: bool,
 ) -> Iterator[pa.RecordBatch]:
-    entries = []
+    entries, short_items = [], ahocorasick.Automaton()
     for item_id, text in items.value:
         if not (item := comparable(text)):
             continue
         if len(item) < short_item_chars:
+            length, numbers = short_items.get(item, (len(item), ()))
+            short_items.add_word(item, (length, (*numbers, len(entries))))
             # Comparable text has no line breaks, so they can mark the two ends that the item must reach.
             entries.append((item_id, f"\n{item}\n", 0))
         else:
             entries.append((item_id, item, int(error_rate * len(item))))
     if not entries:
         return
+    short_items.make_automaton()
     item_ids, patterns, budgets = zip(*entries, strict=True)
     index, item_ids = PieceIndex(patterns, budgets), pa.array(item_ids, pa.int64())
     for batch in by_size(batches, "text", BYTES_AT_ONCE):
-        if found := list(index.matches([f"\n{comparable(text)}\n" for text in batch["text"].to_pylist()])):
-            rows, numbers, distances = map(pa.array, zip(*found, strict=True))
+        texts = [comparable(text) for text in batch["text"].to_pylist()]
+        found = list(index.matches([f"\n{text}\n" for text in texts]))
+        if quotes and len(short_items):
+            found += _quoted(texts, short_items)
+        if found:
+            rows, numbers, distances = (pa.array(column, pa.int64()) for column in zip(*found, strict=True))
             columns = [batch["document"].take(rows), item_ids.take(numbers), distances]
             yield pa.record_batch(columns, ["document", "item_id", "distance"])
