@@ -6,7 +6,7 @@ import pytest
 from tests import brute_force
 from tests.compare import sql_matrix
 from tests.samples import points_frame
-from tripmosaic.clustering import neighbours, pca
+from tripmosaic.clustering import density, neighbours, pca
 from tripmosaic.clustering.components import connected_components
 from tripmosaic.clustering.density import density_segments
 from tripmosaic.columns import FEATURES
@@ -64,6 +64,18 @@ def test_density_segments_are_dbscan_of_the_unrounded_trips(spark, any_dir, scal
     assert np.mean([row.role == "core" for row in rows]) == pytest.approx(0.5, abs=0.1)
 
 
+@pytest.mark.parametrize("guessed_share", [0, 0.6])
+def test_default_radius_is_the_least_at_which_half_of_all_trips_are_core(spark, monkeypatch, guessed_share):
+    monkeypatch.setattr(density, "GUESSED_SHARE", guessed_share)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 100)
+    points = np.vstack([np.random.default_rng(0).normal(size=(1_400, 2)), np.ones((101, 2))])
+    table = points_frame(spark, points, ("x", "y"))
+    rows = density_segments(table, min_trips=12, axes=("x", "y"), flags=()).collect()
+    reaches = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 11]
+    assert rows[0].radius == np.ceil(1_000 * np.median(reaches)) / 1_000
+    assert_is_dbscan(rows, points)
+
+
 def test_density_separates_a_ring_from_the_pile_of_copies_inside_it(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
     luck = np.random.default_rng(0)
