@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import run_sql
 from tripmosaic.columns import RECORD_COLUMNS
+from tripmosaic.operators import profiling
 from tripmosaic.queries import cleaning, exploration, models
 from tripmosaic.queries.dataset_sql import WITH_CLEANED, WITH_LABELLED
 
@@ -62,3 +63,15 @@ def test_cluster_quartiles_of_all_models(spark, folder):
         assert row.n == len(values)
         for estimate, quantile in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
             assert_rank_within(values, estimate, quantile, 0.001)
+
+
+def test_more_timestamps_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "TIMESTAMPS_PER_TASK", 100)
+    clock = "timestampadd(MICROSECOND, {}, TIMESTAMP_NTZ'2023-03-12 02:30:00')".format
+    times = f"{clock('id')} AS pickup_datetime", f"{clock('nullif(id % 4, 0)')} AS dropoff_datetime"
+    raw = spark.range(1_000).selectExpr("id AS trip_key", *times)
+    assert profiling._value_counts(raw, raw.columns[1:]).rdd.getNumPartitions() == 20
+    assert sorted(profiling.column_overview(raw).drop("data_type").collect()) == [
+        ("dropoff_datetime", 250, 25.0, 3, 1, "2023-03-12 02:30:00.000001"),
+        ("pickup_datetime", 0, 0.0, 1_000, 0, "2023-03-12 02:30:00"),
+    ]
