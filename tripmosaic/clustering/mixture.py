@@ -7,7 +7,7 @@ that is constant within it. Each expectation-maximisation step here is one pass
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 from typing import NamedTuple, Self
 
@@ -31,6 +31,9 @@ MAX_STEPS = 200
 # The fit stops when a step changes the mean log-likelihood by less than this.
 TOLERANCE = 5e-4
 
+# Lower odds change no sum, and processors are very slow on numbers that underflow.
+LEAST_LOG_ODDS = -500.0
+
 
 class Expectation(NamedTuple):
     """What the expectation step finds. Every part adds up over blocks."""
@@ -59,24 +62,40 @@ class Mixture:
         symmetric = (scatter + scatter.transpose(0, 2, 1)) / 2
         return cls(mass / mass.sum(), means, symmetric + RIDGE * np.eye(means.shape[1]))
 
-    def posterior(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each component (row) for each point (column), and the log densities."""
+    @cached_property
+    def coefficients(self) -> np.ndarray:
+        """Per component, the log of its weighted density as a linear function of a point's ``products``."""
+        dimensions = self.means.shape[1]
         roots = np.linalg.cholesky(self.covariances)
         log_volumes = np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1)
-        constants = np.log(self.weights) - log_volumes - len(block) / 2 * math.log(math.tau)
-        whitened = (
-            inverse @ (block - mean[:, None])
-            for inverse, mean in zip(np.linalg.inv(roots), self.means, strict=True)
-        )
-        joint = constants[:, None] - np.array([(white**2).sum(axis=0) for white in whitened]) / 2
-        peak = joint.max(axis=0)
-        odds = np.exp(joint - peak)
-        return odds / odds.sum(axis=0), peak + np.log(odds.sum(axis=0))
+        inverses = np.linalg.inv(roots)
+        whitening = np.concatenate([-inverses @ self.means[:, :, None], inverses], axis=2)
+        forms = -whitening.transpose(0, 2, 1) @ whitening / 2
+        forms[:, 0, 0] += np.log(self.weights) - log_volumes - dimensions / 2 * math.log(math.tau)
+        rows, columns = np.triu_indices(dimensions + 1)
+        return np.ascontiguousarray(forms[:, rows, columns] * np.where(rows == columns, 1, 2))
 
-    def expect(self, block: np.ndarray) -> Expectation:
-        shares, log_densities = self.posterior(block)
-        won = np.bincount(shares.argmax(axis=0), minlength=len(shares))
-        return Expectation(weighted_moments(block, shares), won, log_densities.sum())
+    def posterior(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each component (row) for each point (column), and the log densities."""
+        return self._posterior(products(block))
+
+    def expect(self, block: np.ndarray, terms: np.ndarray | None = None) -> Expectation:
+        """Given the block's ``products`` as ``terms``, several mixtures share them."""
+        terms = products(block) if terms is None else terms
+        shares, log_densities = self._posterior(terms)
+        won = np.array([np.count_nonzero(row) for row in shares == shares.max(axis=0)])
+        if won.sum() > block.shape[1]:
+            won = np.bincount(shares.argmax(axis=0), minlength=len(shares))
+        return Expectation(weighted_moments(terms, shares), won, log_densities.sum())
+
+    def _posterior(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        odds = self.coefficients @ terms
+        peak = odds.max(axis=0)
+        odds -= peak
+        np.exp(np.maximum(odds, LEAST_LOG_ODDS, out=odds), out=odds)
+        total = odds.sum(axis=0)
+        odds *= 1 / total
+        return odds, peak + np.log(total)
 
     def assign(self, points: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
         """Add each point's most probable ``component``, ties going to the lowest, and its ``probability``."""
@@ -110,10 +129,24 @@ class MixtureFit(NamedTuple):
         )
 
 
-def weighted_moments(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per row of weights, the weighted products of (1, x): mass, sums and second moments in one."""
+def products(block: np.ndarray) -> np.ndarray:
+    """One row for each product of two of (1, x). Log densities and moments are both linear in these."""
     padded = np.vstack([np.ones(block.shape[1]), block])
-    return np.array([(padded * row) @ padded.T for row in weights])
+    terms = np.empty((math.comb(len(padded) + 1, 2), block.shape[1]))
+    for axis, places in enumerate(_product_places(len(padded))):
+        np.multiply(padded[axis], padded[axis:], out=terms[places[axis] : places[-1] + 1])
+    return terms
+
+
+def weighted_moments(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per row of weights, the weighted ``products`` as a matrix: mass, sums and second moments in one."""
+    return (weights @ terms.T)[:, _product_places(math.isqrt(2 * len(terms)))]
+
+
+def _product_places(side: int) -> np.ndarray:
+    """The row of ``products`` for each pair of factors."""
+    low, high = np.sort(np.indices((side, side)), axis=0)
+    return low * side - low * (low + 1) // 2 + high
 
 
 def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = MIXTURE_STARTS) -> MixtureFit:
@@ -121,11 +154,7 @@ def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = M
     side = len(points.features) + 1
     shapes = [(components, side, side), (components,), ()]
     seeds = random_starts(points, {components: starts}, components)[components]
-    first_moments = points.total(
-        lambda block: [
-            weighted_moments(block, membership(block, centres)) for centres in seeds
-        ], shapes[:1] * starts
-    )
+    first_moments = points.total(partial(_moments_by_cluster, seeds=seeds), shapes[:1] * starts)
 
     fits, climbing = {}, dict(enumerate(map(Mixture.from_moments, first_moments)))
     for _ in range(MAX_STEPS):
@@ -143,5 +172,11 @@ def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = M
     return max(fits.values(), key=lambda fit: round(fit.expectation.log_likelihood, 9))
 
 
+def _moments_by_cluster(block: np.ndarray, seeds: Sequence[np.ndarray]) -> list[np.ndarray]:
+    terms = products(block)
+    return [weighted_moments(terms, membership(block, centres).astype(float)) for centres in seeds]
+
+
 def _expect_all(block: np.ndarray, mixtures: Sequence[Mixture]) -> list[np.ndarray]:
-    return [part for mixture in mixtures for part in mixture.expect(block)]
+    terms = products(block)
+    return [part for mixture in mixtures for part in mixture.expect(block, terms)]
