@@ -149,12 +149,21 @@ def _product_places(side: int) -> np.ndarray:
     return low * side - low * (low + 1) // 2 + high
 
 
-def fit_mixture(points: PointBlocks, components: int = SEGMENTS, starts: int = MIXTURE_STARTS) -> MixtureFit:
-    """The most likely of several fits to all points. The starts share their passes until each has settled."""
+def fit_mixture(
+    points: PointBlocks,
+    components: int = SEGMENTS,
+    starts: int = MIXTURE_STARTS,
+    drawn: Sequence[np.ndarray] = (),
+) -> MixtureFit:
+    """The most likely of several fits to all points. The starts share their passes until each has settled.
+
+    ``drawn`` spares the seeding where the points' ``random_starts`` are at hand.
+    """
     side = len(points.features) + 1
     shapes = [(components, side, side), (components,), ()]
-    seeds = random_starts(points, {components: starts}, components)[components]
-    first_moments = points.total(partial(_moments_by_cluster, seeds=seeds), shapes[:1] * starts)
+    if len(drawn) < starts:
+        drawn = random_starts(points, {components: starts}, components)[components]
+    first_moments = points.total(partial(_moments_by_cluster, seeds=drawn[:starts]), shapes[:1] * starts)
 
     fits, climbing = {}, dict(enumerate(map(Mixture.from_moments, first_moments)))
     for _ in range(MAX_STEPS):
