@@ -15,3 +15,17 @@ def test_a_flag_takes_one_byte_and_every_value_comes_back(flags):
     packed = blocks._encode(block)
     assert len(packed) == 7 + 1_001 * (len(flags) + 8 * (7 - len(flags)))
     assert (blocks._decode(pa.py_buffer(packed), 7) == block).all()
+
+
+def test_a_large_partition_reaches_python_in_small_batches(spark, monkeypatch):
+    rows_of = blocks._rows
+
+    def bounded(batch):
+        if batch.nbytes > 2**21:
+            raise MemoryError(f"A batch has {batch.nbytes} bytes")
+        return rows_of(batch)
+
+    monkeypatch.setattr(blocks, "_rows", bounded)
+    table = spark.range(0, 400_000, 1, 1).selectExpr("id AS trip_key", "id / 3 AS x", "id / 7 AS y")
+    with blocks.PointBlocks(table, ("x", "y")) as points:
+        assert points.count == 400_000
