@@ -31,3 +31,9 @@ def test_only_points_near_a_border_need_double_precision(monkeypatch):
     block = blobs(5_000).T
     geometry.cluster_sums(block, np.split(block.T[:140], 20))
     assert sum(checked) < 500
+
+
+def test_a_lone_point_on_its_centre_has_no_inertia():
+    for point in blobs(50)[:, None]:
+        (sums,) = geometry.cluster_sums(point.T, [point])
+        assert geometry.ClusterSums(point, sums).inertias.tolist() == [0]
