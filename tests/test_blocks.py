@@ -6,6 +6,7 @@ import pytest
 
 from tests.samples import blobs
 from tripmosaic.clustering import blocks
+from tripmosaic.clustering.regions import Regions
 
 
 @pytest.mark.parametrize("flags", [[], [1, 4, 5], list(range(7))])
@@ -29,3 +30,22 @@ def test_a_large_partition_reaches_python_in_small_batches(spark, monkeypatch):
     table = spark.range(0, 400_000, 1, 1).selectExpr("id AS trip_key", "id / 3 AS x", "id / 7 AS y")
     with blocks.PointBlocks(table, ("x", "y")) as points:
         assert points.count == 400_000
+
+
+def test_a_large_table_is_cached_in_small_boxes_that_lose_no_point(spark):
+    columns = "id AS trip_key", "id * 7919 % 400000 / 40000 AS x", "int(id % 20 = 0) AS flag"
+    table, centres = spark.range(0, 400_000, 1, 3).selectExpr(*columns), np.array([[1.0, 0], [6, 1]])
+    (expected,) = blocks.measure(blocks.PointBlocks(table, ("x", "flag")), [centres])
+    with blocks.PointBlocks(table, ("x", "flag")) as points:
+        (found,) = blocks.measure(points, [centres])
+        (sides,) = points.total(lambda block: [np.ptp(block, axis=1) * block.shape[1] / 400_000], [(2,)])
+        assert (points.sample(50) == blocks.PointBlocks(table, ("x", "flag")).sample(50)).all()
+    assert found.sizes.tolist() == expected.sizes.tolist()
+    np.testing.assert_allclose(found.sums, expected.sums, rtol=1e-12)
+    assert (sides < [1, 0.1]).all()
+
+
+def test_a_flood_of_copies_is_spread_over_the_regions():
+    points = np.vstack([np.full((2, 50_000), 3.0), np.random.default_rng(0).random(50_000)])
+    sizes = [part.shape[1] for _, part in Regions.fit(points[:, :1_000], 100).split(points)]
+    assert sum(sizes) == 50_000 and max(sizes) < 7_500

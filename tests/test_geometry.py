@@ -37,3 +37,12 @@ def test_a_lone_point_on_its_centre_has_no_inertia():
     for point in blobs(50)[:, None]:
         (sums,) = geometry.cluster_sums(point.T, [point])
         assert geometry.ClusterSums(point, sums).inertias.tolist() == [0]
+
+
+def test_a_block_inside_one_cluster_is_added_up_without_comparing_its_points(monkeypatch):
+    monkeypatch.delattr(geometry, "membership")
+    monkeypatch.delattr(geometry, "nearest_centres")
+    block = np.random.default_rng(0).random((7, 5_000))
+    models = [np.roll(5.0 * np.arange(4), shift)[:, None].repeat(7, axis=1) for shift in range(4)]
+    sizes = [sums[:, 0] for sums in geometry.cluster_sums(block, models)]
+    assert (np.array(sizes) == 5_000 * np.eye(4)).all()

@@ -17,3 +17,13 @@ def test_the_winners_are_those_of_a_race_of_all_points(pool_size):
     gaps = squared_distances(block, pool).min(axis=0) if pool_size else 1
     assert times.argsort()[:20].tolist() == (gaps / np.log1p(-luck)).argsort()[:20].tolist()
     assert np.isfinite(times).sum() < 1_000
+
+
+@pytest.mark.parametrize("pool_size", [0, 1, 41])
+def test_a_time_to_beat_spares_nearly_all_points_but_none_that_beats_it(pool_size):
+    block, draws = blobs(5_000).T / 100, np.random.default_rng(1).random(5_000)
+    race = block, draws, [blobs(41)[:pool_size]], [0x1E3779B97F4A7C15], 20
+    (times,) = seeding._arrival_times(*race)
+    (paced,) = seeding._arrival_times(*race, bars=[np.sort(times)[2]])
+    assert paced.argsort()[:3].tolist() == times.argsort()[:3].tolist()
+    assert np.isfinite(paced).sum() < 20
