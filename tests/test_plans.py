@@ -89,3 +89,9 @@ def test_a_look_up_without_broadcast_spreads_a_hot_key(spark, no_broadcasts):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(result) == 9_000 and result.found.equals((-result.key).where(result.key % 2 == 0))
     assert result.task.value_counts().max() < 9_000 / 4
+
+
+def test_copies_that_carry_texts_are_ranked_out_before_the_shuffle(spark, awkward_dir, plan_of):
+    plan = plan_of(cleaning.strict_survivors(Dataset(spark, awkward_dir).raw()))
+    assert nodes(plan, "SortAggregate") == 0
+    assert nodes(plan, "Exchange") == 1 and nodes(plan, "WindowGroupLimit") == 2
