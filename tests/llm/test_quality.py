@@ -3,13 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.samples import documents, prose, read_rows
-from tripmosaic.llm import quality, queries
+from tripmosaic.llm import kneser_ney, quality, queries, sharded_weights
 from tripmosaic.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModels, estimate_discounts
 from tripmosaic.llm.vocabulary import END, LOOP, SHAPES, START, tokenise
 from tripmosaic.sources.small import small_table
@@ -161,3 +163,32 @@ def test_empty_tables(spark):
     docs, nobody = documents(spark, [(1, prose(1))]), spark.range(0).toDF("doc_id")
     assert [row[2:] for row in quality.classify(docs, nobody).collect()] == [(None, None, None, True)]
     assert quality.classify(docs.limit(0), docs).collect() == []
+
+
+def test_waves_and_shards_give_the_textbook_cross_entropy(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "LEAST_WAVE_GRAMS", 100)
+    monkeypatch.setattr(sharded_weights, "LEAST_WAVE_TEXTS", 2)
+    monkeypatch.setattr(sharded_weights, "SHARD_TERMS", 400)
+    training, asked = [prose(n, 200) for n in range(20)], [prose(n, 200) for n in range(17, 23)]
+    rows = [("en", text) for text in training]
+    models = LanguageModels.fit(small_table(spark, rows, "model string, text string").coalesce(2))
+    rows = [(key, "en", text) for key, text in enumerate(asked, -3)] * 2
+    found = models.cross_entropy(small_table(spark, rows, "key long, model string, text string"), 50)
+    expected = list(map(TextbookModel(training, 3).nats, asked))
+    assert [row.nats for row in sorted(found.collect())] == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_models_of_one_half_are_gone_before_those_of_the_other_are_fitted(spark, monkeypatch):
+    fit, stored = LanguageModels.fit, []
+
+    def watched(texts, order):
+        assert not any(file.exists() for files in stored for file in files)
+        models = fit(texts, order)
+        stored.append([Path(urlparse(file).path) for file in models.weights.inputFiles()])
+        assert all(file.exists() for file in stored[-1])
+        return models
+
+    monkeypatch.setattr(LanguageModels, "fit", watched)
+    docs = documents(spark, [(n, prose(n)) for n in range(20)])
+    assert quality.classify(docs, docs, order=1).where("perplexity > 0").count() == 20
+    assert len(stored) == 2 and all(stored)

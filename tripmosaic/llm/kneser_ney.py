@@ -6,6 +6,8 @@ apart by its shape, in proportion to the known tokens of each shape.
 
 An n-gram is named by a 64-bit hash of its model and its tokens from the last to the first. Contexts are
 summed up by aggregation and joined back from stored tables, so that Spark can split the rows of a hot one.
+An n-gram shares its last token but one with its context and, from three tokens on, with its suffix. Those
+joins therefore run in waves by that token, and each wave gives its disk back before the next.
 
 A text's log probability is a plain sum over its shapes and its n-grams of all orders. A shape weighs what
 an unknown word costs. An n-gram's weight is what seeing it gains over backing off, plus the cost of backing
@@ -18,6 +20,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ from tripmosaic.sources.scratch import materialise, release, scratch_scope
 from tripmosaic.sources.small import small_rows, small_table
 
 BYTES_AT_ONCE = 2**21
+LEAST_WAVE_GRAMS, MOST_WAVES = 1_000_000, 4
 # Weights are whole multiples of this fraction of a nat, so that sums do not depend on their order.
 UNITS_PER_NAT = 2**16
 # For counts of 1, 2 and more, where there is too little text to estimate them.
@@ -122,17 +126,21 @@ class LanguageModels:
 def _weights(texts: DataFrame, grams: Grams) -> Iterator[DataFrame]:
     """Tables of ``term``, ``nats`` and ``uses``. Each must be stored before the next is asked for."""
     counts = _adjusted_counts(texts, grams)
-    shapes, lower = _unigrams(counts[0])
+    waves = min(counts[-1].count() // LEAST_WAVE_GRAMS, MOST_WAVES) or 1
+    shapes, *lower = _unigrams(counts[0])
     yield shapes
     for tokens, level in enumerate(counts[1:], 2):
-        lower, discounted = materialise(lower), _discounted(level, tokens)
+        lower, discounted = [materialise(part) for part in lower], _discounted(level, tokens)
         release(counts[tokens - 2])
+        parts = [discounted.where(f"pmod(back1, {waves}) = {wave}") for wave in range(waves)]
         sums = exprs("sum(n) AS total", "sum(discount) / sum(n) AS backoff", "sum(uses) AS uses")
-        contexts = materialise(discounted.groupBy("context").agg(*sums))
-        both_roles = lower.drop("p").union(contexts.selectExpr("context", "ln(backoff)", "uses"))
+        contexts = [materialise(part.groupBy("context").agg(*sums)) for part in parts]
+        roles = [part.drop("p") for part in lower]
+        roles += [part.selectExpr("context", "ln(backoff)", "uses") for part in contexts]
+        both_roles = reduce(DataFrame.union, roles)
         yield both_roles.groupBy("term").agg(*exprs("sum(nats) AS nats", "sum(uses) AS uses"))
-        lower = _interpolated(discounted, contexts.drop("uses"), lower)
-    yield lower
+        lower = list(map(_interpolated, parts, (part.drop("uses") for part in contexts), cycle(lower)))
+    yield from lower
 
 
 def _token_columns(first: int, end: int) -> list[str]:

@@ -15,6 +15,7 @@ from tripmosaic.llm.corpus import DOCUMENT, without
 from tripmosaic.llm.kneser_ney import HAS_WORDS, LanguageModels
 from tripmosaic.operators.joins import broadcast_if_small, look_up
 from tripmosaic.operators.quantiles import quantile_table
+from tripmosaic.operators.reshape import union_all
 from tripmosaic.sources.scratch import materialise, scratch_scope, temporary_copy
 
 # A null language is a language of its own.
@@ -47,13 +48,8 @@ def classify(
         chosen = docs.select("doc_id", "lang", "text").join(
             broadcast_if_small(ids, ids.count()), "doc_id", "semi"
         )
-        with temporary_copy(chosen.select("lang", "text").distinct()) as training:
-            models = LanguageModels.fit(
-                training.selectExpr(f"concat({HALF}, {LANGUAGE}) AS model", "text"), order
-            )
-            trusted_keys = materialise(training.selectExpr(KEY))
-        texts = docs.selectExpr(KEY, f"concat(1 - {HALF}, {LANGUAGE}) AS model", "text")
-        scores = materialise(models.cross_entropy(texts))
+        halves = [_scored_by_half(docs, chosen, half, order) for half in (0, 1)]
+        scores, trusted_keys = map(union_all, zip(*halves, strict=True))
         rows = materialise(
             docs.selectExpr(DOCUMENT, "lang", KEY, f"coalesce({HAS_WORDS}, false) AS has_words")
         )
@@ -84,6 +80,21 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return without(docs, materialise(classify(docs, trusted).where("NOT keep").select("document")))
 
 
+def _scored_by_half(
+    docs: DataFrame, chosen: DataFrame, half: int, order: int
+) -> tuple[DataFrame, DataFrame]:
+    """The other half's scores under the models of one half of the ``chosen`` texts, and those texts' keys.
+
+    The models are given back at once, so that only one half's take up disk at a time.
+    """
+    with scratch_scope(docs.sparkSession) as keep:
+        with temporary_copy(chosen.where(f"{HALF} = {half}").select("lang", "text").distinct()) as training:
+            models = LanguageModels.fit(training.selectExpr(f"{LANGUAGE} AS model", "text"), order)
+            trusted_keys = keep(training.selectExpr(KEY))
+        texts = docs.where(f"{HALF} != {half}").selectExpr(KEY, f"{LANGUAGE} AS model", "text")
+        return keep(models.cross_entropy(texts)), trusted_keys
+
+
 def _limits(scored: DataFrame, trusted_keys: DataFrame, quantile: float) -> DataFrame:
     """One row per language with a model: exact quantiles of its texts' nats, rounded to a thousandth."""
     values = scored.selectExpr("key", "language", "round(nats, 3) AS value").distinct()

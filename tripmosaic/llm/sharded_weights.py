@@ -1,11 +1,17 @@
 """Add up, for each text, the weights of its terms from a table of any size.
 
 The most used terms, a fixed number, are broadcast, which takes the hot keys out of the join. All other
-terms are counted within their text, sharded by hash and joined. The sums are the same either way.
+terms are sharded by hash and meet their weights in a shuffle. The sums are the same either way.
+
+Most terms of a text go that way, so they travel as arrays, at eight bytes each, and the texts take turns
+in waves, each of which gives its disk back before the next.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmosaic.functions.expressions import exprs
+from tripmosaic.llm.batches import run_starts
+from tripmosaic.operators.reshape import union_all
 from tripmosaic.sources.scratch import materialise
+from tripmosaic.sources.settings import shuffle_partitions
 
 HEAD_TERMS = 1_000_000
+# A task holds the weights of one shard, so the shards become more as the table grows.
+SHARD_TERMS = 500_000
+LEAST_WAVE_TEXTS, MOST_WAVES = 10_000, 2
+
+# A parcel holds three arrays of 64-bit numbers. Its kind tells what they are, and sorts it within its shard:
+# WEIGHTS has terms and their amounts; QUESTIONS has keys, their terms in a row, and how many each has;
+# SETTLED has keys, their numbers of words in the place of terms, and the sums of their broadcast weights.
+PARCEL = "shard long, kind long, keys binary, terms binary, amounts binary"
+WEIGHTS, QUESTIONS, SETTLED = range(3)
 
 
 class Terms(NamedTuple):
@@ -40,18 +58,24 @@ def sum_weights(texts: DataFrame, find_terms: TermFinder, weights: DataFrame, he
     cutoff = _head_cutoff(weights, head_terms)
     head = weights.where(f"uses >= {cutoff}").select("term", "weight").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.columns])
-    ask = partial(_beyond_head, find_terms=find_terms, head=shared)
-    asked = texts.mapInArrow(ask, "key long, term long, times long, n_words long")
-    tail = weights.where(f"uses < {cutoff}").select("term", "weight").hint("merge")
-    weight = "sum(times * if(n_words IS NULL, weight, 1)) DIV count(n_words) AS weight"
-    sums = materialise(
-        asked.join(tail, "term", "left")
-        .where("weight IS NOT NULL OR n_words IS NOT NULL")
-        .groupBy("key")
-        .agg(*exprs("max(n_words) AS n_words", weight))
-    )
+    tail = weights.where(f"uses < {cutoff}").select("term", "weight")
+    shards = max(math.ceil(tail.count() / SHARD_TERMS), shuffle_partitions(texts.sparkSession))
+    known = tail.mapInArrow(partial(_weight_parcels, shards=shards), PARCEL)
+    ask = partial(_beyond_head, find_terms=find_terms, head=shared, shards=shards)
+    waves = min(texts.count() // LEAST_WAVE_TEXTS, MOST_WAVES) or 1
+    sums = [
+        materialise(
+            known.union(texts.where(f"pmod(key, {waves}) = {wave}").mapInArrow(ask, PARCEL))
+            .repartitionById(shards, F.expr("int(shard)"))
+            .sortWithinPartitions("kind")
+            .mapInArrow(_answer, "key long, n_words long, weight long")
+            .groupBy("key")
+            .agg(*exprs("max(n_words) AS n_words", "sum(weight) DIV count(n_words) AS weight"))
+        )
+        for wave in range(waves)
+    ]
     shared.destroy()
-    return sums
+    return union_all(sums)
 
 
 def _head_cutoff(weights: DataFrame, head_terms: int) -> int:
@@ -64,22 +88,76 @@ def _head_cutoff(weights: DataFrame, head_terms: int) -> int:
     return 0
 
 
+def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that any of the hashes falls into, with their places in ascending order."""
+    numbers = (hashes % shards).astype(np.min_scalar_type(shards))
+    parts = np.split(numbers.argsort(kind="stable"), np.bincount(numbers).cumsum()[:-1])
+    return ((shard, places) for shard, places in enumerate(parts) if len(places))
+
+
+def _parcels(kind: int, contents: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    rows = [(shard, kind, *(array.tobytes() for array in arrays)) for shard, *arrays in contents]
+    arrays = dict.fromkeys(("keys", "terms", "amounts"), pa.binary())
+    fields = pa.struct({"shard": pa.int64(), "kind": pa.int64(), **arrays})
+    return pa.RecordBatch.from_struct_array(pa.array(rows, fields))
+
+
+def _weight_parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Batches are gathered first, so that the parcels stay large among many shards."""
+    batches, no_keys = iter(batches), np.empty(0, np.int64)
+    for first in batches:
+        gathered, size = [first], len(first)
+        while size < SHARD_TERMS and (batch := next(batches, None)) is not None:
+            gathered.append(batch)
+            size += len(batch)
+        terms, weights = (column.cast("int64").to_numpy() for column in pa.concat_batches(gathered).columns)
+        yield _parcels(WEIGHTS, ((n, no_keys, terms[at], weights[at]) for n, at in _by_shard(terms, shards)))
+
+
 def _beyond_head(
-    batches: Iterator[pa.RecordBatch], find_terms: TermFinder, head: Broadcast
+    batches: Iterator[pa.RecordBatch], find_terms: TermFinder, head: Broadcast, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each text, the terms that the head lacks, and one row with ``n_words`` and the head's sum.
-
-    That row's ``term`` is the text's key, so it passes through the join evenly spread.
-    """
+    """The terms that the head lacks, and each text's sum over the head, which is spread by the text's key."""
     head_terms, head_weights = pd.Index(head.value[0]), np.append(head.value[1], 0)
-    names = ["key", "term", "times", "n_words"]
     for keys, n_words, occurrences in find_terms(batches):
+        keys, n_words = keys.astype(np.int64), n_words.astype(np.int64)
         sums, missing = np.zeros(len(keys), dtype=np.int64), []
         for texts, terms in occurrences:
             places = head_terms.get_indexer(terms)
             np.add.at(sums, texts, head_weights[places])
-            missing.append(pa.table({"key": keys[texts[places < 0]], "term": terms[places < 0]}))
-        yield pa.record_batch([keys, keys, sums, n_words], names)
-        groups = pa.concat_tables(missing).group_by(["key", "term"], use_threads=False)
-        asked = groups.aggregate([([], "count_all")])
-        yield from pa.table([*asked.columns, pa.nulls(len(asked), pa.int64())], names).to_batches()
+            missing.append(np.array([texts[places < 0], terms[places < 0]], np.int64))
+        yield _parcels(SETTLED, ((n, keys[at], n_words[at], sums[at]) for n, at in _by_shard(keys, shards)))
+        yield _parcels(QUESTIONS, _questions(keys, *np.hstack(missing), shards))
+
+
+def _questions(keys: np.ndarray, texts: np.ndarray, terms: np.ndarray, shards: int) -> Iterator[tuple]:
+    order = texts.argsort(kind="stable")
+    texts, terms = texts[order], terms[order]
+    for shard, places in _by_shard(terms, shards):
+        starts = run_starts(texts[places])
+        yield shard, keys[texts[places[starts]]], terms[places], np.diff(starts, append=len(places))
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard's part of each text's sum. Only the weights are held; the questions stream past them."""
+    known, weights = pd.Index([], np.int64), np.zeros(1, np.int64)
+    names = ["key", "n_words", "weight"]
+    for kind, parts in groupby(_unpacked(batches), itemgetter(0)):
+        if kind == WEIGHTS:
+            _, _, terms, amounts = zip(*parts, strict=True)
+            known, weights = pd.Index(np.concatenate(terms)), np.concatenate([*amounts, [0]])
+            continue
+        for _, keys, terms, amounts in parts:
+            if kind == SETTLED:
+                yield pa.record_batch([keys, terms, amounts], names)
+            else:
+                sums = np.add.reduceat(weights[known.get_indexer(terms)], amounts.cumsum() - amounts)
+                yield pa.record_batch([keys, pa.nulls(len(keys), pa.int64()), sums], names)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each kind of parcel in each batch: that kind, and the keys, terms and amounts of all of them."""
+    for batch in batches:
+        for kind, parcels in groupby(batch.to_pylist(), itemgetter("kind")):
+            arrays = zip(*map(itemgetter("keys", "terms", "amounts"), parcels), strict=True)
+            yield kind, *(np.frombuffer(b"".join(packed), np.int64) for packed in arrays)
