@@ -4,11 +4,12 @@ The most used terms, a fixed number, are broadcast, which takes the hot keys out
 terms are sharded by hash and meet their weights in a shuffle. The sums are the same either way.
 
 Most terms of a text go that way, so they travel as arrays, at eight bytes each, and the texts take turns
-in waves, each of which gives its disk back before the next.
+in waves, each of which gives its disk back before the next. The answers come back as arrays too, with at
+most one entry per term that was found, and become a single row per text however many shards it has asked.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -21,7 +22,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmosaic.functions.expressions import exprs
 from tripmosaic.llm.batches import run_starts
 from tripmosaic.operators.reshape import union_all
 from tripmosaic.sources.scratch import materialise
@@ -34,9 +34,12 @@ LEAST_WAVE_TEXTS, MOST_WAVES = 10_000, 2
 
 # A parcel holds three arrays of 64-bit numbers. Its kind tells what they are, and sorts it within its shard:
 # WEIGHTS has terms and their amounts; QUESTIONS has keys, their terms in a row, and how many each has;
-# SETTLED has keys, their numbers of words in the place of terms, and the sums of their broadcast weights.
+# SETTLED has keys, their numbers of words in the place of terms, and the sums of their broadcast weights;
+# ANSWERS has keys and what one shard adds to their sums.
 PARCEL = "shard long, kind long, keys binary, terms binary, amounts binary"
-WEIGHTS, QUESTIONS, SETTLED = range(3)
+WEIGHTS, QUESTIONS, SETTLED, ANSWERS = range(4)
+NOTHING = np.empty(0, np.int64)
+SUMS = "key long, n_words long, weight long"
 
 
 class Terms(NamedTuple):
@@ -59,25 +62,23 @@ def sum_weights(texts: DataFrame, find_terms: TermFinder, weights: DataFrame, he
     head = weights.where(f"uses >= {cutoff}").select("term", "weight").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.columns])
     tail = weights.where(f"uses < {cutoff}").select("term", "weight")
-    shards = max(math.ceil(tail.count() / SHARD_TERMS), shuffle_partitions(texts.sparkSession))
+    n_texts, least = texts.count(), shuffle_partitions(texts.sparkSession)
+    shards, key_shards = (max(math.ceil(rows / SHARD_TERMS), least) for rows in (tail.count(), n_texts))
     known = tail.mapInArrow(partial(_weight_parcels, shards=shards), PARCEL)
     ask = partial(_beyond_head, find_terms=find_terms, head=shared, shards=shards)
-    waves = min(texts.count() // LEAST_WAVE_TEXTS, MOST_WAVES) or 1
-    sums = [
-        materialise(
-            known.union(texts.where(f"pmod(key, {waves}) = {wave}").mapInArrow(ask, PARCEL))
-            .repartitionById(shards, F.expr("int(shard)"))
-            .sortWithinPartitions("kind")
-            .mapInArrow(_answer, "key long, n_words long, weight long")
-            .groupBy("key")
-            .agg(*exprs("max(n_words) AS n_words", "sum(weight) DIV count(n_words) AS weight"))
-        )
-        for wave in range(waves)
-    ]
+    waves, sums = min(n_texts // LEAST_WAVE_TEXTS, MOST_WAVES) or 1, []
+    for wave in range(waves):
+        parcels = known.union(texts.where(f"pmod(key, {waves}) = {wave}").mapInArrow(ask, PARCEL))
+        answers = _delivered(parcels, shards).mapInArrow(partial(_answer, shards=key_shards), PARCEL)
+        sums.append(materialise(_delivered(answers, key_shards).mapInArrow(_add_up, SUMS)))
     shared.destroy()
     return union_all(sums)
 
 
+def _delivered(parcels: DataFrame, shards: int) -> DataFrame:
+    return parcels.repartitionById(shards, F.expr("int(shard)")).sortWithinPartitions("kind")
+
+
 def _head_cutoff(weights: DataFrame, head_terms: int) -> int:
     """A number of uses that at most ``head_terms`` terms reach, from a few hundred counts."""
     bar = F.expr("if(uses < 256, uses + 1, shiftleft(1L, length(bin(uses)))) AS below")
@@ -102,16 +103,25 @@ def _parcels(kind: int, contents: Iterable[tuple[int, np.ndarray, np.ndarray, np
     return pa.RecordBatch.from_struct_array(pa.array(rows, fields))
 
 
+def _gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The parts' arrays joined up to the size of a shard, so that parcels stay large among many shards."""
+    parts = iter(parts)
+    for first in parts:
+        gathered, size = [first], len(first[0])
+        while size < SHARD_TERMS and (part := next(parts, None)) is not None:
+            gathered.append(part)
+            size += len(part[0])
+        yield [np.concatenate(arrays) for arrays in zip(*gathered, strict=True)]
+
+
 def _weight_parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Batches are gathered first, so that the parcels stay large among many shards."""
-    batches, no_keys = iter(batches), np.empty(0, np.int64)
-    for first in batches:
-        gathered, size = [first], len(first)
-        while size < SHARD_TERMS and (batch := next(batches, None)) is not None:
-            gathered.append(batch)
-            size += len(batch)
-        terms, weights = (column.cast("int64").to_numpy() for column in pa.concat_batches(gathered).columns)
-        yield _parcels(WEIGHTS, ((n, no_keys, terms[at], weights[at]) for n, at in _by_shard(terms, shards)))
+    parts = ([column.cast("int64").to_numpy() for column in batch.columns] for batch in batches)
+    for terms, weights in _gathered(parts):
+        yield _parcels(WEIGHTS, ((n, NOTHING, terms[at], weights[at]) for n, at in _by_shard(terms, shards)))
+
+
+def _settled(keys: np.ndarray, n_words: np.ndarray, sums: np.ndarray, shards: int) -> pa.RecordBatch:
+    return _parcels(SETTLED, ((n, keys[at], n_words[at], sums[at]) for n, at in _by_shard(keys, shards)))
 
 
 def _beyond_head(
@@ -126,7 +136,7 @@ def _beyond_head(
             places = head_terms.get_indexer(terms)
             np.add.at(sums, texts, head_weights[places])
             missing.append(np.array([texts[places < 0], terms[places < 0]], np.int64))
-        yield _parcels(SETTLED, ((n, keys[at], n_words[at], sums[at]) for n, at in _by_shard(keys, shards)))
+        yield _settled(keys, n_words, sums, shards)
         yield _parcels(QUESTIONS, _questions(keys, *np.hstack(missing), shards))
 
 
@@ -138,21 +148,45 @@ def _questions(keys: np.ndarray, texts: np.ndarray, terms: np.ndarray, shards: i
         yield shard, keys[texts[places[starts]]], terms[places], np.diff(starts, append=len(places))
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One shard's part of each text's sum. Only the weights are held; the questions stream past them."""
-    known, weights = pd.Index([], np.int64), np.zeros(1, np.int64)
-    names = ["key", "n_words", "weight"]
-    for kind, parts in groupby(_unpacked(batches), itemgetter(0)):
+def _answer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """One shard's part of each text's sum, in parcels for the ``shards`` of the keys.
+
+    Only the weights are held; the questions stream past them.
+    """
+    known, weights = pd.Index(NOTHING), np.zeros(1, np.int64)
+    for kind, group in groupby(_unpacked(batches), itemgetter(0)):
+        parts = (arrays for _, *arrays in group)
         if kind == WEIGHTS:
-            _, _, terms, amounts = zip(*parts, strict=True)
+            _, terms, amounts = zip(*parts, strict=True)
             known, weights = pd.Index(np.concatenate(terms)), np.concatenate([*amounts, [0]])
-            continue
-        for _, keys, terms, amounts in parts:
-            if kind == SETTLED:
-                yield pa.record_batch([keys, terms, amounts], names)
-            else:
-                sums = np.add.reduceat(weights[known.get_indexer(terms)], amounts.cumsum() - amounts)
-                yield pa.record_batch([keys, pa.nulls(len(keys), pa.int64()), sums], names)
+        elif kind == SETTLED:
+            yield from (_settled(*arrays, shards) for arrays in _gathered(parts))
+        else:
+            for keys, sums in _gathered(_found(parts, known, weights)):
+                places = _by_shard(keys, shards)
+                yield _parcels(ANSWERS, ((n, keys[at], NOTHING, sums[at]) for n, at in places))
+
+
+def _found(questions: Iterable[list[np.ndarray]], known: pd.Index, weights: np.ndarray) -> Iterator[tuple]:
+    """The keys to whose sums the ``known`` terms add anything, and how much."""
+    for keys, terms, amounts in questions:
+        sums = np.add.reduceat(weights[known.get_indexer(terms)], amounts.cumsum() - amounts)
+        yield keys[sums != 0], sums[sums != 0]
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each key of a shard. Only their totals are held; the answers stream past them."""
+    texts = None
+    for kind, parts in groupby(_unpacked(batches), itemgetter(0)):
+        if kind == SETTLED:
+            keys, n_words, sums = map(np.concatenate, list(zip(*parts, strict=True))[1:])
+            distinct, firsts, copies = np.unique(keys, return_index=True, return_counts=True)
+            texts, totals = pd.Index(distinct), np.zeros(len(distinct), np.int64)
+            parts = [(kind, keys, n_words, sums)]
+        for _, keys, _, sums in parts:
+            np.add.at(totals, texts.get_indexer(keys), sums)
+    if texts is not None:
+        yield pa.record_batch({"key": distinct, "n_words": n_words[firsts], "weight": totals // copies})
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
