@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.samples import documents, prose, read_rows
@@ -192,3 +193,21 @@ def test_the_models_of_one_half_are_gone_before_those_of_the_other_are_fitted(sp
     docs = documents(spark, [(n, prose(n)) for n in range(20)])
     assert quality.classify(docs, docs, order=1).where("perplexity > 0").count() == 20
     assert len(stored) == 2 and all(stored)
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_a_hot_word_is_counted_in_many_shards_and_in_waves(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "LEAST_WAVE_GRAMS", 1_500)
+    monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", 700)
+    training = {"en": [prose(n, 100).replace(" ", " the ") for n in range(20)], "tiny": ["a b a"]}
+    rows = [(model, text) for model, texts in training.items() for text in texts]
+    models = LanguageModels.fit(small_table(spark, rows, "model string, text string").coalesce(2), order)
+    terms = [row.term for row in models.weights.collect()]
+    assert len(terms) == len(set(terms))
+    per_file = [pq.read_metadata(urlparse(file).path).num_rows for file in models.weights.inputFiles()]
+    assert max(per_file) < len(terms) / 3
+    asked = [(model, text) for model in training for text in (training["en"][0], prose(99), "a b")]
+    rows = [(key, *row) for key, row in enumerate(asked)]
+    found = models.cross_entropy(small_table(spark, rows, "key long, model string, text string").coalesce(1))
+    expected = [TextbookModel(training[model], order).nats(text) for model, text in asked]
+    assert [row.nats for row in sorted(found.collect())] == pytest.approx(expected, abs=1e-4)

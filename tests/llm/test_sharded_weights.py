@@ -39,3 +39,18 @@ def test_no_step_makes_a_row_per_text_and_shard(spark, weights, python_steps, mo
     sums = sum_weights(spark.range(-250, 250, 1, 1).toDF("key"), every_term, weights, 0)
     assert sorted(sums.collect()) == [(key, N_TERMS, sum(range(N_TERMS))) for key in range(-250, 250)]
     assert max(step.count() for step in python_steps) == 500
+
+
+def test_each_weight_is_shuffled_in_one_wave_only(spark, weights, monkeypatch):
+    packed, weight_parcels = spark.sparkContext.accumulator(0), sharded_weights._weight_parcels
+
+    def counted(batches, shards):
+        batches = list(batches)
+        packed.add(sum(map(len, batches)))
+        return weight_parcels(batches, shards)
+
+    monkeypatch.setattr(sharded_weights, "_weight_parcels", counted)
+    monkeypatch.setattr(sharded_weights, "LEAST_WAVE_TEXTS", 2)
+    sums = sum_weights(spark.range(0, 4, 1, 1).toDF("key"), every_term, weights, 0)
+    assert sorted(sums.collect()) == [(key, N_TERMS, sum(range(N_TERMS))) for key in range(4)]
+    assert packed.value == N_TERMS

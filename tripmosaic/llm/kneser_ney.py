@@ -4,11 +4,6 @@ Every word of the training text is a token of the n-grams, which are unpruned ta
 Below the 1-grams, the known tokens and one unknown word are equally likely. Only that unknown word is told
 apart by its shape, in proportion to the known tokens of each shape.
 
-An n-gram is named by a 64-bit hash of its model and its tokens from the last to the first. Contexts are
-summed up by aggregation and joined back from stored tables, so that Spark can split the rows of a hot one.
-An n-gram shares its last token but one with its context and, from three tokens on, with its suffix. Those
-joins therefore run in waves by that token, and each wave gives its disk back before the next.
-
 A text's log probability is a plain sum over its shapes and its n-grams of all orders. A shape weighs what
 an unknown word costs. An n-gram's weight is what seeing it gains over backing off, plus the cost of backing
 off from it as a context; one that was never seen weighs nothing. The weights can therefore be sharded by
@@ -16,84 +11,45 @@ hash and joined.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import cycle
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripmosaic.functions.expressions import exprs
-from tripmosaic.llm.batches import by_size, expand_ranges
 from tripmosaic.llm.corpus import WORD
+from tripmosaic.llm.gram_counts import (
+    SHARD_GRAMS,
+    Shard,
+    Sharding,
+    groups,
+    map_shards,
+    stored_totals,
+    tally_table,
+)
+from tripmosaic.llm.grams import Grams, shape_term
+from tripmosaic.llm.parcels import Columns, joined
 from tripmosaic.llm.sharded_weights import HEAD_TERMS, Terms, sum_weights
-from tripmosaic.llm.vocabulary import END, LOOP, SHAPES, START, Tokenised, tokenise
-from tripmosaic.sources.scratch import materialise, release, scratch_scope
+from tripmosaic.llm.vocabulary import LOOP, SHAPES
+from tripmosaic.operators.reshape import union_all
+from tripmosaic.sources.scratch import scratch_scope
 from tripmosaic.sources.small import small_rows, small_table
 
-BYTES_AT_ONCE = 2**21
 LEAST_WAVE_GRAMS, MOST_WAVES = 1_000_000, 4
+# Waves and shards are sized for words that take this much with their space. None takes under a third of it.
+WORD_BYTES = 6
 # Weights are whole multiples of this fraction of a nat, so that sums do not depend on their order.
 UNITS_PER_NAT = 2**16
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 HAS_WORDS = f"text RLIKE r'{WORD}'"
-TALLIES = [f"count_if(n = {count})" for count in (1, 2, 3, 4)]
-WEIGHT = f"bigint(rint(nats * {UNITS_PER_NAT})) AS weight"
-
-# The constants of Spark's xxhash64.
-HASH_SEED = 42
-PRIMES = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5],
-    np.uint64,
-)
-
-
-@dataclass(frozen=True)
-class Grams:
-    """How texts become n-grams. The ``models`` are numbered in their order."""
-
-    models: tuple[str, ...]
-    order: int
-
-    def __post_init__(self):
-        if self.order < 1:
-            raise ValueError("The order of the n-grams must be at least 1")
-
-    def by_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Tokenised]]:
-        """Slices of one model each: its number, the rows, and their tokenised texts."""
-        numbers = {name: n for n, name in enumerate(self.models)}
-        for batch in by_size(batches, "text", BYTES_AT_ONCE):
-            for name in sorted(numbers.keys() & batch["model"].unique().to_pylist()):
-                rows = batch.filter(pc.equal(batch["model"], name))
-                yield numbers[name], rows, tokenise(rows["text"])
-
-    def longest(self, tokenised: Tokenised) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """For every word and every end of a text: the text's number, the shape, and the tokens backwards."""
-        shapes, tokens, lengths = tokenised
-        firsts = np.cumsum(lengths + self.order) - lengths - 1
-        padded = np.full(len(tokens) + len(lengths) * self.order, START)
-        padded[expand_ranges(firsts, lengths)[1]] = tokens
-        padded[firsts + lengths] = END
-        texts, predicted = expand_ranges(firsts, lengths + 1)
-        backwards = [padded[predicted - back] for back in range(self.order)]
-        return texts, np.insert(shapes, np.cumsum(lengths), END), backwards
-
-    def of(self, model: int, tokenised: Tokenised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text numbers and terms: the opening contexts, the shapes, then each order from 1 up."""
-        count = len(tokenised.lengths)
-        opening = grams = _extended(np.array([HASH_SEED]), np.array([model]))
-        for _ in range(self.order - 1):
-            yield np.arange(count), (opening := _extended(opening, np.full(count, START)))
-        texts, shapes, backwards = self.longest(tokenised)
-        yield texts, _shape_term(model, shapes)
-        for tokens in backwards:
-            yield texts, (grams := _extended(grams, tokens))
+WEIGHT_COLUMNS = "term long, weight long, uses long"
+# A shard's terms are sorted, and this version of Parquet stores only their differences.
+COMPACT = {"parquet.writer.version": "v2"}
 
 
 @dataclass(frozen=True)
@@ -107,11 +63,18 @@ class LanguageModels:
     def fit(cls, texts: DataFrame, order: int = 3) -> "LanguageModels":
         """Train one model per value of ``model`` on all of its ``text``. Nothing is pruned."""
         texts = texts.where(HAS_WORDS).select("model", "text")
-        names = small_rows(texts.select("model").distinct(), "The list of language models")
-        grams = Grams(tuple(sorted(row.model for row in names)), order)
+        sizes = texts.groupBy("model").agg(F.sum(F.octet_length("text")))
+        sizes = dict(small_rows(sizes, "The list of language models"))
+        grams, words = Grams(tuple(sorted(sizes)), order), sum(sizes.values()) // WORD_BYTES
+        waves = min(words // LEAST_WAVE_GRAMS, MOST_WAVES) or 1
+        sharding = Sharding(grams, waves, math.ceil(words / waves / SHARD_GRAMS) or 1)
         with scratch_scope(texts.sparkSession) as keep:
-            parts = [keep(part.selectExpr("term", WEIGHT, "uses")) for part in _weights(texts, grams)]
-        return cls(grams, reduce(DataFrame.union, parts))
+            totals = stored_totals(texts, sharding)
+            estimates = _Estimates.of(small_rows(tally_table(totals, sharding), "The tallies"), grams)
+            shapes = small_table(texts.sparkSession, estimates.shape_weights, WEIGHT_COLUMNS).coalesce(1)
+            rest = map_shards(texts, totals, sharding, partial(_weights, estimates=estimates), WEIGHT_COLUMNS)
+            parts = [keep(part, **COMPACT) for part in (shapes, *rest)]
+        return cls(grams, union_all(parts))
 
     def cross_entropy(self, texts: DataFrame, head_terms: int = HEAD_TERMS) -> DataFrame:
         """For each ``key``, which names a pair of ``model`` and ``text``: ``n_words`` and ``nats`` per token.
@@ -123,78 +86,6 @@ class LanguageModels:
         return sums.selectExpr("key", "n_words", f"-weight / (n_words + 1) / {UNITS_PER_NAT} AS nats")
 
 
-def _weights(texts: DataFrame, grams: Grams) -> Iterator[DataFrame]:
-    """Tables of ``term``, ``nats`` and ``uses``. Each must be stored before the next is asked for."""
-    counts = _adjusted_counts(texts, grams)
-    waves = min(counts[-1].count() // LEAST_WAVE_GRAMS, MOST_WAVES) or 1
-    shapes, *lower = _unigrams(counts[0])
-    yield shapes
-    for tokens, level in enumerate(counts[1:], 2):
-        lower, discounted = [materialise(part) for part in lower], _discounted(level, tokens)
-        release(counts[tokens - 2])
-        parts = [discounted.where(f"pmod(back1, {waves}) = {wave}") for wave in range(waves)]
-        sums = exprs("sum(n) AS total", "sum(discount) / sum(n) AS backoff", "sum(uses) AS uses")
-        contexts = [materialise(part.groupBy("context").agg(*sums)) for part in parts]
-        roles = [part.drop("p") for part in lower]
-        roles += [part.selectExpr("context", "ln(backoff)", "uses") for part in contexts]
-        both_roles = reduce(DataFrame.union, roles)
-        yield both_roles.groupBy("term").agg(*exprs("sum(nats) AS nats", "sum(uses) AS uses"))
-        lower = list(map(_interpolated, parts, (part.drop("uses") for part in contexts), cycle(lower)))
-    yield from lower
-
-
-def _token_columns(first: int, end: int) -> list[str]:
-    """The columns of an n-gram's tokens, counted back from its last."""
-    return [f"back{back}" for back in range(first, end)]
-
-
-def _hashed(first: int, end: int) -> str:
-    return f"xxhash64({', '.join(['model', *_token_columns(first, end)])})"
-
-
-def _extended(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` makes of its ``hashes`` so far, given one more bigint column."""
-
-    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
-        return values << bits | values >> 64 - bits
-
-    mixed = rotated(tokens.view(np.uint64) * PRIMES[1], 31) * PRIMES[0]
-    mixed = rotated(mixed ^ (hashes.view(np.uint64) + PRIMES[4] + 8), 27) * PRIMES[0] + PRIMES[3]
-    mixed = (mixed ^ mixed >> 33) * PRIMES[1]
-    mixed = (mixed ^ mixed >> 29) * PRIMES[2]
-    return (mixed ^ mixed >> 32).view(np.int64)
-
-
-def _shape_term(model: int, shape: int | np.ndarray) -> int | np.ndarray:
-    return model * SHAPES.stop + shape
-
-
-def _adjusted_counts(texts: DataFrame, grams: Grams) -> list[DataFrame]:
-    """Per order from 1 up, ``n``: occurrences of the longest n-grams, distinct predecessors of the rest."""
-    keys = ["model", "shape", *_token_columns(0, grams.order)]
-    schema = ", ".join(f"{name} bigint" for name in keys)
-    seen = texts.mapInArrow(partial(_list_longest, grams=grams, names=keys), schema)
-    levels = [materialise(seen.groupBy(*keys).agg(*exprs("count(*) AS n", "count(*) AS uses")))]
-    for dropped in range(1, grams.order):
-        suffixes = levels[0].groupBy(*keys[:-dropped])
-        levels.insert(0, materialise(suffixes.agg(*exprs("count(*) AS n", "sum(uses) AS uses"))))
-    return levels
-
-
-def _discounted(counts: DataFrame, tokens: int) -> DataFrame:
-    """The counts of one order with their hashes and their ``discount``, from how many are 1 to 4."""
-    tallies = small_rows(counts.groupBy("model").agg(*exprs(*TALLIES)), "The discounts")
-    estimates = [(model, estimate_discounts(*tally)) for model, *tally in tallies]
-    discounts = small_table(counts.sparkSession, estimates, "model bigint, discounts array<double>")
-    return counts.join(F.broadcast(discounts), "model").selectExpr(
-        *counts.columns,
-        "discounts[least(n, 3) - 1] AS discount",
-        f"{_hashed(0, tokens)} AS term",
-        f"{_hashed(1, tokens)} AS context",
-        f"{_hashed(0, tokens - 1)} AS suffix",
-    )
-
-
 def estimate_discounts(*tallies: int) -> tuple[float, ...]:
     if not all(tallies):
         return FALLBACK_DISCOUNTS
@@ -205,60 +96,85 @@ def estimate_discounts(*tallies: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _unigrams(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The weights of the shapes, and those of the 1-grams with their probability ``p``."""
-    discounted = _discounted(counts, 1)
-    shapes = _shape_estimates(discounted)
-    unigrams = (
-        discounted.join(F.broadcast(shapes.drop("term", "nats", "uses")), ["model", "shape"])
-        .selectExpr("*", "(n - discount) / total + even AS p")
-        .selectExpr("term", "ln(p / unknown) AS nats", "uses", "p")
-    )
-    return shapes, unigrams
-
-
-def _shape_estimates(unigrams: DataFrame) -> DataFrame:
-    """For every ``shape`` of every model, the chance that an ``unknown`` word has without a context.
+@dataclass(frozen=True, eq=False)
+class _Estimates:
+    """What all shards share: ``discounts`` by order, model and count, and the constants of the 1-grams.
 
-    That is its part of the ``even`` share of what the discounts free. LOOP does not tell which word it
-    stands for, so its ``nats`` also pay for a choice among all.
+    Each model has its ``total`` count, and the ``even`` share that a token has of what the discounts free.
+    A shape's part of that share is the chance that an ``unknown`` word has without a context.
     """
-    sums = exprs("count(*) AS tokens", "sum(n) AS n", "sum(discount) AS freed", "sum(uses) AS uses")
-    models = defaultdict(list)
-    for row in sorted(small_rows(unigrams.groupBy("model", "shape").agg(*sums), "The list of word shapes")):
-        models[row.model].append(row)
-    estimates = []
-    for model, rows in models.items():
-        tokens, uses = (Counter({row.shape: row[name] for row in rows}) for name in ("tokens", "uses"))
-        total, choices = sum(row.n for row in rows), tokens.total() + 1
-        even = sum(row.freed for row in rows) / total / choices
-        for shape in SHAPES:
-            unknown = even * (tokens[shape] + 1) / (tokens.total() + len(SHAPES))
-            nats = math.log(unknown / choices if shape == LOOP else unknown)
-            term = _shape_term(model, shape)
-            estimates.append((model, shape, total, even, unknown, term, nats, uses[shape]))
-    chances = "model bigint, shape bigint, total bigint, even double, unknown double"
-    return small_table(unigrams.sparkSession, estimates, f"{chances}, term bigint, nats double, uses bigint")
 
+    discounts: np.ndarray
+    total: np.ndarray
+    even: np.ndarray
+    unknown: np.ndarray
+    shape_weights: list[tuple[int, int, int]]
 
-def _interpolated(discounted: DataFrame, contexts: DataFrame, lower: DataFrame) -> DataFrame:
-    """Each n-gram's gain in ``nats`` and its probability ``p``, given those of the order below."""
-    shorter = lower.selectExpr("term AS suffix", "p AS shorter")
-    gain = "log1p(own / (backoff * shorter)) AS nats"
-    return (
-        discounted.join(contexts.hint("merge"), "context")
-        .selectExpr("term", "suffix", "uses", "backoff", "(n - discount) / total AS own")
-        .join(shorter.hint("merge"), "suffix")
-        .selectExpr("term", gain, "uses", "own + backoff * shorter AS p")
-    )
-
-
-def _list_longest(
-    batches: Iterator[pa.RecordBatch], grams: Grams, names: list[str]
-) -> Iterator[pa.RecordBatch]:
-    for model, _, tokenised in grams.by_model(batches):
-        _, shapes, backwards = grams.longest(tokenised)
-        yield pa.record_batch([np.full(len(shapes), model), shapes, *backwards], names)
+    @classmethod
+    def of(cls, tallies: Sequence[Row], grams: Grams) -> Self:
+        """LOOP does not tell which word it stands for, so its weight also pays for a choice among all."""
+        sums = np.zeros((7, grams.order + 1, len(grams.models), SHAPES.stop), np.int64)
+        for order, term, *figures in tallies:
+            sums[:, order, *divmod(term, SHAPES.stop)] = figures
+        (tokens, n, uses), by_count = sums[:3, 1], sums[3:].sum(axis=-1)
+        discounts = np.empty((*by_count.shape[1:], 3))
+        for order, model in np.ndindex(discounts.shape[:2]):
+            discounts[order, model] = estimate_discounts(*by_count[:, order, model].tolist())
+
+        known, total, (once, twice) = tokens.sum(axis=1), n.sum(axis=1), by_count[:2, 1]
+        even = (discounts[1].T * [once, twice, known - once - twice]).sum(axis=0) / total / (known + 1)
+        unknown = even[:, None] * (tokens + 1) / (known[:, None] + len(SHAPES))
+        nats = np.log(unknown)
+        nats[:, LOOP] -= np.log(known + 1)
+        shapes = [(model, shape) for model in range(len(grams.models)) for shape in SHAPES]
+        weights = [(shape_term(*at), int(_in_units(nats[at])), int(uses[at])) for at in shapes]
+        return cls(discounts, total, even, unknown.ravel(), weights)
+
+    def discounted(self, order: int, models: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return n - self.discounts[order][models, np.minimum(n, 3) - 1]
+
+    def word_chances(self, models: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return self.discounted(1, models, n) / self.total[models] + self.even[models]
+
+    def backoffs(self, order: int, models: np.ndarray, total: np.ndarray, *tallies: np.ndarray) -> np.ndarray:
+        """The share of each context's ``total`` that the discounts free."""
+        by_count = zip(self.discounts[order].T, tallies, strict=True)
+        return sum(discount[models] * grams for discount, grams in by_count) / total
+
+
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * UNITS_PER_NAT).astype(np.int64)
+
+
+def _weights(shard: Shard, estimates: _Estimates) -> Iterator[pa.RecordBatch]:
+    """One row for each term of a shard. An n-gram has the same home as a context, so both roles meet."""
+    if roles := list(_roles(shard, estimates)):
+        terms, nats, uses = joined(roles)
+        roles.clear()
+        members, numbers = groups(terms)
+        weights, most_uses = _in_units(np.bincount(numbers, nats)), np.zeros(len(members), np.int64)
+        np.maximum.at(most_uses, numbers, uses)
+        yield pa.record_batch({"term": terms[members], "weight": weights, "uses": most_uses})
+
+
+def _roles(shard: Shard, estimates: _Estimates) -> Iterator[Columns]:
+    """Terms, nats and uses: what seeing each n-gram gains, and what backing off from each context costs."""
+    for order, (terms, labels, total, *rest) in shard.totals.items():
+        if order == 1:
+            chances = estimates.word_chances(labels // SHAPES.stop, total)
+            yield terms, np.log(chances / estimates.unknown[labels]), *rest
+        else:
+            yield terms, np.log(estimates.backoffs(order, labels, total, *rest)), total
+    for order, level in shard.levels.items():
+        total, *tallies = shard.sums[order]
+        if order == 1:
+            chances = estimates.word_chances(level.models, total)
+        else:
+            own = estimates.discounted(order, level.models, level.n) / total
+            backed_off = estimates.backoffs(order, level.models, total, *tallies)
+            backed_off *= chances[shard.levels[order - 1].of_longer]
+            chances = own + backed_off
+            yield level.terms, np.log1p(own / backed_off), level.uses
 
 
 def _terms(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[Terms]:

@@ -3,16 +3,14 @@
 The most used terms, a fixed number, are broadcast, which takes the hot keys out of the join. All other
 terms are sharded by hash and meet their weights in a shuffle. The sums are the same either way.
 
-Most terms of a text go that way, so they travel as arrays, at eight bytes each, and the texts take turns
-in waves, each of which gives its disk back before the next. The answers come back as arrays too, with at
-most one entry per term that was found, and become a single row per text however many shards it has asked.
+Most terms of a text go that way, so they travel as arrays, at eight bytes each, and ranges of terms take
+turns in waves, each of which gives its disk back before the next. The answers come back as arrays too, with
+at most one entry per term that was found, and make one row per text and wave however many shards it asked.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +20,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmosaic.functions.expressions import exprs
 from tripmosaic.llm.batches import run_starts
+from tripmosaic.llm.parcels import (
+    PARCEL,
+    Columns,
+    Delivery,
+    by_shard,
+    deal,
+    gathered,
+    joined,
+    pack,
+    per_shard,
+)
 from tripmosaic.operators.reshape import union_all
 from tripmosaic.sources.scratch import materialise
 from tripmosaic.sources.settings import shuffle_partitions
@@ -30,16 +40,13 @@ from tripmosaic.sources.settings import shuffle_partitions
 HEAD_TERMS = 1_000_000
 # A task holds the weights of one shard, so the shards become more as the table grows.
 SHARD_TERMS = 500_000
-LEAST_WAVE_TEXTS, MOST_WAVES = 10_000, 2
+LEAST_WAVE_TEXTS, MOST_WAVES = 10_000, 3
 
-# A parcel holds three arrays of 64-bit numbers. Its kind tells what they are, and sorts it within its shard:
+# The kinds of parcels:
 # WEIGHTS has terms and their amounts; QUESTIONS has keys, their terms in a row, and how many each has;
-# SETTLED has keys, their numbers of words in the place of terms, and the sums of their broadcast weights;
+# SETTLED has keys, their numbers of words, and the sums of their broadcast weights;
 # ANSWERS has keys and what one shard adds to their sums.
-PARCEL = "shard long, kind long, keys binary, terms binary, amounts binary"
 WEIGHTS, QUESTIONS, SETTLED, ANSWERS = range(4)
-NOTHING = np.empty(0, np.int64)
-SUMS = "key long, n_words long, weight long"
 
 
 class Terms(NamedTuple):
@@ -54,144 +61,105 @@ TermFinder = Callable[[Iterator[pa.RecordBatch]], Iterator[Terms]]
 
 
 def sum_weights(texts: DataFrame, find_terms: TermFinder, weights: DataFrame, head_terms: int) -> DataFrame:
-    """A stored table with ``n_words`` and the summed ``weight`` of each ``key``, however often it repeats.
+    """``n_words`` and the summed ``weight`` of each ``key``, however often it repeats, from stored parts.
 
     ``weights`` holds each ``term`` once, with a whole ``weight`` and its ``uses``. Other terms weigh nothing.
     """
-    cutoff = _head_cutoff(weights, head_terms)
+    spark, n_texts = texts.sparkSession, texts.count()
+    cutoff, tail_terms = _head_cutoff(weights, head_terms)
+    waves = min(n_texts // LEAST_WAVE_TEXTS, MOST_WAVES) or 1
+    shards = math.ceil(max(max(tail_terms / waves, n_texts) / SHARD_TERMS, shuffle_partitions(spark) / waves))
     head = weights.where(f"uses >= {cutoff}").select("term", "weight").toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.columns])
-    tail = weights.where(f"uses < {cutoff}").select("term", "weight")
-    n_texts, least = texts.count(), shuffle_partitions(texts.sparkSession)
-    shards, key_shards = (max(math.ceil(rows / SHARD_TERMS), least) for rows in (tail.count(), n_texts))
-    known = tail.mapInArrow(partial(_weight_parcels, shards=shards), PARCEL)
-    ask = partial(_beyond_head, find_terms=find_terms, head=shared, shards=shards)
-    waves, sums = min(n_texts // LEAST_WAVE_TEXTS, MOST_WAVES) or 1, []
+    head, sums = np.array([column.to_numpy() for column in head.columns], np.int64), []
     for wave in range(waves):
-        parcels = known.union(texts.where(f"pmod(key, {waves}) = {wave}").mapInArrow(ask, PARCEL))
-        answers = _delivered(parcels, shards).mapInArrow(partial(_answer, shards=key_shards), PARCEL)
-        sums.append(materialise(_delivered(answers, key_shards).mapInArrow(_add_up, SUMS)))
-    shared.destroy()
-    return union_all(sums)
-
-
-def _delivered(parcels: DataFrame, shards: int) -> DataFrame:
-    return parcels.repartitionById(shards, F.expr("int(shard)")).sortWithinPartitions("kind")
-
-
-def _head_cutoff(weights: DataFrame, head_terms: int) -> int:
-    """A number of uses that at most ``head_terms`` terms reach, from a few hundred counts."""
+        low, high = 2**64 * wave // waves - 2**63, 2**64 * (wave + 1) // waves - 2**63 - 1
+        shared = spark.sparkContext.broadcast(head.compress((head[0] >= low) & (head[0] <= high), axis=1))
+        tail = weights.where(f"uses < {cutoff}").where(F.col("term").between(low, high)).coalesce(shards)
+        known = tail.select("term", "weight").mapInArrow(partial(_weight_parcels, shards=shards), PARCEL)
+        ask = partial(_beyond_head, find_terms=find_terms, head=shared, shards=shards, low=low, high=high)
+        parcels = texts.mapInArrow(ask, PARCEL).union(known)
+        answers = per_shard(parcels, shards, partial(_answer, shards=shards))
+        sums.append(materialise(per_shard(answers, shards, _add_up, "key long, n_words long, weight long")))
+        shared.destroy()
+    return union_all(sums).groupBy("key").agg(*exprs("max(n_words) AS n_words", "sum(weight) AS weight"))
+
+
+def _head_cutoff(weights: DataFrame, head_terms: int) -> tuple[int, int]:
+    """A number of uses that at most ``head_terms`` terms reach, and how many do not, from a few counts."""
     bar = F.expr("if(uses < 256, uses + 1, shiftleft(1L, length(bin(uses)))) AS below")
-    for below, terms in sorted(weights.groupBy(bar).count().collect(), reverse=True):
-        head_terms -= terms
-        if head_terms < 0:
-            return below
-    return 0
-
-
-def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that any of the hashes falls into, with their places in ascending order."""
-    numbers = (hashes % shards).astype(np.min_scalar_type(shards))
-    parts = np.split(numbers.argsort(kind="stable"), np.bincount(numbers).cumsum()[:-1])
-    return ((shard, places) for shard, places in enumerate(parts) if len(places))
-
-
-def _parcels(kind: int, contents: Iterable[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    rows = [(shard, kind, *(array.tobytes() for array in arrays)) for shard, *arrays in contents]
-    arrays = dict.fromkeys(("keys", "terms", "amounts"), pa.binary())
-    fields = pa.struct({"shard": pa.int64(), "kind": pa.int64(), **arrays})
-    return pa.RecordBatch.from_struct_array(pa.array(rows, fields))
-
-
-def _gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    """The parts' arrays joined up to the size of a shard, so that parcels stay large among many shards."""
-    parts = iter(parts)
-    for first in parts:
-        gathered, size = [first], len(first[0])
-        while size < SHARD_TERMS and (part := next(parts, None)) is not None:
-            gathered.append(part)
-            size += len(part[0])
-        yield [np.concatenate(arrays) for arrays in zip(*gathered, strict=True)]
+    counts = sorted(weights.groupBy(bar).count().collect())
+    while counts and counts[-1]["count"] <= head_terms:
+        head_terms -= counts.pop()["count"]
+    return counts[-1].below if counts else 0, sum(terms for _, terms in counts)
 
 
 def _weight_parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     parts = ([column.cast("int64").to_numpy() for column in batch.columns] for batch in batches)
-    for terms, weights in _gathered(parts):
-        yield _parcels(WEIGHTS, ((n, NOTHING, terms[at], weights[at]) for n, at in _by_shard(terms, shards)))
-
-
-def _settled(keys: np.ndarray, n_words: np.ndarray, sums: np.ndarray, shards: int) -> pa.RecordBatch:
-    return _parcels(SETTLED, ((n, keys[at], n_words[at], sums[at]) for n, at in _by_shard(keys, shards)))
+    for terms, weights in gathered(parts, SHARD_TERMS):
+        yield deal(WEIGHTS, terms % shards, [terms, weights])
 
 
 def _beyond_head(
-    batches: Iterator[pa.RecordBatch], find_terms: TermFinder, head: Broadcast, shards: int
+    batches: Iterator[pa.RecordBatch],
+    find_terms: TermFinder,
+    head: Broadcast,
+    shards: int,
+    low: int,
+    high: int,
 ) -> Iterator[pa.RecordBatch]:
-    """The terms that the head lacks, and each text's sum over the head, which is spread by the text's key."""
+    """Of the terms from ``low`` to ``high``: those that the head lacks, and each text's sum of the rest."""
     head_terms, head_weights = pd.Index(head.value[0]), np.append(head.value[1], 0)
     for keys, n_words, occurrences in find_terms(batches):
         keys, n_words = keys.astype(np.int64), n_words.astype(np.int64)
         sums, missing = np.zeros(len(keys), dtype=np.int64), []
         for texts, terms in occurrences:
+            due = np.flatnonzero((terms >= low) & (terms <= high))
+            texts, terms = texts[due], terms[due]
             places = head_terms.get_indexer(terms)
             np.add.at(sums, texts, head_weights[places])
-            missing.append(np.array([texts[places < 0], terms[places < 0]], np.int64))
-        yield _settled(keys, n_words, sums, shards)
-        yield _parcels(QUESTIONS, _questions(keys, *np.hstack(missing), shards))
+            lacking = np.flatnonzero(places < 0)
+            missing.append((texts[lacking], terms[lacking]))
+        yield deal(SETTLED, keys % shards, [keys, n_words, sums])
+        yield pack(QUESTIONS, _questions(keys, *joined(missing), shards))
 
 
 def _questions(keys: np.ndarray, texts: np.ndarray, terms: np.ndarray, shards: int) -> Iterator[tuple]:
     order = texts.argsort(kind="stable")
     texts, terms = texts[order], terms[order]
-    for shard, places in _by_shard(terms, shards):
+    for shard, places in by_shard(terms % shards):
         starts = run_starts(texts[places])
-        yield shard, keys[texts[places[starts]]], terms[places], np.diff(starts, append=len(places))
-
+        yield shard, [keys[texts[places[starts]]], terms[places], np.diff(starts, append=len(places))]
 
-def _answer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """One shard's part of each text's sum, in parcels for the ``shards`` of the keys.
 
-    Only the weights are held; the questions stream past them.
-    """
-    known, weights = pd.Index(NOTHING), np.zeros(1, np.int64)
-    for kind, group in groupby(_unpacked(batches), itemgetter(0)):
-        parts = (arrays for _, *arrays in group)
+def _answer(shard: int, delivery: Delivery, shards: int) -> Iterator[pa.RecordBatch]:
+    """One shard's part of each text's sum. Only the weights are held; the questions stream past them."""
+    known, weights = pd.Index([], np.int64), np.zeros(1, np.int64)
+    for kind, parts in delivery:
         if kind == WEIGHTS:
-            _, terms, amounts = zip(*parts, strict=True)
-            known, weights = pd.Index(np.concatenate(terms)), np.concatenate([*amounts, [0]])
-        elif kind == SETTLED:
-            yield from (_settled(*arrays, shards) for arrays in _gathered(parts))
+            terms, amounts = joined(parts)
+            known, weights = pd.Index(terms), np.append(amounts, 0)
+        elif kind == QUESTIONS:
+            for keys, sums in gathered(_found(parts, known, weights), SHARD_TERMS):
+                yield deal(ANSWERS, keys % shards, [keys, sums])
         else:
-            for keys, sums in _gathered(_found(parts, known, weights)):
-                places = _by_shard(keys, shards)
-                yield _parcels(ANSWERS, ((n, keys[at], NOTHING, sums[at]) for n, at in places))
+            yield from (pack(SETTLED, [(shard, columns)]) for columns in gathered(parts, SHARD_TERMS))
 
 
-def _found(questions: Iterable[list[np.ndarray]], known: pd.Index, weights: np.ndarray) -> Iterator[tuple]:
+def _found(questions: Iterable[Columns], known: pd.Index, weights: np.ndarray) -> Iterator[Columns]:
     """The keys to whose sums the ``known`` terms add anything, and how much."""
     for keys, terms, amounts in questions:
         sums = np.add.reduceat(weights[known.get_indexer(terms)], amounts.cumsum() - amounts)
         yield keys[sums != 0], sums[sums != 0]
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(_: int, delivery: Delivery) -> Iterator[pa.RecordBatch]:
     """One row for each key of a shard. Only their totals are held; the answers stream past them."""
-    texts = None
-    for kind, parts in groupby(_unpacked(batches), itemgetter(0)):
-        if kind == SETTLED:
-            keys, n_words, sums = map(np.concatenate, list(zip(*parts, strict=True))[1:])
-            distinct, firsts, copies = np.unique(keys, return_index=True, return_counts=True)
-            texts, totals = pd.Index(distinct), np.zeros(len(distinct), np.int64)
-            parts = [(kind, keys, n_words, sums)]
-        for _, keys, _, sums in parts:
-            np.add.at(totals, texts.get_indexer(keys), sums)
-    if texts is not None:
-        yield pa.record_batch({"key": distinct, "n_words": n_words[firsts], "weight": totals // copies})
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each kind of parcel in each batch: that kind, and the keys, terms and amounts of all of them."""
-    for batch in batches:
-        for kind, parcels in groupby(batch.to_pylist(), itemgetter("kind")):
-            arrays = zip(*map(itemgetter("keys", "terms", "amounts"), parcels), strict=True)
-            yield kind, *(np.frombuffer(b"".join(packed), np.int64) for packed in arrays)
+    _, settled = next(delivery)
+    keys, n_words, sums = joined(settled)
+    distinct, firsts, copies = np.unique(keys, return_index=True, return_counts=True)
+    texts, answered = pd.Index(distinct), np.zeros(len(distinct), np.int64)
+    for _, answers in delivery:
+        for keys, amounts in answers:
+            np.add.at(answered, texts.get_indexer(keys), amounts)
+    totals = sums[firsts] + answered // copies
+    yield pa.record_batch({"key": distinct, "n_words": n_words[firsts], "weight": totals})
