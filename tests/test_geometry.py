@@ -46,3 +46,20 @@ def test_a_block_inside_one_cluster_is_added_up_without_comparing_its_points(mon
     models = [np.roll(5.0 * np.arange(4), shift)[:, None].repeat(7, axis=1) for shift in range(4)]
     sizes = [sums[:, 0] for sums in geometry.cluster_sums(block, models)]
     assert (np.array(sizes) == 5_000 * np.eye(4)).all()
+
+
+def test_a_feature_with_one_value_is_summed_by_counting(monkeypatch):
+    by_cell, widths = geometry._sums_by_cell, []
+
+    def watched(terms, clusters, k):
+        widths.append(len(terms))
+        return by_cell(terms, clusters, k)
+
+    monkeypatch.setattr(geometry, "_sums_by_cell", watched)
+    block, models = blobs(3_000).T, [blobs(7, seed=seed) for seed in range(6)]
+    block[3:6] = [[0], [1], [-0.3]]
+    terms = np.column_stack([np.ones(3_000), block.T, (block**2).sum(axis=0)])
+    for centres, sums in zip(models, geometry.cluster_sums(block, models), strict=True):
+        labels = geometry.squared_distances(block, centres).argmin(axis=0)
+        np.testing.assert_allclose(sums, np.eye(7)[labels].T @ terms, rtol=1e-12, atol=1e-9)
+    assert widths == [6]
