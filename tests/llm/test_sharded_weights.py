@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripmosaic.llm import sharded_weights
@@ -54,3 +55,18 @@ def test_each_weight_is_shuffled_in_one_wave_only(spark, weights, monkeypatch):
     sums = sum_weights(spark.range(0, 4, 1, 1).toDF("key"), every_term, weights, 0)
     assert sorted(sums.collect()) == [(key, N_TERMS, sum(range(N_TERMS))) for key in range(4)]
     assert packed.value == N_TERMS
+
+
+def test_small_batches_of_texts_share_their_parcels(spark):
+    batches = [pa.record_batch({"key": [key]}) for key in range(50)]
+    no_head = spark.sparkContext.broadcast(np.zeros((2, 0), np.int64))
+    parcels = sharded_weights._beyond_head(batches, every_term, no_head, 4, -(2**63), 2**63 - 1)
+    kinds = pa.Table.from_batches(parcels)["kind"].to_pylist()
+    assert kinds.count(sharded_weights.QUESTIONS) == kinds.count(sharded_weights.SETTLED) == 4
+
+
+@pytest.mark.parametrize("head_terms", [0, N_TERMS])
+def test_a_term_with_the_low_bits_of_a_known_one_weighs_nothing(spark, weights, head_terms):
+    twins = weights.selectExpr("term ^ shiftleft(weight % 2, 50) AS term", "weight", "uses")
+    sums = sum_weights(spark.range(0, 2, 1, 1).selectExpr("7L AS key"), every_term, twins, head_terms)
+    assert sums.collect() == [(7, N_TERMS, sum(range(0, N_TERMS, 2)))]

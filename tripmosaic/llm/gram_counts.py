@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tripmosaic.llm.batches import changes
 from tripmosaic.llm.grams import Grams, hashed, shape_term
+from tripmosaic.llm.hashing import spread
 from tripmosaic.llm.parcels import PARCEL, Columns, Delivery, deal, gathered, joined, pack, per_shard
 from tripmosaic.llm.vocabulary import SHAPES
 from tripmosaic.operators.reshape import union_all
@@ -116,7 +117,7 @@ class Sharding:
         return shard
 
     def _homes(self, models: np.ndarray, backwards: Columns) -> np.ndarray:
-        return hashed(models, backwards[:2]) % (self.waves * self.tasks)
+        return spread([models, *backwards[:2]], self.waves * self.tasks)
 
     def _occurrences(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[Columns]:
         for model, _, tokenised in self.grams.by_model(batches):
@@ -164,7 +165,16 @@ def map_shards(
 
 def groups(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct term, in rising order, and the number that each place has among those."""
-    return _groups_in(terms, terms.argsort())
+    return _groups_in(terms, _rising(terms))
+
+
+def _rising(terms: np.ndarray) -> np.ndarray:
+    """A quick ``argsort`` of hashes: a plain sort with the places in the low bits leaves little to mend."""
+    low_bits = 2 ** len(terms).bit_length() - 1
+    nearly = terms & ~low_bits | np.arange(len(terms))
+    nearly.sort()
+    nearly &= low_bits
+    return nearly[terms[nearly].argsort(kind="stable")]
 
 
 def _groups_in(terms: np.ndarray, rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +222,7 @@ def _add_up(shard: int, delivery: Delivery) -> Iterator[pa.RecordBatch]:
             yield pack(TALLIES, [(shard, joined(parts))])
             continue
         order, (askers, terms, labels, *amounts) = kind // ROLES, joined(parts)
-        rising = terms.argsort()
+        rising = _rising(terms)
         members, numbers = _groups_in(terms, rising)
         sums, asked = _sums(numbers, amounts), numbers[rising]
         yield pack(order * ROLES + TOTALS, [(shard, [terms[members], labels[members], *sums])])

@@ -9,17 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tripmosaic.llm.batches import by_size
+from tripmosaic.llm.hashing import HASH_SEED, extended
 from tripmosaic.llm.vocabulary import END, SHAPES, START, Tokenised, tokenise
 
 BYTES_AT_ONCE = 2**21
 
-# The constants of Spark's xxhash64.
-HASH_SEED = 42
-PRIMES = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5],
-    np.uint64,
-)
-
 
 @dataclass(frozen=True)
 class Grams:
@@ -55,39 +49,18 @@ class Grams:
         count = len(tokenised.lengths)
         opening = grams = hashed(np.array([model]), [])
         for _ in range(self.order - 1):
-            yield np.arange(count), (opening := _extended(opening, np.full(count, START)))
+            yield np.arange(count), (opening := extended(opening, np.full(count, START)))
         texts, shapes, backwards = self.longest(tokenised)
         yield texts, shape_term(model, shapes)
         for tokens in backwards:
-            yield texts, (grams := _extended(grams, tokens))
+            yield texts, (grams := extended(grams, tokens))
 
 
 def hashed(models: np.ndarray, backwards: Iterable[np.ndarray]) -> np.ndarray:
     """The names of the n-grams with these models and tokens."""
-    seeds = _extended(np.array([HASH_SEED]), np.arange(models.max(initial=0) + 1))
-    return reduce(_extended, backwards, seeds[models])
+    seeds = extended(np.array([HASH_SEED]), np.arange(models.max(initial=0) + 1))
+    return reduce(extended, backwards, seeds[models])
 
 
 def shape_term(model: int, shape: int | np.ndarray) -> int | np.ndarray:
     return model * SHAPES.stop + shape
-
-
-def _extended(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` makes of its ``hashes`` so far, given one more bigint column."""
-    mixed = tokens.view(np.uint64) * PRIMES[1]
-    spare = np.empty_like(mixed)
-
-    def rotate_and_scale(bits: int) -> None:
-        np.right_shift(mixed, 64 - bits, out=spare)
-        np.bitwise_or(np.left_shift(mixed, bits, out=mixed), spare, out=mixed)
-        np.multiply(mixed, PRIMES[0], out=mixed)
-
-    rotate_and_scale(31)
-    mixed ^= np.add(hashes.view(np.uint64), PRIMES[4] + 8, out=spare)
-    rotate_and_scale(27)
-    mixed += PRIMES[3]
-    for bits, prime in (33, PRIMES[1]), (29, PRIMES[2]):
-        mixed ^= np.right_shift(mixed, bits, out=spare)
-        mixed *= prime
-    mixed ^= np.right_shift(mixed, 32, out=spare)
-    return mixed.view(np.int64)

@@ -4,7 +4,9 @@ A parcel is one row that holds some arrays for one ``shard``. Its ``kind`` tells
 in order among the shard's parcels.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,6 +30,7 @@ def per_shard(parcels: DataFrame, tasks: int, work: ShardWork, schema: str = PAR
     """Shuffle the parcels, and stream those of each shard through ``work``, which is told its number."""
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _exempt_modules_from_collection()
         rows = (row for batch in batches for row in batch.to_pylist())
         for shard, own in groupby(rows, itemgetter("shard")):
             kinds = groupby(own, itemgetter("kind"))
@@ -61,16 +64,23 @@ def joined(parts: Iterable[Columns]) -> list[np.ndarray]:
 
 
 def gathered(parts: Iterable[Columns], entries: int) -> Iterator[list[np.ndarray]]:
-    """The parts joined until they have so many entries, so that parcels stay large among many shards."""
+    """The parts joined until a column has so many entries, so that parcels stay large among many shards."""
     parts = iter(parts)
     for first in parts:
-        waiting, size = [first], len(first[0])
+        waiting, size = [first], max(map(len, first))
         while size < entries and (part := next(parts, None)) is not None:
             waiting.append(part)
-            size += len(part[0])
+            size += max(map(len, part))
         yield joined(waiting)
 
 
+@cache
+def _exempt_modules_from_collection() -> None:
+    """Once per worker. It collects garbage after every task, and would search all of pandas each time."""
+    gc.collect()
+    gc.freeze()
+
+
 def _encoded(numbers: np.ndarray) -> bytes:
     """The whole numbers, then the letter of their type."""
     reach = max(~numbers.min(initial=0), numbers.max(initial=0))

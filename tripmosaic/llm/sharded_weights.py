@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tripmosaic.functions.expressions import exprs
 from tripmosaic.llm.batches import run_starts
+from tripmosaic.llm.hashing import spread
 from tripmosaic.llm.parcels import (
     PARCEL,
     Columns,
@@ -84,6 +85,22 @@ def sum_weights(texts: DataFrame, find_terms: TermFinder, weights: DataFrame, he
     return union_all(sums).groupBy("key").agg(*exprs("max(n_words) AS n_words", "sum(weight) AS weight"))
 
 
+class _Known:
+    """Terms with their weights. Most terms that are asked for are absent, which their low bits give away."""
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray):
+        self.terms, self.weights = pd.Index(terms), weights
+        self.low_bits = 2 ** (8 * len(terms)).bit_length() - 1
+        self.taken = np.zeros(self.low_bits + 1, bool)
+        self.taken[terms & self.low_bits] = True
+
+    def among(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the known ones among ``terms``, and their weights."""
+        likely = np.flatnonzero(self.taken.take(terms & self.low_bits))
+        places = self.terms.get_indexer(terms[likely])
+        return likely[places >= 0], self.weights[places[places >= 0]]
+
+
 def _head_cutoff(weights: DataFrame, head_terms: int) -> tuple[int, int]:
     """A number of uses that at most ``head_terms`` terms reach, and how many do not, from a few counts."""
     bar = F.expr("if(uses < 256, uses + 1, shiftleft(1L, length(bin(uses)))) AS below")
@@ -96,7 +113,7 @@ def _head_cutoff(weights: DataFrame, head_terms: int) -> tuple[int, int]:
 def _weight_parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     parts = ([column.cast("int64").to_numpy() for column in batch.columns] for batch in batches)
     for terms, weights in gathered(parts, SHARD_TERMS):
-        yield deal(WEIGHTS, terms % shards, [terms, weights])
+        yield deal(WEIGHTS, spread([terms], shards), [terms, weights])
 
 
 def _beyond_head(
@@ -108,47 +125,55 @@ def _beyond_head(
     high: int,
 ) -> Iterator[pa.RecordBatch]:
     """Of the terms from ``low`` to ``high``: those that the head lacks, and each text's sum of the rest."""
-    head_terms, head_weights = pd.Index(head.value[0]), np.append(head.value[1], 0)
-    for keys, n_words, occurrences in find_terms(batches):
-        keys, n_words = keys.astype(np.int64), n_words.astype(np.int64)
-        sums, missing = np.zeros(len(keys), dtype=np.int64), []
-        for texts, terms in occurrences:
-            due = np.flatnonzero((terms >= low) & (terms <= high))
-            texts, terms = texts[due], terms[due]
-            places = head_terms.get_indexer(terms)
-            np.add.at(sums, texts, head_weights[places])
-            lacking = np.flatnonzero(places < 0)
-            missing.append((texts[lacking], terms[lacking]))
+    known = _Known(*head.value)
+    parts = (_settled(terms, known, low, high) for terms in find_terms(batches))
+    for keys, n_words, sums, askers, terms in gathered(parts, SHARD_TERMS):
         yield deal(SETTLED, keys % shards, [keys, n_words, sums])
-        yield pack(QUESTIONS, _questions(keys, *joined(missing), shards))
+        yield pack(QUESTIONS, _questions(askers, terms, shards))
+
+
+def _settled(found: Terms, known: _Known, low: int, high: int) -> Columns:
+    """The columns of SETTLED, then the key and the term of each occurrence that is left, text by text."""
+    keys, sums, missing = found.keys.astype(np.int64), np.zeros(len(found.keys), np.int64), []
+    for texts, terms in found.occurrences:
+        is_left = (terms >= low) & (terms <= high)
+        due = np.flatnonzero(is_left)
+        places, weights = known.among(terms[due])
+        places = due[places]
+        np.add.at(sums, texts[places], weights)
+        is_left[places] = False
+        left = np.flatnonzero(is_left)
+        missing.append((texts[left], terms[left]))
+    texts, terms = joined(missing)
+    order = texts.argsort(kind="stable")
+    return keys, found.n_words.astype(np.int64), sums, keys[texts[order]], terms[order]
 
 
-def _questions(keys: np.ndarray, texts: np.ndarray, terms: np.ndarray, shards: int) -> Iterator[tuple]:
-    order = texts.argsort(kind="stable")
-    texts, terms = texts[order], terms[order]
-    for shard, places in by_shard(terms % shards):
-        starts = run_starts(texts[places])
-        yield shard, [keys[texts[places[starts]]], terms[places], np.diff(starts, append=len(places))]
+def _questions(keys: np.ndarray, terms: np.ndarray, shards: int) -> Iterator[tuple]:
+    for shard, places in by_shard(spread([terms], shards)):
+        starts = run_starts(askers := keys[places])
+        yield shard, [askers[starts], terms[places], np.diff(starts, append=len(places))]
 
 
 def _answer(shard: int, delivery: Delivery, shards: int) -> Iterator[pa.RecordBatch]:
     """One shard's part of each text's sum. Only the weights are held; the questions stream past them."""
-    known, weights = pd.Index([], np.int64), np.zeros(1, np.int64)
+    known = _Known(*np.zeros((2, 0), np.int64))
     for kind, parts in delivery:
         if kind == WEIGHTS:
-            terms, amounts = joined(parts)
-            known, weights = pd.Index(terms), np.append(amounts, 0)
+            known = _Known(*joined(parts))
         elif kind == QUESTIONS:
-            for keys, sums in gathered(_found(parts, known, weights), SHARD_TERMS):
+            for keys, sums in gathered(_found(parts, known), SHARD_TERMS):
                 yield deal(ANSWERS, keys % shards, [keys, sums])
         else:
             yield from (pack(SETTLED, [(shard, columns)]) for columns in gathered(parts, SHARD_TERMS))
 
 
-def _found(questions: Iterable[Columns], known: pd.Index, weights: np.ndarray) -> Iterator[Columns]:
+def _found(questions: Iterable[Columns], known: _Known) -> Iterator[Columns]:
     """The keys to whose sums the ``known`` terms add anything, and how much."""
     for keys, terms, amounts in questions:
-        sums = np.add.reduceat(weights[known.get_indexer(terms)], amounts.cumsum() - amounts)
+        (places, weights), added = known.among(terms), np.zeros_like(terms)
+        added[places] = weights
+        sums = np.add.reduceat(added, amounts.cumsum() - amounts)
         yield keys[sums != 0], sums[sums != 0]
 
 

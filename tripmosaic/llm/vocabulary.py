@@ -1,6 +1,7 @@
 """The tokens of the n-grams: every word stands for itself, as a 64-bit hash, so no word list is needed."""
 
 import string
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from tripmosaic.llm.batches import changes
+from tripmosaic.llm.hashing import extended
 
 KINDS, ENDINGS = 8, 5
 # The tokens that are no words are their own shapes.
@@ -22,6 +24,10 @@ LOOP_PERIOD, LOOP_WORDS = 4, 8
 # So are the echoes in a stutter, where this many words in a row each come twice or more.
 STUTTER_WORDS = 3
 
+# Words of up to this size are hashed together, eight bytes at a time, and longer ones one by one.
+SHORT_WORD_BYTES = 48
+ASCII = 128
+
 
 class Tokenised(NamedTuple):
     """The ``shapes`` and ``tokens`` of the words of several texts in a row, and how many each text has."""
@@ -31,22 +37,97 @@ class Tokenised(NamedTuple):
     lengths: np.ndarray
 
 
+class _Words(NamedTuple):
+    """Words as spans of the UTF-8 bytes ``raw``. The ``edges`` are their starts and ends in turn."""
+
+    raw: np.ndarray
+    blank: np.ndarray
+    edges: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def spelt(self, places: np.ndarray) -> pa.Array:
+        buffers = pa.py_buffer(self.edges), pa.py_buffer(self.raw)
+        words_and_gaps = pa.LargeStringArray.from_buffers(len(self.edges[1:]), *buffers)
+        return words_and_gaps.take(2 * places)
+
+
 def tokenise(texts: pa.Array) -> Tokenised:
     """Split the texts and hash their words. Every text must have a word."""
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
-    words = pc.dictionary_encode(split.flatten())
-    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)
-    word_numbers = words.indices.to_numpy()
-    shapes, tokens = FIRST_SHAPE + _shapes(words.dictionary)[word_numbers], hashes[word_numbers]
+    words, lengths = _split(texts)
+    shapes, tokens = FIRST_SHAPE + _word_shapes(words), _hashes(words)
     owners = np.repeat(np.arange(len(lengths)), lengths)
-    own_words = owners << 32 | word_numbers
+    own_words = tokens + owners
     for echoes in _looping(own_words), _stuttering(own_words, owners):
         shapes[echoes] = tokens[echoes] = LOOP
     return Tokenised(shapes, tokens, lengths)
 
 
+def _split(texts: pa.Array) -> tuple[_Words, np.ndarray]:
+    """The words of all texts, and how many each text has. Eight bytes can be read from any word's start."""
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    raw = np.frombuffer(b" ".join([b"", *encoded, b" " * 8]), np.uint8)
+    blank = (raw == ord(" ")) | ((raw >= ord("\t")) & (raw <= ord("\r")))
+    edges = np.flatnonzero(changes(blank))[1:]
+    starts = edges[::2].copy()
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    lengths = np.diff(starts.searchsorted(text_ends), prepend=0)
+    return _Words(raw, blank, edges, starts, edges[1::2] - starts), lengths
+
+
+def _hashes(words: _Words) -> np.ndarray:
+    """A hash of each word's size and all its bytes."""
+    raw, _, _, starts, sizes = words
+    eight_bytes = np.ndarray(len(raw) - 7, "<i8", raw, strides=(1,))
+    hashes = extended(sizes, eight_bytes[starts] << 8 * np.maximum(8 - sizes, 0))
+    rest = np.flatnonzero(sizes > 8)
+    for done in range(8, SHORT_WORD_BYTES, 8):
+        hashes[rest] = extended(hashes[rest], eight_bytes[starts[rest] + np.minimum(sizes[rest] - 8, done)])
+        rest = rest[sizes[rest] > done + 8]
+    spellings = words.spelt(rest).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes[rest] = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)
+    return hashes
+
+
+def _word_shapes(words: _Words) -> np.ndarray:
+    """The ``_shapes`` of all words. A short one's ends tell it if only lower-case letters lie between."""
+    raw, (_, blank, _, starts, sizes) = _with_plain_letters(words.raw), words
+    first, last = raw.take(starts), raw.take(starts + sizes - 1)
+    is_other = (sizes > LONG_WORD_CHARS) | ((first | last) >= ASCII)
+    is_plain = blank | ((raw >= ord("a")) & (raw <= ord("z")))
+    odd_inside = ~(blank[:-2] | is_plain[1:-1] | blank[2:])
+    is_other[starts.searchsorted(np.flatnonzero(odd_inside & changes(odd_inside)), "right") - 1] = True
+    forms = (sizes > 1).astype(np.uint16) + (sizes > 2)
+    shapes = _shapes_by_ends().take((forms * ASCII + first) * ASCII + last, mode="clip")
+    others = np.flatnonzero(is_other)
+    spellings = pc.dictionary_encode(words.spelt(others))
+    shapes[others] = _shapes(spellings.dictionary)[spellings.indices.to_numpy()]
+    return shapes
+
+
+def _with_plain_letters(raw: np.ndarray) -> np.ndarray:
+    """The bytes with "aa" for each lower-case letter of two bytes, as in Latin, Greek and Cyrillic."""
+    plain, leads = raw.copy(), np.flatnonzero(raw >= 0xC0)
+    leads = leads[_is_lower_pair()[raw[leads], raw[leads + 1]]]
+    plain[leads] = plain[leads + 1] = ord("a")
+    return plain
+
+
+@cache
+def _is_lower_pair() -> np.ndarray:
+    chars, is_lower = list(map(chr, range(ASCII, 0x800))), np.zeros((256, 256), bool)
+    raw = np.frombuffer("".join(chars).encode(), np.uint8)
+    is_lower[raw[::2], raw[1::2]] = _shapes(pa.array(chars)) == _shapes(pa.array(["a"]))
+    return is_lower
+
+
+@cache
+def _shapes_by_ends() -> np.ndarray:
+    """The shapes of ASCII words with one, two and more characters, by their first and their last."""
+    chars, forms = list(map(chr, range(ASCII))), ("{0}", "{0}{1}", "{0}a{1}")
+    return _shapes(pa.array([form.format(a, b) for form in forms for a in chars for b in chars]))
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """The kind of characters that a word has, combined with the punctuation that it ends in."""
     stems = pc.ascii_rtrim(words, string.punctuation)
