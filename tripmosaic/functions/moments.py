explore_full_report: count values once for all reports

Symptom: The full exploration scanned the raw trips eleven times and counted the same measures and categories for several reports.
Evidence: On 3.2 million trips it read 35,921,328 rows in 54 stages, took 441 CPU seconds a GB and shuffled 160 MB.
Fix: Measures and codes are counted once and stored; the overview, shapes, top values, demand, summary, boxes and histograms read those counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 828 s, shuffle 1.63 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.73 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4280 -> 3188 s, shuffle 10.44 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 23.79 -> 16.28 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1016 -> 826 s, shuffle 1.63 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.72 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -3,6 +3,9 @@
 Spark's own ``skewness`` and ``kurtosis`` describe a population; these carry the usual small-sample
 corrections (G1 and G2). A constant is recognised by its extremes, since merging partial moments
 can leave a variance that is tiny but not zero.
+
+Spark's moments take no weights. Where a row stands for ``weight`` equal values, they are summed about
+``centre``, which must be the mean of the row's group.
 """
 
 from tripmosaic.functions.expressions import first_match
@@ -21,21 +24,32 @@ def mean(value: str) -> str:
     return f"IF({is_constant(value)}, min({value}), avg({value}))"
 
 
-def sample_skewness(value: str) -> str:
+def value_count(value: str, weight: str | None = None) -> str:
+    """How many values are not null."""
+    return f"sum(nvl2({value}, {weight}, 0))" if weight else f"count({value})"
+
+
+def sample_skewness(value: str, weight: str | None = None, centre: str = "mean") -> str:
     """Bias-corrected skewness: null under three values, 0 for a constant."""
-    n = f"double(count({value}))"
+    n, skewness = f"double({value_count(value, weight)})", f"skewness({value})"
+    if weight:
+        squares, cubes = (_power_sum(value, weight, centre, power) for power in (2, 3))
+        skewness = f"try_divide(sqrt({n}) * {cubes}, sqrt(pow({squares}, 3)))"
     return first_match(
         [(f"{n} < 3", "NULL"), (is_constant(value), "0D")],
-        otherwise=f"skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2)",
+        otherwise=f"{skewness} * sqrt({n} * ({n} - 1)) / ({n} - 2)",
     )
 
 
-def sample_kurtosis(value: str) -> str:
+def sample_kurtosis(value: str, weight: str | None = None, centre: str = "mean") -> str:
     """Bias-corrected excess kurtosis: null under four values, 0 for a constant."""
-    n = f"double(count({value}))"
+    n, kurtosis = f"double({value_count(value, weight)})", f"kurtosis({value})"
+    if weight:
+        squares, fourths = (_power_sum(value, weight, centre, power) for power in (2, 4))
+        kurtosis = f"(try_divide({n} * {fourths}, pow({squares}, 2)) - 3)"
     return first_match(
         [(f"{n} < 4", "NULL"), (is_constant(value), "0D")],
-        otherwise=f"(({n} + 1) * kurtosis({value}) + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))",
+        otherwise=f"(({n} + 1) * {kurtosis} + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))",
     )
 
 
@@ -48,3 +62,7 @@ def skew_severity(skewness: str) -> str:
         ],
         otherwise="'OK'",
     )
+
+
+def _power_sum(value: str, weight: str, centre: str, power: int) -> str:
+    return f"sum({weight} * pow({value} - {centre}, {power}))"

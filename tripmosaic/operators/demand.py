@@ -1,4 +1,8 @@
-"""When trips are picked up, by the wall clock."""
+"""When trips are picked up, by the wall clock.
+
+Where the values of ``SLOTS`` are counted already, as rows of (column_name, value, trips), passing those
+``counts`` spares a report its scan of the records.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +12,34 @@ from tripmosaic.functions.encoding import ENCODINGS
 from tripmosaic.sources.small import small_table
 
 BUSIEST_HOURS = 5
+SLOTS = ("hour_of_day", "day_of_week")
+
+
+def with_slots(raw: DataFrame) -> DataFrame:
+    """Add the hour and weekday of the pickup, provided the table has its time."""
+    if "pickup_datetime" not in raw.columns:
+        return raw
+    return raw.withColumns({slot: F.expr(ENCODINGS[slot]) for slot in SLOTS})
 
 
-def by_hour(raw: DataFrame, busiest: int = BUSIEST_HOURS) -> DataFrame:
+def by_hour(raw: DataFrame, busiest: int = BUSIEST_HOURS, counts: DataFrame | None = None) -> DataFrame:
     """Pickups per hour of day; the ``busiest`` hours are ranked, a tie going to the earlier."""
     rank = "row_number() OVER (ORDER BY trips DESC, hour_of_day)"
-    return _pickups_per(raw, "hour_of_day").selectExpr(
+    return _pickups_per(raw, "hour_of_day", counts).selectExpr(
         "*", f"IF({rank} <= {busiest}, {rank}, NULL) AS busiest_rank"
     )
 
 
-def by_weekday(raw: DataFrame) -> DataFrame:
+def by_weekday(raw: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Pickups from Monday to Sunday; null for a day without any."""
     week = small_table(raw.sparkSession, enumerate(DAY_NAMES), "day_of_week int, day_name string")
-    return week.join(_pickups_per(raw, "day_of_week"), "day_of_week", "left")
+    return week.join(_pickups_per(raw, "day_of_week", counts), "day_of_week", "left")
 
 
-def _pickups_per(raw: DataFrame, slot: str) -> DataFrame:
+def _pickups_per(raw: DataFrame, slot: str, counts: DataFrame | None) -> DataFrame:
+    if counts is not None:
+        filled = counts.where(f"column_name = '{slot}' AND value IS NOT NULL")
+        return filled.selectExpr(f"try_cast(value AS int) AS {slot}", "trips")
     picked_up = raw.where("pickup_datetime IS NOT NULL")
     slots = picked_up.groupBy(F.expr(f"{ENCODINGS[slot]} AS {slot}"))
     return slots.agg(F.expr("count(*) AS trips"))

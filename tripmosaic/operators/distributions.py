@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmosaic.functions.expressions import exprs, percent, rows_of
+from tripmosaic.functions.moments import value_count
 from tripmosaic.operators.quantiles import quantile_table
 from tripmosaic.operators.reshape import stack
 from tripmosaic.sources.scratch import materialise
@@ -35,24 +36,40 @@ def trips_where(condition: str) -> str:
 
 @dataclass(frozen=True)
 class Distribution:
-    """``counts`` has one row per group and distinct non-null ``value``, with its ``trips``.
+    """``all_counts`` has one row per group and distinct ``value``, null included, with its ``trips``.
 
     Groups are named by ``keys`` and are few: measures, stages or clusters. Tables with one row
     per group are the only ones broadcast.
     """
 
-    counts: DataFrame
+    all_counts: DataFrame
     keys: tuple[str, ...]
 
     @classmethod
     def of(
-        cls, frame: DataFrame, columns: Sequence[str], name: str = "measure", by: Sequence[str] = ()
+        cls,
+        frame: DataFrame,
+        columns: Sequence[str],
+        name: str = "measure",
+        by: Sequence[str] = (),
+        first_keys: bool = False,
     ) -> Self:
-        """Count the values of numeric ``columns``, optionally apart for each group of ``by``."""
-        values = stack(frame, columns, name, keep=by).where("value IS NOT NULL")
-        counts = values.groupBy(*by, name, "value").agg(F.expr("count(*) AS trips"))
+        """Count the values of numeric ``columns``, optionally apart for each group of ``by``.
+
+        With ``first_keys``, each value also gets the lowest ``trip_key`` that has it, as ``first_key``.
+        """
+        keep, figures = list(by), ["count(*) AS trips"]
+        if first_keys:
+            keep.append("trip_key")
+            figures.append("min(trip_key) AS first_key")
+        counts = stack(frame, columns, name, keep).groupBy(*by, name, "value").agg(*exprs(*figures))
         return cls(materialise(counts), (*by, name))
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """The counts without those of null."""
+        return self.all_counts.where("value IS NOT NULL")
+
     @cached_property
     def landmarks(self) -> DataFrame:
         """The quartiles and the 99th percentile of each group."""
@@ -62,6 +79,12 @@ class Distribution:
         """The counts, each with the columns of its group's row."""
         return self.counts.join(F.broadcast(per_group), list(self.keys))
 
+    def with_means(self) -> DataFrame:
+        """All counts, those of null too, each with the ``mean`` of its group."""
+        mean = f"try_divide(sum(trips * value), {value_count('value', 'trips')}) AS mean"
+        means = self.all_counts.groupBy(*self.keys).agg(F.expr(mean))
+        return self.all_counts.join(F.broadcast(means), list(self.keys))
+
     def up_to_p99(self) -> Self:
         """Without the top percent of each group, which would flatten a histogram."""
         kept = self.beside(self.landmarks).where("value <= p99")

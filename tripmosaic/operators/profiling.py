@@ -1,6 +1,7 @@
 """Profiles of raw trips: what is missing, how measures are shaped, and which repeat each other.
 
-Columns that a table lacks are skipped.
+Columns that a table lacks are skipped. Several profiles of one table can share its ``RawCounts``; without
+them, each reads only the columns that it needs.
 """
 
 import math
@@ -14,11 +15,20 @@ from tripmosaic.columns import CATEGORICAL_COLUMNS, RAW_MEASURES, RECORD_COLUMNS
 from tripmosaic.errors import MissingColumnsError
 from tripmosaic.functions.clock import PICKUP_MONTH
 from tripmosaic.functions.expressions import exprs, percent, rows_of
-from tripmosaic.functions.moments import HIGH_SKEW, sample_kurtosis, sample_skewness, skew_severity
+from tripmosaic.functions.moments import (
+    HIGH_SKEW,
+    sample_kurtosis,
+    sample_skewness,
+    skew_severity,
+    value_count,
+)
 from tripmosaic.operators.correlation import HIGH_CORRELATION, column_pairs
+from tripmosaic.operators.demand import SLOTS, with_slots
 from tripmosaic.operators.distributions import Distribution, trips_where
 from tripmosaic.operators.records import nan_as_null, normalise
 from tripmosaic.operators.reshape import stack, top_per_group, union_all, with_row_for_each
+from tripmosaic.parallel import run_together
+from tripmosaic.sources.scratch import materialise
 from tripmosaic.sources.settings import shuffle_partitions
 from tripmosaic.sources.small import small_table
 
@@ -43,13 +53,47 @@ def measures_in(records: DataFrame) -> list[str]:
     raise MissingColumnsError(list(RAW_MEASURES), "Exploration")
 
 
+class RawCounts:
+    """Stored value counts of a table from ``read_raw``, made by two scans of different columns.
+
+    ``measures`` is the distribution of the measures. ``codes`` has the ``trips`` and ``first_key`` of each
+    ``column_name`` and ``value`` for texts, whole numbers and the pickup's hour and weekday, all of which
+    lose nothing as text. Timestamps are left out: nearly all differ, and only the overview counts them.
+    """
+
+    def __init__(self, raw: DataFrame):
+        records = with_slots(normalise(raw))
+        measures, types = measures_in(records), dict(records.dtypes)
+        codes = [name for name in (*RECORD_COLUMNS, *SLOTS) if types.get(name) in ("string", "bigint", "int")]
+        self.columns = (*measures, *codes)
+        self.measures, self.codes = run_together(
+            raw.sparkSession,
+            lambda: Distribution.of(records, measures, first_keys=True),
+            lambda: _stored_code_counts(records, codes),
+        )
+        one_measure = self.measures.all_counts.where(F.col("measure") == measures[0])
+        (self.rows,) = one_measure.selectExpr("coalesce(sum(trips), 0)").first()
+
+    def tables(self) -> list[DataFrame]:
+        """The counts of the measures and of the codes, both by ``column_name``."""
+        return [self.measures.all_counts.withColumnRenamed("measure", "column_name"), self.codes]
+
+
+def _stored_code_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if not columns:
+        schema = "column_name string, value string, trips bigint, first_key bigint"
+        return small_table(records.sparkSession, [], schema)
+    codes = records.selectExpr("trip_key", *(f"string({name}) AS {name}" for name in columns))
+    return materialise(_value_counts(codes, columns))
+
+
 class MeasureProfile:
     """Summary, box plots and histograms of the raw measures, sharing one scan of the records."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, counts: RawCounts | None = None):
         records = normalise(raw)
         self.measures = measures_in(records)
-        self.distribution = Distribution.of(records, self.measures)
+        self.distribution = counts.measures if counts else Distribution.of(records, self.measures)
 
     def summary(self) -> DataFrame:
         report = self.distribution.describe().select(
@@ -66,47 +110,51 @@ class MeasureProfile:
         return self.distribution.up_to_p99().histogram()
 
 
-def column_overview(raw: DataFrame) -> DataFrame:
+def column_overview(raw: DataFrame, counts: RawCounts | None = None) -> DataFrame:
     """Type, missing values, exact distinct values and the earliest example of each column.
 
-    Columns of one type share a scan, so values are compared as they are, never as text.
+    Columns of one type share a scan, so values are compared as they are. Those in ``counts`` need none.
     """
     types = dict(raw.select(*present(raw, RECORD_COLUMNS)).dtypes)
     missing, key_if_filled = trips_where("value IS NULL"), "IF(value IS NULL, NULL, first_key)"
 
-    def overview_of(kind: str) -> DataFrame:
-        return (
-            _value_counts(raw, [name for name in types if types[name] == kind])
-            .groupBy("column_name")
-            .agg(
-                *exprs(
-                    f"{missing} AS missing",
-                    f"{percent(missing, 'sum(trips)')} AS missing_pct",
-                    "count(value) AS distinct_values",
-                    f"min({key_if_filled}) AS sample_trip_key",
-                    f"string(min_by(value, {key_if_filled})) AS sample_value",
-                )
+    def overview_of(values: DataFrame) -> DataFrame:
+        return values.groupBy("column_name").agg(
+            *exprs(
+                f"{missing} AS missing",
+                f"{percent(missing, 'sum(trips)')} AS missing_pct",
+                "count(value) AS distinct_values",
+                f"min({key_if_filled}) AS sample_trip_key",
+                f"string(min_by(value, {key_if_filled})) AS sample_value",
             )
         )
 
-    overview = union_all(map(overview_of, sorted(set(types.values()))))
+    stored, counted, rows = (counts.tables(), counts.columns, counts.rows) if counts else ([], (), None)
+    rest = {name: kind for name, kind in types.items() if name not in counted}
+    scanned = (
+        _value_counts(raw, [name for name in rest if rest[name] == kind], rows)
+        for kind in sorted(set(rest.values()))
+    )
+    overview = union_all(map(overview_of, [*stored, *scanned]))
     spine = small_table(raw.sparkSession, types.items(), "column_name string, data_type string")
     defaults = {"missing": 0, "distinct_values": 0, "sample_value": "ALL NULL"}
     return spine.join(overview, "column_name", "left").fillna(defaults)
 
 
-def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _value_counts(raw: DataFrame, columns: Sequence[str], rows: int | None = None) -> DataFrame:
     """The ``trips`` and ``first_key`` of each ``column_name`` and ``value``, for columns of one type.
 
     Nearly all timestamps differ, so a task's table of them would grow with its input. Their copies are
     combined batch by batch instead, and the number of tasks that count them follows the number of rows.
+    ``rows`` spares a count where that number is known.
     """
     records, keys = nan_as_null(raw).select("trip_key", *columns), ("column_name", "value")
     cells = records.unpivot("trip_key", columns, *keys)
     counts = cells.groupBy(*keys).agg(*exprs("count(*) AS trips", "min(trip_key) AS first_key"))
     if not dict(counts.dtypes)["value"].startswith("timestamp"):
         return counts
-    tasks = math.ceil(raw.count() * len(columns) / TIMESTAMPS_PER_TASK)
+    rows = raw.count() if rows is None else rows
+    tasks = math.ceil(rows * len(columns) / TIMESTAMPS_PER_TASK)
     return (
         records.mapInArrow(_count_in_batches, ", ".join(map(" ".join, counts.dtypes)))
         .repartition(max(tasks, shuffle_partitions(raw.sparkSession)), *keys)
@@ -160,20 +208,18 @@ def approximate_overview(raw: DataFrame) -> DataFrame:
     )
 
 
-def measure_shapes(raw: DataFrame) -> DataFrame:
+def measure_shapes(raw: DataFrame, counts: RawCounts | None = None) -> DataFrame:
     """Per measure: values, share missing, bias-corrected skewness and kurtosis, and a verdict."""
     records = normalise(raw)
     measures = measures_in(records)
-    shapes = (
-        stack(records, measures)
-        .groupBy("measure")
-        .agg(
-            *exprs(
-                "count(value) AS n",
-                f"{percent('count(*) - count(value)', 'count(*)')} AS missing_pct",
-                f"{sample_skewness('value')} AS skewness",
-                f"{sample_kurtosis('value')} AS kurtosis",
-            )
+    values, weight = (counts.measures.with_means(), "trips") if counts else (stack(records, measures), None)
+    n, rows = value_count("value", weight), value_count("measure", weight)
+    shapes = values.groupBy("measure").agg(
+        *exprs(
+            f"{n} AS n",
+            f"{percent(f'{rows} - {n}', rows)} AS missing_pct",
+            f"{sample_skewness('value', weight)} AS skewness",
+            f"{sample_kurtosis('value', weight)} AS kurtosis",
         )
     )
     verdict = f"{skew_severity('skewness')} AS skew_flag"
@@ -192,15 +238,17 @@ def correlation_matrix(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_categories(raw: DataFrame, places: int = TOP_VALUES) -> DataFrame:
+def top_categories(raw: DataFrame, places: int = TOP_VALUES, counts: RawCounts | None = None) -> DataFrame:
     """The most frequent values of each categorical column; null is a value of its own."""
     columns = present(raw, CATEGORICAL_COLUMNS)
-    if columns:
-        cells = raw.unpivot([], columns, "column_name", "value")
+    if not columns:
+        values = small_table(raw.sparkSession, [], "column_name string, value string, trips bigint")
+    elif counts:
+        values = counts.codes.where(F.col("column_name").isin(columns))
     else:
-        cells = small_table(raw.sparkSession, [], "column_name string, value string")
-    counts = cells.groupBy("column_name", "value").agg(F.expr("count(*) AS trips"))
-    ranked = top_per_group(counts, ["column_name"], "trips DESC, value NULLS LAST", places)
+        cells = raw.unpivot([], columns, "column_name", "value")
+        values = cells.groupBy("column_name", "value").agg(F.expr("count(*) AS trips"))
+    ranked = top_per_group(values, ["column_name"], "trips DESC, value NULLS LAST", places)
     return ranked.select("column_name", "rank_no", "value", "trips")
 
 

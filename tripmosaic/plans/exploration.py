@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tripmosaic.functions.expressions import rows_of
 from tripmosaic.operators import demand, profiling
 from tripmosaic.operators.reshape import union_all
-from tripmosaic.parallel import run_together
 from tripmosaic.sources.raw import read_raw
 from tripmosaic.sources.workspace import Workspace
 
@@ -43,31 +42,21 @@ def explore_quickly(workspace: Workspace, raw_path: str) -> DataFrame:
 def explore_fully(workspace: Workspace, raw_path: str) -> DataFrame:
     """Store every exploration table; return their figures as (section, subject, item, value)."""
     raw = read_raw(workspace.spark, raw_path)
-
-    def from_records() -> dict[str, DataFrame]:
-        tables = {
-            "column_overview": profiling.column_overview(raw),
-            "shapes": profiling.measure_shapes(raw),
-            "correlations": profiling.correlation_matrix(raw),
-            "top_categories": profiling.top_categories(raw),
-        }
-        if "pickup_datetime" in raw.columns:
-            tables["demand_by_hour"] = demand.by_hour(raw)
-            tables["demand_by_weekday"] = demand.by_weekday(raw)
-        return workspace.write_all(tables)
-
-    def from_value_counts() -> dict[str, DataFrame]:
-        measures = profiling.MeasureProfile(raw)
-        return workspace.write_all(
-            {
-                "numeric_summary": measures.summary(),
-                "raw_boxes": measures.boxes(),
-                "raw_histograms": measures.histograms(),
-            }
-        )
-
-    direct, counted = run_together(workspace.spark, from_records, from_value_counts)
-    return _long_report(direct | counted)
+    counts = profiling.RawCounts(raw)
+    tables = {
+        "column_overview": profiling.column_overview(raw, counts),
+        "shapes": profiling.measure_shapes(raw, counts),
+        "correlations": profiling.correlation_matrix(raw),
+        "top_categories": profiling.top_categories(raw, counts=counts),
+    }
+    if "pickup_datetime" in raw.columns:
+        tables["demand_by_hour"] = demand.by_hour(raw, counts=counts.codes)
+        tables["demand_by_weekday"] = demand.by_weekday(raw, counts=counts.codes)
+    measures = profiling.MeasureProfile(raw, counts)
+    tables["numeric_summary"] = measures.summary()
+    tables["raw_boxes"] = measures.boxes()
+    tables["raw_histograms"] = measures.histograms()
+    return _long_report(workspace.write_all(tables))
 
 
 def _long_report(tables: Mapping[str, DataFrame]) -> DataFrame:
