@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows
-from tests.samples import awkward_feed, awkward_trips, random_trips, trip, write_records
-from tripmosaic.operators import demand, profiling
-from tripmosaic.plans import exploration
+from tests.samples import awkward_feed, awkward_trips, random_trips, raw_frame, trip, write_records
+from tripmosaic.columns import CANDIDATE_FEATURES
+from tripmosaic.operators import audits, cleaning, demand, features, profiling, scaling
+from tripmosaic.operators.distributions import Distribution
+from tripmosaic.plans import exploration, preparation
 from tripmosaic.sources.raw import read_raw
 
 # Records that are made up for the test, many of them deliberately broken.
@@ -21,8 +23,8 @@ RECORDS = {
 
 
 @pytest.fixture
-def scans_of(spark, monkeypatch):
-    """Tells how often the plans that were run since the last call scan a file or folder."""
+def trip_scans(spark, monkeypatch):
+    """Tells how often the plans that were run since the last call scan a table with a row per trip."""
     frame_class, scanned = type(spark.range(0)), []
 
     def noting(action):
@@ -30,7 +32,7 @@ def scans_of(spark, monkeypatch):
             leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
             for leaf in map(leaves.apply, range(leaves.size())):
                 if leaf.nodeName().startswith("Scan parquet"):
-                    scanned.append(leaf.relation().location().rootPaths().head().getName())
+                    scanned.append(list(leaf.relation().dataSchema().fieldNames()))
             return action(frame)
 
         return noted
@@ -39,8 +41,8 @@ def scans_of(spark, monkeypatch):
         monkeypatch.setattr(frame_class, name, noting(getattr(frame_class, name)))
     monkeypatch.setattr(frame_class, "write", property(noting(frame_class.write.fget)))
 
-    def count(name: str) -> int:
-        scans = scanned.count(name)
+    def count() -> int:
+        scans = sum("trip_key" in columns for columns in scanned)
         scanned.clear()
         return scans
 
@@ -52,9 +54,9 @@ def assert_same_table(shared: DataFrame, alone: DataFrame) -> None:
     assert_same_rows(shared.collect(), alone.collect())
 
 
-def test_exploration_scans_for_measures_codes_timestamps_and_correlations(workspace, tmp_path, scans_of):
+def test_exploration_scans_for_measures_codes_timestamps_and_correlations(workspace, tmp_path, trip_scans):
     exploration.explore_fully(workspace, write_records(tmp_path / "raw.parquet", random_trips(50)))
-    assert scans_of("raw.parquet") == 4
+    assert trip_scans() == 4
 
 
 @pytest.mark.parametrize("case", RECORDS)
@@ -94,3 +96,56 @@ def test_shapes_from_counts_bear_infinite_and_far_off_values(spark, tmp_path):
     for got, wanted in zip(sorted(shared.collect()), sorted(alone.collect()), strict=True):
         assert (got.measure, got.skew_flag) == (wanted.measure, wanted.skew_flag)
         assert got[1:-1] == pytest.approx(wanted[1:-1], rel=1e-9, nan_ok=True)
+
+
+def test_the_reports_of_a_preparation_step_share_their_value_counts(workspace, tmp_path, trip_scans):
+    preparation.clean_leniently(workspace, write_records(tmp_path / "raw.parquet", random_trips(50)))
+    scans = {"clean": trip_scans()}
+    preparation.build_features(workspace, reports=True)
+    scans["encode"] = trip_scans()
+    preparation.scale_features(workspace, reports=True)
+    scans["scale"] = trip_scans()
+    assert scans == {"clean": 6, "encode": 2, "scale": 3}
+
+
+@pytest.mark.parametrize("case", RECORDS)
+def test_preparation_tables_equal_those_made_one_by_one(spark, workspace, tmp_path, case):
+    path = write_records(tmp_path / "raw.parquet", RECORDS[case])
+    cleaned = preparation.clean_leniently(workspace, path)
+    encoded = preparation.build_features(workspace, reports=True)
+    scaled = preparation.scale_features(workspace, reports=True)
+    raw = read_raw(spark, path)
+    survivors = cleaning.lenient_survivors(raw)
+    caps, scaler = cleaning.fit_caps(survivors), scaling.Scaler.fit(encoded)
+    assert dict(workspace.read("caps").collect()) == caps
+    profile = audits.CleanedProfile(cleaned)
+    alone = {
+        "rule_audit": audits.rule_audit(raw, survivors),
+        "cap_audit": audits.cap_audit(survivors, caps),
+        "nonzero_audit": audits.nonzero_audit(survivors),
+        "cleaned_statistics": profile.describe(),
+        "cleaned_histograms": profile.histograms(),
+        "log_skew": features.skew_before_and_after_log(cleaned),
+        "feature_statistics": features.describe(features.encode(cleaned, CANDIDATE_FEATURES)),
+        "log_histograms": scaling.log_histograms(cleaned),
+        "scaling_check": scaling.verify(scaled, scaler),
+        "feature_distributions": scaling.feature_distributions(encoded, scaler),
+        "scaling_histograms": scaling.scaling_histograms(encoded, scaler),
+    }
+    for name, table in alone.items():
+        assert_same_table(workspace.read(name), table)
+
+
+def test_the_scaling_check_finds_gaps_in_the_counts(spark):
+    encoded = features.encode(cleaning.lenient_survivors(raw_frame(spark, RECORDS["gaps"])))
+    scaler = scaling.Scaler.fit(encoded)
+    scaled = scaler.transform(encoded)
+    shared = scaling.verify(scaled, scaler, scaling.feature_counts(encoded))
+    assert all(row.nulls_after > 0 for row in shared.collect())
+    assert_same_table(shared, scaling.verify(scaled, scaler))
+
+
+def test_values_that_a_stage_makes_equal_are_one_bar_and_a_constant(spark):
+    values = Distribution.of(spark.range(3), ["id"]).at_stages({"flat": "0.1D"})
+    assert values.bars_or_histogram(1, 5).select("kind", "bin_low", "trips").collect() == [("bar", 0.1, 3)]
+    assert values.describe().select("mean", "std").collect() == [(0.1, 0)]
